@@ -73,11 +73,15 @@ def load_stream(
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Typed streaming scan of table ``name``: each new file under the path is new input."""
-    reader = spark.readStream.schema(SCHEMAS[name]).format(fmt)
+    """Typed streaming scan of table ``name``: every file under ``base`` named ``NAME*.parquet`` is input.
+
+    A producer adds new files (``NAME-0001.parquet``, …) to the folder; each
+    is read once, in the order the source discovers them.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).format(fmt).option("pathGlobFilter", f"{name}*.{fmt}")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(table_path(base, name))
+    return reader.load(base)
 
 
 class Tables:

@@ -110,3 +110,32 @@ def route_intents(responses: DataFrame, rooms: DataFrame, hotels: DataFrame, boo
         F.lit(None).cast("decimal(10,2)").alias("price_per_night"),
     )
     return firsts.unionByName(others)
+
+
+def extract_search_intents(responses: DataFrame) -> DataFrame:
+    """Typed search intents from model replies to chat messages (Turkish or English).
+
+    request_id, intent, destination, start_date and end_date as DATEs (exact
+    ``yyyy-MM-dd`` only), people, and ``searchable``: the reply is a search
+    with a non-empty destination, two real dates and an integer party size.
+    """
+    p = parse_intents(responses)
+    start, end = exact_day(F.col("start_date")), exact_day(F.col("end_date"))
+    searchable = (
+        (F.col("parse_status") == "ok")
+        & F.coalesce(F.col("intent") == SEARCH_INTENT, F.lit(False))
+        & F.coalesce(F.col("destination") != "", F.lit(False))
+        & start.isNotNull()
+        & end.isNotNull()
+        & F.col("people").isNotNull()
+    )
+    return p.select(
+        "request_id",
+        "parse_status",
+        "intent",
+        "destination",
+        start.alias("start_date"),
+        end.alias("end_date"),
+        "people",
+        searchable.alias("searchable"),
+    )

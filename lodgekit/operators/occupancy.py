@@ -83,7 +83,7 @@ def _half_away_2dp(x: Column) -> Column:
     """Two-decimal text of a non-negative double, rounded half away from zero on its exact value."""
     from lodgekit.functions import to_fixed2
 
-    return F.format_string("%.2f", to_fixed2(x))
+    return to_fixed2(x).cast("string")
 
 
 def with_alerts(report: DataFrame, threshold: int = LOW_OCCUPANCY_PERCENT, days: int = DEFAULT_HORIZON_DAYS) -> DataFrame:

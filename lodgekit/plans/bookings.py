@@ -73,3 +73,57 @@ def booking_history_job(spark: SparkSession, base: str, user_ids: list[int] | No
     """Every user's bookings, latest check-in first."""
     t = Tables(spark, base)
     return B.booking_history(t.bookings, t.rooms, t.hotels, user_ids)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for tests of the queries above.
+
+_TYPED_REQUESTS_SQL = r"""
+r0 AS (SELECT DISTINCT request_id, ts, user_id, room_id, start_date, end_date FROM booking_requests),
+r AS (
+  SELECT *,
+    CAST(CASE WHEN regexp_full_match(start_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(start_date, '%Y-%m-%d') END AS DATE) AS sd,
+    CAST(CASE WHEN regexp_full_match(end_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(end_date, '%Y-%m-%d') END AS DATE) AS ed
+  FROM r0
+)"""
+
+BOOKING_REQUEST_INPUT_STATUS_SQL = (
+    "WITH"
+    + _TYPED_REQUESTS_SQL
+    + """
+SELECT request_id,
+  CASE WHEN room_id IS NULL OR room_id = 0 OR coalesce(start_date, '') = '' OR coalesce(end_date, '') = '' THEN 'missing_fields'
+       WHEN sd IS NULL OR ed IS NULL OR sd >= ed THEN 'invalid_dates' ELSE 'ok' END AS status
+FROM r"""
+)
+
+STORED_BOOKINGS_HIT_BY_REQUESTS_SQL = (
+    "WITH"
+    + _TYPED_REQUESTS_SQL
+    + """
+SELECT r.request_id, b.id AS booking_id, r.room_id
+FROM r JOIN bookings b ON b.room_id = r.room_id
+ AND b.start_date < greatest(r.sd, r.ed, least(r.sd, r.ed) + 1) AND least(r.sd, r.ed) < b.end_date
+WHERE r.sd IS NOT NULL AND r.ed IS NOT NULL"""
+)
+
+LIST_PRICE_QUOTES_SQL = (
+    "WITH"
+    + _TYPED_REQUESTS_SQL
+    + """,
+q AS (
+  SELECT r.request_id, r.room_id, CAST(r.ed - r.sd AS INTEGER) AS nights, rm.price_per_night,
+         CAST(rm.price_per_night AS DECIMAL(21,2)) * (r.ed - r.sd) AS total
+  FROM r LEFT JOIN rooms rm ON rm.id = r.room_id
+  WHERE r.room_id IS NOT NULL AND r.room_id <> 0 AND r.sd IS NOT NULL AND r.ed IS NOT NULL AND r.sd < r.ed
+)
+SELECT request_id, room_id, nights,
+       CASE WHEN price_per_night IS NULL THEN 'room_not_found' WHEN abs(total) > 99999999.99 THEN 'too_large' ELSE 'quoted' END AS status,
+       CASE WHEN price_per_night IS NOT NULL AND abs(total) <= 99999999.99 THEN CAST(total AS DECIMAL(10,2)) END AS total_price
+FROM q"""
+)
+
+BOOKINGS_LATEST_CHECK_IN_FIRST_SQL = """
+SELECT b.id AS booking_id, b.user_id, b.room_id, b.start_date, b.end_date, b.total_price, b.created_at,
+       h.name AS hotel_name, r.type AS room_type,
+       CAST(row_number() OVER (PARTITION BY b.user_id ORDER BY b.start_date DESC, b.id DESC) AS INTEGER) AS position
+FROM bookings b JOIN rooms r ON r.id = b.room_id JOIN hotels h ON h.id = r.hotel_id"""

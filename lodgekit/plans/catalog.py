@@ -119,3 +119,88 @@ def load_core_tables(spark: SparkSession, base: str, output: str | None = None)
                 f"{output}/quarantine/table_name={k}",
             )
     return M.load_summary(checked)
+
+
+def delete_users_job(spark: SparkSession, base: str, user_ids: DataFrame, output: str | None = None) -> DataFrame:
+    """Delete the listed accounts and their bookings; with ``output`` publish users and bookings together."""
+    t = Tables(spark, base)
+    outcomes, users, bookings = M.delete_users(t.users, t.bookings, user_ids)
+    if output:
+        publish_snapshots(spark, f"{output}/tables", {"users": users, "bookings": bookings})
+        write_table(outcomes, f"{output}/outcomes")
+    return outcomes
+
+
+def users_by_email(spark: SparkSession, base: str, emails: DataFrame) -> DataFrame:
+    """Resolve attempted login emails (a one-column DataFrame) to user id and role."""
+    from lodgekit.operators.users import users_by_email as lookup
+
+    return lookup(Tables(spark, base).users, emails)
+
+
+def hotel_markers(spark: SparkSession, base: str, gazetteer: DataFrame) -> DataFrame:
+    """Map markers of hotels found in a caller's geocoding table."""
+    return C.hotel_markers(Tables(spark, base).hotels, gazetteer)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for tests of the queries above.
+
+ALL_HOTELS_SQL = "SELECT id, name, location, description, created_at FROM hotels"
+
+ROOMS_OF_LISTED_HOTELS_SQL = """
+SELECT id, hotel_id, room_number, type, price_per_night, capacity, created_at FROM rooms
+WHERE hotel_id IN (SELECT id FROM hotels)"""
+
+FIRST_SIX_HOTELS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS position, id, name, location, description
+FROM hotels ORDER BY id LIMIT 6"""
+
+HOTELS_WITHOUT_ROOMS_SQL = """
+SELECT h.id AS hotel_id, h.name, h.location, h.created_at FROM hotels h
+WHERE NOT EXISTS (SELECT 1 FROM rooms r WHERE r.hotel_id = h.id)"""
+
+CATALOG_CHANGE_VIOLATIONS_SQL = r"""
+WITH c AS (
+  SELECT c.*, h.id IS NOT NULL AS hotel_known,
+         c.entity = 'hotel' AND c.op IN ('insert', 'update') AS hw,
+         c.entity = 'room' AND c.op IN ('insert', 'update') AS rw
+  FROM catalog_changes c LEFT JOIN hotels h ON h.id = c.hotel_id
+)
+SELECT request_id, list_sort(list_filter([
+  CASE WHEN hw AND name IS NULL THEN 'name:not_null' END,
+  CASE WHEN hw AND location IS NULL THEN 'location:not_null' END,
+  CASE WHEN hw AND length(name) > 255 THEN 'name:length' END,
+  CASE WHEN rw AND room_number IS NULL THEN 'room_number:not_null' END,
+  CASE WHEN rw AND type IS NULL THEN 'type:not_null' END,
+  CASE WHEN rw AND price_per_night IS NULL THEN 'price_per_night:not_null' END,
+  CASE WHEN rw AND capacity IS NULL THEN 'capacity:not_null' END,
+  CASE WHEN rw AND length(room_number) > 50 THEN 'room_number:length' END,
+  CASE WHEN rw AND length(type) > 100 THEN 'type:length' END,
+  CASE WHEN rw AND price_per_night IS NOT NULL AND NOT (regexp_full_match(price_per_night, '-?[0-9]+(\.[0-9]{1,2})?')
+       AND TRY_CAST(price_per_night AS DECIMAL(10,2)) IS NOT NULL) THEN 'price_per_night:type' END,
+  CASE WHEN rw AND capacity IS NOT NULL AND NOT (regexp_full_match(capacity, '-?[0-9]+')
+       AND TRY_CAST(capacity AS INTEGER) IS NOT NULL) THEN 'capacity:type' END,
+  CASE WHEN entity = 'room' AND op = 'insert' AND hotel_id IS NULL THEN 'hotel_id:not_null' END,
+  CASE WHEN entity = 'room' AND op = 'insert' AND hotel_id IS NOT NULL AND NOT hotel_known THEN 'hotel_id:foreign_key' END,
+  CASE WHEN entity = 'hotel' AND op IN ('update', 'delete') AND hotel_id IS NULL THEN 'hotel_id:not_null' END,
+  CASE WHEN entity = 'room' AND op IN ('update', 'delete') AND room_id IS NULL THEN 'room_id:not_null' END
+], lambda x: x IS NOT NULL)) AS violations
+FROM c"""
+
+WRITE_REQUEST_AUTHORIZATION_SQL = """
+SELECT 'catalog' AS source, c.request_id,
+       CASE WHEN c.user_id IS NULL OR u.id IS NULL THEN 'unauthenticated'
+            WHEN u.role IS DISTINCT FROM 'admin' THEN 'forbidden' ELSE 'ok' END AS status
+FROM catalog_changes c LEFT JOIN users u ON u.id = c.user_id
+UNION ALL
+SELECT DISTINCT 'booking', request_id, CASE WHEN user_id IS NULL THEN 'unauthenticated' ELSE 'ok' END FROM booking_requests
+UNION ALL
+SELECT 'comment', request_id, CASE WHEN user_id IS NULL THEN 'unauthenticated' ELSE 'ok' END FROM comment_requests"""
+
+CATALOG_CHANGES_PER_CALLER_AND_DAY_SQL = """
+SELECT c.user_id, CAST(c.ts AS DATE) AS change_day, c.entity, c.op,
+       CASE WHEN c.user_id IS NULL OR u.id IS NULL THEN 'unauthenticated'
+            WHEN u.role IS DISTINCT FROM 'admin' THEN 'forbidden' ELSE 'ok' END AS auth_status,
+       count(*) AS changes
+FROM catalog_changes c LEFT JOIN users u ON u.id = c.user_id
+GROUP BY ALL"""

@@ -28,3 +28,16 @@ def booking_replica_merge(spark: SparkSession, base: str, replica: str | None =
     t = Tables(spark, base)
     rep = spark.read.parquet(replica) if replica else t.bookings
     return E.merge_replica(rep, E.decode_booking_events(t.booking_events))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for tests of the queries above.
+
+BOOKING_MESSAGES_SQL = r"""
+SELECT id AS booking_id,
+  '{"id":' || id || ',"user_id":' || user_id || ',"room_id":' || room_id
+  || ',"start_date":"' || strftime(start_date, '%Y-%m-%d') || 'T00:00:00.000Z"'
+  || ',"end_date":"' || strftime(end_date, '%Y-%m-%d') || 'T00:00:00.000Z"'
+  || ',"total_price":"' || CAST(total_price AS VARCHAR) || '"'
+  || ',"created_at":' || coalesce('"' || strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g') || 'Z"', 'null')
+  || '}' AS value
+FROM bookings"""

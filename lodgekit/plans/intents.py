@@ -19,3 +19,8 @@ def chat_intent_job(spark: SparkSession, base: str, output: str | None = None) -
     if output:
         write_table(out, output)
     return out
+
+
+def chat_intent_extraction(spark: SparkSession, base: str) -> DataFrame:
+    """Typed destination, dates and party size of every model reply."""
+    return I.extract_search_intents(Tables(spark, base).intent_responses)

@@ -58,3 +58,57 @@ def nightly_room_occupancy(spark: SparkSession, base: str, first: str = BACKFILL
 def hotels_under_threshold(report: DataFrame) -> DataFrame:
     """Alert rows of a written report."""
     return report.where(F.col("low_occupancy"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for tests of the queries above.
+
+OCCUPANCY_WITH_ALERTS_SQL = r"""
+WITH rc AS (SELECT hotel_id, count(*) AS total_rooms FROM rooms GROUP BY hotel_id),
+bn AS (
+  SELECT r.hotel_id, sum(least(b.end_date, DATE '2024-07-31') - greatest(b.start_date, DATE '2024-07-01')) AS booked
+  FROM bookings b JOIN rooms r ON r.id = b.room_id
+  WHERE b.start_date < DATE '2024-07-31' AND b.end_date > DATE '2024-07-01'
+  GROUP BY r.hotel_id
+),
+rep AS (
+  SELECT h.id AS hotel_id, h.name, CAST(coalesce(bn.booked, 0) AS BIGINT) AS total_booked_days,
+         CAST(rc.total_rooms * 30 AS BIGINT) AS total_possible_days
+  FROM hotels h JOIN rc ON rc.hotel_id = h.id LEFT JOIN bn ON bn.hotel_id = h.id
+),
+pct AS (SELECT *, CAST(total_booked_days AS DOUBLE) * 100.0 / total_possible_days AS occupancy_percentage FROM rep)
+SELECT hotel_id, name, total_booked_days, total_possible_days, occupancy_percentage,
+       total_booked_days * 100 < 20 * total_possible_days AS low_occupancy,
+       CASE WHEN total_booked_days * 100 < 20 * total_possible_days THEN
+         'Hotel "' || name || '" (ID: ' || hotel_id || ') has an occupancy rate of '
+         || CASE WHEN occupancy_percentage * 8 = floor(occupancy_percentage * 8)
+                 THEN printf('%.2f', round(occupancy_percentage, 2)) ELSE printf('%.2f', occupancy_percentage) END
+         || '% for the next 30 days.' END AS alert_message
+FROM pct"""
+
+OCCUPANCY_FOR_EACH_REPORT_DATE_SQL = r"""
+WITH d AS (SELECT CAST(x AS DATE) AS as_of FROM generate_series(DATE '2024-06-01', DATE '2024-07-31', INTERVAL 1 DAY) t(x)),
+rc AS (SELECT hotel_id, count(*) AS total_rooms FROM rooms GROUP BY hotel_id),
+bn AS (
+  SELECT d.as_of, r.hotel_id, sum(least(b.end_date, d.as_of + 30) - greatest(b.start_date, d.as_of)) AS booked
+  FROM d JOIN bookings b ON b.start_date < d.as_of + 30 AND b.end_date > d.as_of
+         AND (b.created_at IS NULL OR b.created_at < CAST(d.as_of AS TIMESTAMPTZ))
+  JOIN rooms r ON r.id = b.room_id
+  GROUP BY ALL
+)
+SELECT d.as_of, rc.hotel_id, CAST(coalesce(bn.booked, 0) AS BIGINT) AS total_booked_days,
+       CAST(rc.total_rooms * 30 AS BIGINT) AS total_possible_days,
+       CAST(coalesce(bn.booked, 0) AS DOUBLE) * 100.0 / (rc.total_rooms * 30) AS occupancy_percentage,
+       coalesce(bn.booked, 0) * 100 < 20 * rc.total_rooms * 30 AS low_occupancy
+FROM d CROSS JOIN rc LEFT JOIN bn ON bn.as_of = d.as_of AND bn.hotel_id = rc.hotel_id"""
+
+STAYS_PER_HOTEL_AND_NIGHT_SQL = r"""
+WITH d AS (SELECT CAST(x AS DATE) AS night FROM generate_series(DATE '2024-06-01', DATE '2024-07-31', INTERVAL 1 DAY) t(x)),
+rc AS (SELECT hotel_id, count(*) AS total_rooms FROM rooms GROUP BY hotel_id),
+bs AS (
+  SELECT d.night, r.hotel_id, count(*) AS booked
+  FROM d JOIN bookings b ON b.start_date <= d.night AND d.night < b.end_date JOIN rooms r ON r.id = b.room_id
+  GROUP BY ALL
+)
+SELECT rc.hotel_id, d.night, CAST(rc.total_rooms AS BIGINT) AS total_rooms, CAST(coalesce(bs.booked, 0) AS BIGINT) AS booked_stays,
+       CAST(coalesce(bs.booked, 0) AS DOUBLE) / rc.total_rooms AS occupancy
+FROM d CROSS JOIN rc LEFT JOIN bs ON bs.night = d.night AND bs.hotel_id = rc.hotel_id"""

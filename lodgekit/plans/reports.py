@@ -61,3 +61,41 @@ def approx_top_destinations(spark: SparkSession, base: str, n: int = 20) -> Data
 
 def email_case_collisions(spark: SparkSession, base: str) -> DataFrame:
     return U.email_case_collisions(Tables(spark, base).users)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for tests of the exact queries above.
+
+DOUBLE_BOOKED_PAIRS_SQL = """
+SELECT a.id AS booking_id_a, b.id AS booking_id_b, a.room_id,
+       CAST(least(a.end_date, b.end_date) - greatest(a.start_date, b.start_date) AS INTEGER) AS overlap_nights
+FROM bookings a JOIN bookings b ON a.room_id = b.room_id AND a.id < b.id
+ AND a.start_date < b.end_date AND b.start_date < a.end_date"""
+
+GUEST_OVERLAPPING_PAIRS_SQL = """
+SELECT a.user_id, a.id AS booking_id_a, b.id AS booking_id_b, a.room_id = b.room_id AS same_room,
+       CAST(least(a.end_date, b.end_date) - greatest(a.start_date, b.start_date) AS INTEGER) AS overlap_nights
+FROM bookings a JOIN bookings b ON a.user_id = b.user_id AND a.id < b.id
+ AND a.start_date < b.end_date AND b.start_date < a.end_date"""
+
+PRICE_DRIFT_SQL = """
+SELECT b.id AS booking_id, b.room_id, CAST(b.end_date - b.start_date AS INTEGER) AS nights, r.price_per_night,
+       CAST(r.price_per_night * (b.end_date - b.start_date) AS DECIMAL(21,2)) AS expected_total, b.total_price,
+       CAST(b.total_price - CAST(r.price_per_night * (b.end_date - b.start_date) AS DECIMAL(21,2)) AS DECIMAL(22,2)) AS difference
+FROM bookings b JOIN rooms r ON r.id = b.room_id
+WHERE b.total_price <> CAST(r.price_per_night * (b.end_date - b.start_date) AS DECIMAL(21,2))"""
+
+STAYS_PER_GUEST_SQL = """
+SELECT b.user_id, count(*) AS bookings, CAST(sum(b.end_date - b.start_date) AS BIGINT) AS nights,
+       CAST(sum(b.total_price) AS DECIMAL(20,2)) AS total_spent, min(b.start_date) AS first_check_in,
+       max(b.start_date) AS last_check_in, count(DISTINCT r.hotel_id) AS distinct_hotels
+FROM bookings b LEFT JOIN rooms r ON r.id = b.room_id GROUP BY b.user_id"""
+
+REVENUE_PER_HOTEL_AND_MONTH_SQL = """
+SELECT r.hotel_id, CAST(date_trunc('month', b.start_date) AS DATE) AS month, count(*) AS bookings,
+       CAST(sum(b.end_date - b.start_date) AS BIGINT) AS nights, CAST(sum(b.total_price) AS DECIMAL(20,2)) AS revenue
+FROM bookings b JOIN rooms r ON r.id = b.room_id GROUP BY ALL"""
+
+CASE_FOLDED_EMAIL_GROUPS_SQL = """
+WITH k AS (SELECT id AS user_id, email, lower(replace(email, 'İ', 'i' || chr(775))) AS email_key FROM users),
+g AS (SELECT email_key, count(*) AS group_size FROM k GROUP BY email_key HAVING count(*) > 1)
+SELECT k.user_id, k.email, k.email_key, g.group_size FROM k JOIN g USING (email_key)"""

@@ -52,3 +52,50 @@ def comment_ingest_job(spark: SparkSession, base: str, output: str | None = None
         write_table(outcomes, f"{output}/outcomes")
         publish_snapshots(spark, f"{output}/tables", {"comments": t.comments.unionByName(R.accepted_comments(outcomes))})
     return outcomes
+
+
+# Reference SQL (DuckDB, tables as views under their names) for tests of the queries above.
+# A rating counts when json_type says the value is a JSON number.
+
+_TYPED_RATINGS_SQL = r"""
+t AS (
+  SELECT *, coalesce(json_valid(ratings) AND json_type(ratings) = 'OBJECT', false) AS is_obj FROM comments
+),
+typed AS (
+  SELECT _id, hotel_id, user_id, comment_text, created_at, ratings AS ratings_raw,
+    CASE WHEN is_obj AND json_type(ratings, '$.cleanliness') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(ratings, '$.cleanliness') AS DOUBLE) END AS cleanliness,
+    CASE WHEN is_obj AND json_type(ratings, '$.location') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(ratings, '$.location') AS DOUBLE) END AS location,
+    CASE WHEN is_obj AND json_type(ratings, '$.service') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(ratings, '$.service') AS DOUBLE) END AS service,
+    CASE WHEN is_obj AND json_type(ratings, '$.value_for_money') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(ratings, '$.value_for_money') AS DOUBLE) END AS value_for_money
+  FROM t
+)"""
+
+TYPED_RATINGS_SQL = "WITH" + _TYPED_RATINGS_SQL + "\nSELECT * FROM typed"
+
+RATING_AVERAGES_PER_HOTEL_SQL = (
+    "WITH"
+    + _TYPED_RATINGS_SQL
+    + """
+SELECT hotel_id, avg(cleanliness) AS avg_cleanliness, avg(location) AS avg_location, avg(service) AS avg_service,
+       avg(value_for_money) AS avg_value_for_money, count(*) AS total_comments
+FROM typed WHERE hotel_id IS NOT NULL GROUP BY hotel_id"""
+)
+
+MONTHLY_REVIEW_ACTIVITY_SQL = (
+    "WITH"
+    + _TYPED_RATINGS_SQL
+    + """
+SELECT hotel_id, CAST(date_trunc('month', CAST(created_at AS DATE)) AS DATE) AS month, count(*) AS reviews,
+       avg(cleanliness) AS avg_cleanliness, avg(location) AS avg_location, avg(service) AS avg_service,
+       avg(value_for_money) AS avg_value_for_money
+FROM typed WHERE hotel_id IS NOT NULL GROUP BY ALL"""
+)
+
+NEWEST_FIRST_REVIEWS_SQL = """
+SELECT hotel_id, _id, user_id, comment_text, ratings, created_at,
+       CAST(row_number() OVER (PARTITION BY hotel_id ORDER BY created_at DESC NULLS LAST, _id ASC) AS INTEGER) AS position
+FROM comments WHERE hotel_id IS NOT NULL"""
+
+REVIEWS_WITHOUT_HOTEL_SQL = """
+SELECT c._id, c.hotel_id, CASE WHEN c.hotel_id IS NULL THEN 'null_hotel' ELSE 'unknown_hotel' END AS reason
+FROM comments c WHERE c.hotel_id IS NULL OR c.hotel_id NOT IN (SELECT id FROM hotels)"""

@@ -13,7 +13,8 @@ rejected ones.
 The plan keeps every step but the fold declarative:
 
 1. row-local checks (caller, fields, dates);
-2. conflicts with stored stays, as a bucketed interval join on the room;
+2. conflicts with stored stays: one lookup of the free gap between a
+   room's stays that holds the request's first night;
 3. room and user lookups and the exact total, as joins;
 4. the fold over what remains: hash-partitioned on the room, sorted by
    arrival inside each partition (an external sort that spills), then one
@@ -32,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgekit.functions import blank, exact_day, exact_total, fits_money, search_span, utc_date
-from lodgekit.operators.intervals import DEFAULT_BUCKET_DAYS, overlap_join
+from lodgekit.operators.intervals import DEFAULT_BUCKET_DAYS, free_gap_buckets, mark_free, overlap_join, stay_span
 
 STATUSES = (
     "unauthenticated",
@@ -170,25 +171,11 @@ def prepare_admission(
     ``total`` and the day numbers ``s``/``e``.
     """
     t = typed_requests(requests)
-    r = rooms.select(F.col("id").alias("room_id"), "price_per_night")
+    r = rooms.select(F.col("id").alias("room_id"), "price_per_night").join(stay_span(bookings), "room_id", "left")
     u = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_user_ok"))
-    stored = bookings.select(F.col("room_id").alias("_b_room"), "start_date", "end_date")
-    ok_input = t.where(F.col("user_id").isNotNull() & F.col("input_status").isNull())
-    clashes = (
-        overlap_join(
-            ok_input.select("request_id", "room_id", F.col("start").alias("_lo"), F.col("end").alias("_hi")),
-            stored,
-            "room_id",
-            "_b_room",
-            ("_lo", "_hi"),
-            ("start_date", "end_date"),
-            bucket_days,
-        )
-        .select("request_id")
-        .distinct()
-        .withColumn("_stored_conflict", F.lit(True))
-    )
-    x = t.join(r, "room_id", "left").join(u, "user_id", "left").join(clashes, "request_id", "left")
+    x = t.join(r, "room_id", "left").join(u, "user_id", "left")
+    x = mark_free(x, None, free_gap_buckets(bookings, bucket_days=bucket_days), lo="start", hi="end", flag="_free")
+    x = x.withColumn("_stored_conflict", (F.col("start") < F.col("end")) & ~F.col("_free"))
     total = exact_total(F.col("price_per_night"), F.datediff("end", "start"))
     pre = (
         F.when(F.col("user_id").isNull(), F.lit("unauthenticated"))

@@ -96,3 +96,72 @@ def connected_runs(
         F.max("_max_end").over(per_run).alias("run_end"),
     )
     return df.join(runs, [key, start], "inner")
+
+
+def stay_span(stays: DataFrame, key: str = "room_id", start: str = "start_date", end: str = "end_date") -> DataFrame:
+    """Per key: first check-in and last check-out of its stays (``span_start``, ``span_end``)."""
+    return stays.where(F.col(start) < F.col(end)).groupBy(key).agg(
+        F.min(start).alias("span_start"), F.max(end).alias("span_end")
+    )
+
+
+def free_gap_buckets(
+    stays: DataFrame,
+    key: str = "room_id",
+    start: str = "start_date",
+    end: str = "end_date",
+    bucket_days: int = DEFAULT_BUCKET_DAYS,
+) -> DataFrame:
+    """Interior free gaps between a key's stays, one row per bucket each gap touches.
+
+    A gap is a maximal run of nights inside the key's span that no stay
+    covers. Returns ``_g_key, _g_bucket, _g_start, _g_end``. Stays of one
+    room hardly overlap, so a room has about as many gaps as stays and the
+    window that finds them sees one room's stays only.
+    """
+    s = stays.where(F.col(start) < F.col(end)).select(F.col(key).alias("_g_key"), F.col(start).alias("_s"), F.col(end).alias("_e"))
+    before = Window.partitionBy("_g_key").orderBy("_s", "_e").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = (
+        s.withColumn("_reach", F.max("_e").over(before))
+        .where(F.col("_reach") < F.col("_s"))
+        .select("_g_key", F.col("_reach").alias("_g_start"), F.col("_s").alias("_g_end"))
+    )
+    return with_buckets(gaps, "_g_start", "_g_end", bucket_days, "_g_bucket")
+
+
+def mark_free(
+    candidates: DataFrame,
+    spans: DataFrame,
+    gap_buckets: DataFrame,
+    key: str = "room_id",
+    lo: str = "lo",
+    hi: str = "hi",
+    flag: str = "free",
+    bucket_days: int = DEFAULT_BUCKET_DAYS,
+) -> DataFrame:
+    """Adds ``flag``: True when no stay of the key overlaps the candidate's ``[lo, hi)``.
+
+    Candidates with ``lo >= hi`` match no gap and are flagged by the span test alone.
+
+    A range is free iff it lies before the key's first stay, after its last,
+    or inside the one interior gap that holds night ``lo``. Each candidate
+    is one lookup on ``(key, bucket of lo)``: no anti join, no pass over
+    the candidates twice and no explode of the candidate side.
+    ``spans`` is ``stay_span`` output; when ``candidates`` already carries
+    ``span_start``/``span_end`` pass ``spans=None``.
+    """
+    x = candidates if spans is None else candidates.join(spans, key, "left")
+    x = x.withColumn("_lo_bucket", _bucket_of(F.col(lo), bucket_days))
+    cond = (
+        (F.col(key) == F.col("_g_key"))
+        & (F.col("_lo_bucket") == F.col("_g_bucket"))
+        & (F.col(lo) < F.col(hi))
+        & (F.col("_g_start") <= F.col(lo))
+        & (F.col(hi) <= F.col("_g_end"))
+    )
+    outside = F.col("span_start").isNull() | (F.col(hi) <= F.col("span_start")) | (F.col(lo) >= F.col("span_end"))
+    return (
+        x.join(gap_buckets, cond, "left")
+        .withColumn(flag, outside | F.col("_g_start").isNotNull())
+        .drop("_lo_bucket", "_g_key", "_g_bucket", "_g_start", "_g_end", "span_start", "span_end")
+    )

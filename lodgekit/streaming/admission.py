@@ -6,7 +6,7 @@ The same rules as the batch job, decided as requests arrive:
   so a request is decided once even when it is delivered again later;
 * caller, field and date checks are row-local;
 * rooms, users and stored stays are static tables joined to the stream
-  (stored stays through the bucketed interval join);
+  (stored stays through a lookup of the free gap holding the first night);
 * the arrival-order fold runs in ``applyInPandasWithState`` grouped by room.
   Its state is the room's accepted stays, kept as sorted start and end day
   numbers; accepted stays never overlap, so the state is bounded by the
@@ -30,7 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from lodgekit.functions import exact_total, fits_money
 from lodgekit.operators.bookings import typed_requests
 from lodgekit.operators.events import encode_booking_events
-from lodgekit.operators.intervals import DEFAULT_BUCKET_DAYS, with_buckets
+from lodgekit.operators.intervals import DEFAULT_BUCKET_DAYS, free_gap_buckets, mark_free, stay_span
 from lodgekit.session import use_utc
 from lodgekit.sources import load_stream, load_table
 from lodgekit.streaming.common import default_output, read_batches, run_until_caught_up, write_batch
@@ -46,10 +46,7 @@ OUTCOME_SCHEMA = "request_id bigint, status string, total_price decimal(10,2), b
 def _fold_room(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Decide one room's requests of this micro-batch against its accepted stays."""
     rows = pd.concat(list(chunks), ignore_index=True)
-    clash = rows.groupby("request_id")["stored_id"].apply(lambda s: s.notna().any())
-    first = rows.drop_duplicates("request_id").set_index("request_id")
-    first["stored_clash"] = clash
-    first = first.reset_index().sort_values(["ts", "request_id"], kind="mergesort")
+    first = rows.sort_values(["ts", "request_id"], kind="mergesort")
     if state.exists:
         starts, ends = (list(x) for x in state.get)
     else:
@@ -89,41 +86,26 @@ def admission_stream(
         F.when(F.col("user_id").isNull(), F.lit("unauthenticated")).otherwise(F.col("input_status")).alias("status"),
         F.lit(None).cast("bigint").alias("total_cents"),
     )
-    r = rooms.select(F.col("id").alias("room_id"), "price_per_night")
+    r = rooms.select(F.col("id").alias("room_id"), "price_per_night").join(stay_span(bookings), "room_id", "left")
     u = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_user_ok"))
     x = (
         t.where(F.col("user_id").isNotNull() & F.col("input_status").isNull())
         .join(r, "room_id", "left")
         .join(u, "user_id", "left")
     )
+    x = mark_free(x, None, free_gap_buckets(bookings, bucket_days=bucket_days), lo="start", hi="end", flag="_free")
     total = exact_total(F.col("price_per_night"), F.datediff("end", "start"))
     free = (
         F.when(F.col("price_per_night").isNull(), F.lit("room_not_found"))
         .when(F.col("_user_ok").isNull() | ~fits_money(total), F.lit("constraint_violation"))
         .otherwise(F.lit("accepted"))
     )
-    x = x.select(
+    matched = x.select(
         "request_id", "ts", "user_id", "room_id", F.col("start").alias("start_date"), F.col("end").alias("end_date"),
         free.alias("free_status"),
         F.when(fits_money(total), (total * 100).cast("bigint")).alias("total_cents"),
         F.unix_date("start").alias("s"), F.unix_date("end").alias("e"),
-    )
-    xb = with_buckets(x, "start_date", "end_date", bucket_days, "_bucket")
-    stored = with_buckets(
-        bookings.select(F.col("id").alias("stored_id"), F.col("room_id").alias("_b_room"), F.col("start_date").alias("_b_s"), F.col("end_date").alias("_b_e")),
-        "_b_s",
-        "_b_e",
-        bucket_days,
-        "_b_bucket",
-    )
-    cond = (
-        (F.col("room_id") == F.col("_b_room"))
-        & (F.col("_bucket") == F.col("_b_bucket"))
-        & (F.col("_b_s") < F.col("end_date"))
-        & (F.col("start_date") < F.col("_b_e"))
-    )
-    matched = xb.join(stored, cond, "left").select(
-        "request_id", "ts", "user_id", "room_id", "start_date", "end_date", "free_status", "total_cents", "s", "e", "stored_id"
+        (~F.col("_free")).alias("stored_clash"),
     )
     folded = matched.groupBy("room_id").applyInPandasWithState(
         _fold_room, DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout

@@ -33,13 +33,11 @@ def work_dir(spark: SparkSession) -> str:
 
     On a cluster this is ``spark.checkpoint.dir`` as the cluster sets it.
     Only when the session has none (a local development run) is a fresh
-    local folder created and set.
+    local folder created and set as the checkpoint folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="lodgekit-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-        spark.sparkContext.setCheckpointDir(configured)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="lodgekit-"))
+        configured = sc.getCheckpointDir()
     return configured.rstrip("/")

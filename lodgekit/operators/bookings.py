@@ -283,32 +283,31 @@ def room_contention(outcomes: DataFrame, rooms: DataFrame) -> DataFrame:
 
 
 def booking_history(bookings: DataFrame, rooms: DataFrame, hotels: DataFrame, user_ids: list[int] | None = None) -> DataFrame:
-    """Each user's bookings with hotel name and room type, numbered latest check-in first."""
-    from pyspark.sql import Window
+    """Each user's bookings with hotel name and room type, numbered latest check-in first.
+
+    Numbering is range-partitioned (see ``ranking.positions_within``), so a
+    guest with a very long history does not become one task.
+    """
+    from lodgekit.operators.ranking import positions_within
 
     b = bookings
     if user_ids is not None:
         b = b.where(F.col("user_id").isin(list(user_ids)))
     r = rooms.select(F.col("id").alias("room_id"), "hotel_id", F.col("type").alias("room_type"))
     h = hotels.select(F.col("id").alias("hotel_id"), F.col("name").alias("hotel_name"))
-    w = Window.partitionBy("user_id").orderBy(F.col("start_date").desc(), F.col("booking_id").desc())
-    return (
-        b.withColumnRenamed("id", "booking_id")
-        .join(r, "room_id", "inner")
-        .join(h, "hotel_id", "inner")
-        .withColumn("position", F.row_number().over(w))
-        .select(
-            "booking_id",
-            "user_id",
-            "room_id",
-            "start_date",
-            "end_date",
-            "total_price",
-            "created_at",
-            "hotel_name",
-            "room_type",
-            "position",
-        )
+    joined = b.withColumnRenamed("id", "booking_id").join(r, "room_id", "inner").join(h, "hotel_id", "inner")
+    ranked = positions_within(joined, "user_id", [F.col("start_date").desc(), F.col("booking_id").desc()])
+    return ranked.select(
+        "booking_id",
+        "user_id",
+        "room_id",
+        "start_date",
+        "end_date",
+        "total_price",
+        "created_at",
+        "hotel_name",
+        "room_type",
+        "position",
     )
 
 

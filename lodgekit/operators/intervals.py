@@ -115,12 +115,17 @@ def free_gap_buckets(
     """Interior free gaps between a key's stays, one row per bucket each gap touches.
 
     A gap is a maximal run of nights inside the key's span that no stay
-    covers. Returns ``_g_key, _g_bucket, _g_start, _g_end``. Stays of one
-    room hardly overlap, so a room has about as many gaps as stays and the
-    window that finds them sees one room's stays only.
+    covers. Returns ``_g_key, _g_bucket, _g_start, _g_end``. Stays are
+    first reduced to the latest check-out per (key, check-in day), so the
+    window that finds the gaps sees at most one row per calendar day of a
+    key, however many stays start that day.
     """
-    s = stays.where(F.col(start) < F.col(end)).select(F.col(key).alias("_g_key"), F.col(start).alias("_s"), F.col(end).alias("_e"))
-    before = Window.partitionBy("_g_key").orderBy("_s", "_e").rowsBetween(Window.unboundedPreceding, -1)
+    s = (
+        stays.where(F.col(start) < F.col(end))
+        .groupBy(F.col(key).alias("_g_key"), F.col(start).alias("_s"))
+        .agg(F.max(end).alias("_e"))
+    )
+    before = Window.partitionBy("_g_key").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     gaps = (
         s.withColumn("_reach", F.max("_e").over(before))
         .where(F.col("_reach") < F.col("_s"))

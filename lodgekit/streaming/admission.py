@@ -4,7 +4,8 @@ The same rules as the batch job, decided as requests arrive:
 
 * repeated request ids are dropped by a streaming dedup keyed on the id,
   so a request is decided once even when it is delivered again later;
-* caller, field and date checks are row-local;
+* caller, field and date checks are row-local; requests they decide pass
+  through a few stateless groups spread by request id;
 * rooms, users and stored stays are static tables joined to the stream
   (stored stays through a lookup of the free gap holding the first night);
 * the arrival-order fold runs in ``applyInPandasWithState`` grouped by room.
@@ -22,6 +23,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,20 +41,33 @@ DECISION_SCHEMA = (
     "request_id bigint, ts timestamp, user_id bigint, room_id bigint, start_date date, end_date date, "
     "status string, total_cents bigint"
 )
+DECISION_COLUMNS = ("request_id", "ts", "user_id", "room_id", "start_date", "end_date", "status", "total_cents")
 STATE_SCHEMA = "starts array<int>, ends array<int>"
 OUTCOME_SCHEMA = "request_id bigint, status string, total_price decimal(10,2), booking_id bigint"
 
 
+PASS_THROUGH_GROUPS = 64
+
+
 def _fold_room(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Decide one room's requests of this micro-batch against its accepted stays."""
-    rows = pd.concat(list(chunks), ignore_index=True)
-    first = rows.sort_values(["ts", "request_id"], kind="mergesort")
-    if state.exists:
-        starts, ends = (list(x) for x in state.get)
-    else:
-        starts, ends = [], []
+    """Decide one group's requests of this micro-batch.
+
+    A room's group folds its requests in arrival order against the room's
+    accepted stays. Negative keys are pass-through groups for requests
+    already decided by the row checks; they keep no state.
+    """
+    parts = list(chunks)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    if key[0] < 0:
+        yield rows[list(DECISION_COLUMNS)]
+        return
+    order = np.lexsort((rows["request_id"].to_numpy(), rows["ts"].to_numpy()))
+    rows = rows.iloc[order]
+    starts, ends = (list(x) for x in state.get) if state.exists else ([], [])
     statuses = []
-    for s, e, free, stored in zip(first["s"], first["e"], first["free_status"], first["stored_clash"]):
+    for s, e, free, stored in zip(
+        rows["s"].to_numpy(), rows["e"].to_numpy(), rows["status"].to_numpy(), rows["stored_clash"].to_numpy()
+    ):
         s, e = int(s), int(e)
         k = bisect_right(starts, s)
         if stored or (k > 0 and ends[k - 1] > s) or (k < len(starts) and starts[k] < e):
@@ -63,8 +78,9 @@ def _fold_room(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) ->
             starts.insert(k, s)
             ends.insert(k, e)
     state.update((starts, ends))
-    first["status"] = statuses
-    yield first[["request_id", "ts", "user_id", "room_id", "start_date", "end_date", "status", "total_cents"]]
+    out = rows[list(DECISION_COLUMNS)].copy()
+    out["status"] = statuses
+    yield out
 
 
 def admission_stream(
@@ -73,44 +89,41 @@ def admission_stream(
     rooms: DataFrame,
     bookings: DataFrame,
     bucket_days: int = DEFAULT_BUCKET_DAYS,
-) -> tuple[DataFrame, DataFrame]:
-    """The streaming plan: (row-local decisions, folded decisions), both in DECISION_SCHEMA."""
+) -> DataFrame:
+    """The streaming plan: one decision per distinct request, in DECISION_SCHEMA.
+
+    One branch carries every request, so the source is read and deduplicated
+    once. Requests the row checks already decide go to a few pass-through
+    groups spread by request id; the others are grouped by room for the fold.
+    """
     t = typed_requests(requests.dropDuplicates(["request_id"]))
-    local = t.where(F.col("user_id").isNull() | F.col("input_status").isNotNull()).select(
-        "request_id",
-        "ts",
-        "user_id",
-        "room_id",
-        F.col("start").alias("start_date"),
-        F.col("end").alias("end_date"),
-        F.when(F.col("user_id").isNull(), F.lit("unauthenticated")).otherwise(F.col("input_status")).alias("status"),
-        F.lit(None).cast("bigint").alias("total_cents"),
-    )
     r = rooms.select(F.col("id").alias("room_id"), "price_per_night").join(stay_span(bookings), "room_id", "left")
     u = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_user_ok"))
-    x = (
-        t.where(F.col("user_id").isNotNull() & F.col("input_status").isNull())
-        .join(r, "room_id", "left")
-        .join(u, "user_id", "left")
-    )
+    x = t.join(r, "room_id", "left").join(u, "user_id", "left")
     x = mark_free(x, None, free_gap_buckets(bookings, bucket_days=bucket_days), lo="start", hi="end", flag="_free")
     total = exact_total(F.col("price_per_night"), F.datediff("end", "start"))
-    free = (
-        F.when(F.col("price_per_night").isNull(), F.lit("room_not_found"))
+    decided = F.col("user_id").isNull() | F.col("input_status").isNotNull()
+    status = (
+        F.when(F.col("user_id").isNull(), F.lit("unauthenticated"))
+        .when(F.col("input_status").isNotNull(), F.col("input_status"))
+        .when(F.col("price_per_night").isNull(), F.lit("room_not_found"))
         .when(F.col("_user_ok").isNull() | ~fits_money(total), F.lit("constraint_violation"))
         .otherwise(F.lit("accepted"))
     )
-    matched = x.select(
+    group = F.when(
+        decided, F.lit(-1) - F.pmod(F.xxhash64("request_id"), F.lit(PASS_THROUGH_GROUPS))
+    ).otherwise(F.col("room_id"))
+    staged = x.select(
+        group.alias("_group"),
         "request_id", "ts", "user_id", "room_id", F.col("start").alias("start_date"), F.col("end").alias("end_date"),
-        free.alias("free_status"),
-        F.when(fits_money(total), (total * 100).cast("bigint")).alias("total_cents"),
+        status.alias("status"),
+        F.when(~decided & fits_money(total), (total * 100).cast("bigint")).alias("total_cents"),
         F.unix_date("start").alias("s"), F.unix_date("end").alias("e"),
-        (~F.col("_free")).alias("stored_clash"),
+        F.coalesce(~F.col("_free"), F.lit(False)).alias("stored_clash"),
     )
-    folded = matched.groupBy("room_id").applyInPandasWithState(
+    return staged.groupBy("_group").applyInPandasWithState(
         _fold_room, DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    return local, folded
 
 
 def _outcomes(decisions: DataFrame, first_new_id: int) -> DataFrame:
@@ -144,7 +157,7 @@ def booking_admission_stream(
     out = output or default_output(spark, "booking_admission_stream", base)
     stored = load_table(spark, base, "bookings")
     first_new_id = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    local, folded = admission_stream(
+    decisions = admission_stream(
         load_stream(spark, base, "booking_requests", max_files_per_trigger),
         load_table(spark, base, "users"),
         load_table(spark, base, "rooms"),
@@ -162,5 +175,5 @@ def booking_admission_stream(
         write_batch(encode_booking_events(accepted), f"{out}/events", batch_id)
         outcomes.unpersist()
 
-    run_until_caught_up(local.unionByName(folded), f"{out}/checkpoint", on_batch)
+    run_until_caught_up(decisions, f"{out}/checkpoint", on_batch)
     return read_batches(spark, f"{out}/decisions", OUTCOME_SCHEMA).drop("batch_id")

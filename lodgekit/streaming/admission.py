@@ -150,8 +150,9 @@ def booking_admission_stream(
     """Admit the request stream under ``base`` until caught up; returns every decision so far.
 
     ``output`` holds the checkpoint and sinks (``decisions``, ``bookings``
-    and ``events``); by default a folder named after ``base`` under the
-    session's work folder, so a second call resumes where the first stopped.
+    and ``events``); calling again with the same ``output`` resumes where
+    the previous run stopped. Without it, a fresh folder under the session's
+    work folder is used.
     """
     use_utc(spark)
     out = output or default_output(spark, "booking_admission_stream", base)

@@ -7,12 +7,12 @@ that is not then exactly one JSON object is ``bad_json``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgekit.functions import exact_day, search_span
 from lodgekit.functions.jsonvals import is_json_object
-from lodgekit.operators.search import search_rooms_batch
+from lodgekit.operators.search import search_rooms_batch, top_results
 
 SEARCH_INTENT = "search_hotels"
 TOP_ROOMS = 5
@@ -87,8 +87,7 @@ def route_intents(responses: DataFrame, rooms: DataFrame, hotels: DataFrame, boo
         "request_id", F.lit(None).cast("bigint").alias("user_id"), "destination", "people", lo.alias("lo"), hi.alias("hi")
     )
     found = search_rooms_batch(searches, rooms, hotels, bookings)
-    w = Window.partitionBy("request_id").orderBy("room_id")
-    firsts = found.withColumn("position", F.row_number().over(w)).where(F.col("position") <= top).select(
+    firsts = top_results(found, top).select(
         "request_id",
         F.lit("hotel_list").alias("reply_type"),
         F.col("position").cast("int").alias("position"),

@@ -23,6 +23,20 @@ def _max_id(df: DataFrame) -> int:
     return df.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
 
 
+def assign_ids(new_rows: DataFrame, last_id: int, order: str = "request_id", now: str | None = None) -> DataFrame:
+    """Give new rows ids above ``last_id`` and a default ``created_at``.
+
+    ``id = last_id + order`` for a distinct positive ``order`` column: no
+    global sort, and the same ids on every run. Keep ``last_id`` as a
+    high-water mark; ``max(id)`` would hand out the ids of deleted rows again.
+    """
+    out = new_rows.withColumn("id", F.lit(last_id) + F.col(order))
+    if "created_at" not in new_rows.columns:
+        stamp = F.col("ts") if now is None and "ts" in new_rows.columns else F.to_timestamp(F.lit(now))
+        out = out.withColumn("created_at", stamp)
+    return out
+
+
 def with_auth(changes: DataFrame, users: DataFrame) -> DataFrame:
     """Adds auth_status for catalog edits: unauthenticated, forbidden (not an admin) or ok."""
     u = users.select(F.col("id").alias("user_id"), F.col("role").alias("_role"), F.lit(True).alias("_known"))
@@ -380,3 +394,37 @@ def load_summary(checked: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _one_kind(changes: DataFrame, op: str) -> DataFrame:
+    return changes.where(F.col("op") == op)
+
+
+def insert_hotels(changes: DataFrame, users: DataFrame, hotels: DataFrame, rooms: DataFrame, bookings: DataFrame):
+    """Apply only the hotel inserts of a change log; see ``apply_hotel_changes``."""
+    return apply_hotel_changes(_one_kind(changes, "insert"), users, hotels, rooms, bookings)
+
+
+def update_hotels(changes: DataFrame, users: DataFrame, hotels: DataFrame, rooms: DataFrame, bookings: DataFrame):
+    """Apply only the hotel updates (every editable field is replaced)."""
+    return apply_hotel_changes(_one_kind(changes, "update"), users, hotels, rooms, bookings)
+
+
+def delete_hotels(changes: DataFrame, users: DataFrame, hotels: DataFrame, rooms: DataFrame, bookings: DataFrame):
+    """Apply only the hotel deletes, cascading to rooms and their bookings."""
+    return apply_hotel_changes(_one_kind(changes, "delete"), users, hotels, rooms, bookings)
+
+
+def insert_rooms(changes: DataFrame, users: DataFrame, hotels: DataFrame, rooms: DataFrame, bookings: DataFrame):
+    """Apply only the room inserts (under existing hotels); see ``apply_room_changes``."""
+    return apply_room_changes(_one_kind(changes, "insert"), users, hotels, rooms, bookings)
+
+
+def update_rooms(changes: DataFrame, users: DataFrame, hotels: DataFrame, rooms: DataFrame, bookings: DataFrame):
+    """Apply only the room updates; rooms never move and bookings are never repriced."""
+    return apply_room_changes(_one_kind(changes, "update"), users, hotels, rooms, bookings)
+
+
+def delete_rooms(changes: DataFrame, users: DataFrame, hotels: DataFrame, rooms: DataFrame, bookings: DataFrame):
+    """Apply only the room deletes, removing their bookings."""
+    return apply_room_changes(_one_kind(changes, "delete"), users, hotels, rooms, bookings)

@@ -46,9 +46,17 @@ STATUSES = (
 )
 
 
+REQUEST_COLUMNS = ["request_id", "ts", "user_id", "room_id", "start_date", "end_date"]
+
+
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a request; rows sharing a request_id are identical."""
-    return requests.dropDuplicates(["request_id"])
+    """Drop repeated deliveries of a request.
+
+    Rows sharing a request_id are exact copies, so a hash ``distinct`` over
+    the request's columns removes them with a map-side partial aggregate
+    (``dropDuplicates`` on the id alone would plan a sort-based aggregate).
+    """
+    return requests.select(*REQUEST_COLUMNS).distinct()
 
 
 def typed_requests(requests: DataFrame) -> DataFrame:

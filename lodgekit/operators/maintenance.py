@@ -67,7 +67,7 @@ def authorize_changes(
             F.when(F.col("user_id").isNull(), "unauthenticated").otherwise("ok").alias("status"),
         )
 
-    bookings = signed_in(booking_requests.select("request_id", "user_id").dropDuplicates(["request_id"]), "booking")
+    bookings = signed_in(booking_requests.select("request_id", "user_id").distinct(), "booking")
     comments = signed_in(comment_requests.select("request_id", "user_id"), "comment")
     return catalog.unionByName(bookings).unionByName(comments)
 

@@ -61,26 +61,21 @@ def _fold_room(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) ->
     if key[0] < 0:
         yield rows[list(DECISION_COLUMNS)]
         return
-    order = np.lexsort((rows["request_id"].to_numpy(), rows["ts"].to_numpy()))
-    rows = rows.iloc[order]
+    cols = {c: rows[c].to_numpy() for c in (*DECISION_COLUMNS, "s", "e", "stored_clash")}
+    order = np.lexsort((cols["request_id"], cols["ts"]))
     starts, ends = (list(x) for x in state.get) if state.exists else ([], [])
-    statuses = []
-    for s, e, free, stored in zip(
-        rows["s"].to_numpy(), rows["e"].to_numpy(), rows["status"].to_numpy(), rows["stored_clash"].to_numpy()
-    ):
-        s, e = int(s), int(e)
+    status = cols["status"][order].copy()
+    for j, (s, e, stored) in enumerate(zip(cols["s"][order].tolist(), cols["e"][order].tolist(), cols["stored_clash"][order].tolist())):
         k = bisect_right(starts, s)
         if stored or (k > 0 and ends[k - 1] > s) or (k < len(starts) and starts[k] < e):
-            statuses.append("conflict")
-            continue
-        statuses.append(free)
-        if free == "accepted":
+            status[j] = "conflict"
+        elif status[j] == "accepted":
             starts.insert(k, s)
             ends.insert(k, e)
     state.update((starts, ends))
-    out = rows[list(DECISION_COLUMNS)].copy()
-    out["status"] = statuses
-    yield out
+    out = {c: cols[c][order] for c in DECISION_COLUMNS}
+    out["status"] = status
+    yield pd.DataFrame(out)
 
 
 def admission_stream(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgekit.operators import bookings as B
 from lodgekit.operators import events as E
 from lodgekit.session import use_utc, work_dir
-from lodgekit.sources import Tables, publish_snapshots, write_table
+from lodgekit.sources import Tables, append_rows, write_table
 
 
 def validate_bookings(spark: SparkSession, base: str) -> DataFrame:
@@ -37,10 +37,10 @@ def admission_outcomes(spark: SparkSession, base: str) -> DataFrame:
 def booking_admission_job(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Admit every logged booking request in arrival order.
 
-    With ``output``: writes ``output/outcomes``, publishes the bookings table
-    with the accepted stays appended (created at arrival time) under
-    ``output/tables``, and writes one queue message per accepted booking to
-    ``output/events``.
+    With ``output``: writes ``output/outcomes``, appends the accepted stays
+    (created at arrival time) as a new part of ``output/bookings`` without
+    rewriting stored bookings, and writes one queue message per accepted
+    booking to ``output/events``.
     """
     t = Tables(spark, base)
     outcomes = admission_outcomes(spark, base)
@@ -49,7 +49,7 @@ def booking_admission_job(spark: SparkSession, base: str, output: str | None = N
         outcomes = outcomes.checkpoint()
         accepted = B.accepted_bookings(outcomes)
         write_table(outcomes.select("request_id", "status", "total_price", "booking_id"), f"{output}/outcomes")
-        publish_snapshots(spark, f"{output}/tables", {"bookings": t.bookings.unionByName(accepted)})
+        append_rows(accepted, f"{output}/bookings")
         write_table(E.encode_booking_events(accepted), f"{output}/events")
     return outcomes.select("request_id", "status", "total_price", "booking_id")
 

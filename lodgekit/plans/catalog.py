@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lodgekit.operators import catalog as C
 from lodgekit.operators import maintenance as M
 from lodgekit.session import use_utc, work_dir
-from lodgekit.sources import Tables, publish_snapshots, write_table
+from lodgekit.sources import Tables, append_rows, publish_snapshots, write_table
 
 DETAILS_AS_OF = "2024-07-01 00:00:00"
 
@@ -95,11 +95,11 @@ def room_change_job(spark: SparkSession, base: str, output: str | None = None) -
 
 
 def user_registration_job(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
-    """Register sign-ups; with ``output`` append accepted users and write outcomes (no passwords)."""
+    """Register sign-ups; with ``output`` append accepted users as a new part of ``output/users`` and write outcomes (no passwords)."""
     t = Tables(spark, base)
     outcomes, new_users = M.register_users(t.registrations, t.users)
     if output:
-        publish_snapshots(spark, f"{output}/tables", {"users": t.users.unionByName(new_users)})
+        append_rows(new_users, f"{output}/users")
         write_table(outcomes, f"{output}/outcomes")
     return outcomes
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgekit.operators import events as E
-from lodgekit.session import use_utc
-from lodgekit.sources import Tables, write_table
+from lodgekit.session import use_utc, work_dir
+from lodgekit.sources import Tables, append_rows, read_parts, write_table
 
 
 def publish_booking_events(spark: SparkSession, base: str, sink: str | None = None) -> DataFrame:
@@ -24,10 +24,40 @@ def event_booking_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def booking_replica_merge(spark: SparkSession, base: str, replica: str | None = None) -> DataFrame:
-    """Merge queue bookings into a replica (the stored table when none is given)."""
+    """Merge queue bookings into a bookings replica.
+
+    Without ``replica`` the replica is the stored table and the merged view
+    is returned. With ``replica`` (a folder of parts, see ``append_rows``)
+    only the events whose ids it lacks are appended as a new part — no full
+    rewrite — and the replica is returned; running it again appends nothing.
+    """
     t = Tables(spark, base)
-    rep = spark.read.parquet(replica) if replica else t.bookings
-    return E.merge_replica(rep, E.decode_booking_events(t.booking_events))
+    decoded = E.decode_booking_events(t.booking_events)
+    if replica is None:
+        return E.merge_replica(t.bookings, decoded)
+    current = read_parts(spark, replica, REPLICA_SCHEMA) if _has_parts(spark, replica) else None
+    if current is None:
+        append_rows(E.merge_replica(t.bookings, decoded), replica)
+    else:
+        new = E.merge_replica(current, decoded).where("source = 'event'").join(current.select("id"), "id", "left_anti")
+        work_dir(spark)
+        new = new.checkpoint()
+        if not new.isEmpty():
+            append_rows(new, replica)
+    return read_parts(spark, replica, REPLICA_SCHEMA)
+
+
+REPLICA_SCHEMA = (
+    "id bigint, user_id bigint, room_id bigint, start_date date, end_date date, total_price decimal(10,2), "
+    "created_at timestamp, source string"
+)
+
+
+def _has_parts(spark: SparkSession, root: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/part=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return found is not None and len(found) > 0
 
 
 # Reference SQL (DuckDB, tables as views under their names) for tests of the queries above.

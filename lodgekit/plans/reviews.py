@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgekit.operators import reviews as R
 from lodgekit.session import use_utc, work_dir
-from lodgekit.sources import Tables, publish_snapshots, write_table
+from lodgekit.sources import Tables, append_rows, write_table
 
 
 def load_comments(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
@@ -43,14 +43,14 @@ def orphan_comments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def comment_ingest_job(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
-    """Outcome of every posted review; accepted ones are appended to the review store under ``output``."""
+    """Outcome of every posted review; accepted ones are appended to ``output/comments`` as a new part."""
     t = Tables(spark, base)
     outcomes = R.ingest_comments(t.comment_requests)
     if output:
         work_dir(spark)
         outcomes = outcomes.checkpoint()
         write_table(outcomes, f"{output}/outcomes")
-        publish_snapshots(spark, f"{output}/tables", {"comments": t.comments.unionByName(R.accepted_comments(outcomes))})
+        append_rows(R.accepted_comments(outcomes), f"{output}/comments")
     return outcomes
 
 

@@ -96,3 +96,21 @@ def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name not in current:
         raise FileNotFoundError(f"no published snapshot of {name} under {root}")
     return spark.read.parquet(current[name])
+
+
+def append_rows(df: DataFrame, table_root: str, run_id: str | None = None) -> str:
+    """Append rows to a table kept as a folder of parts: a new ``part=RUN`` folder, nothing rewritten.
+
+    The write commits atomically, so readers of ``table_root`` see either
+    none or all of the new rows. Returns the folder written.
+    """
+    run = run_id or f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    return write_table(df, f"{table_root.rstrip('/')}/part={run}")
+
+
+def read_parts(spark: SparkSession, table_root: str, schema: str | None = None) -> DataFrame:
+    """Every committed part appended under ``table_root``."""
+    reader = spark.read.option("basePath", table_root)
+    if schema is not None:
+        reader = reader.schema(f"{schema}, part string")
+    return reader.parquet(f"{table_root.rstrip('/')}/part=*").drop("part")

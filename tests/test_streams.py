@@ -97,3 +97,23 @@ def test_occupancy_stream_counts_each_booking_once(spark, as_of):
     firsts = E.first_deliveries(E.decode_booking_events(t.booking_events)).withColumnRenamed("booking_id", "id")
     want = occupancy_report(t.hotels, t.rooms, firsts, as_of).drop("name")
     same(got, want)
+
+
+def test_replica_merge_appends_once(spark):
+    from lodgekit.plans import events as PE
+
+    replica = tempfile.mkdtemp(prefix="lodgekit-replica-") + "/bookings"
+    first = PE.booking_replica_merge(spark, data_dir("sf0.001"), replica).count()
+    again = PE.booking_replica_merge(spark, data_dir("sf0.001"), replica)
+    assert again.count() == first == again.select("id").distinct().count()
+    assert first == PE.booking_replica_merge(spark, data_dir("sf0.001")).count()
+
+
+def test_admission_job_appends_accepted(spark):
+    from lodgekit.sources import read_parts
+
+    out = tempfile.mkdtemp(prefix="lodgekit-admission-")
+    outcomes = PB.booking_admission_job(spark, data_dir("sf0.001"), out)
+    accepted = outcomes.where("status = 'accepted'").count()
+    assert read_parts(spark, f"{out}/bookings").count() == accepted
+    assert spark.read.parquet(f"{out}/events").count() == accepted

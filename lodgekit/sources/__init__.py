@@ -1,10 +1,11 @@
 """Sources and sinks: typed scans, streaming scans and snapshot writers."""
 
 from lodgekit.sources.sinks import append_rows, publish_snapshots, read_current, read_parts, write_table
-from lodgekit.sources.tables import SCHEMAS, Tables, load_stream, load_table, table_path
+from lodgekit.sources.tables import SCHEMAS, Tables, broker_booking_events, load_stream, load_table, table_path
 
 __all__ = [
     "append_rows",
+    "broker_booking_events",
     "read_parts",
     "SCHEMAS",
     "Tables",

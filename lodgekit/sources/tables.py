@@ -95,3 +95,21 @@ class Tables:
         if name in SCHEMAS:
             return load_table(self.spark, self.base, name)
         raise AttributeError(name)
+
+
+def broker_booking_events(stream: DataFrame) -> DataFrame:
+    """Map a message-broker stream onto the ``booking_events`` schema.
+
+    ``stream`` has the columns Spark's Kafka source produces (``partition``,
+    ``offset``, ``timestamp``, ``value`` as bytes). The delivery tag is made
+    unique from partition and offset. Untested here: no broker connector
+    ships with this environment.
+    """
+    from pyspark.sql import functions as F
+
+    tag = F.shiftleft(F.col("partition").cast("bigint"), 40) + F.col("offset")
+    return stream.select(
+        tag.alias("delivery_tag"),
+        F.col("timestamp").alias("received_at"),
+        F.col("value").cast("string").alias("value"),
+    )

@@ -141,20 +141,21 @@ def booking_admission_stream(
     base: str,
     output: str | None = None,
     max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Admit the request stream under ``base`` until caught up; returns every decision so far.
 
     ``output`` holds the checkpoint and sinks (``decisions``, ``bookings``
     and ``events``); calling again with the same ``output`` resumes where
     the previous run stopped. Without it, a fresh folder under the session's
-    work folder is used.
+    work folder is used. ``source`` replaces the file stream of requests.
     """
     use_utc(spark)
     out = output or default_output(spark, "booking_admission_stream", base)
     stored = load_table(spark, base, "bookings")
     first_new_id = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     decisions = admission_stream(
-        load_stream(spark, base, "booking_requests", max_files_per_trigger),
+        source if source is not None else load_stream(spark, base, "booking_requests", max_files_per_trigger),
         load_table(spark, base, "users"),
         load_table(spark, base, "rooms"),
         stored,

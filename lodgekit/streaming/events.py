@@ -43,16 +43,27 @@ def notification_state(decoded: DataFrame) -> DataFrame:
     )
 
 
+def _events(spark: SparkSession, base: str, max_files_per_trigger: int | None, source: DataFrame | None) -> DataFrame:
+    raw = source if source is not None else load_stream(spark, base, "booking_events", max_files_per_trigger)
+    return decode_booking_events(raw)
+
+
 def booking_event_consumer(
-    spark: SparkSession, base: str, output: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    base: str,
+    output: str | None = None,
+    max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Consume the queue until caught up; returns the notification log (one row per booking).
 
     Malformed messages go, with their tag and receipt time, to ``output/quarantine``.
+    ``source`` replaces the file stream under ``base`` (for example
+    ``sources.broker_booking_events`` over a broker stream).
     """
     use_utc(spark)
     out = output or default_output(spark, "booking_event_consumer", base)
-    decoded = decode_booking_events(load_stream(spark, base, "booking_events", max_files_per_trigger))
+    decoded = _events(spark, base, max_files_per_trigger, source)
     run_until_caught_up(
         decoded.where(~F.col("well_formed")).select("delivery_tag", "received_at", "value"),
         f"{out}/checkpoint-quarantine",
@@ -68,7 +79,11 @@ def booking_event_consumer(
 
 
 def booking_event_rate(
-    spark: SparkSession, base: str, output: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    base: str,
+    output: str | None = None,
+    max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Messages per UTC hour of receipt: all, first deliveries, redeliveries and malformed.
 
@@ -79,7 +94,7 @@ def booking_event_rate(
     """
     use_utc(spark)
     out = output or default_output(spark, "booking_event_rate", base)
-    decoded = decode_booking_events(load_stream(spark, base, "booking_events", max_files_per_trigger))
+    decoded = _events(spark, base, max_files_per_trigger, source)
     per_window = decoded.groupBy(F.window("received_at", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("messages"), F.count(F.when(~F.col("well_formed"), 1)).alias("malformed")
     )
@@ -108,6 +123,7 @@ def occupancy_stream(
     days: int = DEFAULT_HORIZON_DAYS,
     output: str | None = None,
     max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Per-hotel booked nights in ``[as_of, as_of + days)`` from the queue, kept current.
 
@@ -118,7 +134,7 @@ def occupancy_stream(
     """
     use_utc(spark)
     out = output or default_output(spark, f"occupancy_stream-{as_of}-{days}", base)
-    decoded = decode_booking_events(load_stream(spark, base, "booking_events", max_files_per_trigger))
+    decoded = _events(spark, base, max_files_per_trigger, source)
     run_until_caught_up(
         notification_state(decoded),
         f"{out}/checkpoint",

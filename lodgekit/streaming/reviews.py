@@ -18,8 +18,16 @@ OUTCOME_SCHEMA = (
 PARTIAL_SCHEMA = "hotel_id bigint, " + ", ".join(f"sum_{k} double, n_{k} bigint" for k in RATING_KEYS) + ", total bigint"
 
 
+def _requests(spark: SparkSession, base: str, max_files_per_trigger: int | None, source: DataFrame | None) -> DataFrame:
+    return source if source is not None else load_stream(spark, base, "comment_requests", max_files_per_trigger)
+
+
 def comment_ingest_stream(
-    spark: SparkSession, base: str, output: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    base: str,
+    output: str | None = None,
+    max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Ingest posted reviews until caught up; returns every outcome so far.
 
@@ -27,7 +35,7 @@ def comment_ingest_stream(
     """
     use_utc(spark)
     out = output or default_output(spark, "comment_ingest_stream", base)
-    outcomes = ingest_comments(load_stream(spark, base, "comment_requests", max_files_per_trigger))
+    outcomes = ingest_comments(_requests(spark, base, max_files_per_trigger, source))
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
@@ -48,7 +56,11 @@ def _partial_aggs() -> list:
 
 
 def rating_stats_stream(
-    spark: SparkSession, base: str, output: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    base: str,
+    output: str | None = None,
+    max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Per-hotel rating statistics over stored reviews plus reviews accepted from the stream.
 
@@ -58,7 +70,7 @@ def rating_stats_stream(
     """
     use_utc(spark)
     out = output or default_output(spark, "rating_stats_stream", base)
-    accepted = accepted_comments(ingest_comments(load_stream(spark, base, "comment_requests", max_files_per_trigger)))
+    accepted = accepted_comments(ingest_comments(_requests(spark, base, max_files_per_trigger, source)))
     live = typed_comments(accepted.where(F.col("hotel_id").isNotNull())).groupBy("hotel_id").agg(*_partial_aggs())
     run_until_caught_up(live, f"{out}/checkpoint", lambda df, b: write_batch(df, f"{out}/partials", b), "update")
     stored = typed_comments(load_table(spark, base, "comments").where(F.col("hotel_id").isNotNull())).groupBy(

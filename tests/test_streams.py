@@ -117,3 +117,21 @@ def test_admission_job_appends_accepted(spark):
     accepted = outcomes.where("status = 'accepted'").count()
     assert read_parts(spark, f"{out}/bookings").count() == accepted
     assert spark.read.parquet(f"{out}/events").count() == accepted
+
+
+def test_broker_adapter_feeds_the_consumer(spark):
+    from pyspark.sql import functions as F
+
+    from lodgekit.sources import broker_booking_events
+
+    base = data_dir("sf0.001")
+    # A broker-shaped stream built from the queue export: partition 0, offsets in receipt order.
+    src = tempfile.mkdtemp(prefix="lodgekit-broker-")
+    t = Tables(spark, base).booking_events
+    t.select(
+        F.lit(0).alias("partition"), F.col("delivery_tag").alias("offset"),
+        F.col("received_at").alias("timestamp"), F.col("value").cast("binary").alias("value"),
+    ).write.parquet(src + "/feed")
+    stream = spark.readStream.schema("partition int, offset bigint, timestamp timestamp, value binary").parquet(src + "/feed")
+    got = events.booking_event_consumer(spark, base, source=broker_booking_events(stream))
+    same(got, E.notifications(E.decode_booking_events(t)))

@@ -204,3 +204,9 @@ SELECT c.user_id, CAST(c.ts AS DATE) AS change_day, c.entity, c.op,
        count(*) AS changes
 FROM catalog_changes c LEFT JOIN users u ON u.id = c.user_id
 GROUP BY ALL"""
+
+
+def hotel_details(spark: SparkSession, base: str) -> DataFrame:
+    """Every hotel's page document: its rooms by id and its reviews newest first."""
+    t = Tables(spark, base)
+    return C.hotel_details(t.hotels, t.rooms, t.comments)

@@ -112,3 +112,18 @@ bs AS (
 SELECT rc.hotel_id, d.night, CAST(rc.total_rooms AS BIGINT) AS total_rooms, CAST(coalesce(bs.booked, 0) AS BIGINT) AS booked_stays,
        CAST(coalesce(bs.booked, 0) AS DOUBLE) / rc.total_rooms AS occupancy
 FROM d CROSS JOIN rc LEFT JOIN bs ON bs.night = d.night AND bs.hotel_id = rc.hotel_id"""
+
+
+def low_occupancy_alerts(spark: SparkSession, base: str, as_of: str | dt.date = REPORT_DATE) -> DataFrame:
+    """The alert log of a nightly run: hotels strictly under 20% for the 30 days from ``as_of``."""
+    use_utc(spark)
+    t = Tables(spark, base)
+    return O.low_occupancy_alerts(O.occupancy_report(t.hotels, t.rooms, t.bookings, as_of)).select(
+        "hotel_id", "name", "total_booked_days", "total_possible_days", "occupancy_percentage", "alert_message"
+    )
+
+LOW_OCCUPANCY_ALERT_LOG_SQL = (
+    "SELECT hotel_id, name, total_booked_days, total_possible_days, occupancy_percentage, alert_message FROM ("
+    + OCCUPANCY_WITH_ALERTS_SQL
+    + ") WHERE low_occupancy"
+)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgekit.operators import events as E
 from lodgekit.session import use_utc, work_dir
-from lodgekit.sources import Tables, append_rows, read_parts, write_table
+from lodgekit.sources import Tables, append_rows, has_parts, read_parts, write_table
 
 
 def publish_booking_events(spark: SparkSession, base: str, sink: str | None = None) -> DataFrame:
@@ -35,7 +35,7 @@ def booking_replica_merge(spark: SparkSession, base: str, replica: str | None =
     decoded = E.decode_booking_events(t.booking_events)
     if replica is None:
         return E.merge_replica(t.bookings, decoded)
-    current = read_parts(spark, replica, REPLICA_SCHEMA) if _has_parts(spark, replica) else None
+    current = read_parts(spark, replica, REPLICA_SCHEMA) if has_parts(spark, replica) else None
     if current is None:
         append_rows(E.merge_replica(t.bookings, decoded), replica)
     else:
@@ -51,23 +51,3 @@ REPLICA_SCHEMA = (
     "id bigint, user_id bigint, room_id bigint, start_date date, end_date date, total_price decimal(10,2), "
     "created_at timestamp, source string"
 )
-
-
-def _has_parts(spark: SparkSession, root: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/part=*/_SUCCESS")
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return found is not None and len(found) > 0
-
-
-# Reference SQL (DuckDB, tables as views under their names) for tests of the queries above.
-
-BOOKING_MESSAGES_SQL = r"""
-SELECT id AS booking_id,
-  '{"id":' || id || ',"user_id":' || user_id || ',"room_id":' || room_id
-  || ',"start_date":"' || strftime(start_date, '%Y-%m-%d') || 'T00:00:00.000Z"'
-  || ',"end_date":"' || strftime(end_date, '%Y-%m-%d') || 'T00:00:00.000Z"'
-  || ',"total_price":"' || CAST(total_price AS VARCHAR) || '"'
-  || ',"created_at":' || coalesce('"' || strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g') || 'Z"', 'null')
-  || '}' AS value
-FROM bookings"""

@@ -13,7 +13,9 @@ import json
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> str:
@@ -29,56 +31,23 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     return path
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def _create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a new small text file atomically: write a hidden sibling, then rename it."""
-    fs, target = _hadoop_fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    parent = target.getParent()
-    tmp = jvm.org.apache.hadoop.fs.Path(parent, f".{target.getName()}.tmp")
-    out = fs.create(tmp, False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if not fs.rename(tmp, target):
-        raise OSError(f"could not publish {path}")
-
-
-def _read_text(spark: SparkSession, path: str) -> str:
-    fs, target = _hadoop_fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(target), "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
-
-
 def _latest_pointer(spark: SparkSession, root: str) -> dict[str, str]:
-    fs, folder = _hadoop_fs(spark, f"{root.rstrip('/')}/_published")
-    if not fs.exists(folder):
-        return {}
-    names = sorted(
-        st.getPath().getName() for st in fs.listStatus(folder) if st.getPath().getName().endswith(".json")
-    )
-    if not names:
+    """The newest published table-to-path mapping under ``root``, or an empty one."""
+    try:
+        pointers = spark.read.schema("tables string, run string").json(f"{root.rstrip('/')}/_published")
+    except AnalysisException:
         return {}
-    return json.loads(_read_text(spark, f"{root.rstrip('/')}/_published/{names[-1]}"))
+    latest = pointers.orderBy(F.col("run").desc()).select("tables").first()
+    return json.loads(latest["tables"]) if latest else {}
 
 
 def publish_snapshots(spark: SparkSession, root: str, tables: dict[str, DataFrame], run_id: str | None = None) -> dict[str, str]:
     """Write each table to ``root/NAME/snapshot=RUN`` and then point readers at them together.
 
-    The pointer is a new file under ``root/_published`` created only after
-    every table is written; readers take the newest pointer, so a failed run
-    leaves them on the previous snapshot. Nothing is deleted.
+    The pointer is a one-row dataset written under ``root/_published/run=RUN``
+    only after every table is written; readers take the newest committed
+    pointer, so a failed run leaves them on the previous snapshot. Nothing
+    is deleted.
     """
     run = run_id or f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     paths = {}
@@ -86,7 +55,8 @@ def publish_snapshots(spark: SparkSession, root: str, tables: dict[str, DataFram
         paths[name] = write_table(df, f"{root.rstrip('/')}/{name}/snapshot={run}")
     current = _latest_pointer(spark, root)
     current.update(paths)
-    _create_text(spark, f"{root.rstrip('/')}/_published/{run}.json", json.dumps(current, sort_keys=True))
+    pointer = spark.createDataFrame([(json.dumps(current, sort_keys=True),)], "tables string")
+    pointer.coalesce(1).write.json(f"{root.rstrip('/')}/_published/run={run}")
     return paths
 
 
@@ -108,6 +78,15 @@ def append_rows(df: DataFrame, table_root: str, run_id: str | None = None) -> st
     return write_table(df, f"{table_root.rstrip('/')}/part={run}")
 
 
+def has_parts(spark: SparkSession, table_root: str) -> bool:
+    """True when at least one part has been appended under ``table_root``."""
+    try:
+        spark.read.parquet(f"{table_root.rstrip('/')}/part=*").schema
+    except AnalysisException:
+        return False
+    return True
+
+
 def read_parts(spark: SparkSession, table_root: str, schema: str | None = None) -> DataFrame:
     """Every committed part appended under ``table_root``."""
     reader = spark.read.option("basePath", table_root)

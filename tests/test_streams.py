@@ -135,3 +135,14 @@ def test_broker_adapter_feeds_the_consumer(spark):
     stream = spark.readStream.schema("partition int, offset bigint, timestamp timestamp, value binary").parquet(src + "/feed")
     got = events.booking_event_consumer(spark, base, source=broker_booking_events(stream))
     same(got, E.notifications(E.decode_booking_events(t)))
+
+
+def test_snapshots_switch_together(spark):
+    from lodgekit.sources import publish_snapshots, read_current
+
+    root = tempfile.mkdtemp(prefix="lodgekit-snap-")
+    a = spark.range(3).toDF("id")
+    publish_snapshots(spark, root, {"hotels": a, "rooms": a})
+    publish_snapshots(spark, root, {"rooms": spark.range(5).toDF("id")})
+    assert read_current(spark, root, "hotels").count() == 3
+    assert read_current(spark, root, "rooms").count() == 5

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodgekit.operators import occupancy as O
 from lodgekit.session import use_utc
@@ -55,11 +54,6 @@ def nightly_room_occupancy(spark: SparkSession, base: str, first: str = BACKFILL
     return O.nightly_room_occupancy(t.hotels, t.rooms, t.bookings, first, last)
 
 
-def hotels_under_threshold(report: DataFrame) -> DataFrame:
-    """Alert rows of a written report."""
-    return report.where(F.col("low_occupancy"))
-
-
 # Reference SQL (DuckDB, tables as views under their names) for tests of the queries above.
 
 OCCUPANCY_WITH_ALERTS_SQL = r"""

@@ -25,10 +25,6 @@ The plan keeps every step but the fold declarative:
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -121,34 +117,42 @@ def quote_bookings(requests: DataFrame, rooms: DataFrame) -> DataFrame:
     )
 
 
-def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sequential admission over rows sorted by (room_id, ts, request_id).
+def _fold_partition_fn():
+    """The per-partition admission pass, built as a closure so executors receive it by value.
 
-    Keeps the accepted stays of the current room as two sorted lists; since
-    accepted stays never overlap, a new stay overlaps one iff it overlaps its
+    The pass reads rows sorted by (room_id, ts, request_id) and keeps the
+    accepted stays of the current room as two sorted lists; since accepted
+    stays never overlap, a new stay overlaps one iff it overlaps its
     neighbour on either side of its start.
     """
-    room = None
-    starts: list[int] = []
-    ends: list[int] = []
-    for pdf in batches:
-        out = []
-        rooms_ = pdf["room_id"].to_numpy()
-        s_ = pdf["s"].to_numpy()
-        e_ = pdf["e"].to_numpy()
-        hold_ = pdf["can_hold"].to_numpy()
-        for i in range(len(pdf)):
-            if rooms_[i] != room:
-                room = rooms_[i]
-                starts, ends = [], []
-            s, e = int(s_[i]), int(e_[i])
-            k = bisect_right(starts, s)
-            clash = (k > 0 and ends[k - 1] > s) or (k < len(starts) and starts[k] < e)
-            if not clash and hold_[i]:
-                starts.insert(k, s)
-                ends.insert(k, e)
-            out.append(clash)
-        yield pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "later_conflict": out})
+    from bisect import bisect_right
+
+    import pandas as pd
+
+    def fold(batches):
+        room = None
+        starts: list = []
+        ends: list = []
+        for pdf in batches:
+            out = []
+            rooms_ = pdf["room_id"].to_numpy()
+            s_ = pdf["s"].to_numpy()
+            e_ = pdf["e"].to_numpy()
+            hold_ = pdf["can_hold"].to_numpy()
+            for i in range(len(pdf)):
+                if rooms_[i] != room:
+                    room = rooms_[i]
+                    starts, ends = [], []
+                s, e = int(s_[i]), int(e_[i])
+                k = bisect_right(starts, s)
+                clash = (k > 0 and ends[k - 1] > s) or (k < len(starts) and starts[k] < e)
+                if not clash and hold_[i]:
+                    starts.insert(k, s)
+                    ends.insert(k, e)
+                out.append(clash)
+            yield pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "later_conflict": out})
+
+    return fold
 
 
 def fold_admission(pending: DataFrame) -> DataFrame:
@@ -162,7 +166,7 @@ def fold_admission(pending: DataFrame) -> DataFrame:
         .repartition("room_id")
         .sortWithinPartitions("room_id", "ts", "request_id")
     )
-    return ordered.mapInPandas(_fold_partition, "request_id bigint, later_conflict boolean")
+    return ordered.mapInPandas(_fold_partition_fn(), "request_id bigint, later_conflict boolean")
 
 
 def prepare_admission(

@@ -20,14 +20,9 @@ micro-batch; with the checkpoint, a restart neither repeats nor loses one.
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lodgekit.functions import exact_total, fits_money
 from lodgekit.operators.bookings import typed_requests
@@ -49,33 +44,45 @@ OUTCOME_SCHEMA = "request_id bigint, status string, total_price decimal(10,2), b
 PASS_THROUGH_GROUPS = 64
 
 
-def _fold_room(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Decide one group's requests of this micro-batch.
-
-    A room's group folds its requests in arrival order against the room's
-    accepted stays. Negative keys are pass-through groups for requests
-    already decided by the row checks; they keep no state.
-    """
-    parts = list(chunks)
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    if key[0] < 0:
-        yield rows[list(DECISION_COLUMNS)]
-        return
-    cols = {c: rows[c].to_numpy() for c in (*DECISION_COLUMNS, "s", "e", "stored_clash")}
-    order = np.lexsort((cols["request_id"], cols["ts"]))
-    starts, ends = (list(x) for x in state.get) if state.exists else ([], [])
-    status = cols["status"][order].copy()
-    for j, (s, e, stored) in enumerate(zip(cols["s"][order].tolist(), cols["e"][order].tolist(), cols["stored_clash"][order].tolist())):
-        k = bisect_right(starts, s)
-        if stored or (k > 0 and ends[k - 1] > s) or (k < len(starts) and starts[k] < e):
-            status[j] = "conflict"
-        elif status[j] == "accepted":
-            starts.insert(k, s)
-            ends.insert(k, e)
-    state.update((starts, ends))
-    out = {c: cols[c][order] for c in DECISION_COLUMNS}
-    out["status"] = status
-    yield pd.DataFrame(out)
+def _fold_room_fn():
+    """The per-group admission step, built as a closure so executors receive it by value."""
+    from bisect import bisect_right
+
+    import numpy as np
+    import pandas as pd
+
+    columns = list(DECISION_COLUMNS)
+
+    def fold_room(key, chunks, state):
+        """Decide one group's requests of this micro-batch.
+
+        A room's group folds its requests in arrival order against the room's
+        accepted stays. Negative keys are pass-through groups for requests
+        already decided by the row checks; they keep no state.
+        """
+        parts = list(chunks)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        if key[0] < 0:
+            yield rows[columns]
+            return
+        cols = {c: rows[c].to_numpy() for c in (*columns, "s", "e", "stored_clash")}
+        order = np.lexsort((cols["request_id"], cols["ts"]))
+        starts, ends = (list(x) for x in state.get) if state.exists else ([], [])
+        status = cols["status"][order].copy()
+        spans = zip(cols["s"][order].tolist(), cols["e"][order].tolist(), cols["stored_clash"][order].tolist())
+        for j, (s, e, stored) in enumerate(spans):
+            k = bisect_right(starts, s)
+            if stored or (k > 0 and ends[k - 1] > s) or (k < len(starts) and starts[k] < e):
+                status[j] = "conflict"
+            elif status[j] == "accepted":
+                starts.insert(k, s)
+                ends.insert(k, e)
+        state.update((starts, ends))
+        out = {c: cols[c][order] for c in columns}
+        out["status"] = status
+        yield pd.DataFrame(out)
+
+    return fold_room
 
 
 def admission_stream(
@@ -117,7 +124,7 @@ def admission_stream(
         F.coalesce(~F.col("_free"), F.lit(False)).alias("stored_clash"),
     )
     return staged.groupBy("_group").applyInPandasWithState(
-        _fold_room, DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        _fold_room_fn(), DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 

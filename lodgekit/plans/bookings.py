@@ -123,7 +123,8 @@ FROM q"""
 )
 
 BOOKINGS_LATEST_CHECK_IN_FIRST_SQL = """
-SELECT b.id AS booking_id, b.user_id, b.room_id, b.start_date, b.end_date, b.total_price, b.created_at,
+SELECT b.id AS booking_id, b.user_id, b.room_id, b.start_date, b.end_date, b.total_price,
+       b.created_at AT TIME ZONE 'UTC' AS created_at,
        h.name AS hotel_name, r.type AS room_type,
        CAST(row_number() OVER (PARTITION BY b.user_id ORDER BY b.start_date DESC, b.id DESC) AS INTEGER) AS position
 FROM bookings b JOIN rooms r ON r.id = b.room_id JOIN hotels h ON h.id = r.hotel_id"""

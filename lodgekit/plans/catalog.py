@@ -145,10 +145,10 @@ def hotel_markers(spark: SparkSession, base: str, gazetteer: DataFrame) -> DataF
 
 # Reference SQL (DuckDB, tables as views under their names) for tests of the queries above.
 
-ALL_HOTELS_SQL = "SELECT id, name, location, description, created_at FROM hotels"
+ALL_HOTELS_SQL = "SELECT id, name, location, description, created_at AT TIME ZONE 'UTC' AS created_at FROM hotels"
 
 ROOMS_OF_LISTED_HOTELS_SQL = """
-SELECT id, hotel_id, room_number, type, price_per_night, capacity, created_at FROM rooms
+SELECT id, hotel_id, room_number, type, price_per_night, capacity, created_at AT TIME ZONE 'UTC' AS created_at FROM rooms
 WHERE hotel_id IN (SELECT id FROM hotels)"""
 
 FIRST_SIX_HOTELS_SQL = """
@@ -156,7 +156,7 @@ SELECT CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS position, id, name, l
 FROM hotels ORDER BY id LIMIT 6"""
 
 HOTELS_WITHOUT_ROOMS_SQL = """
-SELECT h.id AS hotel_id, h.name, h.location, h.created_at FROM hotels h
+SELECT h.id AS hotel_id, h.name, h.location, h.created_at AT TIME ZONE 'UTC' AS created_at FROM hotels h
 WHERE NOT EXISTS (SELECT 1 FROM rooms r WHERE r.hotel_id = h.id)"""
 
 CATALOG_CHANGE_VIOLATIONS_SQL = r"""
@@ -198,7 +198,7 @@ UNION ALL
 SELECT 'comment', request_id, CASE WHEN user_id IS NULL THEN 'unauthenticated' ELSE 'ok' END FROM comment_requests"""
 
 CATALOG_CHANGES_PER_CALLER_AND_DAY_SQL = """
-SELECT c.user_id, CAST(c.ts AS DATE) AS change_day, c.entity, c.op,
+SELECT c.user_id, CAST(c.ts AT TIME ZONE 'UTC' AS DATE) AS change_day, c.entity, c.op,
        CASE WHEN c.user_id IS NULL OR u.id IS NULL THEN 'unauthenticated'
             WHEN u.role IS DISTINCT FROM 'admin' THEN 'forbidden' ELSE 'ok' END AS auth_status,
        count(*) AS changes

@@ -85,7 +85,7 @@ rc AS (SELECT hotel_id, count(*) AS total_rooms FROM rooms GROUP BY hotel_id),
 bn AS (
   SELECT d.as_of, r.hotel_id, sum(least(b.end_date, d.as_of + 30) - greatest(b.start_date, d.as_of)) AS booked
   FROM d JOIN bookings b ON b.start_date < d.as_of + 30 AND b.end_date > d.as_of
-         AND (b.created_at IS NULL OR b.created_at < CAST(d.as_of AS TIMESTAMPTZ))
+         AND (b.created_at IS NULL OR b.created_at < (CAST(d.as_of AS TIMESTAMP) AT TIME ZONE 'UTC'))
   JOIN rooms r ON r.id = b.room_id
   GROUP BY ALL
 )

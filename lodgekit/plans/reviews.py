@@ -62,7 +62,7 @@ t AS (
   SELECT *, coalesce(json_valid(ratings) AND json_type(ratings) = 'OBJECT', false) AS is_obj FROM comments
 ),
 typed AS (
-  SELECT _id, hotel_id, user_id, comment_text, created_at, ratings AS ratings_raw,
+  SELECT _id, hotel_id, user_id, comment_text, created_at AT TIME ZONE 'UTC' AS created_at, ratings AS ratings_raw,
     CASE WHEN is_obj AND json_type(ratings, '$.cleanliness') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(ratings, '$.cleanliness') AS DOUBLE) END AS cleanliness,
     CASE WHEN is_obj AND json_type(ratings, '$.location') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(ratings, '$.location') AS DOUBLE) END AS location,
     CASE WHEN is_obj AND json_type(ratings, '$.service') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(ratings, '$.service') AS DOUBLE) END AS service,
@@ -92,7 +92,7 @@ FROM typed WHERE hotel_id IS NOT NULL GROUP BY ALL"""
 )
 
 NEWEST_FIRST_REVIEWS_SQL = """
-SELECT hotel_id, _id, user_id, comment_text, ratings, created_at,
+SELECT hotel_id, _id, user_id, comment_text, ratings, created_at AT TIME ZONE 'UTC' AS created_at,
        CAST(row_number() OVER (PARTITION BY hotel_id ORDER BY created_at DESC NULLS LAST, _id ASC) AS INTEGER) AS position
 FROM comments WHERE hotel_id IS NOT NULL"""
 

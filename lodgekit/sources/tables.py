@@ -85,9 +85,14 @@ def load_stream(
 
 
 class Tables:
-    """Lazy typed views of every table under one base folder."""
+    """Lazy typed views of every table under one base folder.
+
+    Opening the tables pins the session time zone to UTC: every job defines
+    days, months and hours in UTC, and timestamps come back as UTC wall time.
+    """
 
     def __init__(self, spark: SparkSession, base: str):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.base = base
 

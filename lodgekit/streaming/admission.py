@@ -32,11 +32,10 @@ from lodgekit.session import use_utc
 from lodgekit.sources import load_stream, load_table
 from lodgekit.streaming.common import default_output, read_batches, run_until_caught_up, write_batch
 
-DECISION_SCHEMA = (
-    "request_id bigint, ts timestamp, user_id bigint, room_id bigint, start_date date, end_date date, "
-    "status string, total_cents bigint"
-)
-DECISION_COLUMNS = ("request_id", "ts", "user_id", "room_id", "start_date", "end_date", "status", "total_cents")
+# The per-room function sees times as integers (epoch microseconds and day numbers), which cross
+# from Arrow to pandas far more cheaply than timestamps and dates; they are turned back afterwards.
+DECISION_SCHEMA = "request_id bigint, ts_us bigint, user_id bigint, room_id bigint, s int, e int, status string, total_cents bigint"
+DECISION_COLUMNS = ("request_id", "ts_us", "user_id", "room_id", "s", "e", "status", "total_cents")
 STATE_SCHEMA = "starts array<int>, ends array<int>"
 OUTCOME_SCHEMA = "request_id bigint, status string, total_price decimal(10,2), booking_id bigint"
 
@@ -65,8 +64,8 @@ def _fold_room_fn():
         if key[0] < 0:
             yield rows[columns]
             return
-        cols = {c: rows[c].to_numpy() for c in (*columns, "s", "e", "stored_clash")}
-        order = np.lexsort((cols["request_id"], cols["ts"]))
+        cols = {c: rows[c].to_numpy() for c in (*columns, "stored_clash")}
+        order = np.lexsort((cols["request_id"], cols["ts_us"]))
         starts, ends = (list(x) for x in state.get) if state.exists else ([], [])
         status = cols["status"][order].copy()
         spans = zip(cols["s"][order].tolist(), cols["e"][order].tolist(), cols["stored_clash"][order].tolist())
@@ -92,7 +91,7 @@ def admission_stream(
     bookings: DataFrame,
     bucket_days: int = DEFAULT_BUCKET_DAYS,
 ) -> DataFrame:
-    """The streaming plan: one decision per distinct request, in DECISION_SCHEMA.
+    """The streaming plan: one decision per distinct request.
 
     One branch carries every request, so the source is read and deduplicated
     once. Requests the row checks already decide go to a few pass-through
@@ -117,15 +116,25 @@ def admission_stream(
     ).otherwise(F.col("room_id"))
     staged = x.select(
         group.alias("_group"),
-        "request_id", "ts", "user_id", "room_id", F.col("start").alias("start_date"), F.col("end").alias("end_date"),
+        "request_id", F.unix_micros("ts").alias("ts_us"), "user_id", "room_id",
+        F.unix_date("start").alias("s"), F.unix_date("end").alias("e"),
         status.alias("status"),
         F.when(~decided & fits_money(total), (total * 100).cast("bigint")).alias("total_cents"),
-        F.unix_date("start").alias("s"), F.unix_date("end").alias("e"),
         F.coalesce(~F.col("_free"), F.lit(False)).alias("stored_clash"),
     )
-    return staged.groupBy("_group").applyInPandasWithState(
+    decided_rows = staged.groupBy("_group").applyInPandasWithState(
         _fold_room_fn(), DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+    return decided_rows.select(
+        "request_id",
+        F.timestamp_micros("ts_us").alias("ts"),
+        "user_id",
+        "room_id",
+        F.date_from_unix_date("s").alias("start_date"),
+        F.date_from_unix_date("e").alias("end_date"),
+        "status",
+        "total_cents",
+    )
 
 
 def _outcomes(decisions: DataFrame, first_new_id: int) -> DataFrame:

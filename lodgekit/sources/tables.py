@@ -57,13 +57,15 @@ SCHEMAS: dict[str, str] = {
 }
 
 
-def table_path(base: str, name: str) -> str:
-    return f"{base.rstrip('/')}/{name}.parquet"
+def table_path(base: str, name: str, fmt: str = "parquet") -> str:
+    """Where table ``name`` lives under ``base``: ``NAME.FORMAT`` (a file or a folder of files)."""
+    return f"{base.rstrip('/')}/{name}.{fmt}"
 
 
 def load_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Typed batch scan of table ``name`` under ``base``."""
-    return spark.read.schema(SCHEMAS[name]).format(fmt).load(table_path(base, name))
+    """Typed batch scan of table ``name`` under ``base``; ``fmt`` may be any Spark source (``json`` for
+    a document-store export, ``parquet`` by default)."""
+    return spark.read.schema(SCHEMAS[name]).format(fmt).load(table_path(base, name, fmt))
 
 
 def load_stream(

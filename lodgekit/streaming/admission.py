@@ -28,7 +28,7 @@ from lodgekit.functions import exact_total, fits_money
 from lodgekit.operators.bookings import typed_requests
 from lodgekit.operators.events import encode_booking_events
 from lodgekit.operators.intervals import DEFAULT_BUCKET_DAYS, free_gap_buckets, mark_free, stay_span
-from lodgekit.session import use_utc
+from lodgekit.session import use_utc, work_dir
 from lodgekit.sources import load_stream, load_table
 from lodgekit.streaming.common import default_output, read_batches, run_until_caught_up, write_batch
 
@@ -84,6 +84,22 @@ def _fold_room_fn():
     return fold_room
 
 
+def static_sides(
+    users: DataFrame, rooms: DataFrame, bookings: DataFrame, bucket_days: int = DEFAULT_BUCKET_DAYS
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The static inputs the stream joins: rooms with prices and stay spans, known users, free gaps.
+
+    They are materialized once per run with ``checkpoint`` (in the shared
+    work folder), so each micro-batch reads them instead of re-deriving
+    them from every stored booking.
+    """
+    work_dir(users.sparkSession)
+    r = rooms.select(F.col("id").alias("room_id"), "price_per_night").join(stay_span(bookings), "room_id", "left")
+    u = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_user_ok"))
+    gaps = free_gap_buckets(bookings, bucket_days=bucket_days)
+    return r.checkpoint(), u.checkpoint(), gaps.checkpoint()
+
+
 def admission_stream(
     requests: DataFrame,
     users: DataFrame,
@@ -98,10 +114,9 @@ def admission_stream(
     groups spread by request id; the others are grouped by room for the fold.
     """
     t = typed_requests(requests.dropDuplicates(["request_id"]))
-    r = rooms.select(F.col("id").alias("room_id"), "price_per_night").join(stay_span(bookings), "room_id", "left")
-    u = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_user_ok"))
+    r, u, gaps = static_sides(users, rooms, bookings, bucket_days)
     x = t.join(r, "room_id", "left").join(u, "user_id", "left")
-    x = mark_free(x, None, free_gap_buckets(bookings, bucket_days=bucket_days), lo="start", hi="end", flag="_free")
+    x = mark_free(x, None, gaps, lo="start", hi="end", flag="_free")
     total = exact_total(F.col("price_per_night"), F.datediff("end", "start"))
     decided = F.col("user_id").isNull() | F.col("input_status").isNotNull()
     status = (

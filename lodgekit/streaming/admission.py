@@ -20,6 +20,7 @@ micro-batch; with the checkpoint, a restart neither repeats nor loses one.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -28,7 +29,7 @@ from lodgekit.functions import exact_total, fits_money
 from lodgekit.operators.bookings import typed_requests
 from lodgekit.operators.events import encode_booking_events
 from lodgekit.operators.intervals import DEFAULT_BUCKET_DAYS, free_gap_buckets, mark_free, stay_span
-from lodgekit.session import use_utc, work_dir
+from lodgekit.session import use_utc
 from lodgekit.sources import load_stream, load_table
 from lodgekit.streaming.common import default_output, read_batches, run_until_caught_up, write_batch
 
@@ -89,15 +90,15 @@ def static_sides(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The static inputs the stream joins: rooms with prices and stay spans, known users, free gaps.
 
-    They are materialized once per run with ``checkpoint`` (in the shared
-    work folder), so each micro-batch reads them instead of re-deriving
-    them from every stored booking.
+    They are persisted (memory, spilling to disk) when the first micro-batch
+    computes them, so later micro-batches read them instead of re-deriving
+    them from every stored booking; lost blocks are recomputed.
     """
-    work_dir(users.sparkSession)
     r = rooms.select(F.col("id").alias("room_id"), "price_per_night").join(stay_span(bookings), "room_id", "left")
     u = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_user_ok"))
     gaps = free_gap_buckets(bookings, bucket_days=bucket_days)
-    return r.checkpoint(), u.checkpoint(), gaps.checkpoint()
+    keep = StorageLevel.MEMORY_AND_DISK
+    return r.persist(keep), u.persist(keep), gaps.persist(keep)
 
 
 def admission_stream(

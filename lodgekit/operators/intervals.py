@@ -9,6 +9,11 @@ night the two share, so no dedup shuffle follows. The work per bucket is
 bounded by how many stays can cover one bucket of one room, not by how many
 the room holds in total.
 
+Whether a range is free of every stored stay of its key is answered
+without pairs at all: each key's *free gaps* between stays are indexed by
+bucket, and a range is free iff it lies before the first stay, after the
+last, or inside the gap holding its first night (``mark_free``).
+
 Connected runs of overlapping ranges use the gaps-and-islands method on a
 *pre-aggregated* table of distinct start dates per key, so the window that
 finds them sees at most one row per calendar day and key however many

@@ -31,7 +31,13 @@ from lodgekit.operators.events import encode_booking_events
 from lodgekit.operators.intervals import DEFAULT_BUCKET_DAYS, free_gap_buckets, mark_free, stay_span
 from lodgekit.session import use_utc
 from lodgekit.sources import load_stream, load_table
-from lodgekit.streaming.common import default_output, read_batches, run_until_caught_up, write_batch
+from lodgekit.streaming.common import (
+    default_output,
+    distinct_requests_stream,
+    read_batches,
+    run_until_caught_up,
+    write_batch,
+)
 
 # The per-room function sees times as integers (epoch microseconds and day numbers), which cross
 # from Arrow to pandas far more cheaply than timestamps and dates; they are turned back afterwards.
@@ -107,6 +113,7 @@ def admission_stream(
     rooms: DataFrame,
     bookings: DataFrame,
     bucket_days: int = DEFAULT_BUCKET_DAYS,
+    dedup_horizon: str | None = None,
 ) -> DataFrame:
     """The streaming plan: one decision per distinct request.
 
@@ -114,7 +121,7 @@ def admission_stream(
     once. Requests the row checks already decide go to a few pass-through
     groups spread by request id; the others are grouped by room for the fold.
     """
-    t = typed_requests(requests.dropDuplicates(["request_id"]))
+    t = typed_requests(distinct_requests_stream(requests, dedup_horizon))
     r, u, gaps = static_sides(users, rooms, bookings, bucket_days)
     x = t.join(r, "room_id", "left").join(u, "user_id", "left")
     x = mark_free(x, None, gaps, lo="start", hi="end", flag="_free")
@@ -174,13 +181,16 @@ def booking_admission_stream(
     output: str | None = None,
     max_files_per_trigger: int | None = None,
     source: DataFrame | None = None,
+    dedup_horizon: str | None = None,
 ) -> DataFrame:
     """Admit the request stream under ``base`` until caught up; returns every decision so far.
 
     ``output`` holds the checkpoint and sinks (``decisions``, ``bookings``
     and ``events``); calling again with the same ``output`` resumes where
     the previous run stopped. Without it, a fresh folder under the session's
-    work folder is used. ``source`` replaces the file stream of requests.
+    work folder is used. ``source`` replaces the file stream of requests;
+    ``dedup_horizon`` bounds the request-id state (see
+    ``common.distinct_requests_stream``).
     """
     use_utc(spark)
     out = output or default_output(spark, "booking_admission_stream", base)
@@ -191,6 +201,7 @@ def booking_admission_stream(
         load_table(spark, base, "users"),
         load_table(spark, base, "rooms"),
         stored,
+        dedup_horizon=dedup_horizon,
     )
 
     def on_batch(df: DataFrame, batch_id: int) -> None:

@@ -146,3 +146,12 @@ def test_snapshots_switch_together(spark):
     publish_snapshots(spark, root, {"rooms": spark.range(5).toDF("id")})
     assert read_current(spark, root, "hotels").count() == 3
     assert read_current(spark, root, "rooms").count() == 5
+
+
+def test_bounded_dedup_matches_when_repeats_fall_within_horizon(spark):
+    src, add_rest = split_source("booking_requests", ["ts", "request_id"])
+    out = tempfile.mkdtemp(prefix="lodgekit-stream-out-")
+    admission.booking_admission_stream(spark, src, out, dedup_horizon="7 days")
+    add_rest()
+    got = admission.booking_admission_stream(spark, src, out, dedup_horizon="7 days")
+    same(got, PB.booking_admission_job(spark, data_dir("sf0.001")))

@@ -155,3 +155,29 @@ def test_bounded_dedup_matches_when_repeats_fall_within_horizon(spark):
     add_rest()
     got = admission.booking_admission_stream(spark, src, out, dedup_horizon="7 days")
     same(got, PB.booking_admission_job(spark, data_dir("sf0.001")))
+
+
+def test_job_outputs_are_written(spark):
+    from lodgekit.plans import catalog as PC
+    from lodgekit.plans import occupancy as PO
+    from lodgekit.plans import reviews as PV
+    from lodgekit.sources import read_current, read_parts
+
+    base = data_dir("odd")
+    out = tempfile.mkdtemp(prefix="lodgekit-jobs-")
+    summary = {r.table_name: r for r in PC.load_core_tables(spark, base, f"{out}/load").collect()}
+    quarantined = spark.read.parquet(f"{out}/load/quarantine")
+    assert quarantined.count() == sum(r.rows_quarantined for r in summary.values())
+    assert read_current(spark, f"{out}/load/tables", "bookings").count() == (
+        summary["bookings"].rows_read - summary["bookings"].rows_quarantined
+    )
+    outcomes = PC.hotel_change_job(spark, base, f"{out}/hotels")
+    assert spark.read.parquet(f"{out}/hotels/outcomes").count() == outcomes.count()
+    for name in ("hotels", "rooms", "bookings"):
+        assert read_current(spark, f"{out}/hotels/tables", name).count() > 0
+    accepted = PC.user_registration_job(spark, base, f"{out}/users").where("status = 'accepted'").count()
+    assert read_parts(spark, f"{out}/users/users").count() == accepted
+    stored = PV.comment_ingest_job(spark, base, f"{out}/reviews").where("status = 'accepted'").count()
+    assert read_parts(spark, f"{out}/reviews/comments").count() == stored
+    PO.occupancy_backfill(spark, base, output=f"{out}/backfill")
+    assert spark.read.parquet(f"{out}/backfill").select("as_of").distinct().count() == 61

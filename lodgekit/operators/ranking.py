@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 def positions_within(df: DataFrame, key: str, order: list[Column], name: str = "position") -> DataFrame:
     """Adds ``name``: 1-based rank of each row within its ``key`` by ``order`` (a total order)."""
+    # An explicit partition count: adaptive execution never coalesces it, so the
+    # partition ids read by the count branch and by the numbering branch agree.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
-        df.repartitionByRange(F.col(key), *order)
+        df.repartitionByRange(parts, F.col(key), *order)
         .sortWithinPartitions(F.col(key), *order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())

@@ -5,7 +5,8 @@ hotel holding a large share of the rows becomes one long task. Here the rows
 are range-partitioned on (key, order…), which splits a hot key across many
 partitions; each partition numbers its slice locally, a tiny table of
 per-(partition, key) counts gives each slice its offset, and the position
-is offset + local number.
+is offset + local number. The numbered rows are checkpointed (in the
+shared work folder) before the offsets are joined back.
 """
 
 from __future__ import annotations
@@ -13,17 +14,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgekit.session import work_dir
+
 
 def positions_within(df: DataFrame, key: str, order: list[Column], name: str = "position") -> DataFrame:
     """Adds ``name``: 1-based rank of each row within its ``key`` by ``order`` (a total order)."""
-    # An explicit partition count: adaptive execution never coalesces it, so the
-    # partition ids read by the count branch and by the numbering branch agree.
+    work_dir(df.sparkSession)
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The slice ids are materialized once: the count branch and the numbering
+    # branch below must see the same rows in the same partitions, and range
+    # bounds sampled twice from a differently laid-out input could differ.
     ranged = (
         df.repartitionByRange(parts, F.col(key), *order)
         .sortWithinPartitions(F.col(key), *order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint()
     )
     slices = ranged.groupBy("_part", key).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

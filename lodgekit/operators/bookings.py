@@ -16,11 +16,13 @@ The plan keeps every step but the fold declarative:
 2. conflicts with stored stays: one lookup of the free gap between a
    room's stays that holds the request's first night;
 3. room and user lookups and the exact total, as joins;
-4. the fold over what remains: hash-partitioned on the room, sorted by
+4. the fold over what remains: hash-partitioned on the room (optionally on
+   (room, run of overlapping stays), see ``fold_admission``), sorted by
    arrival inside each partition (an external sort that spills), then one
    pass per partition in ``mapInPandas``. The pass holds only the accepted
-   stays of the current room, which never overlap one another, so that state
-   is bounded by the room's calendar, not by how many requests it receives.
+   stays of the current room or run, which never overlap one another, so
+   that state is bounded by the room's calendar, not by how many requests
+   it receives.
 """
 
 from __future__ import annotations
@@ -120,8 +122,8 @@ def quote_bookings(requests: DataFrame, rooms: DataFrame) -> DataFrame:
 def _fold_partition_fn():
     """The per-partition admission pass, built as a closure so executors receive it by value.
 
-    The pass reads rows sorted by (room_id, ts, request_id) and keeps the
-    accepted stays of the current room as two sorted lists; since accepted
+    The pass reads rows sorted by (room_id, run_id, ts, request_id) and keeps
+    the accepted stays of the current run as two sorted lists; since accepted
     stays never overlap, a new stay overlaps one iff it overlaps its
     neighbour on either side of its start.
     """
@@ -130,18 +132,19 @@ def _fold_partition_fn():
     import pandas as pd
 
     def fold(batches):
-        room = None
+        unit = None
         starts: list = []
         ends: list = []
         for pdf in batches:
             out = []
             rooms_ = pdf["room_id"].to_numpy()
+            runs_ = pdf["run_id"].to_numpy()
             s_ = pdf["s"].to_numpy()
             e_ = pdf["e"].to_numpy()
             hold_ = pdf["can_hold"].to_numpy()
             for i in range(len(pdf)):
-                if rooms_[i] != room:
-                    room = rooms_[i]
+                if (rooms_[i], runs_[i]) != unit:
+                    unit = (rooms_[i], runs_[i])
                     starts, ends = [], []
                 s, e = int(s_[i]), int(e_[i])
                 k = bisect_right(starts, s)
@@ -155,16 +158,30 @@ def _fold_partition_fn():
     return fold
 
 
-def fold_admission(pending: DataFrame) -> DataFrame:
+def fold_admission(pending: DataFrame, split_runs: bool = False) -> DataFrame:
     """Run the arrival-order fold: request_id, later_conflict.
 
     ``pending`` needs request_id, ts, room_id, s, e (day numbers) and
     can_hold (the request would be accepted if nothing earlier blocked it).
+    With ``split_runs`` a room's requests are first split into connected
+    runs of overlapping stays; requests of different runs never overlap, so
+    runs are folded independently and a busy room with several runs
+    spreads over tasks. It costs three more shuffles of the pending rows and
+    helps only rooms whose requests leave gaps: a room that receives most
+    requests usually forms one run.
     """
+    cols = pending.select("room_id", "ts", "request_id", "s", "e", "can_hold")
+    if split_runs:
+        from lodgekit.operators.intervals import connected_runs
+
+        units = connected_runs(cols, "room_id", "s", "e", "request_id")
+    else:
+        units = cols.withColumn("run_id", F.lit(0).cast("bigint"))
+    keys = ["room_id", "run_id"] if split_runs else ["room_id"]
     ordered = (
-        pending.select("room_id", "ts", "request_id", "s", "e", "can_hold")
-        .repartition("room_id")
-        .sortWithinPartitions("room_id", "ts", "request_id")
+        units.select("room_id", "run_id", "ts", "request_id", "s", "e", "can_hold")
+        .repartition(*keys)
+        .sortWithinPartitions("room_id", "run_id", "ts", "request_id")
     )
     return ordered.mapInPandas(_fold_partition_fn(), "request_id bigint, later_conflict boolean")
 
@@ -221,6 +238,7 @@ def admit_bookings(
     bookings: DataFrame,
     first_new_id: Column | int | None = None,
     bucket_days: int = DEFAULT_BUCKET_DAYS,
+    split_runs: bool = False,
 ) -> DataFrame:
     """Admit or reject each distinct request in arrival order.
 
@@ -236,7 +254,7 @@ def admit_bookings(
     pending = prepared.where(F.col("pre_status").isNull()).withColumn(
         "can_hold", F.col("free_status") == "accepted"
     )
-    folded = fold_admission(pending)
+    folded = fold_admission(pending, split_runs)
     x = prepared.join(folded, "request_id", "left")
     status = F.coalesce(
         F.col("pre_status"), F.when(F.col("later_conflict"), F.lit("conflict")), F.col("free_status")

@@ -32,7 +32,7 @@ def duck(base: str):
     import duckdb
 
     con = duckdb.connect()
-    # A zone other than UTC checks that the reference SQL pins UTC itself.
+    # A zone other than UTC checks that the DuckDB SQL pins UTC itself.
     con.execute("SET TimeZone = 'Asia/Tokyo'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")

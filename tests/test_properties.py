@@ -65,3 +65,14 @@ def test_admission_does_not_depend_on_partitioning(spark):
     spark.conf.set("spark.sql.shuffle.partitions", before)
     a, b = (r.sort_values(0).reset_index(drop=True) for r in results)
     assert a.equals(b) and os.environ["TEST_DATA_DIR"]
+
+
+def test_admission_split_by_runs_is_the_same(spark):
+    from conftest import data_dir
+    from lodgekit.sources import Tables
+
+    t = Tables(spark, data_dir("odd"))
+    a = B.admit_bookings(t.booking_requests, t.users, t.rooms, t.bookings)
+    b = B.admit_bookings(t.booking_requests, t.users, t.rooms, t.bookings, split_runs=True)
+    cols = ["request_id", "status", "total_price", "booking_id"]
+    assert sorted(map(tuple, a.select(cols).collect())) == sorted(map(tuple, b.select(cols).collect()))

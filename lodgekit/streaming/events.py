@@ -166,3 +166,41 @@ def occupancy_stream(
 def quarantined(spark: SparkSession, output: str) -> DataFrame:
     """Malformed deliveries a consumer run set aside."""
     return read_batches(spark, f"{output}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for tests of the consumer's final result.
+# Invalid JSON is replaced by a JSON null first: DuckDB evaluates the JSON functions on every row.
+
+NOTIFICATIONS_PER_BOOKING_SQL = r"""
+WITH d AS (
+  SELECT delivery_tag, received_at, CASE WHEN json_valid(value) THEN value ELSE 'null' END AS value
+  FROM booking_events
+),
+w AS (
+  SELECT delivery_tag, received_at,
+         CAST(json_extract(value, '$.id') AS BIGINT) AS booking_id,
+         CAST(json_extract(value, '$.user_id') AS BIGINT) AS user_id,
+         CAST(json_extract(value, '$.room_id') AS BIGINT) AS room_id,
+         substr(json_extract_string(value, '$.start_date'), 1, 10) AS s_text,
+         substr(json_extract_string(value, '$.end_date'), 1, 10) AS e_text,
+         json_extract_string(value, '$.total_price') AS price_text,
+         json_extract_string(value, '$.created_at') AS created_text
+  FROM d
+  WHERE json_type(value) = 'OBJECT' AND json_type(value, '$.id') IN ('UBIGINT', 'BIGINT')
+    AND json_type(value, '$.user_id') IN ('UBIGINT', 'BIGINT')
+    AND json_type(value, '$.room_id') IN ('UBIGINT', 'BIGINT')
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY received_at, delivery_tag) AS rn,
+         min(received_at) OVER (PARTITION BY booking_id) AS first_at,
+         count(*) OVER (PARTITION BY booking_id) AS deliveries
+  FROM w
+)
+SELECT booking_id, user_id, room_id,
+       CAST(CASE WHEN regexp_full_match(s_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(s_text, '%Y-%m-%d') END AS DATE) AS start_date,
+       CAST(CASE WHEN regexp_full_match(e_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(e_text, '%Y-%m-%d') END AS DATE) AS end_date,
+       TRY_CAST(price_text AS DECIMAL(10,2)) AS total_price,
+       TRY_CAST(created_text AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS created_at,
+       first_at AT TIME ZONE 'UTC' AS first_received_at,
+       deliveries
+FROM r WHERE rn = 1"""

@@ -64,3 +64,38 @@ SELECT id AS booking_id,
   || ',"created_at":' || coalesce('"' || strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g') || 'Z"', 'null')
   || '}' AS value
 FROM bookings"""
+
+# Invalid JSON is replaced by a JSON null first: DuckDB evaluates the JSON functions on every row.
+
+EVENTS_AGAINST_BOOKINGS_SQL = r"""
+WITH d AS (
+  SELECT delivery_tag, received_at, CASE WHEN json_valid(value) THEN value ELSE 'null' END AS value
+  FROM booking_events
+),
+w AS (
+  SELECT delivery_tag, received_at,
+         CAST(json_extract(value, '$.id') AS BIGINT) AS booking_id,
+         CAST(json_extract(value, '$.user_id') AS BIGINT) AS user_id,
+         CAST(json_extract(value, '$.room_id') AS BIGINT) AS room_id,
+         substr(json_extract_string(value, '$.start_date'), 1, 10) AS s_text,
+         substr(json_extract_string(value, '$.end_date'), 1, 10) AS e_text,
+         TRY_CAST(json_extract_string(value, '$.total_price') AS DECIMAL(10,2)) AS total_price
+  FROM d
+  WHERE json_type(value) = 'OBJECT' AND json_type(value, '$.id') IN ('UBIGINT', 'BIGINT')
+    AND json_type(value, '$.user_id') IN ('UBIGINT', 'BIGINT')
+    AND json_type(value, '$.room_id') IN ('UBIGINT', 'BIGINT')
+),
+f AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY received_at, delivery_tag) AS rn FROM w
+  ) WHERE rn = 1
+)
+SELECT coalesce(b.id, f.booking_id) AS booking_id,
+       CASE WHEN f.booking_id IS NULL THEN 'missing_event'
+            WHEN b.id IS NULL THEN 'orphan_event'
+            WHEN b.user_id IS DISTINCT FROM f.user_id OR b.room_id IS DISTINCT FROM f.room_id
+              OR strftime(b.start_date, '%Y-%m-%d') IS DISTINCT FROM f.s_text
+              OR strftime(b.end_date, '%Y-%m-%d') IS DISTINCT FROM f.e_text
+              OR b.total_price IS DISTINCT FROM f.total_price THEN 'mismatch'
+            ELSE 'match' END AS status
+FROM bookings b FULL OUTER JOIN f ON f.booking_id = b.id"""

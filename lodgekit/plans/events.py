@@ -99,3 +99,49 @@ SELECT coalesce(b.id, f.booking_id) AS booking_id,
               OR b.total_price IS DISTINCT FROM f.total_price THEN 'mismatch'
             ELSE 'match' END AS status
 FROM bookings b FULL OUTER JOIN f ON f.booking_id = b.id"""
+
+_FIRST_EVENTS_SQL = r"""
+d AS (
+  SELECT delivery_tag, received_at, json_valid(value) AS valid,
+         CASE WHEN json_valid(value) THEN value ELSE 'null' END AS value
+  FROM booking_events
+),
+w AS (
+  SELECT delivery_tag, received_at, value,
+         coalesce(json_type(value) = 'OBJECT' AND json_type(value, '$.id') IN ('UBIGINT', 'BIGINT')
+           AND json_type(value, '$.user_id') IN ('UBIGINT', 'BIGINT')
+           AND json_type(value, '$.room_id') IN ('UBIGINT', 'BIGINT'), false) AS well_formed
+  FROM d
+),
+r AS (
+  SELECT *, CASE WHEN well_formed THEN CAST(json_extract(value, '$.id') AS BIGINT) END AS booking_id
+  FROM w
+),
+ranked AS (
+  SELECT *, CASE WHEN well_formed THEN row_number() OVER (PARTITION BY well_formed, booking_id ORDER BY received_at, delivery_tag) END AS rn
+  FROM r
+)"""
+
+REPLICA_AFTER_MERGE_SQL = (
+    "WITH"
+    + _FIRST_EVENTS_SQL
+    + r""",
+f AS (
+  SELECT booking_id AS id,
+         CAST(json_extract(value, '$.user_id') AS BIGINT) AS user_id,
+         CAST(json_extract(value, '$.room_id') AS BIGINT) AS room_id,
+         substr(json_extract_string(value, '$.start_date'), 1, 10) AS s_text,
+         substr(json_extract_string(value, '$.end_date'), 1, 10) AS e_text,
+         TRY_CAST(json_extract_string(value, '$.total_price') AS DECIMAL(10,2)) AS total_price,
+         TRY_CAST(json_extract_string(value, '$.created_at') AS TIMESTAMPTZ) AS created_at
+  FROM ranked WHERE rn = 1
+)
+SELECT id, user_id, room_id, start_date, end_date, total_price, created_at AT TIME ZONE 'UTC' AS created_at, 'table' AS source
+FROM bookings
+UNION ALL
+SELECT id, user_id, room_id,
+       CAST(CASE WHEN regexp_full_match(s_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(s_text, '%Y-%m-%d') END AS DATE),
+       CAST(CASE WHEN regexp_full_match(e_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(e_text, '%Y-%m-%d') END AS DATE),
+       total_price, created_at AT TIME ZONE 'UTC', 'event'
+FROM f WHERE id NOT IN (SELECT id FROM bookings)"""
+)

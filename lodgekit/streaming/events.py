@@ -204,3 +204,39 @@ SELECT booking_id, user_id, room_id,
        first_at AT TIME ZONE 'UTC' AS first_received_at,
        deliveries
 FROM r WHERE rn = 1"""
+
+# The hourly rate's final result; first copies are ranked as in the batch replica SQL.
+
+_FIRST_EVENTS_SQL = r"""
+d AS (
+  SELECT delivery_tag, received_at, json_valid(value) AS valid,
+         CASE WHEN json_valid(value) THEN value ELSE 'null' END AS value
+  FROM booking_events
+),
+w AS (
+  SELECT delivery_tag, received_at, value,
+         coalesce(json_type(value) = 'OBJECT' AND json_type(value, '$.id') IN ('UBIGINT', 'BIGINT')
+           AND json_type(value, '$.user_id') IN ('UBIGINT', 'BIGINT')
+           AND json_type(value, '$.room_id') IN ('UBIGINT', 'BIGINT'), false) AS well_formed
+  FROM d
+),
+r AS (
+  SELECT *, CASE WHEN well_formed THEN CAST(json_extract(value, '$.id') AS BIGINT) END AS booking_id
+  FROM w
+),
+ranked AS (
+  SELECT *, CASE WHEN well_formed THEN row_number() OVER (PARTITION BY well_formed, booking_id ORDER BY received_at, delivery_tag) END AS rn
+  FROM r
+)"""
+
+DELIVERIES_PER_HOUR_SQL = (
+    "WITH"
+    + _FIRST_EVENTS_SQL
+    + r"""
+SELECT time_bucket(INTERVAL 1 HOUR, received_at AT TIME ZONE 'UTC') AS window_start,
+       count(*) AS messages,
+       count(*) FILTER (WHERE rn = 1) AS first_deliveries,
+       count(*) FILTER (WHERE well_formed AND rn > 1) AS redeliveries,
+       count(*) FILTER (WHERE NOT well_formed) AS malformed
+FROM ranked GROUP BY 1"""
+)

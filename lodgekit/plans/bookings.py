@@ -128,3 +128,24 @@ SELECT b.id AS booking_id, b.user_id, b.room_id, b.start_date, b.end_date, b.tot
        h.name AS hotel_name, r.type AS room_type,
        CAST(row_number() OVER (PARTITION BY b.user_id ORDER BY b.start_date DESC, b.id DESC) AS INTEGER) AS position
 FROM bookings b JOIN rooms r ON r.id = b.room_id JOIN hotels h ON h.id = r.hotel_id"""
+
+REQUEST_RUNS_PER_ROOM_SQL = r"""
+WITH r0 AS (SELECT DISTINCT request_id, room_id, start_date, end_date FROM booking_requests),
+r AS (
+  SELECT request_id, room_id,
+    CAST(CASE WHEN regexp_full_match(start_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(start_date, '%Y-%m-%d') END AS DATE) AS sd,
+    CAST(CASE WHEN regexp_full_match(end_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(end_date, '%Y-%m-%d') END AS DATE) AS ed
+  FROM r0 WHERE room_id IS NOT NULL AND room_id <> 0
+),
+s AS (
+  SELECT *, max(ed) OVER (PARTITION BY room_id ORDER BY sd, ed, request_id
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+  FROM r WHERE sd IS NOT NULL AND ed IS NOT NULL AND sd < ed
+),
+g AS (
+  SELECT *, sum(CASE WHEN reach IS NULL OR sd >= reach THEN 1 ELSE 0 END)
+              OVER (PARTITION BY room_id ORDER BY sd, ed, request_id ROWS UNBOUNDED PRECEDING) AS grp
+  FROM s
+)
+SELECT request_id, room_id, min(request_id) OVER w AS run_id, count(*) OVER w AS run_size
+FROM g WINDOW w AS (PARTITION BY room_id, grp)"""

@@ -99,3 +99,22 @@ CASE_FOLDED_EMAIL_GROUPS_SQL = """
 WITH k AS (SELECT id AS user_id, email, lower(replace(email, 'İ', 'i' || chr(775))) AS email_key FROM users),
 g AS (SELECT email_key, count(*) AS group_size FROM k GROUP BY email_key HAVING count(*) > 1)
 SELECT k.user_id, k.email, k.email_key, g.group_size FROM k JOIN g USING (email_key)"""
+
+DOUBLE_BOOKING_CLUSTERS_SQL = r"""
+WITH s AS (
+  SELECT id, room_id, start_date, end_date,
+         max(end_date) OVER (PARTITION BY room_id ORDER BY start_date, end_date, id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+  FROM bookings WHERE start_date < end_date
+),
+g AS (
+  SELECT *, sum(CASE WHEN reach IS NULL OR start_date >= reach THEN 1 ELSE 0 END)
+              OVER (PARTITION BY room_id ORDER BY start_date, end_date, id ROWS UNBOUNDED PRECEDING) AS grp
+  FROM s
+),
+c AS (
+  SELECT *, min(id) OVER w AS cluster_id, count(*) OVER w AS cluster_size,
+         min(start_date) OVER w AS cluster_start, max(end_date) OVER w AS cluster_end
+  FROM g WINDOW w AS (PARTITION BY room_id, grp)
+)
+SELECT id AS booking_id, room_id, cluster_id, cluster_size, cluster_start, cluster_end FROM c WHERE cluster_size >= 2"""

@@ -210,3 +210,25 @@ def hotel_details(spark: SparkSession, base: str) -> DataFrame:
     """Every hotel's page document: its rooms by id and its reviews newest first."""
     t = Tables(spark, base)
     return C.hotel_details(t.hotels, t.rooms, t.comments)
+
+SIGN_UP_OUTCOMES_SQL = r"""
+WITH r AS (
+  SELECT *, coalesce(role, 'user') AS role_or_user,
+         CASE WHEN coalesce(name, '') = '' OR coalesce(email, '') = '' OR coalesce(password, '') = '' THEN 'missing_fields'
+              WHEN coalesce(role, 'user') NOT IN ('user', 'admin') THEN 'invalid_role' END AS pre
+  FROM registrations
+),
+v AS (
+  SELECT request_id, row_number() OVER (PARTITION BY email ORDER BY ts, request_id) AS rn
+  FROM r WHERE pre IS NULL
+),
+s AS (
+  SELECT r.*, CASE WHEN r.pre IS NOT NULL THEN r.pre
+                   WHEN r.email IN (SELECT email FROM users) OR v.rn > 1 THEN 'email_taken'
+                   ELSE 'accepted' END AS status
+  FROM r LEFT JOIN v USING (request_id)
+)
+SELECT request_id, status,
+       CASE WHEN status = 'accepted' THEN (SELECT coalesce(max(id), 0) FROM users) + request_id END AS user_id,
+       name, email, role_or_user AS role
+FROM s"""

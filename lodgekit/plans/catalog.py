@@ -232,3 +232,33 @@ SELECT request_id, status,
        CASE WHEN status = 'accepted' THEN (SELECT coalesce(max(id), 0) FROM users) + request_id END AS user_id,
        name, email, role_or_user AS role
 FROM s"""
+
+QUARANTINE_COUNTS_SQL = r"""
+WITH u AS (
+  SELECT *, count(*) OVER (PARTITION BY id) AS n_id, count(*) OVER (PARTITION BY email) AS n_email FROM users
+),
+h AS (SELECT *, count(*) OVER (PARTITION BY id) AS n_id FROM hotels),
+r AS (SELECT *, count(*) OVER (PARTITION BY id) AS n_id FROM rooms),
+b AS (SELECT *, count(*) OVER (PARTITION BY id) AS n_id FROM bookings)
+SELECT 'users' AS table_name, count(*) AS rows_read,
+       count(*) FILTER (WHERE name IS NULL OR email IS NULL OR password IS NULL OR role IS NULL
+         OR length(name) > 255 OR length(email) > 255 OR length(password) > 255 OR length(role) > 50
+         OR role NOT IN ('admin', 'user') OR n_id > 1 OR (email IS NOT NULL AND n_email > 1)) AS rows_quarantined
+FROM u
+UNION ALL
+SELECT 'hotels', count(*),
+       count(*) FILTER (WHERE name IS NULL OR location IS NULL OR length(name) > 255 OR n_id > 1)
+FROM h
+UNION ALL
+SELECT 'rooms', count(*),
+       count(*) FILTER (WHERE hotel_id IS NULL OR room_number IS NULL OR type IS NULL OR price_per_night IS NULL
+         OR capacity IS NULL OR length(room_number) > 50 OR length(type) > 100 OR n_id > 1
+         OR (hotel_id IS NOT NULL AND hotel_id NOT IN (SELECT id FROM hotels WHERE id IS NOT NULL)))
+FROM r
+UNION ALL
+SELECT 'bookings', count(*),
+       count(*) FILTER (WHERE user_id IS NULL OR room_id IS NULL OR start_date IS NULL OR end_date IS NULL
+         OR total_price IS NULL OR start_date >= end_date OR n_id > 1
+         OR (user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM users WHERE id IS NOT NULL))
+         OR (room_id IS NOT NULL AND room_id NOT IN (SELECT id FROM rooms WHERE id IS NOT NULL)))
+FROM b"""

@@ -99,3 +99,36 @@ FROM comments WHERE hotel_id IS NOT NULL"""
 REVIEWS_WITHOUT_HOTEL_SQL = """
 SELECT c._id, c.hotel_id, CASE WHEN c.hotel_id IS NULL THEN 'null_hotel' ELSE 'unknown_hotel' END AS reason
 FROM comments c WHERE c.hotel_id IS NULL OR c.hotel_id NOT IN (SELECT id FROM hotels)"""
+
+# Invalid JSON is replaced by a JSON null first: DuckDB evaluates the JSON functions on every row.
+
+REVIEW_INGEST_OUTCOMES_SQL = r"""
+WITH c AS (
+  SELECT *, coalesce(json_valid(ratings), false) AS valid,
+         CASE WHEN json_valid(ratings) THEN ratings ELSE 'null' END AS j
+  FROM comment_requests
+),
+s AS (
+  SELECT *,
+    CASE WHEN user_id IS NULL THEN 'unauthenticated'
+         WHEN coalesce(comment_text, '') = '' OR coalesce(ratings, '') = ''
+              OR (valid AND (json_type(j) = 'NULL'
+                  OR (json_type(j) = 'BOOLEAN' AND NOT CAST(json_extract(j, '$') AS BOOLEAN))
+                  OR (json_type(j) IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND CAST(json_extract(j, '$') AS DOUBLE) = 0)
+                  OR (json_type(j) = 'VARCHAR' AND json_extract_string(j, '$') = ''))) THEN 'missing_fields'
+         WHEN NOT valid THEN 'invalid_ratings'
+         WHEN NOT coalesce(regexp_full_match(hotel_id, '-?[0-9]+') AND TRY_CAST(hotel_id AS BIGINT) IS NOT NULL, false)
+              THEN 'invalid_hotel'
+         ELSE 'accepted' END AS status
+  FROM c
+)
+SELECT request_id, status,
+       CASE WHEN status = 'accepted' THEN
+         right(lpad(lower(hex(CAST(floor(epoch(ts)) AS BIGINT))), 8, '0'), 8)
+         || lpad(lower(hex(request_id)), 16, '0') END AS _id,
+       CASE WHEN status = 'accepted' THEN TRY_CAST(hotel_id AS BIGINT) END AS hotel_id,
+       CASE WHEN status = 'accepted' THEN user_id END AS user_id,
+       CASE WHEN status = 'accepted' THEN comment_text END AS comment_text,
+       CASE WHEN status = 'accepted' THEN ratings END AS ratings,
+       CASE WHEN status = 'accepted' THEN ts AT TIME ZONE 'UTC' END AS created_at
+FROM s"""

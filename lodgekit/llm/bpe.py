@@ -14,7 +14,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import lru_cache
 from pathlib import Path
 
@@ -149,15 +149,12 @@ def encode_texts(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
     """
     spec = docs.sparkSession.sparkContext.broadcast(Path(vocabulary).read_text(encoding="utf-8"))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("binary")
+    def encode(texts: pd.Series) -> pd.Series:
         encoder = _encoder(spec.value)
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at : at + 1000]
-                yield pd.DataFrame({key: part[key], "ids": encoder.encode(part["_text"])})
+        return pd.Series([ids for at in range(0, len(texts), 1000) for ids in encoder.encode(texts.iloc[at : at + 1000])], dtype=object)
 
-    kind = dict(docs.dtypes)[key]
-    return docs.select(key, F.col(text).alias("_text")).mapInPandas(run, f"`{key}` {kind}, ids binary")
+    return docs.select(key, encode(text).alias("ids"))
 
 
 def decode_ids(docs: DataFrame, ids: Column, vocabulary: str) -> Column:

@@ -8,11 +8,13 @@ for the full results, which the operators themselves return.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgekit.llm import bpe, packing, pii, quality, secrets, sharding, simhash
+from lodgekit.llm import ann, bpe, chat, packing, pii, quality, secrets, sharding, simhash, warc
+from lodgekit.session import work_dir
 
 
 def _read(spark: SparkSession, base: str, name: str, *columns: str) -> DataFrame:
@@ -40,6 +42,11 @@ def secret_spans(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest vectors found for every vector whose id is divisible by 20."""
+    return ann.nearest(_read(spark, base, "embeddings", "vec_id", "embedding"), F.col("vec_id") % 20 == 0)
+
+
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Where each document's bytes go in training sequences of 2,048 to 32,768 bytes."""
     return packing.pack_texts(_read(spark, base, "documents", "doc_id", "text"))
@@ -55,6 +62,13 @@ def quality_ledger(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Archives all pages in ``folder`` (a new one in the work folder by default) and reports what is read back."""
+    folder = folder or f"{work_dir(spark)}/archive-{uuid.uuid4().hex}"
+    archive = warc.write_archive(_read(spark, base, "pages", "page_id", "url", "html"), folder)
+    return warc.read_archive(archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def token_ids(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:
     """Token count and digests of the ids and the decoded text per document.
 
@@ -95,3 +109,8 @@ def balanced_shards(spark: SparkSession, base: str) -> DataFrame:
     dimensions = {"id": F.col("doc_id"), "length": F.col("n_chars"), "language": category("lang"), "source": category("source")}
     placed = sharding.shard(docs, 24, dimensions)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Formats conversations with the marked template and reports, per conversation, what its output reads back as."""
+    return chat.digest_conversations(chat.format_conversations(conversations))

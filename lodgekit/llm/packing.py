@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,20 +80,28 @@ def pack_texts(docs: DataFrame, size: Column | None = None, key: str = "doc_id",
         .withColumn("bin_id", F.monotonically_increasing_id())
     )
 
-    def of_block(block: pd.DataFrame) -> pd.DataFrame:
+    def of_block(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = pa.Table.from_batches(batches)
         bins, offsets, capacity = pack(block["length"].to_numpy(), capacities)
         # There are no more bins than pieces, so ids counted from the first piece's are free.
-        return block.assign(bin_id=block["bin_id"].iloc[0] + bins, bin_offset=offsets, capacity=capacity)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
+        ids = block["bin_id"][0].as_py() + bins
+        block = block.drop_columns("bin_id")
+        for name, values in (("bin_id", ids), ("bin_offset", offsets), ("capacity", capacity)):
+            block = block.append_column(name, pa.array(values, pa.int64()))
+        yield from block.to_batches(max_chunksize=100_000)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        rows = 0
         for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= BLOCK:
-                yield of_block(pd.concat(held, ignore_index=True))
-                held = []
-        if any(map(len, held)):
-            yield of_block(pd.concat(held, ignore_index=True))
+            if batch.num_rows:
+                held.append(batch)
+                rows += batch.num_rows
+            if rows >= BLOCK:
+                yield from of_block(held)
+                held, rows = [], 0
+        if held:
+            yield from of_block(held)
 
     kind = dict(pieces.dtypes)[key]
-    return pieces.mapInPandas(run, f"`{key}` {kind}, piece long, start long, length long, bin_id long, bin_offset long, capacity long")
+    return pieces.mapInArrow(run, f"`{key}` {kind}, piece long, start long, length long, bin_id long, bin_offset long, capacity long")

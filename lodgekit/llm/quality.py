@@ -81,27 +81,28 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     occur at least twice).
     """
     lines = f"filter(split(coalesce({text}, ''), '\\n'), l -> l RLIKE '[^\\\\x20\\\\x09-\\\\x0D]')"
-    made = {"n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "_words", "_lines", "_windows", "_repeats"}
+    made = {"n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "_words", "_lines", "_windows", "_repeats", "_symbols", "_word_chars"}
     kept = [c for c in docs.columns if c.lower() not in made]
+    taken = {
+        "n_words": "size(_words)",
+        "word_chars": "_word_chars",
+        "n_symbols": "_symbols",
+        "n_lines": "size(_lines)",
+        "n_dup_lines": "size(_lines) - size(array_distinct(_lines))",
+        "n_repeat_words": _repeat_words("_windows", "_repeats"),
+    }
     return (
         docs.select(
             *kept,
             F.expr(words(text)).alias("_words"),
             F.expr(lines).alias("_lines"),
-            F.expr(f"CAST(coalesce(regexp_count({text}, '[{SYMBOLS}]'), 0) AS BIGINT)").alias("n_symbols"),
+            F.expr(f"coalesce(regexp_count({text}, '[{SYMBOLS}]'), 0)").alias("_symbols"),
         )
-        .withColumns({"word_chars": F.expr("CAST(length(concat_ws('', _words)) AS BIGINT)"), "_words": F.expr("transform(_words, w -> xxhash64(w))")})
+        .withColumns({"_word_chars": F.expr("length(concat_ws('', _words))"), "_words": F.expr("transform(_words, w -> xxhash64(w))")})
         .withColumn("_windows", F.expr("transform(slice(_words, 1, greatest(size(_words) - 2, 0)), (h, i) -> xxhash64(h, get(_words, i + 1), get(_words, i + 2)))"))
         .withColumn("_repeats", F.expr(_repeat_candidates("_windows")))
-        .select(
-            *kept,
-            F.expr("CAST(size(_words) AS BIGINT)").alias("n_words"),
-            "word_chars",
-            "n_symbols",
-            F.expr("CAST(size(_lines) AS BIGINT)").alias("n_lines"),
-            F.expr("CAST(size(_lines) - size(array_distinct(_lines)) AS BIGINT)").alias("n_dup_lines"),
-            F.expr(f"CAST({_repeat_words('_windows', '_repeats')} AS BIGINT)").alias("n_repeat_words"),
-        )
+        # A generator's output can't be pushed below it: a filter on a measurement would be, and evaluate all of this anew per word.
+        .select(*kept, F.inline(F.array(F.struct(*(F.expr(f"CAST({e} AS BIGINT)").alias(n) for n, e in taken.items())))))
     )
 
 

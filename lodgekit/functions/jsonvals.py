@@ -18,8 +18,16 @@ _NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
 
 
 def parsed(text: Column) -> Column:
-    """VARIANT of JSON text, NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of a text that is one JSON value and nothing else, NULL for any other text.
+
+    The parser ignores what follows the first value. So the text is parsed as
+    the first element of an array that must end right after it, with a digest of
+    the text, which the text itself can't hold, as its second element.
+    """
+    mark = F.md5(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    alone = F.try_variant_get(both, F.lit("$[1]"), "string") == mark
+    return F.when(alone, F.try_variant_get(both, F.lit("$[0]"), "variant"))
 
 
 def is_json_object(v: Column) -> Column:

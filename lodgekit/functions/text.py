@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
-_PLAIN_INT = r"^-?[0-9]+$"
-_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+_INT_TEXT = r"^\s*[+-]?[0-9]+\s*\z"
+_PLAIN_INT = r"^-?[0-9]+\z"
+_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def blank(text: Column) -> Column:

@@ -16,13 +16,12 @@ The plan keeps every step but the fold declarative:
 2. conflicts with stored stays: one lookup of the free gap between a
    room's stays that holds the request's first night;
 3. room and user lookups and the exact total, as joins;
-4. the fold over what remains: hash-partitioned on the room (optionally on
-   (room, run of overlapping stays), see ``fold_admission``), sorted by
-   arrival inside each partition (an external sort that spills), then one
-   pass per partition in ``mapInPandas``. The pass holds only the accepted
-   stays of the current room or run, which never overlap one another, so
-   that state is bounded by the room's calendar, not by how many requests
-   it receives.
+4. of what remains, the earliest claim to each room and pair of dates goes
+   through the fold: hash-partitioned on the room, sorted by arrival, one pass
+   per partition in ``mapInPandas``. Both its input and its state are bounded
+   by a room's calendar, not by how many requests the room receives;
+5. every request that an earlier accepted stay overlaps is a conflict, found
+   by a join on room and date bucket.
 """
 
 from __future__ import annotations
@@ -32,6 +31,7 @@ from pyspark.sql import functions as F
 
 from lodgekit.functions import blank, exact_day, exact_total, fits_money, search_span, utc_date
 from lodgekit.operators.intervals import DEFAULT_BUCKET_DAYS, free_gap_buckets, mark_free, overlap_join, stay_span
+from lodgekit.session import work_dir
 
 STATUSES = (
     "unauthenticated",
@@ -122,68 +122,61 @@ def quote_bookings(requests: DataFrame, rooms: DataFrame) -> DataFrame:
 def _fold_partition_fn():
     """The per-partition admission pass, built as a closure so executors receive it by value.
 
-    The pass reads rows sorted by (room_id, run_id, ts, request_id) and keeps
-    the accepted stays of the current run as two sorted lists; since accepted
-    stays never overlap, a new stay overlaps one iff it overlaps its
-    neighbour on either side of its start.
+    The pass reads rows sorted by room and arrival and keeps the accepted stays
+    of the current room as two sorted lists; since accepted stays never
+    overlap, a new stay overlaps one iff it overlaps its neighbour on either
+    side of its start. It returns the accepted rows.
     """
     from bisect import bisect_right
 
-    import pandas as pd
-
     def fold(batches):
-        unit = None
+        room = None
         starts: list = []
         ends: list = []
         for pdf in batches:
-            out = []
-            rooms_ = pdf["room_id"].to_numpy()
-            runs_ = pdf["run_id"].to_numpy()
-            s_ = pdf["s"].to_numpy()
-            e_ = pdf["e"].to_numpy()
-            hold_ = pdf["can_hold"].to_numpy()
-            for i in range(len(pdf)):
-                if (rooms_[i], runs_[i]) != unit:
-                    unit = (rooms_[i], runs_[i])
-                    starts, ends = [], []
-                s, e = int(s_[i]), int(e_[i])
+            taken = []
+            for r, s, e in zip(pdf["room_id"].tolist(), pdf["s"].tolist(), pdf["e"].tolist()):
+                if r != room:
+                    room, starts, ends = r, [], []
                 k = bisect_right(starts, s)
-                clash = (k > 0 and ends[k - 1] > s) or (k < len(starts) and starts[k] < e)
-                if not clash and hold_[i]:
+                free = (k == 0 or ends[k - 1] <= s) and (k == len(starts) or starts[k] >= e)
+                if free:
                     starts.insert(k, s)
                     ends.insert(k, e)
-                out.append(clash)
-            yield pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "later_conflict": out})
+                taken.append(free)
+            yield pdf[taken]
 
     return fold
 
 
-def fold_admission(pending: DataFrame, split_runs: bool = False) -> DataFrame:
-    """Run the arrival-order fold: request_id, later_conflict.
+def first_claims(pending: DataFrame) -> DataFrame:
+    """The earliest request that could be accepted for each room and pair of dates.
+
+    Once it is decided, every later request for the same dates conflicts:
+    with it, or with the stay that blocked it. So no other can be accepted, and
+    there are no more of these rows than the room's calendar has pairs of dates.
+    """
+    first = F.min(F.struct("at", "request_id")).alias("first")
+    return pending.where("can_hold").groupBy("room_id", "s", "e").agg(first).select("room_id", "first.at", "first.request_id", "s", "e")
+
+
+def fold_admission(pending: DataFrame) -> DataFrame:
+    """The ids of the requests that an earlier accepted one blocks.
 
-    ``pending`` needs request_id, ts, room_id, s, e (day numbers) and
-    can_hold (the request would be accepted if nothing earlier blocked it).
-    With ``split_runs`` a room's requests are first split into connected
-    runs of overlapping stays; requests of different runs never overlap, so
-    runs are folded independently and a busy room with several runs
-    spreads over tasks. It costs three more shuffles of the pending rows and
-    helps only rooms whose requests leave gaps: a room that receives most
-    requests usually forms one run.
+    ``pending`` needs request_id, at (arrival as a number), room_id, s, e (day
+    numbers) and can_hold (the request would be accepted if nothing earlier
+    blocked it). Only first claims go through the sequential pass; its accepted
+    stays are then joined to all requests by room and date.
     """
-    cols = pending.select("room_id", "ts", "request_id", "s", "e", "can_hold")
-    if split_runs:
-        from lodgekit.operators.intervals import connected_runs
-
-        units = connected_runs(cols, "room_id", "s", "e", "request_id")
-    else:
-        units = cols.withColumn("run_id", F.lit(0).cast("bigint"))
-    keys = ["room_id", "run_id"] if split_runs else ["room_id"]
-    ordered = (
-        units.select("room_id", "run_id", "ts", "request_id", "s", "e", "can_hold")
-        .repartition(*keys)
-        .sortWithinPartitions("room_id", "run_id", "ts", "request_id")
+    columns = "room_id bigint, at bigint, request_id bigint, s int, e int"
+    ordered = first_claims(pending).repartition("room_id").sortWithinPartitions("room_id", "at", "request_id")
+    day = F.date_from_unix_date
+    accepted = ordered.mapInPandas(_fold_partition_fn(), columns).select(
+        F.col("room_id").alias("_room"), F.struct("at", "request_id").alias("_first"), day("s").alias("_from"), day("e").alias("_to")
     )
-    return ordered.mapInPandas(_fold_partition_fn(), "request_id bigint, later_conflict boolean")
+    asked = pending.select("request_id", "room_id", F.struct("at", "request_id").alias("_me"), day("s").alias("_lo"), day("e").alias("_hi"))
+    pairs = overlap_join(asked, accepted, "room_id", "_room", ("_lo", "_hi"), ("_from", "_to"))
+    return pairs.where(F.col("_first") < F.col("_me")).select("request_id").distinct()
 
 
 def prepare_admission(
@@ -238,7 +231,6 @@ def admit_bookings(
     bookings: DataFrame,
     first_new_id: Column | int | None = None,
     bucket_days: int = DEFAULT_BUCKET_DAYS,
-    split_runs: bool = False,
 ) -> DataFrame:
     """Admit or reject each distinct request in arrival order.
 
@@ -250,12 +242,13 @@ def admit_bookings(
     """
     if first_new_id is None:
         first_new_id = bookings.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    prepared = prepare_admission(distinct_requests(requests), users, rooms, bookings, bucket_days)
-    pending = prepared.where(F.col("pre_status").isNull()).withColumn(
-        "can_hold", F.col("free_status") == "accepted"
+    work_dir(requests.sparkSession)
+    # Read three times below: by the first claims, by the join that finds blocked requests, and for the result.
+    prepared = prepare_admission(distinct_requests(requests), users, rooms, bookings, bucket_days).checkpoint()
+    pending = prepared.where(F.col("pre_status").isNull()).withColumns(
+        {"can_hold": F.col("free_status") == "accepted", "at": F.coalesce(F.unix_micros("ts"), F.lit(-(2**63)))}
     )
-    folded = fold_admission(pending, split_runs)
-    x = prepared.join(folded, "request_id", "left")
+    x = prepared.join(fold_admission(pending).withColumn("later_conflict", F.lit(True)), "request_id", "left")
     status = F.coalesce(
         F.col("pre_status"), F.when(F.col("later_conflict"), F.lit("conflict")), F.col("free_status")
     )

@@ -54,12 +54,11 @@ def hotels_without_rooms(hotels: DataFrame, rooms: DataFrame) -> DataFrame:
     )
 
 
-def hotel_details(hotels: DataFrame, rooms: DataFrame, comments: DataFrame | None = None) -> DataFrame:
+def hotel_details(hotels: DataFrame, rooms: DataFrame) -> DataFrame:
     """Each hotel with its rooms nested in ascending id; ``[]`` when it has none.
 
-    With ``comments``, also nests the hotel's reviews newest first
-    (``position`` 1, 2, …) in ``reviews``. Children are gathered per hotel
-    *before* the join, so the join is one row per hotel.
+    Rooms are gathered per hotel *before* the join, so the join is one row per
+    hotel. Reviews have no bound per hotel and stay rows: ``reviews.comments_feed``.
     """
     nested = rooms.groupBy("hotel_id").agg(
         F.array_sort(
@@ -69,22 +68,9 @@ def hotel_details(hotels: DataFrame, rooms: DataFrame, comments: DataFrame | Non
     empty = F.array().cast(
         "array<struct<id:bigint,room_number:string,type:string,price_per_night:decimal(10,2),capacity:int,created_at:timestamp>>"
     )
-    out = hotels.select(F.col("id").alias("hotel_id"), "name", "location", "description", "created_at").join(
+    return hotels.select(F.col("id").alias("hotel_id"), "name", "location", "description", "created_at").join(
         nested, "hotel_id", "left"
     ).withColumn("rooms", F.coalesce(F.col("rooms"), empty))
-    if comments is None:
-        return out
-    from lodgekit.operators.reviews import comments_feed
-
-    feed = comments_feed(comments).groupBy("hotel_id").agg(
-        F.array_sort(
-            F.collect_list(F.struct("position", "_id", "user_id", "comment_text", "ratings", "created_at"))
-        ).alias("reviews")
-    )
-    no_reviews = F.array().cast(
-        "array<struct<position:int,_id:string,user_id:bigint,comment_text:string,ratings:string,created_at:timestamp>>"
-    )
-    return out.join(feed, "hotel_id", "left").withColumn("reviews", F.coalesce(F.col("reviews"), no_reviews))
 
 
 def refresh_hotel_details(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgekit.functions import exact_day
-from lodgekit.functions.jsonvals import is_json_object
+from lodgekit.functions.jsonvals import is_json_object, parsed
 
 _INTEGER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT)"
 
@@ -40,7 +40,7 @@ def _int_field(v: Column, key: str) -> Column:
 
 def decode_booking_events(events: DataFrame) -> DataFrame:
     """Every delivery with ``well_formed`` and the decoded booking fields (NULL when absent or unparsable)."""
-    x = events.withColumn("_v", F.try_parse_json(F.col("value")))
+    x = events.withColumn("_v", parsed(F.col("value")))
     v = F.col("_v")
     ids = {k: _int_field(v, k) for k in ("id", "user_id", "room_id")}
     well_formed = is_json_object(v) & ids["id"].isNotNull() & ids["user_id"].isNotNull() & ids["room_id"].isNotNull()

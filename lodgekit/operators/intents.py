@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgekit.functions import exact_day, search_span
-from lodgekit.functions.jsonvals import is_json_object
+from lodgekit.functions.jsonvals import is_json_object, parsed
 from lodgekit.operators.search import search_rooms_batch, top_results
 
 SEARCH_INTENT = "search_hotels"
@@ -30,14 +30,14 @@ def _people(v: Column) -> Column:
     as_text = F.try_variant_get(p, "$", "string")
     return (
         F.when(kind.rlike(_INTEGER_TYPES), F.try_variant_get(p, "$", "int"))
-        .when((kind == "STRING") & as_text.rlike(r"^-?[0-9]+$"), as_text.try_cast("int"))
+        .when((kind == "STRING") & as_text.rlike(r"^-?[0-9]+\z"), as_text.try_cast("int"))
     )
 
 
 def parse_intents(responses: DataFrame) -> DataFrame:
     """request_id, parse_status (ok, bad_json, no_params), intent and the search parameters as text."""
     cleaned = F.regexp_replace(F.regexp_replace(F.col("raw"), r"```json|```", ""), r"(?U)^\s+|\s+$", "")
-    x = responses.withColumn("_v", F.try_parse_json(cleaned))
+    x = responses.withColumn("_v", parsed(cleaned))
     v = F.col("_v")
     params = F.try_variant_get(v, "$.params", "variant")
     is_obj = is_json_object(v)
@@ -114,11 +114,15 @@ def route_intents(responses: DataFrame, rooms: DataFrame, hotels: DataFrame, boo
 def extract_search_intents(responses: DataFrame) -> DataFrame:
     """Typed search intents from model replies to chat messages (Turkish or English).
 
+    Unlike ``parse_intents``, takes the object out of replies that have prose
+    around it: the text from the first opening to the last closing brace.
+
     request_id, intent, destination, start_date and end_date as DATEs (exact
     ``yyyy-MM-dd`` only), people, and ``searchable``: the reply is a search
     with a non-empty destination, two real dates and an integer party size.
     """
-    p = parse_intents(responses)
+    inner = F.regexp_extract("raw", r"(?s)\{.*\}", 0)
+    p = parse_intents(responses.withColumn("raw", F.when(inner != "", inner).otherwise(F.col("raw"))))
     start, end = exact_day(F.col("start_date")), exact_day(F.col("end_date"))
     searchable = (
         (F.col("parse_status") == "ok")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lodgekit.operators import catalog as C
 from lodgekit.operators import maintenance as M
 from lodgekit.session import use_utc, work_dir
-from lodgekit.sources import Tables, append_rows, publish_snapshots, write_table
+from lodgekit.sources import Tables, append_rows, new_run, publish_snapshots, write_table
 
 DETAILS_AS_OF = "2024-07-01 00:00:00"
 
@@ -76,31 +76,31 @@ def catalog_change_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def hotel_change_job(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Apply hotel changes; with ``output`` publish hotels, rooms and bookings together, then outcomes."""
-    t = Tables(spark, base)
+    run, t = new_run(), Tables(spark, base, output)
     outcomes, hotels, rooms, bookings = M.apply_hotel_changes(t.catalog_changes, t.users, t.hotels, t.rooms, t.bookings)
     if output:
-        publish_snapshots(spark, f"{output}/tables", {"hotels": hotels, "rooms": rooms, "bookings": bookings})
-        write_table(outcomes, f"{output}/outcomes")
+        publish_snapshots(spark, f"{output}/tables", {"hotels": hotels, "rooms": rooms, "bookings": bookings}, run)
+        write_table(outcomes, f"{output}/outcomes/run={run}")
     return outcomes
 
 
 def room_change_job(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Apply room changes; with ``output`` publish rooms and bookings together, then outcomes."""
-    t = Tables(spark, base)
+    run, t = new_run(), Tables(spark, base, output)
     outcomes, rooms, bookings = M.apply_room_changes(t.catalog_changes, t.users, t.hotels, t.rooms, t.bookings)
     if output:
-        publish_snapshots(spark, f"{output}/tables", {"rooms": rooms, "bookings": bookings})
-        write_table(outcomes, f"{output}/outcomes")
+        publish_snapshots(spark, f"{output}/tables", {"rooms": rooms, "bookings": bookings}, run)
+        write_table(outcomes, f"{output}/outcomes/run={run}")
     return outcomes
 
 
 def user_registration_job(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
-    """Register sign-ups; with ``output`` append accepted users as a new part of ``output/users`` and write outcomes (no passwords)."""
-    t = Tables(spark, base)
+    """Register sign-ups; with ``output`` append accepted users as a new part of ``output/users`` and last, which makes the run count, write outcomes (no passwords)."""
+    run, t = new_run(), Tables(spark, base, output)
     outcomes, new_users = M.register_users(t.registrations, t.users)
     if output:
-        append_rows(new_users, f"{output}/users")
-        write_table(outcomes, f"{output}/outcomes")
+        append_rows(new_users, f"{output}/users", run)
+        write_table(outcomes, f"{output}/outcomes/run={run}")
     return outcomes
 
 
@@ -123,11 +123,11 @@ def load_core_tables(spark: SparkSession, base: str, output: str | None = None)
 
 def delete_users_job(spark: SparkSession, base: str, user_ids: DataFrame, output: str | None = None) -> DataFrame:
     """Delete the listed accounts and their bookings; with ``output`` publish users and bookings together."""
-    t = Tables(spark, base)
+    run, t = new_run(), Tables(spark, base, output)
     outcomes, users, bookings = M.delete_users(t.users, t.bookings, user_ids)
     if output:
-        publish_snapshots(spark, f"{output}/tables", {"users": users, "bookings": bookings})
-        write_table(outcomes, f"{output}/outcomes")
+        publish_snapshots(spark, f"{output}/tables", {"users": users, "bookings": bookings}, run)
+        write_table(outcomes, f"{output}/outcomes/run={run}")
     return outcomes
 
 
@@ -138,9 +138,10 @@ def users_by_email(spark: SparkSession, base: str, emails: DataFrame) -> DataFra
     return lookup(Tables(spark, base).users, emails)
 
 
-def hotel_markers(spark: SparkSession, base: str, gazetteer: DataFrame) -> DataFrame:
-    """Map markers of hotels found in a caller's geocoding table."""
-    return C.hotel_markers(Tables(spark, base).hotels, gazetteer)
+def hotel_markers(spark: SparkSession, base: str) -> DataFrame:
+    """Map markers of the hotels found in the table ``geocodes``."""
+    t = Tables(spark, base)
+    return C.hotel_markers(t.hotels, t.geocodes)
 
 
 # Reference SQL (DuckDB, tables as views under their names) for tests of the queries above.
@@ -207,9 +208,10 @@ GROUP BY ALL"""
 
 
 def hotel_details(spark: SparkSession, base: str) -> DataFrame:
-    """Every hotel's page document: its rooms by id and its reviews newest first."""
+    """Every hotel's page document with its rooms by id. The page's reviews are rows of ``comments_feed_job``."""
     t = Tables(spark, base)
-    return C.hotel_details(t.hotels, t.rooms, t.comments)
+    return C.hotel_details(t.hotels, t.rooms)
+
 
 SIGN_UP_OUTCOMES_SQL = r"""
 WITH r AS (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgekit.operators import occupancy as O
 from lodgekit.session import use_utc
-from lodgekit.sources import Tables, write_table
+from lodgekit.sources import Tables, new_run, write_table
 
 REPORT_DATE = "2024-07-01"
 BACKFILL_FIRST = "2024-06-01"
@@ -18,16 +18,18 @@ BACKFILL_LAST = "2024-07-31"
 def nightly_occupancy_job(spark: SparkSession, base: str, as_of: str | dt.date = REPORT_DATE, output: str | None = None) -> DataFrame:
     """Occupancy for ``[as_of, as_of + 30)`` per hotel with rooms, flagged under 20%.
 
-    With ``output`` writes the report to ``output/report/as_of=DATE`` and the
-    alerts to ``output/alerts/as_of=DATE``. Scheduling (midnight UTC and at
+    With ``output`` writes the report to ``output/report/as_of=DATE/run=RUN``
+    and the alerts to ``output/alerts/as_of=DATE/run=RUN``, so that a date can be
+    reported again, as after a restart. Scheduling (midnight UTC and at
     start-up) belongs to the caller: ``run_nightly`` runs it for today.
     """
     use_utc(spark)
     t = Tables(spark, base)
     report = O.with_alerts(O.occupancy_report(t.hotels, t.rooms, t.bookings, as_of))
     if output:
-        write_table(report.drop("alert_message"), f"{output}/report/as_of={as_of}")
-        write_table(report.where("low_occupancy").select("hotel_id", "name", "alert_message"), f"{output}/alerts/as_of={as_of}")
+        run = new_run()
+        write_table(report.drop("alert_message"), f"{output}/report/as_of={as_of}/run={run}")
+        write_table(report.where("low_occupancy").select("hotel_id", "name", "alert_message"), f"{output}/alerts/as_of={as_of}/run={run}")
     return report
 
 
@@ -56,45 +58,6 @@ def nightly_room_occupancy(spark: SparkSession, base: str, first: str = BACKFILL
 
 # Reference SQL (DuckDB, tables as views under their names) for tests of the queries above.
 
-OCCUPANCY_WITH_ALERTS_SQL = r"""
-WITH rc AS (SELECT hotel_id, count(*) AS total_rooms FROM rooms GROUP BY hotel_id),
-bn AS (
-  SELECT r.hotel_id, sum(least(b.end_date, DATE '2024-07-31') - greatest(b.start_date, DATE '2024-07-01')) AS booked
-  FROM bookings b JOIN rooms r ON r.id = b.room_id
-  WHERE b.start_date < DATE '2024-07-31' AND b.end_date > DATE '2024-07-01'
-  GROUP BY r.hotel_id
-),
-rep AS (
-  SELECT h.id AS hotel_id, h.name, CAST(coalesce(bn.booked, 0) AS BIGINT) AS total_booked_days,
-         CAST(rc.total_rooms * 30 AS BIGINT) AS total_possible_days
-  FROM hotels h JOIN rc ON rc.hotel_id = h.id LEFT JOIN bn ON bn.hotel_id = h.id
-),
-pct AS (SELECT *, CAST(total_booked_days AS DOUBLE) * 100.0 / total_possible_days AS occupancy_percentage FROM rep)
-SELECT hotel_id, name, total_booked_days, total_possible_days, occupancy_percentage,
-       total_booked_days * 100 < 20 * total_possible_days AS low_occupancy,
-       CASE WHEN total_booked_days * 100 < 20 * total_possible_days THEN
-         'Hotel "' || name || '" (ID: ' || hotel_id || ') has an occupancy rate of '
-         || CASE WHEN occupancy_percentage * 8 = floor(occupancy_percentage * 8)
-                 THEN printf('%.2f', round(occupancy_percentage, 2)) ELSE printf('%.2f', occupancy_percentage) END
-         || '% for the next 30 days.' END AS alert_message
-FROM pct"""
-
-OCCUPANCY_FOR_EACH_REPORT_DATE_SQL = r"""
-WITH d AS (SELECT CAST(x AS DATE) AS as_of FROM generate_series(DATE '2024-06-01', DATE '2024-07-31', INTERVAL 1 DAY) t(x)),
-rc AS (SELECT hotel_id, count(*) AS total_rooms FROM rooms GROUP BY hotel_id),
-bn AS (
-  SELECT d.as_of, r.hotel_id, sum(least(b.end_date, d.as_of + 30) - greatest(b.start_date, d.as_of)) AS booked
-  FROM d JOIN bookings b ON b.start_date < d.as_of + 30 AND b.end_date > d.as_of
-         AND (b.created_at IS NULL OR b.created_at < (CAST(d.as_of AS TIMESTAMP) AT TIME ZONE 'UTC'))
-  JOIN rooms r ON r.id = b.room_id
-  GROUP BY ALL
-)
-SELECT d.as_of, rc.hotel_id, CAST(coalesce(bn.booked, 0) AS BIGINT) AS total_booked_days,
-       CAST(rc.total_rooms * 30 AS BIGINT) AS total_possible_days,
-       CAST(coalesce(bn.booked, 0) AS DOUBLE) * 100.0 / (rc.total_rooms * 30) AS occupancy_percentage,
-       coalesce(bn.booked, 0) * 100 < 20 * rc.total_rooms * 30 AS low_occupancy
-FROM d CROSS JOIN rc LEFT JOIN bn ON bn.as_of = d.as_of AND bn.hotel_id = rc.hotel_id"""
-
 STAYS_PER_HOTEL_AND_NIGHT_SQL = r"""
 WITH d AS (SELECT CAST(x AS DATE) AS night FROM generate_series(DATE '2024-06-01', DATE '2024-07-31', INTERVAL 1 DAY) t(x)),
 rc AS (SELECT hotel_id, count(*) AS total_rooms FROM rooms GROUP BY hotel_id),
@@ -115,9 +78,3 @@ def low_occupancy_alerts(spark: SparkSession, base: str, as_of: str | dt.date =
     return O.low_occupancy_alerts(O.occupancy_report(t.hotels, t.rooms, t.bookings, as_of)).select(
         "hotel_id", "name", "total_booked_days", "total_possible_days", "occupancy_percentage", "alert_message"
     )
-
-LOW_OCCUPANCY_ALERT_LOG_SQL = (
-    "SELECT hotel_id, name, total_booked_days, total_possible_days, occupancy_percentage, alert_message FROM ("
-    + OCCUPANCY_WITH_ALERTS_SQL
-    + ") WHERE low_occupancy"
-)

@@ -32,12 +32,14 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is ``spark.checkpoint.dir`` as the cluster sets it.
-    Only when the session has none (a local development run) is a fresh
-    local folder created and set as the checkpoint folder.
+    Only a local session that has none gets a fresh local folder; on a
+    cluster that would be a different one on every machine, so it is an error.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="lodgekit-"))
         configured = sc.getCheckpointDir()
     return configured.rstrip("/")

@@ -1,12 +1,15 @@
 """Sources and sinks: typed scans, streaming scans and snapshot writers."""
 
-from lodgekit.sources.sinks import append_rows, has_parts, publish_snapshots, read_current, read_parts, write_table
+from lodgekit.sources.sinks import append_rows, committed, finished_runs, has_parts, new_run, publish_snapshots, read_current, read_parts, write_table
 from lodgekit.sources.tables import SCHEMAS, Tables, broker_booking_events, load_stream, load_table, table_path
 
 __all__ = [
     "append_rows",
     "broker_booking_events",
+    "committed",
+    "finished_runs",
     "has_parts",
+    "new_run",
     "read_parts",
     "SCHEMAS",
     "Tables",

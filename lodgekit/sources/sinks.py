@@ -12,12 +12,25 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def new_run() -> str:
+    """A run id; ids sort by the time at which their runs began."""
+    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def committed(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose write has finished, as their ``_SUCCESS`` file tells."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(x.getPath().getParent().toString() for x in found or [])
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet at ``path`` and return the path.
 
@@ -49,7 +62,7 @@ def publish_snapshots(spark: SparkSession, root: str, tables: dict[str, DataFram
     pointer, so a failed run leaves them on the previous snapshot. Nothing
     is deleted.
     """
-    run = run_id or f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    run = run_id or new_run()
     paths = {}
     for name, df in tables.items():
         paths[name] = write_table(df, f"{root.rstrip('/')}/{name}/snapshot={run}")
@@ -74,17 +87,13 @@ def append_rows(df: DataFrame, table_root: str, run_id: str | None = None) -> st
     The write commits atomically, so readers of ``table_root`` see either
     none or all of the new rows. Returns the folder written.
     """
-    run = run_id or f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    run = run_id or new_run()
     return write_table(df, f"{table_root.rstrip('/')}/part={run}")
 
 
 def has_parts(spark: SparkSession, table_root: str) -> bool:
     """True when at least one part has been appended under ``table_root``."""
-    try:
-        spark.read.parquet(f"{table_root.rstrip('/')}/part=*").schema
-    except AnalysisException:
-        return False
-    return True
+    return bool(committed(spark, f"{table_root.rstrip('/')}/part=*"))
 
 
 def read_parts(spark: SparkSession, table_root: str, schema: str | None = None) -> DataFrame:
@@ -92,4 +101,24 @@ def read_parts(spark: SparkSession, table_root: str, schema: str | None = None)
     reader = spark.read.option("basePath", table_root)
     if schema is not None:
         reader = reader.schema(f"{schema}, part string")
-    return reader.parquet(f"{table_root.rstrip('/')}/part=*").drop("part")
+    return reader.parquet(*committed(spark, f"{table_root.rstrip('/')}/part=*")).drop("part")
+
+
+def finished_runs(spark: SparkSession, output: str) -> list[str]:
+    """The ids of the runs under ``output`` that have written their outcomes, which they do last."""
+    return [path.rpartition("run=")[2] for path in committed(spark, f"{output.rstrip('/')}/outcomes/run=*")]
+
+
+def current_table(spark: SparkSession, output: str, name: str, schema: str, stored: Callable[[], DataFrame]) -> DataFrame:
+    """Table ``name`` as the jobs that write to ``output`` have left it, starting from ``stored``.
+
+    A snapshot holds all that was appended before its run began, so only
+    parts of later runs are added to it, and only those of finished runs.
+    """
+    output = output.rstrip("/")
+    snapshot = _latest_pointer(spark, f"{output}/tables").get(name)
+    table = spark.read.schema(schema).parquet(snapshot) if snapshot else stored()
+    since = snapshot.rpartition("snapshot=")[2] if snapshot else ""
+    finished = set(finished_runs(spark, output))
+    parts = [p for p in committed(spark, f"{output}/{name}/part=*") if since < p.rpartition("part=")[2] in finished]
+    return table.unionByName(spark.read.schema(schema).parquet(*parts)) if parts else table

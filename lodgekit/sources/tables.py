@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodgekit.sources.sinks import current_table
+
 # Stored tables (snapshots of the operational stores) and the raw inputs, as Spark DDL.
 SCHEMAS: dict[str, str] = {
+    "geocodes": "geocode_id BIGINT, address STRING, rank INT, lat DOUBLE, lng DOUBLE",
     "users": (
         "id BIGINT, name STRING, email STRING, password STRING, role STRING, created_at TIMESTAMP"
     ),
@@ -58,8 +61,8 @@ SCHEMAS: dict[str, str] = {
 
 
 def table_path(base: str, name: str, fmt: str = "parquet") -> str:
-    """Where table ``name`` lives under ``base``: ``NAME.FORMAT`` (a file or a folder of files)."""
-    return f"{base.rstrip('/')}/{name}.{fmt}"
+    """Where table ``name`` lives under ``base``: all files, or folders of files, named ``NAME*.FORMAT``."""
+    return f"{base.rstrip('/')}/{name}*.{fmt}"
 
 
 def load_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -75,15 +78,16 @@ def load_stream(
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Typed streaming scan of table ``name``: every file under ``base`` named ``NAME*.parquet`` is input.
+    """Typed streaming scan of table ``name``, laid out as for ``load_table``.
 
-    A producer adds new files (``NAME-0001.parquet``, …) to the folder; each
-    is read once, in the order the source discovers them.
+    A producer adds new files: beside the others (``NAME-0001.parquet``, …) or
+    inside a folder ``NAME.parquet``, as Spark's own writers do. Each is read
+    once, in the order the source discovers them.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).format(fmt).option("pathGlobFilter", f"{name}*.{fmt}")
+    reader = spark.readStream.schema(SCHEMAS[name]).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(base)
+    return reader.load(table_path(base, name, fmt))
 
 
 class Tables:
@@ -91,15 +95,21 @@ class Tables:
 
     Opening the tables pins the session time zone to UTC: every job defines
     days, months and hours in UTC, and timestamps come back as UTC wall time.
+
+    With ``output``, a folder that jobs write to, a table is what they have
+    made of it: its published snapshot, and the rows appended since.
     """
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, output: str | None = None):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.base = base
+        self.output = output
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
+            if self.output:
+                return current_table(self.spark, self.output, name, SCHEMAS[name], lambda: load_table(self.spark, self.base, name))
             return load_table(self.spark, self.base, name)
         raise AttributeError(name)
 

@@ -1,219 +1,61 @@
 """Booking admission over an unbounded stream of requests.
 
-The same rules as the batch job, decided as requests arrive:
-
-* repeated request ids are dropped by a streaming dedup keyed on the id,
-  so a request is decided once even when it is delivered again later;
-* caller, field and date checks are row-local; requests they decide pass
-  through a few stateless groups spread by request id;
-* rooms, users and stored stays are static tables joined to the stream
-  (stored stays through a lookup of the free gap holding the first night);
-* the arrival-order fold runs in ``applyInPandasWithState`` grouped by room.
-  Its state is the room's accepted stays, kept as sorted start and end day
-  numbers; accepted stays never overlap, so the state is bounded by the
-  room's calendar. Within a micro-batch, order is ``(ts, request_id)``;
-  a later micro-batch always comes after an earlier one.
-
-Decisions, accepted bookings and their queue messages are written once per
-micro-batch; with the checkpoint, a restart neither repeats nor loses one.
+Each micro-batch is decided by the batch operator, against the stored stays
+and those accepted in earlier micro-batches; requests decided before are left
+out, so a repeated delivery changes nothing. Within a micro-batch the order is
+``(ts, request_id)``; a later one always comes after an earlier one.
+
+A micro-batch reads only what earlier ones have committed, so one that is
+replayed after a failure decides the same. Decisions, accepted bookings and
+their queue messages are each written once.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from lodgekit.functions import exact_total, fits_money
-from lodgekit.operators.bookings import typed_requests
+from lodgekit.operators.bookings import accepted_bookings, admit_bookings
 from lodgekit.operators.events import encode_booking_events
-from lodgekit.operators.intervals import DEFAULT_BUCKET_DAYS, free_gap_buckets, mark_free, stay_span
 from lodgekit.session import use_utc
-from lodgekit.sources import load_stream, load_table
-from lodgekit.streaming.common import (
-    default_output,
-    distinct_requests_stream,
-    read_batches,
-    run_until_caught_up,
-    write_batch,
-)
+from lodgekit.sources import SCHEMAS, load_stream, load_table
+from lodgekit.streaming.common import default_output, read_batches, run_until_caught_up, write_batch
 
-# The per-room function sees times as integers (epoch microseconds and day numbers), which cross
-# from Arrow to pandas far more cheaply than timestamps and dates; they are turned back afterwards.
-DECISION_SCHEMA = "request_id bigint, ts_us bigint, user_id bigint, room_id bigint, s int, e int, status string, total_cents bigint"
-DECISION_COLUMNS = ("request_id", "ts_us", "user_id", "room_id", "s", "e", "status", "total_cents")
-STATE_SCHEMA = "starts array<int>, ends array<int>"
 OUTCOME_SCHEMA = "request_id bigint, status string, total_price decimal(10,2), booking_id bigint"
 
 
-PASS_THROUGH_GROUPS = 64
-
-
-def _fold_room_fn():
-    """The per-group admission step, built as a closure so executors receive it by value."""
-    from bisect import bisect_right
-
-    import numpy as np
-    import pandas as pd
-
-    columns = list(DECISION_COLUMNS)
-
-    def fold_room(key, chunks, state):
-        """Decide one group's requests of this micro-batch.
-
-        A room's group folds its requests in arrival order against the room's
-        accepted stays. Negative keys are pass-through groups for requests
-        already decided by the row checks; they keep no state.
-        """
-        parts = list(chunks)
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        if key[0] < 0:
-            yield rows[columns]
-            return
-        cols = {c: rows[c].to_numpy() for c in (*columns, "stored_clash")}
-        order = np.lexsort((cols["request_id"], cols["ts_us"]))
-        starts, ends = (list(x) for x in state.get) if state.exists else ([], [])
-        status = cols["status"][order].copy()
-        spans = zip(cols["s"][order].tolist(), cols["e"][order].tolist(), cols["stored_clash"][order].tolist())
-        for j, (s, e, stored) in enumerate(spans):
-            k = bisect_right(starts, s)
-            if stored or (k > 0 and ends[k - 1] > s) or (k < len(starts) and starts[k] < e):
-                status[j] = "conflict"
-            elif status[j] == "accepted":
-                starts.insert(k, s)
-                ends.insert(k, e)
-        state.update((starts, ends))
-        out = {c: cols[c][order] for c in columns}
-        out["status"] = status
-        yield pd.DataFrame(out)
-
-    return fold_room
-
-
-def static_sides(
-    users: DataFrame, rooms: DataFrame, bookings: DataFrame, bucket_days: int = DEFAULT_BUCKET_DAYS
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The static inputs the stream joins: rooms with prices and stay spans, known users, free gaps.
-
-    They are persisted (memory, spilling to disk) when the first micro-batch
-    computes them, so later micro-batches read them instead of re-deriving
-    them from every stored booking; lost blocks are recomputed.
-    """
-    r = rooms.select(F.col("id").alias("room_id"), "price_per_night").join(stay_span(bookings), "room_id", "left")
-    u = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_user_ok"))
-    gaps = free_gap_buckets(bookings, bucket_days=bucket_days)
-    keep = StorageLevel.MEMORY_AND_DISK
-    return r.persist(keep), u.persist(keep), gaps.persist(keep)
-
-
-def admission_stream(
-    requests: DataFrame,
-    users: DataFrame,
-    rooms: DataFrame,
-    bookings: DataFrame,
-    bucket_days: int = DEFAULT_BUCKET_DAYS,
-    dedup_horizon: str | None = None,
-) -> DataFrame:
-    """The streaming plan: one decision per distinct request.
-
-    One branch carries every request, so the source is read and deduplicated
-    once. Requests the row checks already decide go to a few pass-through
-    groups spread by request id; the others are grouped by room for the fold.
-    """
-    t = typed_requests(distinct_requests_stream(requests, dedup_horizon))
-    r, u, gaps = static_sides(users, rooms, bookings, bucket_days)
-    x = t.join(r, "room_id", "left").join(u, "user_id", "left")
-    x = mark_free(x, None, gaps, lo="start", hi="end", flag="_free")
-    total = exact_total(F.col("price_per_night"), F.datediff("end", "start"))
-    decided = F.col("user_id").isNull() | F.col("input_status").isNotNull()
-    status = (
-        F.when(F.col("user_id").isNull(), F.lit("unauthenticated"))
-        .when(F.col("input_status").isNotNull(), F.col("input_status"))
-        .when(F.col("price_per_night").isNull(), F.lit("room_not_found"))
-        .when(F.col("_user_ok").isNull() | ~fits_money(total), F.lit("constraint_violation"))
-        .otherwise(F.lit("accepted"))
-    )
-    group = F.when(
-        decided, F.lit(-1) - F.pmod(F.xxhash64("request_id"), F.lit(PASS_THROUGH_GROUPS))
-    ).otherwise(F.col("room_id"))
-    staged = x.select(
-        group.alias("_group"),
-        "request_id", F.unix_micros("ts").alias("ts_us"), "user_id", "room_id",
-        F.unix_date("start").alias("s"), F.unix_date("end").alias("e"),
-        status.alias("status"),
-        F.when(~decided & fits_money(total), (total * 100).cast("bigint")).alias("total_cents"),
-        F.coalesce(~F.col("_free"), F.lit(False)).alias("stored_clash"),
-    )
-    decided_rows = staged.groupBy("_group").applyInPandasWithState(
-        _fold_room_fn(), DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return decided_rows.select(
-        "request_id",
-        F.timestamp_micros("ts_us").alias("ts"),
-        "user_id",
-        "room_id",
-        F.date_from_unix_date("s").alias("start_date"),
-        F.date_from_unix_date("e").alias("end_date"),
-        "status",
-        "total_cents",
-    )
-
-
-def _outcomes(decisions: DataFrame, first_new_id: int) -> DataFrame:
-    accepted = F.col("status") == "accepted"
-    return decisions.select(
-        "request_id",
-        "ts",
-        "user_id",
-        "room_id",
-        "start_date",
-        "end_date",
-        "status",
-        F.when(accepted, (F.col("total_cents").cast("decimal(20,0)") / 100).cast("decimal(10,2)")).alias("total_price"),
-        F.when(accepted, F.lit(first_new_id) + F.col("request_id")).alias("booking_id"),
-    )
-
-
 def booking_admission_stream(
     spark: SparkSession,
     base: str,
     output: str | None = None,
     max_files_per_trigger: int | None = None,
     source: DataFrame | None = None,
-    dedup_horizon: str | None = None,
 ) -> DataFrame:
     """Admit the request stream under ``base`` until caught up; returns every decision so far.
 
     ``output`` holds the checkpoint and sinks (``decisions``, ``bookings``
     and ``events``); calling again with the same ``output`` resumes where
     the previous run stopped. Without it, a fresh folder under the session's
-    work folder is used. ``source`` replaces the file stream of requests;
-    ``dedup_horizon`` bounds the request-id state (see
-    ``common.distinct_requests_stream``).
+    work folder is used. ``source`` replaces the file stream of requests.
     """
     use_utc(spark)
     out = output or default_output(spark, "booking_admission_stream", base)
-    stored = load_table(spark, base, "bookings")
+    users, rooms, stored = (load_table(spark, base, n) for n in ("users", "rooms", "bookings"))
     first_new_id = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    decisions = admission_stream(
-        source if source is not None else load_stream(spark, base, "booking_requests", max_files_per_trigger),
-        load_table(spark, base, "users"),
-        load_table(spark, base, "rooms"),
-        stored,
-        dedup_horizon=dedup_horizon,
-    )
+    requests = source if source is not None else load_stream(spark, base, "booking_requests", max_files_per_trigger)
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        outcomes = _outcomes(df, first_new_id).persist()
-        accepted = outcomes.where(F.col("status") == "accepted").select(
-            F.col("booking_id").alias("id"), "user_id", "room_id", "start_date", "end_date", "total_price",
-            F.col("ts").alias("created_at"),
-        )
-        write_batch(outcomes.select("request_id", "status", "total_price", "booking_id"), f"{out}/decisions", batch_id)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        def earlier(sink: str, schema: str) -> DataFrame:
+            return read_batches(spark, f"{out}/{sink}", schema).where(F.col("batch_id") < batch_id).drop("batch_id")
+
+        fresh = batch.join(earlier("decisions", OUTCOME_SCHEMA).select("request_id"), "request_id", "left_anti")
+        taken = stored.unionByName(earlier("bookings", SCHEMAS["bookings"]))
+        outcomes = admit_bookings(fresh, users, rooms, taken, first_new_id).persist()
+        accepted = accepted_bookings(outcomes)
         write_batch(accepted, f"{out}/bookings", batch_id)
         write_batch(encode_booking_events(accepted), f"{out}/events", batch_id)
+        write_batch(outcomes.select("request_id", "status", "total_price", "booking_id"), f"{out}/decisions", batch_id)
         outcomes.unpersist()
 
-    run_until_caught_up(decisions, f"{out}/checkpoint", on_batch)
+    run_until_caught_up(requests, f"{out}/checkpoint", on_batch)
     return read_batches(spark, f"{out}/decisions", OUTCOME_SCHEMA).drop("batch_id")

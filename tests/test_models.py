@@ -152,3 +152,33 @@ def test_change_log_equals_sequential_model(spark, scale, entity):
     job = PC.hotel_change_job if entity == "hotel" else PC.room_change_job
     got = {r.request_id: r.status for r in job(spark, base).collect()}
     assert got == want
+
+
+def occupied_nights(spark, base, as_of, before=None):
+    """Per hotel with rooms: nights taken among the next 30, counted night by night, and nights there are."""
+    hotel_of = {r.id: r.hotel_id for r in Tables(spark, base).rooms.collect()}
+    taken = {h: 0 for h in hotel_of.values()}
+    nights = {as_of + dt.timedelta(n) for n in range(30)}
+    for b in Tables(spark, base).bookings.collect():
+        if before is None or b.created_at is None or b.created_at < before:
+            stay = {b.start_date + dt.timedelta(n) for n in range((b.end_date - b.start_date).days)}
+            taken[hotel_of[b.room_id]] += len(nights & stay)
+    return {h: (n, 30 * list(hotel_of.values()).count(h)) for h, n in taken.items()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_occupancy_reports_equal_a_count_by_night(spark, scale):
+    from lodgekit.plans import occupancy
+
+    base = data_dir(scale)
+    want = occupied_nights(spark, base, dt.date(2024, 7, 1))
+    got = {r.hotel_id: r for r in occupancy.nightly_occupancy_job(spark, base).collect()}
+    assert {h: (r.total_booked_days, r.total_possible_days) for h, r in got.items()} == want
+    low = {h for h, (n, of) in want.items() if n / of < 0.2}
+    assert {h for h, r in got.items() if r.low_occupancy} == low
+    assert all(f"{100 * want[h][0] / want[h][1]:.1f}"[:-1] in got[h].alert_message for h in low)
+    assert {r.hotel_id for r in occupancy.low_occupancy_alerts(spark, base).collect()} == low
+
+    day = dt.date(2024, 6, 20)
+    back = {r.hotel_id: (r.total_booked_days, r.total_possible_days) for r in occupancy.occupancy_backfill(spark, base).where("as_of = '2024-06-20'").collect()}
+    assert back == occupied_nights(spark, base, day, dt.datetime(2024, 6, 20))

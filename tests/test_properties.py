@@ -67,12 +67,9 @@ def test_admission_does_not_depend_on_partitioning(spark):
     assert a.equals(b) and os.environ["TEST_DATA_DIR"]
 
 
-def test_admission_split_by_runs_is_the_same(spark):
-    from conftest import data_dir
-    from lodgekit.sources import Tables
-
-    t = Tables(spark, data_dir("odd"))
-    a = B.admit_bookings(t.booking_requests, t.users, t.rooms, t.bookings)
-    b = B.admit_bookings(t.booking_requests, t.users, t.rooms, t.bookings, split_runs=True)
-    cols = ["request_id", "status", "total_price", "booking_id"]
-    assert sorted(map(tuple, a.select(cols).collect())) == sorted(map(tuple, b.select(cols).collect()))
+def test_repeated_dates_do_not_grow_the_sequential_pass(spark):
+    rows = [(1, n, n, 10 * (n % 3), 10 * (n % 3) + 5, n % 7 > 0) for n in range(600)]
+    pending = spark.createDataFrame(rows, "room_id long, at long, request_id long, s int, e int, can_hold boolean")
+    first = {(r.s, r.request_id) for r in B.first_claims(pending).collect()}
+    assert first == {(0, 3), (10, 1), (20, 2)}
+    assert B.fold_admission(pending).count() == 596  # all but the three accepted and request 0, which came before them

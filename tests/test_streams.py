@@ -148,13 +148,42 @@ def test_snapshots_switch_together(spark):
     assert read_current(spark, root, "rooms").count() == 5
 
 
-def test_bounded_dedup_matches_when_repeats_fall_within_horizon(spark):
-    src, add_rest = split_source("booking_requests", ["ts", "request_id"])
+def test_streams_read_folders_that_spark_wrote(spark):
+    src = tempfile.mkdtemp(prefix="lodgekit-stream-src-")
+    for name in (*STATIC, "booking_requests"):
+        spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{name}.parquet")).repartition(3).write.parquet(f"{src}/{name}.parquet")
+    want = PB.booking_admission_job(spark, data_dir("sf0.001"))
+    same(admission.booking_admission_stream(spark, src), want)
+    same(PB.booking_admission_job(spark, src), want)
+
+
+def test_attempts_that_broke_off_are_not_read(spark):
+    from lodgekit.streaming.common import read_batches, write_batch
+
     out = tempfile.mkdtemp(prefix="lodgekit-stream-out-")
-    admission.booking_admission_stream(spark, src, out, dedup_horizon="7 days")
-    add_rest()
-    got = admission.booking_admission_stream(spark, src, out, dedup_horizon="7 days")
-    same(got, PB.booking_admission_job(spark, data_dir("sf0.001")))
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/batch_id=0/attempt=a")
+    write_batch(spark.range(5), out, 0)
+    write_batch(spark.range(5), out, 0)
+    assert read_batches(spark, out, "id bigint").count() == 5
+
+
+def test_jobs_see_what_earlier_runs_wrote(spark):
+    from lodgekit.plans import catalog as PC
+    from lodgekit.plans import occupancy as PO
+
+    base, out = data_dir("sf0.001"), tempfile.mkdtemp(prefix="lodgekit-jobs-")
+    first = PC.user_registration_job(spark, base, out).where("status = 'accepted'").count()
+    assert first > 0 and PC.user_registration_job(spark, base, out).where("status = 'accepted'").count() == 0
+    users = Tables(spark, base, out).users
+    assert users.count() == users.select("id").distinct().count() == Tables(spark, base).users.count() + first
+
+    once = PB.booking_admission_job(spark, base, f"{out}/admission")
+    held = Tables(spark, base, f"{out}/admission").bookings.count()
+    assert held == Tables(spark, base).bookings.count() + once.where("status = 'accepted'").count()
+    same(PB.booking_admission_job(spark, base, f"{out}/admission"), once)
+    assert Tables(spark, base, f"{out}/admission").bookings.count() == held
+    for _ in range(2):
+        PO.nightly_occupancy_job(spark, base, output=f"{out}/nightly")
 
 
 def test_job_outputs_are_written(spark):

@@ -35,7 +35,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     work_dir(links.sparkSession)
     state = None
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct()
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct().checkpoint()
     while True:
         links = _smaller_to_smallest(_larger_to_smallest(links)).checkpoint()
         now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()

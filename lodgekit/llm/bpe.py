@@ -14,13 +14,13 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -149,28 +149,35 @@ def encode_texts(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
     """
     spec = docs.sparkSession.sparkContext.broadcast(Path(vocabulary).read_text(encoding="utf-8"))
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(spec.value)
-        return pd.Series([ids for at in range(0, len(texts), 1000) for ids in encoder.encode(texts.iloc[at : at + 1000])], dtype=object)
+        for part in _parts(batches):
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(encoder.encode(part.column(1).to_pylist()), pa.binary())], [key, "ids"])
 
-    return docs.select(key, encode(text).alias("ids"))
+    kind = dict(docs.dtypes)[key]
+    return docs.select(key, F.col(text).alias("_text")).mapInArrow(run, f"`{key}` {kind}, ids binary")
 
 
-def decode_ids(docs: DataFrame, ids: Column, vocabulary: str) -> Column:
-    """The text that ``ids`` stand for: its tokens, special ones included, with spaces between.
+def _parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Few texts at a time, so that only their results are in memory at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
+def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
+    """Adds ``decoded``, the text that ``ids`` stand for: its tokens, special ones included, with spaces between.
 
     The vocabularies this serves name no decoder of their own, for which the
     library joins tokens in this way.
     """
-    spec = docs.sparkSession.sparkContext.broadcast(Path(vocabulary).read_text(encoding="utf-8"))
-    held: list[list[bytes]] = []
+    spec = encoded.sparkSession.sparkContext.broadcast(Path(vocabulary).read_text(encoding="utf-8"))
 
-    @F.pandas_udf("string")
-    def decode(column: pd.Series) -> pd.Series:
-        if not held:
-            held.append(_tokens(spec.value))
-        token = held[0].__getitem__
-        return pd.Series([b" ".join(map(token, np.frombuffer(x, "<u4").tolist())).decode() for x in column], dtype=object)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token = _tokens(spec.value).__getitem__
+        for part in _parts(batches):
+            texts = [b" ".join(map(token, np.frombuffer(ids, "<u4").tolist())) for ids in part.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary()).cast(pa.string())], [*part.schema.names, "decoded"])
 
-    return decode(ids)
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in encoded.dtypes)
+    return encoded.mapInArrow(run, f"{schema}, decoded string")

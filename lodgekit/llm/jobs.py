@@ -76,11 +76,11 @@ def token_ids(spark: SparkSession, base: str, vocabulary: str | None = None) ->
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encoded = bpe.encode_texts(_read(spark, base, "documents", "doc_id", "text"), vocabulary)
-    return encoded.select(
+    return bpe.decode_ids(encoded, vocabulary).select(
         "doc_id",
         F.expr("CAST(octet_length(ids) div 4 AS BIGINT)").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode_ids(encoded, F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

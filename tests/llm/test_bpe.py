@@ -17,12 +17,12 @@ def test_ids_and_decoded_text_match_the_library(spark):
     library = Tokenizer.from_file(VOCABULARY)
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(TEXTS * 2)], "doc_id long, text string, ids int")
     encoded = bpe.encode_texts(docs, VOCABULARY)
-    rows = encoded.withColumn("text", bpe.decode_ids(docs, encoded["ids"], VOCABULARY)).collect()
+    rows = bpe.decode_ids(encoded, VOCABULARY).collect()
     assert len(rows) == 2 * len(TEXTS)
     for r in rows:
         want = library.encode(TEXTS[r.doc_id % len(TEXTS)] or "", add_special_tokens=False).ids
         assert np.frombuffer(r.ids, "<u4").tolist() == want, repr(TEXTS[r.doc_id % len(TEXTS)])
-        assert r.text == library.decode(want, skip_special_tokens=False)
+        assert r.decoded == library.decode(want, skip_special_tokens=False)
 
 
 @pytest.mark.parametrize("table", ["sf0.01"])

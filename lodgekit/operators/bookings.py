@@ -193,7 +193,8 @@ def prepare_admission(
     ``total`` and the day numbers ``s``/``e``.
     """
     t = typed_requests(requests)
-    r = rooms.select(F.col("id").alias("room_id"), "price_per_night").join(stay_span(bookings), "room_id", "left")
+    # Stays of rooms that are gone still conflict, which is checked before whether the room exists.
+    r = rooms.select(F.col("id").alias("room_id"), "price_per_night").join(stay_span(bookings), "room_id", "full")
     u = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_user_ok"))
     x = t.join(r, "room_id", "left").join(u, "user_id", "left")
     x = mark_free(x, None, free_gap_buckets(bookings, bucket_days=bucket_days), lo="start", hi="end", flag="_free")

@@ -103,10 +103,25 @@ def connected_runs(
     return df.join(runs, [key, start], "inner")
 
 
+def _latest_check_outs(stays: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """The latest check-out (``_e``) per key (``_g_key``) and check-in day (``_s``): a row per calendar day at most.
+
+    Spans and gaps both begin with it, so a plan that needs both reads and
+    shuffles the stays once.
+    """
+    return (
+        stays.where(F.col(key).isNotNull() & (F.col(start) < F.col(end)))
+        .groupBy(F.col(key).alias("_g_key"), F.col(start).alias("_s"))
+        .agg(F.max(end).alias("_e"))
+    )
+
+
 def stay_span(stays: DataFrame, key: str = "room_id", start: str = "start_date", end: str = "end_date") -> DataFrame:
     """Per key: first check-in and last check-out of its stays (``span_start``, ``span_end``)."""
-    return stays.where(F.col(start) < F.col(end)).groupBy(key).agg(
-        F.min(start).alias("span_start"), F.max(end).alias("span_end")
+    return (
+        _latest_check_outs(stays, key, start, end)
+        .groupBy(F.col("_g_key").alias(key))
+        .agg(F.min("_s").alias("span_start"), F.max("_e").alias("span_end"))
     )
 
 
@@ -125,11 +140,7 @@ def free_gap_buckets(
     window that finds the gaps sees at most one row per calendar day of a
     key, however many stays start that day.
     """
-    s = (
-        stays.where(F.col(start) < F.col(end))
-        .groupBy(F.col(key).alias("_g_key"), F.col(start).alias("_s"))
-        .agg(F.max(end).alias("_e"))
-    )
+    s = _latest_check_outs(stays, key, start, end)
     before = Window.partitionBy("_g_key").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     gaps = (
         s.withColumn("_reach", F.max("_e").over(before))

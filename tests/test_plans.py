@@ -82,3 +82,14 @@ def test_flagship_pushes_filters(spark):
     assert re.search(r"PushedFilters: \[.*LessThan\(start_date,2024-07-25\)", plan)
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(capacity,2\)", plan)
     assert "ReadSchema: struct<room_id:bigint,start_date:date,end_date:date>" in plan
+
+
+@pytest.mark.parametrize("job", [search.availability_job, search.room_availability_flags, search.room_search_job])
+def test_bookings_are_scanned_once(spark, job):
+    # Adaptive plans decide on reuse only while they run.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(job(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(re.findall(r"Location: .*/bookings\.parquet", plan)) == 1

@@ -2,14 +2,18 @@
 
     python -m lodgekit room_search_job /data/lodging --output /data/out/search
     python -m lodgekit nightly_occupancy_job /data/lodging --output /data/out/occ --as-of 2024-07-01
+    python -m lodgekit booking_event_consumer /data/lodging --output /data/out/notes --every 30
 
 Without ``--output`` the job's result is printed (first rows) instead of written.
+With ``--every`` a stream keeps running: it takes up what is new, waits so many
+seconds and goes on where it stopped, until it is interrupted.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+from time import sleep
 
 from pyspark.sql import SparkSession
 
@@ -36,22 +40,30 @@ JOBS = {
     "hotel_details_refresh": catalog.hotel_details_refresh,
     "chat_intent_job": intents.chat_intent_job,
     "publish_booking_events": events.publish_booking_events,
+}
+STREAMS = {
     "booking_admission_stream": admission.booking_admission_stream,
     "booking_event_consumer": event_streams.booking_event_consumer,
+    "booking_event_rate": event_streams.booking_event_rate,
+    "occupancy_stream": event_streams.occupancy_stream,
     "comment_ingest_stream": review_streams.comment_ingest_stream,
+    "rating_stats_stream": review_streams.rating_stats_stream,
     "search_stream": search_stream.search_stream,
 }
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m lodgekit", description="Run one lodgekit job.")
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted(JOBS | STREAMS))
     parser.add_argument("base", help="folder holding the tables as NAME.parquet")
     parser.add_argument("--output", help="folder the job writes to")
     parser.add_argument("--as-of", help="report date for occupancy jobs (yyyy-MM-dd)")
+    parser.add_argument("--every", type=float, metavar="SECONDS", help="keep a stream running, with this pause between its runs")
     args = parser.parse_args(argv)
+    if args.every is not None and (args.job not in STREAMS or not args.output):
+        parser.error("--every needs a stream and its --output")
     spark = SparkSession.builder.appName(f"lodgekit {args.job}").getOrCreate()
-    job = JOBS[args.job]
+    job = (JOBS | STREAMS)[args.job]
     params = inspect.signature(job).parameters
     kwargs = {}
     if args.output:
@@ -64,6 +76,9 @@ def main(argv: list[str] | None = None) -> None:
             parser.error(f"{args.job} takes no report date")
         kwargs["as_of"] = args.as_of
     result = job(spark, args.base, **kwargs)
+    while args.every is not None:
+        sleep(args.every)
+        job(spark, args.base, **kwargs)
     if not args.output:
         result.show(20, truncate=False)
 

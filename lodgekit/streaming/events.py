@@ -1,11 +1,10 @@
 """Streaming jobs over the booking notification queue.
 
-Delivery is at least once. Per booking id, a stateful aggregation keeps the
-earliest received copy (ties by the smallest delivery tag), the first
-receipt time and the delivery count; its changes are written as a changelog
-each micro-batch, so the latest row per id is the notification. Because the
-state keeps the minimum, the final table does not depend on how messages
-were cut into micro-batches or on restarts.
+Delivery is at least once. Each micro-batch is reduced to one row per booking
+id: the earliest received copy (ties by the smallest delivery tag), the first
+receipt time and the delivery count. Such rows merge by the same rule, so the
+final table does not depend on how messages were cut into micro-batches or on
+restarts, and the stream itself keeps no state.
 """
 
 from __future__ import annotations
@@ -13,36 +12,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgekit.operators.events import EVENT_FIELDS, decode_booking_events
+from lodgekit.operators.events import EVENT_FIELDS, decode_booking_events, malformed_messages
 from lodgekit.operators.occupancy import DEFAULT_HORIZON_DAYS
 from lodgekit.session import use_utc
 from lodgekit.sources import load_stream, load_table
-from lodgekit.streaming.common import default_output, read_batches, read_latest, run_until_caught_up, write_batch
+from lodgekit.streaming.common import default_output, read_batches, run_until_caught_up, write_batches
 
-NOTIFICATION_SCHEMA = (
+COPY_SCHEMA = (
     "booking_id bigint, user_id bigint, room_id bigint, start_date date, end_date date, "
-    "total_price decimal(10,2), created_at timestamp, first_received_at timestamp, deliveries bigint"
+    "total_price decimal(10,2), created_at timestamp, place struct<received_at:timestamp,delivery_tag:bigint>, "
+    "first_received_at timestamp, deliveries bigint"
 )
 QUARANTINE_SCHEMA = "delivery_tag bigint, received_at timestamp, value string"
 WINDOW_SCHEMA = "window_start timestamp, messages bigint, malformed bigint"
 FIRST_SCHEMA = "booking_id bigint, first_received_at timestamp"
 
 
-def notification_state(decoded: DataFrame) -> DataFrame:
-    """Streaming aggregate per booking id over well-formed deliveries."""
-    order = F.struct("received_at", "delivery_tag")
+def merge_copies(copies: DataFrame) -> DataFrame:
+    """One row per booking id: the fields of its earliest copy, its first receipt and all its deliveries.
+
+    Takes rows of its own kind, or those of ``delivered_copies``.
+    """
     return (
-        decoded.where("well_formed")
-        .groupBy("booking_id")
+        copies.groupBy("booking_id")
         .agg(
-            F.min_by(F.struct(*EVENT_FIELDS), order).alias("f"),
-            F.min("received_at").alias("first_received_at"),
-            F.count(F.lit(1)).alias("deliveries"),
+            F.min_by(F.struct(*EVENT_FIELDS), "place").alias("f"),
+            F.min("place").alias("place"),
+            F.min("first_received_at").alias("first_received_at"),
+            F.sum("deliveries").alias("deliveries"),
         )
-        .select("booking_id", *[F.col(f"f.{c}").alias(c) for c in EVENT_FIELDS], "first_received_at", "deliveries")
+        .select("booking_id", *[F.col(f"f.{c}").alias(c) for c in EVENT_FIELDS], "place", "first_received_at", "deliveries")
+    )
+
+
+def delivered_copies(decoded: DataFrame) -> DataFrame:
+    """Every well-formed delivery as a copy that was delivered once."""
+    return decoded.where("well_formed").select(
+        "booking_id",
+        *EVENT_FIELDS,
+        F.struct("received_at", "delivery_tag").alias("place"),
+        F.col("received_at").alias("first_received_at"),
+        F.lit(1).cast("bigint").alias("deliveries"),
     )
 
 
+def _notifications(spark: SparkSession, folder: str) -> DataFrame:
+    return merge_copies(read_batches(spark, folder, COPY_SCHEMA)).drop("place")
+
+
 def _events(spark: SparkSession, base: str, max_files_per_trigger: int | None, source: DataFrame | None) -> DataFrame:
     raw = source if source is not None else load_stream(spark, base, "booking_events", max_files_per_trigger)
     return decode_booking_events(raw)
@@ -63,19 +80,25 @@ def booking_event_consumer(
     """
     use_utc(spark)
     out = output or default_output(spark, "booking_event_consumer", base)
-    decoded = _events(spark, base, max_files_per_trigger, source)
-    run_until_caught_up(
-        decoded.where(~F.col("well_formed")).select("delivery_tag", "received_at", "value"),
-        f"{out}/checkpoint-quarantine",
-        lambda df, b: write_batch(df, f"{out}/quarantine", b),
-    )
-    run_until_caught_up(
-        notification_state(decoded),
-        f"{out}/checkpoint-notifications",
-        lambda df, b: write_batch(df, f"{out}/notifications", b),
-        output_mode="update",
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        results = {f"{out}/quarantine": malformed_messages, f"{out}/notifications": lambda df: merge_copies(delivered_copies(df))}
+        write_batches(batch, results, batch_id)
+
+    run_until_caught_up(_events(spark, base, max_files_per_trigger, source), f"{out}/checkpoint", on_batch)
+    return _notifications(spark, f"{out}/notifications")
+
+
+def hourly_counts(decoded: DataFrame) -> DataFrame:
+    """All and malformed messages per UTC hour of receipt."""
+    return decoded.groupBy(F.window("received_at", "1 hour").start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(~F.col("well_formed")).alias("malformed")
     )
-    return read_latest(spark, f"{out}/notifications", ["booking_id"], NOTIFICATION_SCHEMA)
+
+
+def first_receipts(decoded: DataFrame) -> DataFrame:
+    """When each booking id was first received."""
+    return decoded.where("well_formed").groupBy("booking_id").agg(F.min("received_at").alias("first_received_at"))
 
 
 def booking_event_rate(
@@ -87,23 +110,26 @@ def booking_event_rate(
 ) -> DataFrame:
     """Messages per UTC hour of receipt: all, first deliveries, redeliveries and malformed.
 
-    Two stateful aggregates run on the stream: counts per hour window, and
-    the first receipt per booking id. First deliveries per hour are the ids
-    whose first receipt falls in it; redeliveries are the other well-formed
-    messages. Late messages simply update their window.
+    Each micro-batch adds its counts per hour and the first receipt per
+    booking id. First deliveries per hour are the ids whose first receipt of
+    all falls in it; redeliveries are the other well-formed messages. Late
+    messages simply add to their hour.
     """
     use_utc(spark)
     out = output or default_output(spark, "booking_event_rate", base)
-    decoded = _events(spark, base, max_files_per_trigger, source)
-    per_window = decoded.groupBy(F.window("received_at", "1 hour").start.alias("window_start")).agg(
-        F.count(F.lit(1)).alias("messages"), F.count(F.when(~F.col("well_formed"), 1)).alias("malformed")
+    results = {f"{out}/windows": hourly_counts, f"{out}/firsts": first_receipts}
+    run_until_caught_up(
+        _events(spark, base, max_files_per_trigger, source), f"{out}/checkpoint", lambda df, b: write_batches(df, results, b)
+    )
+    windows = (
+        read_batches(spark, f"{out}/windows", WINDOW_SCHEMA)
+        .groupBy("window_start")
+        .agg(F.sum("messages").alias("messages"), F.sum("malformed").alias("malformed"))
     )
-    firsts = decoded.where("well_formed").groupBy("booking_id").agg(F.min("received_at").alias("first_received_at"))
-    run_until_caught_up(per_window, f"{out}/checkpoint-windows", lambda df, b: write_batch(df, f"{out}/windows", b), "update")
-    run_until_caught_up(firsts, f"{out}/checkpoint-firsts", lambda df, b: write_batch(df, f"{out}/firsts", b), "update")
-    windows = read_latest(spark, f"{out}/windows", ["window_start"], WINDOW_SCHEMA)
     first_counts = (
-        read_latest(spark, f"{out}/firsts", ["booking_id"], FIRST_SCHEMA)
+        read_batches(spark, f"{out}/firsts", FIRST_SCHEMA)
+        .groupBy("booking_id")
+        .agg(F.min("first_received_at").alias("first_received_at"))
         .groupBy(F.window("first_received_at", "1 hour").start.alias("window_start"))
         .agg(F.count(F.lit(1)).alias("first_deliveries"))
     )
@@ -127,23 +153,18 @@ def occupancy_stream(
 ) -> DataFrame:
     """Per-hotel booked nights in ``[as_of, as_of + days)`` from the queue, kept current.
 
-    State: the counted booking ids (the first copy of each, by receipt)
-    in a per-id aggregate, and booked nights per room as a second
-    aggregate folded from it at read time. Hotels with rooms but no
-    counted stays show 0.
+    Of each booking the first copy by receipt counts, however often it is
+    delivered. Hotels with rooms but no counted stays show 0.
     """
     use_utc(spark)
     out = output or default_output(spark, f"occupancy_stream-{as_of}-{days}", base)
-    decoded = _events(spark, base, max_files_per_trigger, source)
+    results = {f"{out}/counted": lambda df: merge_copies(delivered_copies(df))}
     run_until_caught_up(
-        notification_state(decoded),
-        f"{out}/checkpoint",
-        lambda df, b: write_batch(df, f"{out}/counted", b),
-        output_mode="update",
+        _events(spark, base, max_files_per_trigger, source), f"{out}/checkpoint", lambda df, b: write_batches(df, results, b)
     )
     lo = F.to_date(F.lit(as_of))
     hi = F.date_add(lo, days)
-    counted = read_latest(spark, f"{out}/counted", ["booking_id"], NOTIFICATION_SCHEMA)
+    counted = _notifications(spark, f"{out}/counted")
     per_room = (
         counted.where((F.col("start_date") < hi) & (F.col("end_date") > lo))
         .groupBy("room_id")

@@ -210,3 +210,25 @@ def test_job_outputs_are_written(spark):
     assert read_parts(spark, f"{out}/reviews/comments").count() == stored
     PO.occupancy_backfill(spark, base, output=f"{out}/backfill")
     assert spark.read.parquet(f"{out}/backfill").select("as_of").distinct().count() == 61
+
+
+def test_stream_keeps_running_from_the_command_line(spark, monkeypatch):
+    from lodgekit import __main__ as cli
+
+    src, add_rest = split_source("booking_events", ["received_at", "delivery_tag"])
+    out = tempfile.mkdtemp(prefix="lodgekit-stream-out-")
+    pauses = []
+
+    def pause(seconds):
+        pauses.append(seconds)
+        if len(pauses) == 1:
+            add_rest()
+        else:
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(cli, "sleep", pause)
+    with pytest.raises(KeyboardInterrupt):
+        cli.main(["booking_event_consumer", src, "--output", out, "--every", "5"])
+    assert pauses == [5, 5]
+    decoded = E.decode_booking_events(Tables(spark, data_dir("sf0.001")).booking_events)
+    same(events.booking_event_consumer(spark, src, out), E.notifications(decoded))

@@ -8,7 +8,7 @@ first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The four rating criteria of a review, in display order.
@@ -23,7 +23,9 @@ def parsed(text: Column) -> Column:
     The parser ignores what follows the first value. So the text is parsed as
     the first element of an array that must end right after it, with a digest of
     the text, which the text itself can't hold, as its second element.
+    Where an object repeats a key, the last value counts.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     mark = F.md5(text)
     both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
     alone = F.try_variant_get(both, F.lit("$[1]"), "string") == mark

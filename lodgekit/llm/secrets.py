@@ -4,12 +4,14 @@ Strong patterns are secrets on their own. Weak ones (a user name, a short
 password, a random-looking token, an address of a service) are reported only
 next to a complementary part: an identifier or endpoint needs a secret in its
 scope, a weak secret needs an identifier or endpoint. The scope of a part is
-the text within ``reach`` code points of it.
+the text within ``reach`` code points before and after it, never the part itself:
+what lies within an address does not complement it. So plain links stay as they
+are; a link that carries a login or a key is a credential on its own.
 
 The scan is DataFrame work only. Each pattern runs once over the whole text
 and gives the lengths between and of its matches; running sums over one
 document's matches turn these into positions, and running minima and maxima
-over its sorted parts find the nearest complementary part on either side. That
+over the sorted ends of its parts find the nearest complementary part on either side. That
 is the interval join in linear time: no pairs of parts are built, however many
 a document holds. Only matches are shuffled, never texts.
 
@@ -28,13 +30,26 @@ from lodgekit.llm.text import let
 
 ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 IDENTIFIER = r"""(?i:\b(?:access_?key_?id|client_?id|user_?name|user|login|account))["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,64}"""
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 ENDPOINT = r"""\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]+"""
+#: Takes whole links as well, so that no piece of one is found as a token.
+TOKEN = ENDPOINT + r"""|[A-Za-z0-9+/_=-]{20,}+(?:://[^\s"'<>]+)?"""
+#: Only words and numbers, as the names in file paths are.
+NAMES = r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++|[A-Za-z](?![A-Za-z])|[+/_=-])++$"
+EXTENSION = r"^\.[A-Za-z][A-Za-z0-9]{1,4}(?![A-Za-z0-9])"
+#: A link with a password before its host, or a secret among its parameters.
+LOGIN = (
+    r"^[a-z0-9+]+://(?:[^/?#:@]*:[^/?#@]+@"
+    r"|[^?]*\?(?:.*&)?(?:[^=&?]*[_-])?(?i:(?:password|passwd|secret|token|api_?key)=[^&#]{4}|(?:key|sig|signature|auth)=[^&#]{16}))"
+)
 
 
 @dataclass(frozen=True)
 class Part:
-    """A kind of credential part: its pattern, the role it plays and the check each match must pass."""
+    """A kind of credential part: its pattern, the role it plays and the check each match must pass.
+
+    The check is SQL on the match ``x``, its number ``i`` and the texts between matches, ``p``.
+    A part in the role ``both`` holds its own complement.
+    """
 
     kind: str
     pattern: str
@@ -47,6 +62,10 @@ def _is_long_value(least: int, most: int) -> str:
     return f"length(regexp_extract(x, {_literal(ASSIGNMENT)}, 2)) BETWEEN {least} AND {most}"
 
 
+def _is_path() -> str:
+    return f"(contains(x, '/') OR get(p, i + 1) RLIKE {_literal(EXTENSION)}) AND x RLIKE {_literal(NAMES)}"
+
+
 def _literal(pattern: str) -> str:
     return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -57,9 +76,10 @@ PARTS = (
     Part("access", "AKIA[A-Z0-9]{14,}", "identifier", True),
     Part("hex", "[0-9a-f]{16,}", "secret", True),
     Part("password", ASSIGNMENT, "secret", False, _is_long_value(4, 11)),
-    Part("token", TOKEN, "secret", False, "x RLIKE '[0-9]' AND x RLIKE '[a-z]' AND x RLIKE '[A-Z]'"),
+    Part("token", TOKEN, "secret", False, f"x RLIKE '[0-9]' AND x RLIKE '[a-z]' AND x RLIKE '[A-Z]' AND NOT contains(x, '://') AND NOT ({_is_path()})"),
     Part("identifier", IDENTIFIER, "identifier", False),
     Part("endpoint", ENDPOINT, "endpoint", False),
+    Part("login", ENDPOINT, "both", False, f"x RLIKE {_literal(LOGIN)}"),
 )
 
 
@@ -88,8 +108,6 @@ def scan(docs: DataFrame, keys: list[str], text: str = "text", reach: int = 200)
         F.expr(f"flatten(array_compact(array({', '.join(_matches(text, n, p) for n, p in enumerate(PARTS))})))").alias("_found"),
     )
     row = Window.partitionBy("_row")
-    so_far = row.orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
-    from_here = row.orderBy("start", "kind").rowsBetween(1, Window.unboundedFollowing)
     placed = (
         found.select("_row", "_keys", F.explode_outer("_found").alias("m"))
         .select("_row", "_keys", "m.*")
@@ -98,18 +116,27 @@ def scan(docs: DataFrame, keys: list[str], text: str = "text", reach: int = 200)
         .withColumn("start", F.col("end") - F.col("size"))
         .withColumn("kind", F.when(F.col("ok"), F.col("kind")))
     )
-    secret = _flag("kind", lambda p: p.role == "secret")
-    owner = _flag("kind", lambda p: p.role != "secret")
+    # Each part is there twice, at its start and at its end. Ends come first where both meet, so
+    # the ends before a start and the starts after an end are those of parts that do not overlap it.
+    edges = placed.select("_row", "_keys", "kind", "start", "end", F.explode(F.array(F.lit(False), F.lit(True))).alias("_opens"))
+    edges = edges.withColumn("_at", F.when(F.col("_opens"), F.col("start")).otherwise(F.col("end")))
+    so_far = row.orderBy("_at", "_opens").rowsBetween(Window.unboundedPreceding, -1)
+    from_here = row.orderBy("_at", "_opens").rowsBetween(1, Window.unboundedFollowing)
 
     def near(other: Column) -> Column:
-        before = F.max(F.when(other, F.col("end"))).over(so_far)
-        after = F.min(F.when(other, F.col("start"))).over(from_here)
-        return F.coalesce(F.col("start") - before <= reach, F.lit(False)) | F.coalesce(after - F.col("end") <= reach, F.lit(False))
+        before = F.col("start") - F.max(F.when(other & ~F.col("_opens"), F.col("end"))).over(so_far)
+        after = F.min(F.when(other & F.col("_opens"), F.col("start"))).over(from_here) - F.col("end")
+        return F.coalesce(F.when(F.col("_opens"), before).otherwise(after) <= reach, F.lit(False))
 
-    linked = placed.withColumns({"_by_secret": near(secret), "_by_owner": near(owner)})
+    secret = _flag("kind", lambda p: p.role in ("secret", "both"))
+    owner = _flag("kind", lambda p: p.role != "secret")
+    alone = _flag("kind", lambda p: p.strong or p.role == "both")
+    linked = edges.withColumns({"_by_secret": near(secret), "_by_owner": near(owner)}).withColumn("_linked", alone | F.when(secret, F.col("_by_owner")).otherwise(F.col("_by_secret")))
+    parts = linked.groupBy("_row", "kind", "start", "end").agg(F.first("_keys").alias("_keys"), F.max("_linked").alias("_linked"))
+    reported = parts.withColumn("kind", F.when(F.col("_linked"), F.col("kind")))
+    earlier = row.orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    spans = reported.withColumn("hidden_to", F.coalesce(F.max(F.when(F.col("kind").isNotNull(), F.col("end"))).over(earlier), F.lit(0)))
     strong = _flag("kind", lambda p: p.strong)
-    reported = linked.withColumn("kind", F.when(strong | F.when(secret, F.col("_by_owner")).otherwise(F.col("_by_secret")), F.col("kind")))
-    spans = reported.withColumn("hidden_to", F.coalesce(F.max(F.when(F.col("kind").isNotNull(), F.col("end"))).over(so_far), F.lit(0)))
     names = F.array(*(F.lit(p.kind) for p in PARTS))
     span = F.struct("start", F.col("kind").alias("n"), "end", F.get(names, F.col("kind")).alias("kind"), strong.alias("strong"), "hidden_to")
     return (

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from lodgekit.llm.text import let
 
 ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-IDENTIFIER = r"""(?i:\b(?:access_?key_?id|client_?id|user_?name|user|login|account))["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,64}"""
+IDENTIFIER = r"""(?i:\b(?:access_?key_?id|client_?id|user_?name|user|login|account))["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""
 ENDPOINT = r"""\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]+"""
 #: Takes whole links as well, so that no piece of one is found as a token.
 TOKEN = ENDPOINT + r"""|[A-Za-z0-9+/_=-]{20,}+(?:://[^\s"'<>]+)?"""

@@ -7,9 +7,9 @@ earlier reasoning, the turn is marked and says from where on it replaces the
 output. Two calls with different one-letter texts show where the text itself
 lies within the span, which gives the loss mask for the assistant's turns.
 
-Rendering every prefix of a long conversation would take quadratic time. After
-``WINDOW`` turns the template is called on the recent ones only, if it renders
-the next turn the same way with them as with all it had before.
+The template always gets the whole conversation so far, since any earlier turn may
+change; that takes time quadratic in a conversation's length. A template marked with
+``each_turn_alone`` gets one turn at a time, which takes linear time.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
-WINDOW = 16
 
 #: Strings that structure the marked template; within texts a backslash goes before them.
 CONTROL = re.compile(r"\\|### |</turn>")
@@ -35,6 +34,13 @@ def _escape(text: str) -> str:
     return CONTROL.sub(lambda m: "\\" + m[0], text)
 
 
+def each_turn_alone(template: Template) -> Template:
+    """Declares that the output of ``template`` is that of its turns, each rendered without the others, in a row."""
+    template.each_turn_alone = True
+    return template
+
+
+@each_turn_alone
 def marked_turns(turns: list[Turn]) -> str:
     """The default template: ``### role: text</turn>`` and a line end per turn, all read back by ``read_turn``."""
     return "".join("### " + _escape(role).replace(":", "\\:") + ": " + _escape(text) + "</turn>\n" for role, text in turns)
@@ -59,19 +65,14 @@ class Renderer:
         self.template = template
         self.turns: list[Turn] = []
         self.before = ""
-        self.whole = True  # the window reaches back as far as the template needs
+        self.alone = getattr(template, "each_turn_alone", False)
 
     def add(self, turn: Turn) -> tuple[str, int, int, int]:
         """What the output gains, how many characters at its end it loses for that, and where in the gain the text lies."""
-        if len(self.turns) >= WINDOW and self.whole:
-            recent = self.turns[-2:]
-            base = self.template(recent)
-            full, short = self.template([*self.turns, turn]), self.template([*recent, turn])
-            if full.startswith(self.before) and short.startswith(base) and full[len(self.before) :] == short[len(base) :]:
-                self.turns, self.before = recent, base
+        if self.alone:
+            self.turns, self.before = [], ""
         now = self.template([*self.turns, turn])
         kept = _common(self.before, now)
-        self.whole = self.whole and kept == len(self.before)
         x, y = (self.template([*self.turns, (turn[0], probe)]) for probe in "xy")
         start = _common(x, y)
         end = len(now) - (len(x) - start - 1)
@@ -107,7 +108,7 @@ def format_conversations(conversations: DataFrame, template: Template = marked_t
     """
     kind = dict(conversations.dtypes)[key]
     rows = conversations.select(F.col(key).alias("key"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    # Rows stream through in order: a task holds one window of turns, not a conversation.
+    # Rows stream through in order: a task holds one conversation, or one turn if the template renders each alone.
     sorted_rows = rows.repartition("key").sortWithinPartitions("key", "turn", "role", "text")
     made = {"seq": pa.int64(), "piece": pa.string(), "start": pa.int64(), "end": pa.int64(), "loss_start": pa.int64(), "loss_end": pa.int64(), "rewrites": pa.bool_()}
 

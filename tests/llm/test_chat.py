@@ -66,9 +66,28 @@ def test_templates_that_rewrite_history_are_detected():
     assert lost == len("(hm)\n") and piece[start:end] == "yes"
 
 
-def test_long_conversations_render_a_window():
+def test_rewriting_is_detected_in_long_conversations():
+    def last_twenty(turns):
+        return "".join(f"{r}: {t}\n" for r, t in turns[-20:])
+
+    def thoughts_since_the_user(turns):
+        """Drops the part in parentheses from all turns before the user's last."""
+        last = max((n for n, (r, _) in enumerate(turns) if r == "user"), default=0)
+        return "".join(f"{r}: {t if n >= last else t.split('(')[0]}\n" for n, (r, t) in enumerate(turns))
+
+    turns = [("user" if n in (0, 35) else "tool", f"{n} (hm)") for n in range(40)]
+    for template in (last_twenty, thoughts_since_the_user):
+        renderer, out = chat.Renderer(template), ""
+        for n, turn in enumerate(turns):
+            piece, lost, start, end = renderer.add(turn)
+            out = out[: len(out) - lost] + piece
+            assert out == template(turns[: n + 1]) and piece[start:end] == turn[1]
+
+
+def test_templates_that_render_each_turn_alone_get_one_at_a_time():
     calls = []
 
+    @chat.each_turn_alone
     def counting(turns):
         calls.append(len(turns))
         return chat.marked_turns(turns)
@@ -76,7 +95,7 @@ def test_long_conversations_render_a_window():
     renderer = chat.Renderer(counting)
     out = "".join(renderer.add(("user", str(n)))[0] for n in range(500))
     assert out == chat.marked_turns([("user", str(n)) for n in range(500)])
-    assert max(calls) <= chat.WINDOW + 1
+    assert max(calls) == 1
 
 
 def test_empty_table(spark):

@@ -14,6 +14,7 @@ texts, whose number is bounded by the patterns, not by the corpus.
 
 from __future__ import annotations
 
+import pkgutil
 import re
 from collections.abc import Iterator
 
@@ -36,15 +37,28 @@ LOCAL = re.compile(r"[A-Za-z0-9._%+-]+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 DIGITS = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-NAME = re.compile(r"(?<!\w)(?!(?:Dear|Mrs?|Ms|Dr|Herr|Frau|Señora?|Sayın|Contact|Call|Name|Signed|The)\b)[A-ZÀ-ÖØ-ÞĞİŞ][a-zß-öø-ÿğış]+(?: [A-ZÀ-ÖØ-ÞĞİŞ][a-zß-öø-ÿğış]+){1,2}(?!\w)")
+#: Words that open a sentence, so that their capital does not make them part of a name.
+OPENERS = "|".join(
+    "Yesterday Today Tomorrow Tonight Then Now When While After Before Since Until Because Although But And Or So If As At In On By For From With To Of Last Next Later Once "
+    "Did Does Is Was Has Had Can Will Would Should Our My His Her Their Your This That These Those He She They We You It Thanks Thank Hello Hi Please Meet Ask Tell "
+    "Monday Tuesday Wednesday Thursday Friday Saturday Sunday "
+    "Hier Aujourd Demain Puis Quand Après Avant Mais Et Avec Pour Chez Bonjour Merci Gestern Heute Morgen Dann Wenn Als Nach Vor Aber Und Mit Für Von Bei Hallo Danke "
+    "Ayer Hoy Mañana Luego Cuando Después Antes Pero Con Para Hola Gracias Dün Bugün Yarın Sonra Ama Ve Merhaba".split()
+)
+NAME = re.compile(rf"(?<!\w)(?!(?:Dear|Mrs?|Ms|Dr|Herr|Frau|Señora?|Sayın|Contact|Call|Name|Signed|The|{OPENERS})\b)[A-ZÀ-ÖØ-ÞĞİŞ][a-zß-öø-ÿğış]+(?: [A-ZÀ-ÖØ-ÞĞİŞ][a-zß-öø-ÿğış]+){{1,2}}(?!\w)")
 NUMBER = re.compile(r"(?<![\w.,+/-])\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,18}(?![\w/-]|[.,][0-9])")
 #: National phone numbers, social security numbers and dates of birth with separators.
 NUMBER_FORM = re.compile(r"\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|0[0-9]{2,4}[ /-][0-9]{3,4}[ -]?[0-9]{2,4}")
 
-#: Common given names in English, French, German, Spanish and Turkish.
-GIVEN_NAMES = frozenset(
-    "Alice Anna Antonio Ayşe Carlos Carmen Charles Claire Daniel David Elena Elif Emily Emma Fatma Hans Hasan Isabel James Jean John José Julia "
-    "Karl Laura Louis Lucía Manuel Maria María Marie Mark Mary Mehmet Michael Mustafa Paul Peter Pierre Robert Sarah Sophie Thomas William Zeynep".split()
+#: 1,586 given names, most of them English, French, German, Spanish or Turkish, from the table beside this file.
+GIVEN_NAMES = frozenset(pkgutil.get_data("lodgekit.llm", "given_names.txt").decode().split())
+#: A name of a person holds a listed name about this many times as often as other capitalised words do: an assumption, not measured.
+LISTED = 150
+#: With one of these, a given name is part of a place's or an organisation's name.
+PLACES = frozenset(
+    "San Santa Santo Saint Sainte Sankt St Mount Lake Cape Port Fort River Island Islands Bay Beach Valley Park Garden Gardens Bridge Street Road Avenue Square "
+    "Boulevard Plaza Calle Rue Hotel Hostel Resort Restaurant Museum University College School Institute Hospital Church Cathedral Airport Station Stadium "
+    "City County Company Corporation Bank Foundation Prize Award Cup".split()
 )
 #: Words before a span that announce personal data, and ones that announce something else.
 CUES_FOR = re.compile(r"(?i)\b(?:name|mr|mrs|ms|dr|dear|signed|contact|call|phone|tel|fax|mobile|ssn|passport|born|birth|e-?mail|nom|téléphone|herr|frau|telefon|señor|señora|teléfono|nombre|sayın)\b[^\w\n]*(?:\w+[^\w\n]+){0,2}$")
@@ -98,8 +112,8 @@ def _pattern(text: str, start: int, kind: int, end: int) -> int:
         form = NONE
     else:
         form = FOR if NUMBER_FORM.fullmatch(span) else NONE if re.search("[^0-9]", span) else AGAINST
-    words = [w in GIVEN_NAMES for w in span.split()]
-    listed = FOR if words and words[0] else AGAINST if kind == 4 else NONE
+    words = span.split() if kind == 4 else []
+    listed = NONE if GIVEN_NAMES.isdisjoint(words) else FOR if PLACES.isdisjoint(words) and len(set(words)) == len(words) else AGAINST
     context = FOR if CUES_FOR.search(before) else AGAINST if CUES_AGAINST.search(before) else NONE
     shape = (len(span) > 12) + 2 * (start == 0 or text[start - 1] == "\n")
     return ((kind * 3 + form) * 9 + listed * 3 + context) * SHAPES + shape
@@ -129,20 +143,28 @@ def _parts(patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
     """By expectation-maximisation: each pattern's probability, and per labeler and class how often it casts each vote.
 
-    The starting values say that labelers are right more often than not; they
-    also count as a few observations, so rare patterns can't turn them round.
+    A labeler that casts no vote says nothing. The starting values say that labelers
+    are right more often than not; they also count as a few observations, so rare
+    patterns can't turn them round. How far a listed name is to be trusted is a property
+    of the table of names (``LISTED``), and each kind has its own share of personal data.
     """
-    _, votes, _ = _parts(patterns)
-    start = np.array([[0.45, 0.5, 0.05], [0.05, 0.35, 0.6]])
-    rates, prior = np.stack([start] * 3), 0.2
+    kind, votes, _ = _parts(patterns)
+    start = np.array([[0.9, 0, 0.1], [0.1, 0, 0.9]])
+    rates, prior = np.stack([start] * 3), np.full(len(KINDS), 0.2)
+    cast = votes != NONE
+    known = np.where(kind == 4, (votes[1] - NONE) * np.log(LISTED), 0)
+    cast[1] &= kind != 4
+    heard = counts * (cast.any(0) | (known != 0))
     for _ in range(rounds):
-        like = [np.log(p) + sum(np.log(rates[k, y, votes[k]]) for k in range(3)) for y, p in ((0, 1 - prior), (1, prior))]
-        chance = 1 / (1 + np.exp(np.clip(like[0] - like[1], -50, 50)))
-        weight = np.stack([counts * (1 - chance), counts * chance])
+        odds = np.log(prior / (1 - prior))[kind] + known
+        for k in range(3):
+            v = votes[k][cast[k]]
+            odds[cast[k]] += np.log(rates[k, 1, v] / rates[k, 0, v])
+        chance = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
         for k in range(3):
-            seen = np.stack([np.bincount(votes[k], w, 3) for w in weight]) + 20 * start
+            seen = np.stack([np.bincount(votes[k], w * cast[k], 3) for w in (counts * (1 - chance), counts * chance)]) + 20 * start
             rates[k] = seen / seen.sum(1, keepdims=True)
-        prior = float((weight[1].sum() + 4) / (counts.sum() + 20))
+        prior = (np.bincount(kind, heard * chance, len(KINDS)) + 4) / (np.bincount(kind, heard, len(KINDS)) + 20)
     return chance, rates
 
 
@@ -167,7 +189,8 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """``key`` and ``spans`` of every whole text: strict ones, and candidates of probability ``least`` or more.
 
     A span has ``start`` and ``end`` (code points, end exclusive), ``kind``, ``strict``
-    and the labelers' ``pattern``. A candidate needs at least one vote for it.
+    and the labelers' ``pattern``. A candidate needs at least one vote for it,
+    so a name that is neither in the table of given names nor announced by the words before it is not found.
     Null and empty texts have no spans; repeated rows are searched each.
     """
     work_dir(docs.sparkSession)

@@ -56,3 +56,22 @@ def test_candidates_need_support(spark):
     assert got[2] == [("email", "ana@example.com"), ("phone", "+1 (974) 555-3436")]
     assert got[3] == [("name", "Maria Lopez"), ("number", "974-555-3436")]
     assert pii.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_listed_names_need_no_announcement(spark):
+    # Names are made up for the test.
+    texts = [
+        "Yesterday Maria Lopez called.", "we met Xqu Thomas Zorbl there", "and Gökhan Demirel left",
+        "They went to San Antonio by bus.", "It was in Upper Saxony.",
+    ] + ["under the Apache License"] * 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in pii.find_personal_data(docs).collect()}
+    assert [got[i] for i in range(3)] == [["Maria Lopez"], ["Xqu Thomas Zorbl"], ["Gökhan Demirel"]]
+    assert all(got[i] == [] for i in range(3, len(texts)))
+
+
+def test_a_missing_vote_is_not_one_against():
+    text = "we saw Xqu Zorbl there"
+    (found,) = pii.candidates(text)
+    assert pii._parts(np.array([found["pattern"]]))[1].ravel().tolist() == [pii.NONE] * 3
+    assert len(pii.GIVEN_NAMES) == 1586

@@ -53,12 +53,12 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quality_ledger(spark: SparkSession, base: str) -> DataFrame:
-    """Measurements, failed rules and verdict of the web-text policy per document."""
+    """Measurements, failed rules and verdict of the web-text policy per document, and the rule that alone rejects it, if one does."""
     entries = quality.ledger(_read(spark, base, "documents", "doc_id", "text"))
     judged = quality.apply_policy(quality.apply_policy(entries, quality.BASE, "_base"), quality.WEB_TEXT)
-    return judged.select(
+    return quality.with_sole_reason(judged, quality.WEB_TEXT).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        (~F.col("_base")).alias("base_failed"), "kept", "failures",
+        (~F.col("_base")).alias("base_failed"), "kept", "failures", "rejected_by_alone",
     )
 
 

@@ -117,6 +117,12 @@ def apply_policy(entries: DataFrame, policy: Policy, name: str = "kept") -> Data
     return entries.withColumn(name, F.col("failures").bitwiseAND(F.lit(policy.mask)) == 0)
 
 
+def with_sole_reason(entries: DataFrame, policy: Policy, name: str = "rejected_by_alone") -> DataFrame:
+    """Adds ``name``: the one rule without which ``policy`` would keep the text; null if it is kept or fails several."""
+    rules = F.create_map(*(x for k, r in enumerate(RULES) if r in policy.rules for x in (F.lit(1 << k).cast("long"), F.lit(r))))
+    return entries.withColumn(name, rules[F.col("failures").bitwiseAND(F.lit(policy.mask))])
+
+
 def ablation(entries: DataFrame, policy: Policy) -> DataFrame:
     """Per rule of ``policy``: texts that fail it, and those that only it rejects.
 

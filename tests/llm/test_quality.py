@@ -1,7 +1,9 @@
 import random
+import uuid
 from collections import Counter
 
-from lodgekit.llm import quality
+from lodgekit.llm import jobs, quality
+from lodgekit.session import work_dir
 
 
 def measured(text):
@@ -38,5 +40,13 @@ def test_policies_and_ablation_read_the_stored_bits(spark):
     assert counts == {"few_words": (3, 2), "repeated_windows": (2, 1)}
 
 
+def test_the_rule_that_alone_rejects_a_text_is_named(spark):
+    docs = [(0, "a few words"), (1, "the same three words " * 40), (2, " ".join(f"word{n}" for n in range(60))), (3, "a a a a")]
+    folder = f"{work_dir(spark)}/quality-test-{uuid.uuid4().hex}"
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    found = {r.doc_id: r.rejected_by_alone for r in jobs.quality_ledger(spark, folder).collect()}
+    assert found == {0: "few_words", 1: "repeated_windows", 2: None, 3: None}
+
+
 def test_empty_table(spark):
     assert quality.ledger(spark.createDataFrame([], "doc_id long, text string")).count() == 0

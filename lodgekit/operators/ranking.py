@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from lodgekit.session import work_dir
 
 
-def positions_within(df: DataFrame, key: str, order: list[Column], name: str = "position") -> DataFrame:
-    """Adds ``name``: 1-based rank of each row within its ``key`` by ``order`` (a total order)."""
+def positions_within(df: DataFrame, key: str, order: list[Column], name: str = "position", kind: str = "int") -> DataFrame:
+    """Adds ``name``, of type ``kind``: 1-based rank of each row within its ``key`` by ``order`` (a total order)."""
     work_dir(df.sparkSession)
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The slice ids are materialized once: the count branch and the numbering
@@ -36,6 +36,6 @@ def positions_within(df: DataFrame, key: str, order: list[Column], name: str = "
     offsets = slices.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     return (
         ranged.join(offsets, ["_part", key], "inner")
-        .withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("int"))
+        .withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast(kind))
         .drop("_part", "_mid", "_first", "_off")
     )

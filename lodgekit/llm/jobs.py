@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgekit.llm import ann, bpe, chat, packing, pii, quality, secrets, sharding, simhash, warc
+from lodgekit.llm import ann, bpe, chat, manifest, mixing, negatives, packing, pii, quality, secrets, sharding, simhash, warc
+from lodgekit.llm.text import words
 from lodgekit.session import work_dir
 
 
@@ -114,3 +115,31 @@ def balanced_shards(spark: SparkSession, base: str) -> DataFrame:
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Formats conversations with the marked template and reports, per conversation, what its output reads back as."""
     return chat.digest_conversations(chat.format_conversations(conversations))
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the five best matches of every vector whose id is divisible by 50."""
+    return negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 5, 2 and 1 in turn."""
+    docs = _read(spark, base, "documents", "doc_id", "source", "text")
+    size = F.expr(f"size({words('text')})").cast("long")
+    work_dir(spark)
+    rows = docs.select(F.col("doc_id").alias("id"), "source", size.alias("size"), F.lit(1.0).alias("preference")).checkpoint()
+    mixed = mixing.mix(rows, mixing.weigh_in_turn(rows, (5, 2, 1)))
+    return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def checked_manifest(documents: DataFrame) -> DataFrame:
+    """Builds the manifest of ``documents`` and checks the text that was received of each, column ``received``, against it."""
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    received = manifest.leaf(*map(F.col, fields), F.col("received"))
+    rows = documents.select(
+        F.col("lang").alias("group"), F.col("doc_id").alias("id"), manifest.leaf(*map(F.col, fields), F.col("text")).alias("leaf"), F.struct("doc_id", received.alias("received")).alias("item")
+    )
+    siblings = F.array_join(F.transform("siblings", lambda s: F.concat(s.before, s.after)), "")
+    return manifest.prove(rows).select(
+        "item.doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), manifest.fold(F.col("item.received"), F.col("siblings")).alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -84,6 +84,21 @@ def test_search_stream_survives_restart(spark):
     same(search.search_stream(spark, src, out), PS.room_search_job(spark, data_dir("sf0.001")))
 
 
+def test_search_stream_offers_no_sold_room(spark):
+    src, add_rest = split_source("search_log", ["ts", "request_id"])
+    out = tempfile.mkdtemp(prefix="lodgekit-stream-out-")
+    answered = search.search_stream(spark, src, out).count()
+    assert answered > 0
+    # Made-up stays take every room for a century.
+    t = Tables(spark, src)
+    stay = "id AS room_id, DATE'1990-01-01' AS start_date, DATE'2090-01-01' AS end_date, CAST(1 AS DECIMAL(10,2)) AS total_price, now() AS created_at"
+    t.rooms.selectExpr("id + 10000000 AS id", "1L AS user_id", *stay.split(", ")).write.parquet(f"{src}/bookings-more.parquet")
+    add_rest()
+    assert search.search_stream(spark, src, out).count() == answered
+    shutil.copy(os.path.join(data_dir("sf0.001"), "booking_requests.parquet"), src)
+    assert PB.booking_admission_job(spark, src).where("status = 'accepted'").isEmpty()
+
+
 @pytest.mark.parametrize("as_of", ["2024-07-01", "2025-01-15"])
 def test_occupancy_stream_counts_each_booking_once(spark, as_of):
     src, add_rest = split_source("booking_events", ["received_at", "delivery_tag"])
@@ -172,8 +187,10 @@ def test_jobs_see_what_earlier_runs_wrote(spark):
     from lodgekit.plans import occupancy as PO
 
     base, out = data_dir("sf0.001"), tempfile.mkdtemp(prefix="lodgekit-jobs-")
-    first = PC.user_registration_job(spark, base, out).where("status = 'accepted'").count()
-    assert first > 0 and PC.user_registration_job(spark, base, out).where("status = 'accepted'").count() == 0
+    signed_up = PC.user_registration_job(spark, base, out)
+    first = signed_up.where("status = 'accepted'").count()
+    assert first > 0
+    same(PC.user_registration_job(spark, base, out), signed_up)
     users = Tables(spark, base, out).users
     assert users.count() == users.select("id").distinct().count() == Tables(spark, base).users.count() + first
 
@@ -197,13 +214,13 @@ def test_job_outputs_are_written(spark):
     summary = {r.table_name: r for r in PC.load_core_tables(spark, base, f"{out}/load").collect()}
     quarantined = spark.read.parquet(f"{out}/load/quarantine")
     assert quarantined.count() == sum(r.rows_quarantined for r in summary.values())
-    assert read_current(spark, f"{out}/load/tables", "bookings").count() == (
+    assert read_current(spark, f"{out}/load", "bookings").count() == (
         summary["bookings"].rows_read - summary["bookings"].rows_quarantined
     )
     outcomes = PC.hotel_change_job(spark, base, f"{out}/hotels")
     assert spark.read.parquet(f"{out}/hotels/outcomes").count() == outcomes.count()
     for name in ("hotels", "rooms", "bookings"):
-        assert read_current(spark, f"{out}/hotels/tables", name).count() > 0
+        assert read_current(spark, f"{out}/hotels", name).count() > 0
     accepted = PC.user_registration_job(spark, base, f"{out}/users").where("status = 'accepted'").count()
     assert read_parts(spark, f"{out}/users/users").count() == accepted
     stored = PV.comment_ingest_job(spark, base, f"{out}/reviews").where("status = 'accepted'").count()

@@ -1,9 +1,9 @@
 """Table maintenance as bulk jobs over change logs.
 
 Every change request gets one outcome row. Changes are applied in arrival
-order ``(ts, request_id)``; new ids are ``stored maximum + request_id``,
-which is distinct, above every existing id and the same on every run
-without a global sort. Nothing is updated in place: each job returns new
+order ``(ts, request_id)``; new ids are ``last_id + request_id`` (the stored
+maximum by default), which is distinct, above every existing id and the same
+on every run without a global sort. Nothing is updated in place: each job returns new
 tables, which ``lodgekit.sources.publish_snapshots`` makes visible together.
 """
 
@@ -194,14 +194,14 @@ def _apply_edits(
 
 
 def apply_hotel_changes(
-    changes: DataFrame, users: DataFrame, hotels: DataFrame, rooms: DataFrame, bookings: DataFrame
+    changes: DataFrame, users: DataFrame, hotels: DataFrame, rooms: DataFrame, bookings: DataFrame, last_id: int | None = None
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Apply hotel inserts, updates and deletes in arrival order.
 
     Returns (outcomes, hotels, rooms, bookings); a delete cascades to the
     hotel's rooms and their bookings. Reviews live elsewhere and stay.
     """
-    base = _max_id(hotels)
+    base = _max_id(hotels) if last_id is None else last_id
     c = with_auth(changes.where(F.col("entity") == "hotel"), users)
     writes = F.col("op").isin("insert", "update")
     missing = (writes & (F.col("name").isNull() | F.col("location").isNull())) | (
@@ -231,7 +231,7 @@ def apply_hotel_changes(
 
 
 def apply_room_changes(
-    changes: DataFrame, users: DataFrame, hotels: DataFrame, rooms: DataFrame, bookings: DataFrame
+    changes: DataFrame, users: DataFrame, hotels: DataFrame, rooms: DataFrame, bookings: DataFrame, last_id: int | None = None
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply room inserts, updates and deletes in arrival order; returns (outcomes, rooms, bookings).
 
@@ -240,7 +240,7 @@ def apply_room_changes(
     fields but never moves a room or reprices its bookings; a delete removes
     the room's bookings.
     """
-    base = _max_id(rooms)
+    base = _max_id(rooms) if last_id is None else last_id
     known_hotels = hotels.select(F.col("id").alias("hotel_id"), F.lit(True).alias("_hotel_known"))
     c = with_auth(changes.where(F.col("entity") == "room"), users).join(known_hotels, "hotel_id", "left")
     writes = F.col("op").isin("insert", "update")
@@ -278,14 +278,14 @@ def apply_room_changes(
     return outcomes, new_rooms, new_bookings
 
 
-def register_users(registrations: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+def register_users(registrations: DataFrame, users: DataFrame, last_id: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Sign-ups in arrival order; returns (outcomes without passwords, new users rows).
 
     The first use of an email wins, byte for byte: a request is accepted
     when its email is neither stored nor used by an earlier request that
     passed the field and role checks.
     """
-    base = _max_id(users)
+    base = _max_id(users) if last_id is None else last_id
     role = F.coalesce(F.col("role"), F.lit("user"))
     pre = (
         F.when(blank(F.col("name")) | blank(F.col("email")) | blank(F.col("password")), F.lit("missing_fields"))

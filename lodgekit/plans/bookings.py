@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgekit.operators import bookings as B
 from lodgekit.operators import events as E
-from lodgekit.session import use_utc, work_dir
-from lodgekit.sources import Tables, append_rows, finished_runs, new_run, write_table
+from lodgekit.plans.shared import Decided, run_job
+from lodgekit.session import use_utc
+from lodgekit.sources import Tables
 
 
 def validate_bookings(spark: SparkSession, base: str) -> DataFrame:
@@ -35,32 +36,21 @@ def admission_outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def booking_admission_job(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
-    """Admit every logged booking request in arrival order.
+    """Admit the open booking requests in arrival order.
 
-    With ``output``, a run decides the requests that no earlier run has, against
-    the stored stays and those that earlier runs accepted. It appends the
-    accepted stays to ``output/bookings``, a queue message for each to
-    ``output/events`` and last, which makes the run count, its outcomes to
-    ``output/outcomes``. Returns the outcomes of all runs.
+    With ``output``, the accepted stays are added to the table ``bookings`` and a
+    queue message for each to ``events``, in one step with the outcomes.
     """
-    if not output:
-        return admission_outcomes(spark, base).select("request_id", "status", "total_price", "booking_id")
-    use_utc(spark)
-    run, t = new_run(), Tables(spark, base, output)
-    requests = t.booking_requests
-    if finished_runs(spark, output):
-        requests = requests.join(_outcomes(spark, output).select("request_id"), "request_id", "left_anti")
-    work_dir(spark)
-    outcomes = B.admit_bookings(requests, t.users, t.rooms, t.bookings).checkpoint()
-    accepted = B.accepted_bookings(outcomes)
-    append_rows(accepted, f"{output}/bookings", run)
-    write_table(E.encode_booking_events(accepted), f"{output}/events/run={run}")
-    write_table(outcomes.select("request_id", "status", "total_price", "booking_id"), f"{output}/outcomes/run={run}")
-    return _outcomes(spark, output)
-
-
-def _outcomes(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(*(f"{output}/outcomes/run={r}" for r in finished_runs(spark, output)))
+
+    def decide(t: Tables, requests: DataFrame) -> Decided:
+        outcomes = B.admit_bookings(requests, t.users, t.rooms, t.bookings, t.last_id("bookings"))
+        if output:
+            outcomes = outcomes.checkpoint()
+        accepted = B.accepted_bookings(outcomes)
+        short = outcomes.select("request_id", "status", "total_price", "booking_id")
+        return Decided(short, added={"bookings": accepted, "events": E.encode_booking_events(accepted)}, new_ids=("bookings",))
+
+    return run_job(spark, base, output, "booking_admission_job", "booking_requests", decide)
 
 
 def admission_outcome_summary(spark: SparkSession, base: str) -> DataFrame:

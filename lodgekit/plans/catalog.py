@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from lodgekit.operators import catalog as C
 from lodgekit.operators import maintenance as M
+from lodgekit.plans.shared import Decided, run_job
 from lodgekit.session import use_utc, work_dir
-from lodgekit.sources import Tables, append_rows, new_run, publish_snapshots, write_table
+from lodgekit.sources import Tables, publish, write_run
 
 DETAILS_AS_OF = "2024-07-01 00:00:00"
 
@@ -51,7 +52,7 @@ def hotel_details_refresh(
     prev = spark.read.parquet(previous) if previous else None
     docs = C.refresh_hotel_details(t.hotels, t.rooms, now, prev)
     if output:
-        write_table(docs, output)
+        write_run(docs, output)
     return docs
 
 
@@ -75,59 +76,61 @@ def catalog_change_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hotel_change_job(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
-    """Apply hotel changes; with ``output`` publish hotels, rooms and bookings together, then outcomes."""
-    run, t = new_run(), Tables(spark, base, output)
-    outcomes, hotels, rooms, bookings = M.apply_hotel_changes(t.catalog_changes, t.users, t.hotels, t.rooms, t.bookings)
-    if output:
-        publish_snapshots(spark, f"{output}/tables", {"hotels": hotels, "rooms": rooms, "bookings": bookings}, run)
-        write_table(outcomes, f"{output}/outcomes/run={run}")
-    return outcomes
+    """Apply the open hotel changes; with ``output`` publish hotels, rooms, bookings and outcomes together."""
+
+    def decide(t: Tables, changes: DataFrame) -> Decided:
+        outcomes, hotels, rooms, bookings = M.apply_hotel_changes(changes, t.users, t.hotels, t.rooms, t.bookings, t.last_id("hotels"))
+        return Decided(outcomes, {"hotels": hotels, "rooms": rooms, "bookings": bookings}, new_ids=("hotels",))
+
+    return run_job(spark, base, output, "hotel_change_job", "catalog_changes", decide)
 
 
 def room_change_job(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
-    """Apply room changes; with ``output`` publish rooms and bookings together, then outcomes."""
-    run, t = new_run(), Tables(spark, base, output)
-    outcomes, rooms, bookings = M.apply_room_changes(t.catalog_changes, t.users, t.hotels, t.rooms, t.bookings)
-    if output:
-        publish_snapshots(spark, f"{output}/tables", {"rooms": rooms, "bookings": bookings}, run)
-        write_table(outcomes, f"{output}/outcomes/run={run}")
-    return outcomes
+    """Apply the open room changes; with ``output`` publish rooms, bookings and outcomes together."""
+
+    def decide(t: Tables, changes: DataFrame) -> Decided:
+        outcomes, rooms, bookings = M.apply_room_changes(changes, t.users, t.hotels, t.rooms, t.bookings, t.last_id("rooms"))
+        return Decided(outcomes, {"rooms": rooms, "bookings": bookings}, new_ids=("rooms",))
+
+    return run_job(spark, base, output, "room_change_job", "catalog_changes", decide)
 
 
 def user_registration_job(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
-    """Register sign-ups; with ``output`` append accepted users as a new part of ``output/users`` and last, which makes the run count, write outcomes (no passwords)."""
-    run, t = new_run(), Tables(spark, base, output)
-    outcomes, new_users = M.register_users(t.registrations, t.users)
-    if output:
-        append_rows(new_users, f"{output}/users", run)
-        write_table(outcomes, f"{output}/outcomes/run={run}")
-    return outcomes
+    """Decide the open sign-ups; with ``output`` add accepted users to the table and publish outcomes (no passwords)."""
+
+    def decide(t: Tables, registrations: DataFrame) -> Decided:
+        outcomes, new_users = M.register_users(registrations, t.users, t.last_id("users"))
+        return Decided(outcomes, added={"users": new_users}, new_ids=("users",))
+
+    return run_job(spark, base, output, "user_registration_job", "registrations", decide)
 
 
 def load_core_tables(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
-    """Check the core tables; with ``output`` write clean tables and a quarantine with rule names."""
-    t = Tables(spark, base)
+    """Check the core tables; with ``output`` publish clean tables and write a quarantine with rule names."""
+    t = Tables(spark, base, output)
     checked = M.load_core_tables(t.users, t.hotels, t.rooms, t.bookings)
     if output:
         work_dir(spark)
         checked = {k: v.checkpoint() for k, v in checked.items()}
         clean = {k: v.where(F.size("violations") == 0).drop("violations") for k, v in checked.items()}
-        publish_snapshots(spark, f"{output}/tables", clean)
         for k, v in checked.items():
-            write_table(
+            write_run(
                 v.where(F.size("violations") > 0).select(F.to_json(F.struct(*[c for c in v.columns if c != "violations"])).alias("row"), "violations"),
                 f"{output}/quarantine/table_name={k}",
             )
+        publish(spark, output, t.published, clean, {}, t.read)
     return M.load_summary(checked)
 
 
 def delete_users_job(spark: SparkSession, base: str, user_ids: DataFrame, output: str | None = None) -> DataFrame:
     """Delete the listed accounts and their bookings; with ``output`` publish users and bookings together."""
-    run, t = new_run(), Tables(spark, base, output)
+    t = Tables(spark, base, output)
     outcomes, users, bookings = M.delete_users(t.users, t.bookings, user_ids)
     if output:
-        publish_snapshots(spark, f"{output}/tables", {"users": users, "bookings": bookings}, run)
-        write_table(outcomes, f"{output}/outcomes/run={run}")
+        work_dir(spark)
+        outcomes = outcomes.checkpoint()
+        last = {name: t.last_id(name) for name in ("users", "bookings")}
+        publish(spark, output, t.published, {"users": users, "bookings": bookings}, {"outcomes/delete_users_job": outcomes}, t.read, last)
     return outcomes
 
 

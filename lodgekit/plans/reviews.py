@@ -5,23 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgekit.operators import reviews as R
-from lodgekit.session import use_utc, work_dir
-from lodgekit.sources import Tables, append_rows, write_table
+from lodgekit.plans.shared import Decided, run_job
+from lodgekit.session import use_utc
+from lodgekit.sources import Tables, write_run
 
 
 def load_comments(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
-    """Review documents with typed ratings next to the raw JSON; written to ``output`` when given."""
+    """Review documents with typed ratings next to the raw JSON; written to a new folder under ``output`` when given."""
     typed = R.typed_comments(Tables(spark, base).comments)
     if output:
-        write_table(typed, output)
+        write_run(typed, output)
     return typed
 
 
 def rating_stats_job(spark: SparkSession, base: str, hotel_ids: list[int] | None = None, output: str | None = None) -> DataFrame:
-    """Per-hotel rating averages and review counts; written to ``output`` when given."""
+    """Per-hotel rating averages and review counts; written to a new folder under ``output`` when given."""
     stats = R.rating_stats(Tables(spark, base).comments, hotel_ids)
     if output:
-        write_table(stats, output)
+        write_run(stats, output)
     return stats
 
 
@@ -43,15 +44,13 @@ def orphan_comments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def comment_ingest_job(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
-    """Outcome of every posted review; accepted ones are appended to ``output/comments`` as a new part."""
-    t = Tables(spark, base)
-    outcomes = R.ingest_comments(t.comment_requests)
-    if output:
-        work_dir(spark)
-        outcomes = outcomes.checkpoint()
-        write_table(outcomes, f"{output}/outcomes")
-        append_rows(R.accepted_comments(outcomes), f"{output}/comments")
-    return outcomes
+    """Outcome of every posted review; with ``output`` accepted ones are added to the table ``comments``."""
+
+    def decide(t: Tables, requests: DataFrame) -> Decided:
+        outcomes = R.ingest_comments(requests)
+        return Decided(outcomes, added={"comments": R.accepted_comments(outcomes)})
+
+    return run_job(spark, base, output, "comment_ingest_job", "comment_requests", decide)
 
 
 # Reference SQL (DuckDB, tables as views under their names) for tests of the queries above.

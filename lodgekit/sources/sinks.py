@@ -1,10 +1,14 @@
 """Writers for job outputs.
 
-Parquet tables accept no row-level UPDATE or DELETE, so every job that
-changes a table writes a *new snapshot* folder and then moves a small
-pointer file under ``_published`` at them. Readers resolve the pointer first, so a
-change that spans several tables (a hotel delete touches hotels, rooms and
-bookings) becomes visible all at once, only after every table is written.
+Parquet tables accept no row-level UPDATE or DELETE, so a job that changes
+rows writes a *new snapshot* folder, and one that only adds rows a new folder
+beside the others. What a table consists of is listed in a small file under
+``_published``, one per version; readers take the newest. So a change that
+spans several tables (a hotel delete touches hotels, rooms and bookings)
+becomes visible all at once, only after every table is written.
+
+Jobs may share such a folder. One that read a table which another has changed
+since cannot publish (``TablesChanged``): it decides again on the new tables.
 """
 
 from __future__ import annotations
@@ -12,11 +16,11 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Collection
+from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def new_run() -> str:
@@ -44,41 +48,101 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     return path
 
 
-def _latest_pointer(spark: SparkSession, root: str) -> dict[str, str]:
-    """The newest published table-to-path mapping under ``root``, or an empty one."""
-    try:
-        pointers = spark.read.schema("tables string, run string").json(f"{root.rstrip('/')}/_published")
-    except AnalysisException:
-        return {}
-    latest = pointers.orderBy(F.col("run").desc()).select("tables").first()
-    return json.loads(latest["tables"]) if latest else {}
+def write_run(df: DataFrame, folder: str) -> str:
+    """Write a report that may be made again: to a new ``run=RUN`` folder under ``folder``."""
+    return write_table(df, f"{folder.rstrip('/')}/run={new_run()}")
+
+
+class TablesChanged(Exception):
+    """A table that a job has read was changed before the job could publish."""
+
+
+@dataclass(frozen=True)
+class Published:
+    """One version of the tables in a folder: the Parquet folders of each, and the greatest id each has given out."""
 
+    version: int = 0
+    tables: dict[str, list[str]] = field(default_factory=dict)
+    last_ids: dict[str, int] = field(default_factory=dict)
 
-def publish_snapshots(spark: SparkSession, root: str, tables: dict[str, DataFrame], run_id: str | None = None) -> dict[str, str]:
-    """Write each table to ``root/NAME/snapshot=RUN`` and then point readers at them together.
 
-    The pointer is a one-row dataset written under ``root/_published/run=RUN``
-    only after every table is written; readers take the newest committed
-    pointer, so a failed run leaves them on the previous snapshot. Nothing
-    is deleted.
+def published(spark: SparkSession, root: str) -> Published:
+    """The newest version of the tables under ``root``; version 0 has none."""
+    pointers = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_published/*.json")
+    found = pointers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pointers)
+    names = sorted(x.getPath().toString() for x in found or [])
+    return Published(**json.loads(spark.read.text(names[-1], wholetext=True).first()[0])) if names else Published()
+
+
+def _write_version(spark: SparkSession, root: str, new: Published) -> bool:
+    """Write the file of a version, whole and only if there is none yet; False if there is."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    final = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_published/{new.version:012d}.json")
+    fs = final.getFileSystem(conf)
+    final = fs.makeQualified(final)
+    draft = jvm.org.apache.hadoop.fs.Path(final.getParent(), f".{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(bytearray(json.dumps(vars(new), sort_keys=True).encode()))
+    out.close()
+    keep_existing = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(final.toUri(), conf).rename(draft, final, keep_existing)
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True
+
+
+def publish(
+    spark: SparkSession,
+    root: str,
+    before: Published,
+    replaced: dict[str, DataFrame],
+    added: dict[str, DataFrame],
+    read: Collection[str] = (),
+    last_ids: dict[str, int] | None = None,
+    run_id: str | None = None,
+) -> None:
+    """Write new snapshots (``replaced``) and new rows (``added``) and make them one new version.
+
+    ``before`` is the version that the job began with, ``read`` the tables it
+    read. If another job has changed one of these, or one that is replaced,
+    nothing is published and TablesChanged is raised; other changes are kept.
     """
-    run = run_id or new_run()
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = write_table(df, f"{root.rstrip('/')}/{name}/snapshot={run}")
-    current = _latest_pointer(spark, root)
-    current.update(paths)
-    pointer = spark.createDataFrame([(json.dumps(current, sort_keys=True),)], "tables string")
-    pointer.coalesce(1).write.json(f"{root.rstrip('/')}/_published/run={run}")
-    return paths
+    run, root = run_id or new_run(), root.rstrip("/")
+    snapshots = {n: [write_table(df, f"{root}/{n}/snapshot={run}")] for n, df in replaced.items()}
+    parts = {n: [write_table(df, f"{root}/{n}/part={run}")] for n, df in added.items()}
+    while True:
+        now = published(spark, root)
+        moved = [n for n in {*read, *replaced} if now.tables.get(n) != before.tables.get(n)]
+        if moved:
+            raise TablesChanged(f"changed since this run began: {', '.join(sorted(moved))}")
+        tables = {**now.tables, **snapshots}
+        tables |= {n: tables.get(n, []) + folders for n, folders in parts.items()}
+        ids = {n: max(i, now.last_ids.get(n, 0)) for n, i in (last_ids or {}).items()}
+        if _write_version(spark, root, Published(now.version + 1, tables, {**now.last_ids, **ids})):
+            return
+
+
+def publish_snapshots(spark: SparkSession, root: str, tables: dict[str, DataFrame], run_id: str | None = None) -> None:
+    """Replace each table under ``root``; readers see all of them change together."""
+    publish(spark, root, published(spark, root), tables, {}, run_id=run_id)
 
 
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the snapshot of ``name`` that the newest pointer under ``root`` names."""
-    current = _latest_pointer(spark, root)
-    if name not in current:
-        raise FileNotFoundError(f"no published snapshot of {name} under {root}")
-    return spark.read.parquet(current[name])
+    """Table ``name`` in the newest version under ``root``."""
+    folders = published(spark, root).tables.get(name)
+    if not folders:
+        raise FileNotFoundError(f"no published table {name} under {root}")
+    return read_folders(spark, folders)
+
+
+def read_folders(spark: SparkSession, folders: list[str], schema: str | None = None) -> DataFrame:
+    """The rows of several Parquet folders; what their names say (``part=RUN``) is no column."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.option("recursiveFileLookup", "true").parquet(*folders)
 
 
 def append_rows(df: DataFrame, table_root: str, run_id: str | None = None) -> str:
@@ -102,23 +166,3 @@ def read_parts(spark: SparkSession, table_root: str, schema: str | None = None)
     if schema is not None:
         reader = reader.schema(f"{schema}, part string")
     return reader.parquet(*committed(spark, f"{table_root.rstrip('/')}/part=*")).drop("part")
-
-
-def finished_runs(spark: SparkSession, output: str) -> list[str]:
-    """The ids of the runs under ``output`` that have written their outcomes, which they do last."""
-    return [path.rpartition("run=")[2] for path in committed(spark, f"{output.rstrip('/')}/outcomes/run=*")]
-
-
-def current_table(spark: SparkSession, output: str, name: str, schema: str, stored: Callable[[], DataFrame]) -> DataFrame:
-    """Table ``name`` as the jobs that write to ``output`` have left it, starting from ``stored``.
-
-    A snapshot holds all that was appended before its run began, so only
-    parts of later runs are added to it, and only those of finished runs.
-    """
-    output = output.rstrip("/")
-    snapshot = _latest_pointer(spark, f"{output}/tables").get(name)
-    table = spark.read.schema(schema).parquet(snapshot) if snapshot else stored()
-    since = snapshot.rpartition("snapshot=")[2] if snapshot else ""
-    finished = set(finished_runs(spark, output))
-    parts = [p for p in committed(spark, f"{output}/{name}/part=*") if since < p.rpartition("part=")[2] in finished]
-    return table.unionByName(spark.read.schema(schema).parquet(*parts)) if parts else table

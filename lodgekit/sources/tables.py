@@ -9,8 +9,9 @@ filters into the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lodgekit.sources.sinks import current_table
+from lodgekit.sources.sinks import published, read_folders
 
 # Stored tables (snapshots of the operational stores) and the raw inputs, as Spark DDL.
 SCHEMAS: dict[str, str] = {
@@ -61,8 +62,8 @@ SCHEMAS: dict[str, str] = {
 
 
 def table_path(base: str, name: str, fmt: str = "parquet") -> str:
-    """Where table ``name`` lives under ``base``: all files, or folders of files, named ``NAME*.FORMAT``."""
-    return f"{base.rstrip('/')}/{name}*.{fmt}"
+    """Where table ``name`` lives under ``base``: files, or folders of files, named ``NAME.FORMAT`` or ``NAME-….FORMAT``."""
+    return f"{base.rstrip('/')}/{name}{{,-*}}.{fmt}"
 
 
 def load_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -96,8 +97,8 @@ class Tables:
     Opening the tables pins the session time zone to UTC: every job defines
     days, months and hours in UTC, and timestamps come back as UTC wall time.
 
-    With ``output``, a folder that jobs write to, a table is what they have
-    made of it: its published snapshot, and the rows appended since.
+    With ``output``, a folder that jobs share, a table is what they have made of
+    it by now. All tables are of the same version, and ``read`` names those asked for.
     """
 
     def __init__(self, spark: SparkSession, base: str, output: str | None = None):
@@ -105,13 +106,23 @@ class Tables:
         self.spark = spark
         self.base = base
         self.output = output
+        self.published = published(spark, output) if output else None
+        self.read: set[str] = set()
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            if self.output:
-                return current_table(self.spark, self.output, name, SCHEMAS[name], lambda: load_table(self.spark, self.base, name))
-            return load_table(self.spark, self.base, name)
-        raise AttributeError(name)
+        if name not in SCHEMAS:
+            raise AttributeError(name)
+        self.read.add(name)
+        folders = self.published.tables.get(name, []) if self.published else []
+        # Rows that were added before any snapshot was published stand beside the stored ones.
+        stored = load_table(self.spark, self.base, name) if not any("/snapshot=" in f for f in folders) else None
+        shared = read_folders(self.spark, folders, SCHEMAS[name]) if folders else None
+        return stored.unionByName(shared) if stored and shared else stored or shared
+
+    def last_id(self, name: str) -> int:
+        """The greatest id that table ``name`` has or ever gave out."""
+        stored = getattr(self, name).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        return max(stored, self.published.last_ids.get(name, 0) if self.published else 0)
 
 
 def broker_booking_events(stream: DataFrame) -> DataFrame:
@@ -122,8 +133,6 @@ def broker_booking_events(stream: DataFrame) -> DataFrame:
     unique from partition and offset. Untested here: no broker connector
     ships with this environment.
     """
-    from pyspark.sql import functions as F
-
     tag = F.shiftleft(F.col("partition").cast("bigint"), 40) + F.col("offset")
     return stream.select(
         tag.alias("delivery_tag"),

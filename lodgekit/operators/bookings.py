@@ -182,7 +182,7 @@ def fold_admission(pending: DataFrame) -> DataFrame:
 def prepare_admission(
     requests: DataFrame,
     users: DataFrame,
-    rooms: DataFrame,
+    rooms: DataFrame | None,
     bookings: DataFrame,
     bucket_days: int = DEFAULT_BUCKET_DAYS,
 ) -> DataFrame:
@@ -193,8 +193,10 @@ def prepare_admission(
     ``total`` and the day numbers ``s``/``e``.
     """
     t = typed_requests(requests)
-    # Stays of rooms that are gone still conflict, which is checked before whether the room exists.
-    r = rooms.select(F.col("id").alias("room_id"), "price_per_night").join(stay_span(bookings), "room_id", "full")
+    r = stay_span(bookings)
+    if rooms is not None:
+        # Stays of rooms that are gone still conflict, which is checked before whether the room exists.
+        r = rooms.select(F.col("id").alias("room_id"), "price_per_night").join(r, "room_id", "full")
     u = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_user_ok"))
     x = t.join(r, "room_id", "left").join(u, "user_id", "left")
     x = mark_free(x, None, free_gap_buckets(bookings, bucket_days=bucket_days), lo="start", hi="end", flag="_free")
@@ -228,7 +230,7 @@ def prepare_admission(
 def admit_bookings(
     requests: DataFrame,
     users: DataFrame,
-    rooms: DataFrame,
+    rooms: DataFrame | None,
     bookings: DataFrame,
     first_new_id: Column | int | None = None,
     bucket_days: int = DEFAULT_BUCKET_DAYS,
@@ -240,12 +242,15 @@ def admit_bookings(
     request_id``: distinct, above every stored id when ``first_new_id`` is
     the stored maximum, and the same on every run. Without it the stored
     maximum is read from ``bookings``.
+
+    Without ``rooms`` each request brings the ``price_per_night`` of its room
+    (null if there is none), and no request is repeated.
     """
     if first_new_id is None:
         first_new_id = bookings.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     work_dir(requests.sparkSession)
     # Read three times below: by the first claims, by the join that finds blocked requests, and for the result.
-    prepared = prepare_admission(distinct_requests(requests), users, rooms, bookings, bucket_days).checkpoint()
+    prepared = prepare_admission(requests if rooms is None else distinct_requests(requests), users, rooms, bookings, bucket_days).checkpoint()
     pending = prepared.where(F.col("pre_status").isNull()).withColumns(
         {"can_hold": F.col("free_status") == "accepted", "at": F.coalesce(F.unix_micros("ts"), F.lit(-(2**63)))}
     )

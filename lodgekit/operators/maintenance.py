@@ -129,6 +129,11 @@ def constraint_check(changes: DataFrame, hotels: DataFrame) -> DataFrame:
 _NO_ARRIVAL = "struct<ts:timestamp,request_id:bigint>"
 
 
+def _or_null(df: DataFrame, name: str) -> Column:
+    """Column ``name``, an arrival, or null where ``df`` has none."""
+    return F.col(name) if name in df.columns else F.lit(None).cast(_NO_ARRIVAL).alias(name)
+
+
 def resolve_changes(checked: DataFrame, stored_ids: DataFrame, target: str, new_base: int) -> DataFrame:
     """Finish the outcome of each change: the row checks' status, else not_found or ok.
 
@@ -139,16 +144,22 @@ def resolve_changes(checked: DataFrame, stored_ids: DataFrame, target: str, new_
     it. Updates never change existence, so only the first valid delete per
     target matters and no sequential fold is needed. Adds ``_target`` (the
     id changed or created, for ok rows), ``_deleted_at`` and ``arrival``.
+
+    Two optional columns refine this: ``ends_at`` on both sides, the arrival of a
+    change that removes the row from outside, and ``new_id`` of inserts.
     """
     arrival = F.struct("ts", "request_id")
     x = checked.withColumn("arrival", arrival)
+    new_id = F.col("new_id") if "new_id" in checked.columns else F.lit(new_base) + F.col("request_id")
     inserts = x.where((F.col("op") == "insert") & F.col("status").isNull())
-    known = stored_ids.select(F.col("id").alias("_tid"), F.lit(None).cast(_NO_ARRIVAL).alias("_created_at")).unionByName(
-        inserts.select((F.lit(new_base) + F.col("request_id")).alias("_tid"), F.col("arrival").alias("_created_at"))
+    known = stored_ids.select(F.col("id").alias("_tid"), F.lit(None).cast(_NO_ARRIVAL).alias("_created_at"), _or_null(stored_ids, "ends_at").alias("_ends_at")).unionByName(
+        inserts.select(new_id.alias("_tid"), F.col("arrival").alias("_created_at"), _or_null(x, "ends_at").alias("_ends_at"))
     ).withColumn("_known", F.lit(True))
     edits = x.where(F.col("op") != "insert").withColumn("_tid", F.col(target)).join(known, "_tid", "left")
     alive_before = F.coalesce(
-        F.col("_known") & (F.col("_created_at").isNull() | (F.col("_created_at") < F.col("arrival"))), F.lit(False)
+        F.col("_known") & (F.col("_created_at").isNull() | (F.col("_created_at") < F.col("arrival")))
+        & (F.col("_ends_at").isNull() | (F.col("arrival") < F.col("_ends_at"))),
+        F.lit(False),
     )
     edits = edits.withColumn("_alive_before", alive_before)
     first_delete = (
@@ -162,7 +173,7 @@ def resolve_changes(checked: DataFrame, stored_ids: DataFrame, target: str, new_
         "status", F.coalesce(F.col("status"), F.when(alive, F.lit("ok")).otherwise(F.lit("not_found")))
     ).withColumn("_target", F.when(F.col("status") == "ok", F.col("_tid")))
     ins = x.where(F.col("op") == "insert").withColumn("status", F.coalesce(F.col("status"), F.lit("ok")))
-    ins = ins.withColumn("_target", F.when(F.col("status") == "ok", F.lit(new_base) + F.col("request_id")))
+    ins = ins.withColumn("_target", F.when(F.col("status") == "ok", new_id))
     ins = ins.withColumn("_deleted_at", F.lit(None).cast(_NO_ARRIVAL))
     keep = x.columns + ["_target", "_deleted_at"]
     return ins.select(*keep).unionByName(edits.select(*keep))
@@ -193,56 +204,24 @@ def _apply_edits(
     return table, deleted
 
 
-def apply_hotel_changes(
-    changes: DataFrame, users: DataFrame, hotels: DataFrame, rooms: DataFrame, bookings: DataFrame, last_id: int | None = None
-) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Apply hotel inserts, updates and deletes in arrival order.
+HOTEL_FIELDS = ["name", "location", "description"]
+ROOM_FIELDS = ["room_number", "type", "price_per_night", "capacity"]
 
-    Returns (outcomes, hotels, rooms, bookings); a delete cascades to the
-    hotel's rooms and their bookings. Reviews live elsewhere and stay.
-    """
-    base = _max_id(hotels) if last_id is None else last_id
+
+def check_hotel_changes(changes: DataFrame, users: DataFrame) -> DataFrame:
+    """The hotel changes with the new values as ``_new_…`` and the first failing check that needs no hotel, or null."""
     c = with_auth(changes.where(F.col("entity") == "hotel"), users)
     writes = F.col("op").isin("insert", "update")
     missing = (writes & (F.col("name").isNull() | F.col("location").isNull())) | (
         F.col("op").isin("update", "delete") & F.col("hotel_id").isNull()
     )
-    c = c.withColumn(
-        "status", F.when(F.col("auth_status") != "ok", F.col("auth_status")).when(missing, F.lit("missing_fields"))
-    )
-    c = c.select(
-        "request_id", "ts", "op", "hotel_id", "status",
-        F.col("name").alias("_new_name"), F.col("location").alias("_new_location"),
-        F.col("description").alias("_new_description"),
-    )
-    resolved = resolve_changes(c, hotels, "hotel_id", base)
-    fields = ["name", "location", "description"]
-    new_hotels, deleted = _apply_edits(
-        hotels.select("id", "name", "location", "description", "created_at"),
-        resolved,
-        fields,
-        {f: F.col(f"_new_{f}") for f in fields},
-    )
-    gone_rooms = rooms.join(deleted.select(F.col("id").alias("hotel_id")), "hotel_id", "left_semi").select("id")
-    new_rooms = rooms.join(gone_rooms, "id", "left_anti")
-    new_bookings = bookings.join(gone_rooms.select(F.col("id").alias("room_id")), "room_id", "left_anti")
-    outcomes = resolved.select("request_id", "status", F.col("_target").alias("hotel_id"))
-    return outcomes, new_hotels, new_rooms, new_bookings
+    status = F.when(F.col("auth_status") != "ok", F.col("auth_status")).when(missing, F.lit("missing_fields"))
+    return c.select("request_id", "ts", "op", "hotel_id", status.alias("status"), *[F.col(f).alias(f"_new_{f}") for f in HOTEL_FIELDS])
 
 
-def apply_room_changes(
-    changes: DataFrame, users: DataFrame, hotels: DataFrame, rooms: DataFrame, bookings: DataFrame, last_id: int | None = None
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply room inserts, updates and deletes in arrival order; returns (outcomes, rooms, bookings).
-
-    Numbers must be plain text: a price with at most two fraction digits
-    fitting DECIMAL(10,2), an integer capacity. An update replaces all four
-    fields but never moves a room or reprices its bookings; a delete removes
-    the room's bookings.
-    """
-    base = _max_id(rooms) if last_id is None else last_id
-    known_hotels = hotels.select(F.col("id").alias("hotel_id"), F.lit(True).alias("_hotel_known"))
-    c = with_auth(changes.where(F.col("entity") == "room"), users).join(known_hotels, "hotel_id", "left")
+def check_room_changes(changes: DataFrame, users: DataFrame) -> DataFrame:
+    """The room changes with the new values as ``_new_…`` and the first failing check that needs no hotel or room, or null."""
+    c = with_auth(changes.where(F.col("entity") == "room"), users)
     writes = F.col("op").isin("insert", "update")
     ins = F.col("op") == "insert"
     missing = (
@@ -257,22 +236,61 @@ def apply_room_changes(
         "status",
         F.when(F.col("auth_status") != "ok", F.col("auth_status"))
         .when(missing, F.lit("missing_fields"))
-        .when(invalid, F.lit("invalid_value"))
-        .when(ins & F.col("_hotel_known").isNull(), F.lit("not_found")),
+        .when(invalid, F.lit("invalid_value")),
     )
-    c = c.select(
+    return c.select(
         "request_id", "ts", "op", "room_id", "status", F.col("hotel_id").alias("_new_hotel_id"),
         F.col("room_number").alias("_new_room_number"), F.col("type").alias("_new_type"),
         price.alias("_new_price_per_night"), capacity.alias("_new_capacity"),
     )
+
+
+def edit_hotels(hotels: DataFrame, resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The hotels after the ok changes, and the ids deleted."""
+    return _apply_edits(hotels.select("id", *HOTEL_FIELDS, "created_at"), resolved, HOTEL_FIELDS, {f: F.col(f"_new_{f}") for f in HOTEL_FIELDS})
+
+
+def edit_rooms(rooms: DataFrame, resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rooms after the ok changes, and the ids deleted."""
+    new = {f: F.col(f"_new_{f}") for f in ["hotel_id", *ROOM_FIELDS]}
+    return _apply_edits(rooms.select("id", "hotel_id", *ROOM_FIELDS, "created_at"), resolved, ROOM_FIELDS, new)
+
+
+def apply_hotel_changes(
+    changes: DataFrame, users: DataFrame, hotels: DataFrame, rooms: DataFrame, bookings: DataFrame, last_id: int | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Apply hotel inserts, updates and deletes in arrival order.
+
+    Returns (outcomes, hotels, rooms, bookings); a delete cascades to the
+    hotel's rooms and their bookings. Reviews live elsewhere and stay.
+    """
+    base = _max_id(hotels) if last_id is None else last_id
+    resolved = resolve_changes(check_hotel_changes(changes, users), hotels, "hotel_id", base)
+    new_hotels, deleted = edit_hotels(hotels, resolved)
+    gone_rooms = rooms.join(deleted.select(F.col("id").alias("hotel_id")), "hotel_id", "left_semi").select("id")
+    new_rooms = rooms.join(gone_rooms, "id", "left_anti")
+    new_bookings = bookings.join(gone_rooms.select(F.col("id").alias("room_id")), "room_id", "left_anti")
+    outcomes = resolved.select("request_id", "status", F.col("_target").alias("hotel_id"))
+    return outcomes, new_hotels, new_rooms, new_bookings
+
+
+def apply_room_changes(
+    changes: DataFrame, users: DataFrame, hotels: DataFrame, rooms: DataFrame, bookings: DataFrame, last_id: int | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply room inserts, updates and deletes in arrival order; returns (outcomes, rooms, bookings).
+
+    Numbers must be plain text: a price with at most two fraction digits
+    fitting DECIMAL(10,2), an integer capacity. An update replaces all four
+    fields but never moves a room or reprices its bookings; a delete removes
+    the room's bookings.
+    """
+    base = _max_id(rooms) if last_id is None else last_id
+    known_hotels = hotels.select(F.col("id").alias("_new_hotel_id"), F.lit(True).alias("_hotel_known"))
+    c = check_room_changes(changes, users).join(known_hotels, "_new_hotel_id", "left")
+    lost = (F.col("op") == "insert") & F.col("_hotel_known").isNull()
+    c = c.withColumn("status", F.coalesce("status", F.when(lost, F.lit("not_found")))).drop("_hotel_known")
     resolved = resolve_changes(c, rooms, "room_id", base)
-    fields = ["room_number", "type", "price_per_night", "capacity"]
-    new_rooms, deleted = _apply_edits(
-        rooms.select("id", "hotel_id", "room_number", "type", "price_per_night", "capacity", "created_at"),
-        resolved,
-        fields,
-        {"hotel_id": F.col("_new_hotel_id"), **{f: F.col(f"_new_{f}") for f in fields}},
-    )
+    new_rooms, deleted = edit_rooms(rooms, resolved)
     new_bookings = bookings.join(deleted.select(F.col("id").alias("room_id")), "room_id", "left_anti")
     outcomes = resolved.select("request_id", "status", F.col("_target").alias("room_id"))
     return outcomes, new_rooms, new_bookings

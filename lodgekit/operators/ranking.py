@@ -1,4 +1,4 @@
-"""Numbering rows 1, 2, 3, … within a group, without a per-group window.
+"""Numbering rows and carrying values forward within a group, without a per-group window.
 
 A window partitioned by the group key sorts each group in one task, so one
 hotel holding a large share of the rows becomes one long task. Here the rows
@@ -39,3 +39,39 @@ def positions_within(df: DataFrame, key: str, order: list[Column], name: str = "
         .withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast(kind))
         .drop("_part", "_mid", "_first", "_off")
     )
+
+
+def running_max(df: DataFrame, keys: list[str], order: list[Column], value: str, name: str) -> DataFrame:
+    """Adds ``name``: the greatest ``value`` among a group's rows up to each row by ``order``.
+
+    Like ``positions_within`` it cuts a large group into slices: each is handled on
+    its own, and starts from the greatest value of the slices before it.
+    """
+    work_dir(df.sparkSession)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = df.repartitionByRange(parts, *keys, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sliced.groupBy("_part", *keys).agg(F.max(value).alias("_max")).withColumn("_carried", F.max("_max").over(before)).drop("_max")
+    within = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        sliced.withColumn("_within", F.max(value).over(within))
+        .join(carried, ["_part", *keys], "left")
+        .withColumn(name, F.greatest("_within", "_carried"))
+        .drop("_part", "_within", "_carried")
+    )
+
+
+def latest_before(asked: DataFrame, events: DataFrame, keys: list[str], at: str, value: str) -> DataFrame:
+    """An as-of join: adds ``value`` of the last row of ``events`` that has the same keys and is not later.
+
+    Both sides have ``keys`` and the time ``at``. Of events at the same time the one with the
+    greatest value counts. Rows of ``asked`` without such an event, or with a null key, get null.
+    The sides are never paired: both run past in order of time, and the latest event is carried along.
+    """
+    event = F.struct(F.col(at).alias("at"), F.col(value).alias("value"))
+    known = events.where(F.expr(" AND ".join(f"{k} IS NOT NULL" for k in keys)))
+    both = asked.select(*keys, at, F.lit(1).alias("_asks"), F.struct(*asked.columns).alias("_row")).unionByName(
+        known.select(*keys, at, F.lit(0).alias("_asks"), event.alias("_event")), allowMissingColumns=True
+    )
+    found = running_max(both, keys, [F.asc(at), F.asc("_asks")], "_event", "_latest")
+    return found.where("_asks = 1").select("_row.*", F.col("_latest.value").alias(value))

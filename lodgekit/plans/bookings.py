@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgekit.operators import bookings as B
 from lodgekit.operators import events as E
-from lodgekit.plans.shared import Decided, run_job
+from lodgekit.plans.shared import Decided, Open, run_job
 from lodgekit.session import use_utc
 from lodgekit.sources import Tables
 
@@ -42,15 +42,16 @@ def booking_admission_job(spark: SparkSession, base: str, output: str | None = N
     queue message for each to ``events``, in one step with the outcomes.
     """
 
-    def decide(t: Tables, requests: DataFrame) -> Decided:
-        outcomes = B.admit_bookings(requests, t.users, t.rooms, t.bookings, t.last_id("bookings"))
+    def decide(t: Tables, open_: Open) -> Decided:
+        last = t.last_id("bookings")
+        outcomes = B.admit_bookings(open_(t.booking_requests), t.users, t.rooms, t.bookings, last)
         if output:
             outcomes = outcomes.checkpoint()
         accepted = B.accepted_bookings(outcomes)
         short = outcomes.select("request_id", "status", "total_price", "booking_id")
-        return Decided(short, added={"bookings": accepted, "events": E.encode_booking_events(accepted)}, new_ids=("bookings",))
+        return Decided(short, added={"bookings": accepted, "events": E.encode_booking_events(accepted)}, last_ids={"bookings": last})
 
-    return run_job(spark, base, output, "booking_admission_job", "booking_requests", decide)
+    return run_job(spark, base, output, "booking_admission_job", decide)
 
 
 def admission_outcome_summary(spark: SparkSession, base: str) -> DataFrame:

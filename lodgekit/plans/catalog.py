@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lodgekit.operators import catalog as C
 from lodgekit.operators import maintenance as M
-from lodgekit.plans.shared import Decided, run_job
+from lodgekit.plans.shared import Decided, Open, run_job
 from lodgekit.session import use_utc, work_dir
 from lodgekit.sources import Tables, publish, write_run
 
@@ -78,31 +78,34 @@ def catalog_change_audit(spark: SparkSession, base: str) -> DataFrame:
 def hotel_change_job(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Apply the open hotel changes; with ``output`` publish hotels, rooms, bookings and outcomes together."""
 
-    def decide(t: Tables, changes: DataFrame) -> Decided:
-        outcomes, hotels, rooms, bookings = M.apply_hotel_changes(changes, t.users, t.hotels, t.rooms, t.bookings, t.last_id("hotels"))
-        return Decided(outcomes, {"hotels": hotels, "rooms": rooms, "bookings": bookings}, new_ids=("hotels",))
+    def decide(t: Tables, open_: Open) -> Decided:
+        last = t.last_id("hotels")
+        outcomes, hotels, rooms, bookings = M.apply_hotel_changes(open_(t.catalog_changes), t.users, t.hotels, t.rooms, t.bookings, last)
+        return Decided(outcomes, {"hotels": hotels, "rooms": rooms, "bookings": bookings}, last_ids={"hotels": last})
 
-    return run_job(spark, base, output, "hotel_change_job", "catalog_changes", decide)
+    return run_job(spark, base, output, "hotel_change_job", decide)
 
 
 def room_change_job(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Apply the open room changes; with ``output`` publish rooms, bookings and outcomes together."""
 
-    def decide(t: Tables, changes: DataFrame) -> Decided:
-        outcomes, rooms, bookings = M.apply_room_changes(changes, t.users, t.hotels, t.rooms, t.bookings, t.last_id("rooms"))
-        return Decided(outcomes, {"rooms": rooms, "bookings": bookings}, new_ids=("rooms",))
+    def decide(t: Tables, open_: Open) -> Decided:
+        last = t.last_id("rooms")
+        outcomes, rooms, bookings = M.apply_room_changes(open_(t.catalog_changes), t.users, t.hotels, t.rooms, t.bookings, last)
+        return Decided(outcomes, {"rooms": rooms, "bookings": bookings}, last_ids={"rooms": last})
 
-    return run_job(spark, base, output, "room_change_job", "catalog_changes", decide)
+    return run_job(spark, base, output, "room_change_job", decide)
 
 
 def user_registration_job(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Decide the open sign-ups; with ``output`` add accepted users to the table and publish outcomes (no passwords)."""
 
-    def decide(t: Tables, registrations: DataFrame) -> Decided:
-        outcomes, new_users = M.register_users(registrations, t.users, t.last_id("users"))
-        return Decided(outcomes, added={"users": new_users}, new_ids=("users",))
+    def decide(t: Tables, open_: Open) -> Decided:
+        last = t.last_id("users")
+        outcomes, new_users = M.register_users(open_(t.registrations), t.users, last)
+        return Decided(outcomes, added={"users": new_users}, last_ids={"users": last})
 
-    return run_job(spark, base, output, "user_registration_job", "registrations", decide)
+    return run_job(spark, base, output, "user_registration_job", decide)
 
 
 def load_core_tables(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:

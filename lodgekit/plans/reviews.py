@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgekit.operators import reviews as R
-from lodgekit.plans.shared import Decided, run_job
+from lodgekit.plans.shared import Decided, Open, run_job
 from lodgekit.session import use_utc
 from lodgekit.sources import Tables, write_run
 
@@ -46,11 +46,11 @@ def orphan_comments(spark: SparkSession, base: str) -> DataFrame:
 def comment_ingest_job(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Outcome of every posted review; with ``output`` accepted ones are added to the table ``comments``."""
 
-    def decide(t: Tables, requests: DataFrame) -> Decided:
-        outcomes = R.ingest_comments(requests)
+    def decide(t: Tables, open_: Open) -> Decided:
+        outcomes = R.ingest_comments(open_(t.comment_requests))
         return Decided(outcomes, added={"comments": R.accepted_comments(outcomes)})
 
-    return run_job(spark, base, output, "comment_ingest_job", "comment_requests", decide)
+    return run_job(spark, base, output, "comment_ingest_job", decide)
 
 
 # Reference SQL (DuckDB, tables as views under their names) for tests of the queries above.

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgekit.session import work_dir
 from lodgekit.sources import Tables, TablesChanged, publish, read_folders
@@ -20,13 +21,13 @@ from lodgekit.sources import Tables, TablesChanged, publish, read_folders
 class Decided:
     """What a run has decided: its outcomes, whole tables that replace the old ones, and rows to add to others.
 
-    ``new_ids`` names the tables whose new rows have the ids ``last_id + request_id``.
+    ``last_ids`` has the last id of each table whose new rows are numbered ``last id + request_id``.
     """
 
     outcomes: DataFrame
     replaced: dict[str, DataFrame] = field(default_factory=dict)
     added: dict[str, DataFrame] = field(default_factory=dict)
-    new_ids: tuple[str, ...] = ()
+    last_ids: dict[str, int] = field(default_factory=dict)
 
 
 def outcomes_of(t: Tables, job: str) -> DataFrame | None:
@@ -35,30 +36,36 @@ def outcomes_of(t: Tables, job: str) -> DataFrame | None:
     return read_folders(t.spark, folders) if folders else None
 
 
-def run_job(spark: SparkSession, base: str, output: str | None, job: str, log: str, decide: Callable[[Tables, DataFrame], Decided], key: str = "request_id") -> DataFrame:
-    """Let ``decide`` handle the open requests of table ``log``; returns the outcomes of all runs.
+Open = Callable[..., DataFrame]
 
-    Without ``output`` nothing is written and all requests are open. If another
-    job changes a table that this one has read, ``decide`` is asked again.
+
+def run_job(spark: SparkSession, base: str, output: str | None, job: str, decide: Callable[[Tables, Open], Decided]) -> DataFrame:
+    """Let ``decide`` handle open requests; returns the outcomes of all runs.
+
+    ``decide`` gets the tables and a function that leaves out of a request log what earlier
+    runs have decided (of one ``source``, if the job's outcomes have several). Without
+    ``output`` nothing is written and all requests are open. If another job changes a
+    table that this one has read, ``decide`` is asked again.
     """
     if not output:
-        t = Tables(spark, base)
-        return decide(t, getattr(t, log)).outcomes
+        return decide(Tables(spark, base), lambda log, source=None: log).outcomes
     work_dir(spark)
     while True:
         t = Tables(spark, base, output)
-        requests, done = getattr(t, log), outcomes_of(t, job)
-        if done is not None:
-            requests = requests.join(done.select(key), key, "left_anti")
-        result = decide(t, requests)
+        done = outcomes_of(t, job)
+
+        def open_(log: DataFrame, source: str | None = None) -> DataFrame:
+            if done is None:
+                return log
+            return log.join((done.where(F.col("source") == source) if source else done).select("request_id"), "request_id", "left_anti")
+
+        result = decide(t, open_)
         # The tables to write and the question whether there is anything to write use the same decisions.
         outcomes = result.outcomes.checkpoint()
         if done is not None and outcomes.isEmpty():
             return done
-        last = {name: t.last_id(name) for name in result.new_ids}
-        if last:
-            highest = outcomes.agg({key: "max"}).first()[0] or 0
-            last = {name: n + highest for name, n in last.items()}
+        highest = outcomes.agg(F.max("request_id")).first()[0] or 0
+        last = {name: n + highest for name, n in result.last_ids.items()}
         name = f"outcomes/{job}"
         try:
             publish(spark, output, t.published, result.replaced, {**result.added, name: outcomes}, {*t.read, name}, last)

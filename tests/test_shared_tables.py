@@ -56,11 +56,11 @@ def test_overlapping_runs_lose_nothing(spark, tmp_path):
     decided = []
     outcomes = lambda: bookings.booking_admission_job(spark, base, out)
 
-    def slow(t, requests):
+    def slow(t, open_):
         decided.append(rows_of_spark(outcomes()) if not decided else None)
-        return shared.Decided(requests.selectExpr("request_id", "'late' AS status", "CAST(NULL AS DECIMAL(10,2)) AS total_price", "0L AS booking_id"), added={"bookings": t.bookings.limit(0)})
+        return shared.Decided(open_(t.booking_requests).selectExpr("request_id", "'late' AS status", "CAST(NULL AS DECIMAL(10,2)) AS total_price", "0L AS booking_id"), added={"bookings": t.bookings.limit(0)})
 
-    shared.run_job(spark, base, out, "booking_admission_job", "booking_requests", slow)
+    shared.run_job(spark, base, out, "booking_admission_job", slow)
     assert len(decided) == 2 and rows_of_spark(outcomes()) == decided[0]
 
 

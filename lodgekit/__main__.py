@@ -6,7 +6,9 @@
 
 Without ``--output`` the job's result is printed (first rows) instead of written.
 With ``--every`` a stream keeps running: it takes up what is new, waits so many
-seconds and goes on where it stopped, until it is interrupted.
+seconds and goes on where it stopped, until it is interrupted. With
+``booking_notification_service`` admission and notifications then run side by side
+without an end.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from time import sleep
 
 from pyspark.sql import SparkSession
 
-from lodgekit.plans import bookings, catalog, events, intents, occupancy, reviews, search
+from lodgekit.plans import bookings, catalog, events, intents, occupancy, operations, reviews, search
 from lodgekit.streaming import admission
 from lodgekit.streaming import events as event_streams
 from lodgekit.streaming import reviews as review_streams
@@ -36,6 +38,8 @@ JOBS = {
     "hotel_change_job": catalog.hotel_change_job,
     "room_change_job": catalog.room_change_job,
     "user_registration_job": catalog.user_registration_job,
+    "operations_replay_job": operations.operations_replay_job,
+    "room_history_job": operations.room_history_job,
     "load_core_tables": catalog.load_core_tables,
     "hotel_details_refresh": catalog.hotel_details_refresh,
     "chat_intent_job": intents.chat_intent_job,
@@ -43,6 +47,7 @@ JOBS = {
 }
 STREAMS = {
     "booking_admission_stream": admission.booking_admission_stream,
+    "booking_notification_service": admission.booking_notification_service,
     "booking_event_consumer": event_streams.booking_event_consumer,
     "booking_event_rate": event_streams.booking_event_rate,
     "occupancy_stream": event_streams.occupancy_stream,
@@ -75,6 +80,10 @@ def main(argv: list[str] | None = None) -> None:
         if "as_of" not in params:
             parser.error(f"{args.job} takes no report date")
         kwargs["as_of"] = args.as_of
+    if args.every is not None and job is admission.booking_notification_service:
+        for start in (admission.start_admission, admission.start_notifications):
+            start(spark, args.base, args.output, f"{args.every} seconds")
+        return spark.streams.awaitAnyTermination()
     result = job(spark, args.base, **kwargs)
     while args.every is not None:
         sleep(args.every)

@@ -1,9 +1,10 @@
-"""Booking admission over an unbounded stream of requests.
+"""Booking admission over an unbounded stream of requests, and the notifications that follow from it.
 
 Each micro-batch is decided by the batch operator, against the stored stays
-and those accepted in earlier micro-batches; requests decided before are left
-out, so a repeated delivery changes nothing. Within a micro-batch the order is
-``(ts, request_id)``; a later one always comes after an earlier one.
+and those accepted in earlier micro-batches. These lie in parts by room, of which a
+micro-batch reads only those of its own rooms. A request that was decided before is
+recognized by its id, so a repeated delivery changes nothing. Within a micro-batch the
+order is ``(ts, request_id)``; a later one always comes after an earlier one.
 
 A micro-batch reads only what earlier ones have committed, so one that is
 replayed after a failure decides the same. Decisions, accepted bookings and
@@ -12,16 +13,58 @@ their queue messages are each written once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lodgekit.operators.bookings import accepted_bookings, admit_bookings
-from lodgekit.operators.events import encode_booking_events
+from lodgekit.operators.events import EVENT_FIELDS, decode_booking_events, encode_booking_events
 from lodgekit.session import use_utc
-from lodgekit.sources import SCHEMAS, load_stream, load_table
-from lodgekit.streaming.common import default_output, read_batches, run_until_caught_up, write_batch
+from lodgekit.sources import load_stream, load_table
+from lodgekit.streaming.common import (
+    MergedTable,
+    default_output,
+    distinct_requests_stream,
+    read_batches,
+    run_until_caught_up,
+    start_stream,
+    write_batch,
+)
 
 OUTCOME_SCHEMA = "request_id bigint, status string, total_price decimal(10,2), booking_id bigint"
+STAY_SCHEMA = "room_id bigint, start_date date, end_date date"
+NOTIFICATION_SCHEMA = (
+    "room_id bigint, start_date date, end_date date, user_id bigint, total_price decimal(10,2), created_at timestamp, "
+    "booking_id bigint, room_number string, hotel_id bigint, hotel_name string"
+)
+
+
+def _admission(spark: SparkSession, base: str, out: str) -> Callable[[DataFrame, int], None]:
+    """What admission does with a micro-batch of requests that no earlier one had."""
+    users, rooms, stored = (load_table(spark, base, n) for n in ("users", "rooms", "bookings"))
+    first_new_id = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    columns = ["room_id", "start_date", "end_date"]
+    stays = MergedTable(spark, f"{out}/stays", STAY_SCHEMA, start=lambda: stored.select(columns), key="room_id")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        taken = stays.before(batch_id, batch.select("room_id"))
+        outcomes = admit_bookings(batch, users, rooms, taken, first_new_id).persist()
+        accepted = accepted_bookings(outcomes)
+        stays.add(accepted.select(columns), batch_id)
+        write_batch(accepted, f"{out}/bookings", batch_id)
+        write_batch(encode_booking_events(accepted), f"{out}/events", batch_id)
+        write_batch(outcomes.select("request_id", "status", "total_price", "booking_id"), f"{out}/decisions", batch_id)
+        outcomes.unpersist()
+        batch.unpersist()
+
+    return on_batch
+
+
+def _requests(spark: SparkSession, base: str, max_files_per_trigger: int | None, source: DataFrame | None) -> DataFrame:
+    return distinct_requests_stream(source if source is not None else load_stream(spark, base, "booking_requests", max_files_per_trigger))
 
 
 def booking_admission_stream(
@@ -40,22 +83,54 @@ def booking_admission_stream(
     """
     use_utc(spark)
     out = output or default_output(spark, "booking_admission_stream", base)
-    users, rooms, stored = (load_table(spark, base, n) for n in ("users", "rooms", "bookings"))
-    first_new_id = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    requests = source if source is not None else load_stream(spark, base, "booking_requests", max_files_per_trigger)
+    run_until_caught_up(_requests(spark, base, max_files_per_trigger, source), f"{out}/checkpoint", _admission(spark, base, out))
+    return read_batches(spark, f"{out}/decisions", OUTCOME_SCHEMA).drop("batch_id")
+
+
+def start_admission(spark: SparkSession, base: str, output: str, every: str = "1 second", source: DataFrame | None = None) -> StreamingQuery:
+    """Admit requests as they arrive, until the returned query is stopped; each accepted booking goes to the queue ``output/events``."""
+    use_utc(spark)
+    return start_stream(_requests(spark, base, None, source), f"{output}/checkpoint", _admission(spark, base, output), every)
+
+
+def start_notifications(spark: SparkSession, base: str, output: str, every: str = "1 second") -> StreamingQuery:
+    """Turn each booking in the queue ``output/events`` into one notification, until the returned query is stopped.
+
+    A message may be delivered more than once, for instance when admission breaks off while it writes; only
+    the first copy counts. Notifications are read with ``notifications``.
+    """
+    use_utc(spark)
+    queue = spark._jvm.org.apache.hadoop.fs.Path(f"{output}/events")
+    queue.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(queue)
+    messages = spark.readStream.schema("booking_id bigint, value string").option("recursiveFileLookup", "true").parquet(f"{output}/events")
+    delivered = messages.select(F.col("booking_id").alias("delivery_tag"), F.current_timestamp().alias("received_at"), "value")
+    first = decode_booking_events(delivered).where("well_formed").dropDuplicates(["booking_id"]).select("booking_id", *EVENT_FIELDS)
+    rooms = load_table(spark, base, "rooms").select(F.col("id").alias("room_id"), "room_number", "hotel_id")
+    hotels = load_table(spark, base, "hotels").select(F.col("id").alias("hotel_id"), F.col("name").alias("hotel_name"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        def earlier(sink: str, schema: str) -> DataFrame:
-            return read_batches(spark, f"{out}/{sink}", schema).where(F.col("batch_id") < batch_id).drop("batch_id")
+        named = batch.join(rooms, "room_id", "left").join(hotels, "hotel_id", "left")
+        write_batch(named.select(*(c.split()[0] for c in NOTIFICATION_SCHEMA.split(", "))), f"{output}/notifications", batch_id)
 
-        fresh = batch.join(earlier("decisions", OUTCOME_SCHEMA).select("request_id"), "request_id", "left_anti")
-        taken = stored.unionByName(earlier("bookings", SCHEMAS["bookings"]))
-        outcomes = admit_bookings(fresh, users, rooms, taken, first_new_id).persist()
-        accepted = accepted_bookings(outcomes)
-        write_batch(accepted, f"{out}/bookings", batch_id)
-        write_batch(encode_booking_events(accepted), f"{out}/events", batch_id)
-        write_batch(outcomes.select("request_id", "status", "total_price", "booking_id"), f"{out}/decisions", batch_id)
-        outcomes.unpersist()
+    return start_stream(first, f"{output}/notification-checkpoint", on_batch, every)
 
-    run_until_caught_up(requests, f"{out}/checkpoint", on_batch)
-    return read_batches(spark, f"{out}/decisions", OUTCOME_SCHEMA).drop("batch_id")
+
+def notifications(spark: SparkSession, output: str) -> DataFrame:
+    """Every notification so far."""
+    return read_batches(spark, f"{output}/notifications", NOTIFICATION_SCHEMA).drop("batch_id")
+
+
+def booking_notification_service(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Run admission and its notifications side by side until all requests so far are through; returns the notifications.
+
+    ``start_admission`` and ``start_notifications`` are the same two queries without an end.
+    """
+    out = output or default_output(spark, "booking_notification_service", base)
+    running = [start_admission(spark, base, out), start_notifications(spark, base, out)]
+    try:
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    return notifications(spark, out)

@@ -16,7 +16,7 @@ from lodgekit.operators.events import EVENT_FIELDS, decode_booking_events, malfo
 from lodgekit.operators.occupancy import DEFAULT_HORIZON_DAYS
 from lodgekit.session import use_utc
 from lodgekit.sources import load_stream, load_table
-from lodgekit.streaming.common import default_output, read_batches, run_until_caught_up, write_batches
+from lodgekit.streaming.common import MergedTable, default_output, read_batches, run_until_caught_up, write_batches
 
 COPY_SCHEMA = (
     "booking_id bigint, user_id bigint, room_id bigint, start_date date, end_date date, "
@@ -56,8 +56,8 @@ def delivered_copies(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _notifications(spark: SparkSession, folder: str) -> DataFrame:
-    return merge_copies(read_batches(spark, folder, COPY_SCHEMA)).drop("place")
+def _copies(spark: SparkSession, folder: str) -> MergedTable:
+    return MergedTable(spark, folder, COPY_SCHEMA, merge_copies)
 
 
 def _events(spark: SparkSession, base: str, max_files_per_trigger: int | None, source: DataFrame | None) -> DataFrame:
@@ -80,13 +80,12 @@ def booking_event_consumer(
     """
     use_utc(spark)
     out = output or default_output(spark, "booking_event_consumer", base)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        results = {f"{out}/quarantine": malformed_messages, f"{out}/notifications": lambda df: merge_copies(delivered_copies(df))}
-        write_batches(batch, results, batch_id)
-
-    run_until_caught_up(_events(spark, base, max_files_per_trigger, source), f"{out}/checkpoint", on_batch)
-    return _notifications(spark, f"{out}/notifications")
+    log = _copies(spark, f"{out}/notifications")
+    results = {f"{out}/quarantine": malformed_messages, log: lambda df: merge_copies(delivered_copies(df))}
+    run_until_caught_up(
+        _events(spark, base, max_files_per_trigger, source), f"{out}/checkpoint", lambda df, b: write_batches(df, results, b)
+    )
+    return log.rows().drop("place")
 
 
 def hourly_counts(decoded: DataFrame) -> DataFrame:
@@ -101,6 +100,14 @@ def first_receipts(decoded: DataFrame) -> DataFrame:
     return decoded.where("well_formed").groupBy("booking_id").agg(F.min("received_at").alias("first_received_at"))
 
 
+def _add_counts(hours: DataFrame) -> DataFrame:
+    return hours.groupBy("window_start").agg(F.sum("messages").alias("messages"), F.sum("malformed").alias("malformed"))
+
+
+def _earliest(firsts: DataFrame) -> DataFrame:
+    return firsts.groupBy("booking_id").agg(F.min("first_received_at").alias("first_received_at"))
+
+
 def booking_event_rate(
     spark: SparkSession,
     base: str,
@@ -117,19 +124,15 @@ def booking_event_rate(
     """
     use_utc(spark)
     out = output or default_output(spark, "booking_event_rate", base)
-    results = {f"{out}/windows": hourly_counts, f"{out}/firsts": first_receipts}
+    hours = MergedTable(spark, f"{out}/windows", WINDOW_SCHEMA, _add_counts)
+    firsts = MergedTable(spark, f"{out}/firsts", FIRST_SCHEMA, _earliest)
+    results = {hours: hourly_counts, firsts: first_receipts}
     run_until_caught_up(
         _events(spark, base, max_files_per_trigger, source), f"{out}/checkpoint", lambda df, b: write_batches(df, results, b)
     )
-    windows = (
-        read_batches(spark, f"{out}/windows", WINDOW_SCHEMA)
-        .groupBy("window_start")
-        .agg(F.sum("messages").alias("messages"), F.sum("malformed").alias("malformed"))
-    )
+    windows = hours.rows()
     first_counts = (
-        read_batches(spark, f"{out}/firsts", FIRST_SCHEMA)
-        .groupBy("booking_id")
-        .agg(F.min("first_received_at").alias("first_received_at"))
+        firsts.rows()
         .groupBy(F.window("first_received_at", "1 hour").start.alias("window_start"))
         .agg(F.count(F.lit(1)).alias("first_deliveries"))
     )
@@ -158,13 +161,16 @@ def occupancy_stream(
     """
     use_utc(spark)
     out = output or default_output(spark, f"occupancy_stream-{as_of}-{days}", base)
-    results = {f"{out}/counted": lambda df: merge_copies(delivered_copies(df))}
+    copies = _copies(spark, f"{out}/counted")
+    # A copy without dates fills no night, so the first one that has them counts.
+    dated = F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
+    results = {copies: lambda df: merge_copies(delivered_copies(df.where(dated)))}
     run_until_caught_up(
         _events(spark, base, max_files_per_trigger, source), f"{out}/checkpoint", lambda df, b: write_batches(df, results, b)
     )
     lo = F.to_date(F.lit(as_of))
     hi = F.date_add(lo, days)
-    counted = _notifications(spark, f"{out}/counted")
+    counted = copies.rows()
     per_room = (
         counted.where((F.col("start_date") < hi) & (F.col("end_date") > lo))
         .groupBy("room_id")

@@ -9,7 +9,7 @@ from lodgekit.functions.jsonvals import RATING_KEYS
 from lodgekit.operators.reviews import accepted_comments, ingest_comments, typed_comments
 from lodgekit.session import use_utc
 from lodgekit.sources import load_stream, load_table
-from lodgekit.streaming.common import default_output, read_batches, read_latest, run_until_caught_up, write_batch
+from lodgekit.streaming.common import MergedTable, default_output, read_batches, run_until_caught_up, write_batch
 
 OUTCOME_SCHEMA = (
     "request_id bigint, status string, _id string, hotel_id bigint, user_id bigint, comment_text string, "
@@ -55,6 +55,14 @@ def _partial_aggs() -> list:
     return aggs + [F.count(F.lit(1)).alias("total")]
 
 
+def _add_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("hotel_id").agg(*[F.sum(c).alias(c) for c in partials.columns if c != "hotel_id"])
+
+
+def _partials(comments: DataFrame) -> DataFrame:
+    return typed_comments(comments.where(F.col("hotel_id").isNotNull())).groupBy("hotel_id").agg(*_partial_aggs())
+
+
 def rating_stats_stream(
     spark: SparkSession,
     base: str,
@@ -64,27 +72,18 @@ def rating_stats_stream(
 ) -> DataFrame:
     """Per-hotel rating statistics over stored reviews plus reviews accepted from the stream.
 
-    The stream keeps per-hotel sums and counts of each criterion as state
-    (its own denominators); the stored reviews contribute the same partial
-    sums once, and averages are taken over the combined partials.
+    Each micro-batch adds sums and counts of each criterion (its own
+    denominators) per hotel; the stored reviews contribute the same partial
+    sums, and averages are taken over all of them together.
     """
     use_utc(spark)
     out = output or default_output(spark, "rating_stats_stream", base)
+    live = MergedTable(spark, f"{out}/partials", PARTIAL_SCHEMA, _add_partials)
     accepted = accepted_comments(ingest_comments(_requests(spark, base, max_files_per_trigger, source)))
-    live = typed_comments(accepted.where(F.col("hotel_id").isNotNull())).groupBy("hotel_id").agg(*_partial_aggs())
-    run_until_caught_up(live, f"{out}/checkpoint", lambda df, b: write_batch(df, f"{out}/partials", b), "update")
-    stored = typed_comments(load_table(spark, base, "comments").where(F.col("hotel_id").isNotNull())).groupBy(
-        "hotel_id"
-    ).agg(*_partial_aggs())
-    both = stored.unionByName(read_latest(spark, f"{out}/partials", ["hotel_id"], PARTIAL_SCHEMA))
-    summed = both.groupBy("hotel_id").agg(
-        *[F.sum(f"sum_{k}").alias(f"sum_{k}") for k in RATING_KEYS],
-        *[F.sum(f"n_{k}").alias(f"n_{k}") for k in RATING_KEYS],
-        F.sum("total").alias("total"),
-    )
+    run_until_caught_up(accepted, f"{out}/checkpoint", lambda df, b: live.add(_partials(df), b))
+    summed = _add_partials(_partials(load_table(spark, base, "comments")).unionByName(live.rows()))
     return summed.select(
         "hotel_id",
         *[(F.col(f"sum_{k}") / F.col(f"n_{k}")).alias(f"avg_{k}") for k in RATING_KEYS],
         F.col("total").cast("bigint").alias("total_comments"),
     )
-

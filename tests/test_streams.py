@@ -51,6 +51,81 @@ def test_admission_stream_survives_restart(spark):
     same(got, want)
 
 
+def in_files(name, order, count):
+    """A fresh source folder with the static tables; the returned function adds the next of ``count`` files of ``name``."""
+    base, src = data_dir("sf0.001"), tempfile.mkdtemp(prefix="lodgekit-stream-src-")
+    for t in STATIC:
+        shutil.copy(os.path.join(base, f"{t}.parquet"), src)
+    table = pq.read_table(os.path.join(base, f"{name}.parquet")).sort_by([(c, "ascending") for c in order])
+    size = -(-table.num_rows // count)
+    files = iter(range(count))
+
+    def add():
+        n = next(files)
+        pq.write_table(table.slice(n * size, size), os.path.join(src, f"{name}-{n:04d}.parquet"))
+
+    return src, add
+
+
+def test_late_batches_read_no_more_than_early_ones(spark, monkeypatch):
+    from lodgekit.streaming import common
+
+    monkeypatch.setattr(common, "MERGE_EVERY", 3)
+    read = []
+    before = common.MergedTable.before
+
+    def spy(self, batch_id, keys=None):
+        rows = before(self, batch_id, keys)
+        read.append(len({f.rpartition("/")[0] for f in rows.inputFiles() if "/merged/" not in f}))
+        return rows
+
+    monkeypatch.setattr(common.MergedTable, "before", spy)
+    src, add = in_files("booking_requests", ["ts", "request_id"], 8)
+    out = tempfile.mkdtemp(prefix="lodgekit-stream-out-")
+    for _ in range(8):
+        add()
+    got = admission.booking_admission_stream(spark, src, out, max_files_per_trigger=1)
+    assert read == [0, 1, 2, 0, 1, 2, 0, 1]
+    same(got, PB.booking_admission_job(spark, data_dir("sf0.001")))
+    assert not got.where("status = 'accepted'").isEmpty()
+
+    src, add = in_files("booking_events", ["received_at", "delivery_tag"], 5)
+    for _ in range(5):
+        add()
+    decoded = E.decode_booking_events(Tables(spark, data_dir("sf0.001")).booking_events)
+    same(events.booking_event_consumer(spark, src, max_files_per_trigger=1), E.notifications(decoded))
+    same(events.booking_event_rate(spark, src, max_files_per_trigger=1), E.event_rate(decoded))
+
+
+def test_notifications_survive_stops_on_either_side(spark):
+    src, add = in_files("booking_requests", ["ts", "request_id"], 3)
+    out = tempfile.mkdtemp(prefix="lodgekit-stream-out-")
+    add()
+    # Admission alone, then its consumer alone; both are stopped in between.
+    for start in (admission.start_admission, admission.start_notifications):
+        query = start(spark, src, out)
+        query.processAllAvailable()
+        query.stop()
+    first = admission.notifications(spark, out).count()
+    add()
+    # A message is delivered again, as after a write that broke off.
+    messages = spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/events").limit(5).collect()
+    both = [admission.start_notifications(spark, src, out), admission.start_admission(spark, src, out)]
+    both[1].processAllAvailable()
+    both[0].stop()
+    add()
+    both[1].processAllAvailable()
+    both[1].stop()
+    spark.createDataFrame(messages, "booking_id bigint, value string").write.parquet(f"{out}/events/again")
+    got = admission.booking_notification_service(spark, src, out)
+    accepted = PB.booking_admission_job(spark, data_dir("sf0.001")).where("status = 'accepted'")
+    assert 0 < first < got.count() and messages
+    same(got.select("booking_id", "total_price"), accepted.select("booking_id", "total_price"))
+    t = Tables(spark, src)
+    rooms = t.rooms.join(t.hotels.selectExpr("id AS hotel_id", "name"), "hotel_id", "left").selectExpr("id AS room_id", "room_number", "hotel_id", "name")
+    assert got.join(rooms, ["room_id", "room_number", "hotel_id"]).where("hotel_name <=> name").count() == got.count()
+
+
 def test_consumer_survives_restart(spark):
     src, add_rest = split_source("booking_events", ["received_at", "delivery_tag"])
     out = tempfile.mkdtemp(prefix="lodgekit-stream-out-")
@@ -109,7 +184,7 @@ def test_occupancy_stream_counts_each_booking_once(spark, as_of):
     from lodgekit.operators.occupancy import occupancy_report
 
     t = Tables(spark, data_dir("sf0.001"))
-    firsts = E.first_deliveries(E.decode_booking_events(t.booking_events)).withColumnRenamed("booking_id", "id")
+    firsts = E.first_deliveries(E.decode_booking_events(t.booking_events).dropna(subset=["start_date", "end_date"])).withColumnRenamed("booking_id", "id")
     want = occupancy_report(t.hotels, t.rooms, firsts, as_of).drop("name")
     same(got, want)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lodgekit.functions import blank, month_start, plain_bigint, utc_date
 from lodgekit.functions.jsonvals import RATING_KEYS, is_json_object, json_number, parsed
-from lodgekit.operators.ranking import positions_within
+from lodgekit.operators.ranking import latest_before, positions_within
 
 
 def typed_comments(comments: DataFrame) -> DataFrame:
@@ -80,6 +80,15 @@ def orphan_comments(comments: DataFrame, hotels: DataFrame) -> DataFrame:
     )
 
 
+def verified_reviews(comments: DataFrame, bookings: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Every review with ``last_check_out``, the end of its author's last stay at that hotel before it, and ``verified``, whether there is one."""
+    hotel_of = rooms.select(F.col("id").alias("room_id"), "hotel_id")
+    stays = bookings.join(hotel_of, "room_id").select("user_id", "hotel_id", F.col("end_date").alias("day"), F.col("end_date").alias("last_check_out"))
+    reviews = comments.select("_id", "hotel_id", "user_id", utc_date(F.col("created_at")).alias("day"))
+    found = latest_before(reviews, stays.distinct(), ["user_id", "hotel_id"], "day", "last_check_out")
+    return found.select("_id", "hotel_id", "user_id", F.col("last_check_out").isNotNull().alias("verified"), "last_check_out")
+
+
 def _falsy_json(v: Column) -> Column:
     """JSON null, false, 0 or "" — values a JavaScript truthiness test rejects."""
     kind = F.schema_of_variant(v)
@@ -147,4 +156,5 @@ __all__ = [
     "review_activity_monthly",
     "review_id",
     "typed_comments",
+    "verified_reviews",
 ]

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgekit.operators import bookings as B
 from lodgekit.operators import events as E
+from lodgekit.operators.alternatives import conflict_alternatives
+from lodgekit.operators.attribution import attribute_bookings
 from lodgekit.plans.shared import Decided, Open, run_job
-from lodgekit.session import use_utc
+from lodgekit.session import use_utc, work_dir
 from lodgekit.sources import Tables
 
 
@@ -69,6 +71,19 @@ def request_contention_runs(spark: SparkSession, base: str) -> DataFrame:
     return B.request_contention_runs(Tables(spark, base).booking_requests)
 
 
+def booking_search_attribution(spark: SparkSession, base: str) -> DataFrame:
+    """Links every accepted booking to the guest's last search that could have led to it."""
+    outcomes, t = admission_outcomes(spark, base), Tables(spark, base)
+    return attribute_bookings(outcomes.where("status = 'accepted'"), t.search_log, t.rooms, t.hotels)
+
+
+def conflict_alternatives_job(spark: SparkSession, base: str) -> DataFrame:
+    """Offers every request lost to a conflict the cheapest free room of the same hotel for its dates."""
+    work_dir(spark)
+    outcomes, t = admission_outcomes(spark, base).checkpoint(), Tables(spark, base)
+    return conflict_alternatives(outcomes, t.rooms, t.bookings.unionByName(B.accepted_bookings(outcomes)))
+
+
 def booking_history_job(spark: SparkSession, base: str, user_ids: list[int] | None = None) -> DataFrame:
     """Every user's bookings, latest check-in first."""
     t = Tables(spark, base)

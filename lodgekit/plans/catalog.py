@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lodgekit.operators import catalog as C
 from lodgekit.operators import maintenance as M
+from lodgekit.operators.similarity import similar_hotels
 from lodgekit.plans.shared import Decided, Open, run_job
 from lodgekit.session import use_utc, work_dir
 from lodgekit.sources import Tables, publish, write_run
@@ -56,6 +57,16 @@ def hotel_details_refresh(
     return docs
 
 
+def similar_hotels_job(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """For each hotel the ten that share most of its guests; written to a new folder under ``output`` when given."""
+    work_dir(spark)
+    t = Tables(spark, base)
+    found = similar_hotels(t.bookings, t.rooms)
+    if output:
+        write_run(found, output)
+    return found
+
+
 def constraint_check(spark: SparkSession, base: str) -> DataFrame:
     """Constraint violations of every catalog change request."""
     t = Tables(spark, base)

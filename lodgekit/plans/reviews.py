@@ -43,6 +43,12 @@ def orphan_comments(spark: SparkSession, base: str) -> DataFrame:
     return R.orphan_comments(t.comments, t.hotels)
 
 
+def verified_reviews_job(spark: SparkSession, base: str) -> DataFrame:
+    """Marks each review whose author had finished a stay at that hotel before writing it."""
+    t = Tables(spark, base)
+    return R.verified_reviews(t.comments, t.bookings, t.rooms)
+
+
 def comment_ingest_job(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Outcome of every posted review; with ``output`` accepted ones are added to the table ``comments``."""
 

@@ -22,7 +22,7 @@ from lodgekit.session import work_dir
 #: Slices of a source by rank. A slice is what one task sorts.
 SLICES = 4096
 #: A document that is too large for the rest of its source's target ends a round; the next one goes on with smaller ones.
-ROUNDS = 4
+ROUNDS = 5
 #: Up to so many sources (a few megabytes) go to every executor; more are joined by a shuffle.
 SMALL = 50_000
 
@@ -51,8 +51,9 @@ def mix(rows: DataFrame, sources: DataFrame, most: int = 3, seed: int = 0) -> Da
     positive number: a row with twice the preference of another of its source is expected
     twice as often, up to ``most`` times. ``sources`` has one row per source with its ``weight``.
 
-    The same rows and seed give the same mix. A source misses its target by less than its smallest
-    untaken document in nearly all cases, and only falls short. Empty rows get no extra copy.
+    The same rows and seed give the same mix. A source only ever falls short of its target, usually by less
+    than its smallest document: if no document without an extra copy fits into the rest, the last round
+    gives small ones another. Empty rows get no extra copy.
     """
     work_dir(rows.sparkSession)
     sizes = rows.groupBy(F.col("source").alias("_source")).agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("preference")).alias("preferred"))
@@ -75,9 +76,10 @@ def mix(rows: DataFrame, sources: DataFrame, most: int = 3, seed: int = 0) -> Da
         .select("id", "source", "size", "source_size", "target", "copies", "rank", "slice", "open")
         .checkpoint()
     )
-    for _ in range(ROUNDS):
+    for n in range(ROUNDS):
         left = taken.groupBy(F.col("source").alias("_source")).agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("left"))
-        fits = F.col("open") & (F.col("size") <= F.col("left"))
+        may_get_more = F.col("open") if n < ROUNDS - 1 else (F.col("copies") < most) & (F.col("size") > 0)
+        fits = may_get_more & (F.col("size") <= F.col("left"))
         asked = taken.join(small(left), same).withColumn("asked", F.when(fits, F.col("size")).otherwise(0)).drop("_source")
         before = F.sum("words").over(Window.partitionBy("_source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
         slices = asked.groupBy(F.col("source").alias("_source"), F.col("slice").alias("_slice")).agg(F.sum("asked").alias("words"))

@@ -32,6 +32,7 @@ JOBS = {
     "booking_admission_job": bookings.booking_admission_job,
     "nightly_occupancy_job": occupancy.nightly_occupancy_job,
     "occupancy_backfill": occupancy.occupancy_backfill,
+    "occupancy_forecast_job": occupancy.occupancy_forecast_job,
     "rating_stats_job": reviews.rating_stats_job,
     "load_comments": reviews.load_comments,
     "comment_ingest_job": reviews.comment_ingest_job,
@@ -39,6 +40,7 @@ JOBS = {
     "room_change_job": catalog.room_change_job,
     "user_registration_job": catalog.user_registration_job,
     "operations_replay_job": operations.operations_replay_job,
+    "similar_hotels_job": catalog.similar_hotels_job,
     "room_history_job": operations.room_history_job,
     "load_core_tables": catalog.load_core_tables,
     "hotel_details_refresh": catalog.hotel_details_refresh,

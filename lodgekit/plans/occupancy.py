@@ -7,10 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgekit.operators import occupancy as O
+from lodgekit.operators.forecast import forecast_occupancy
 from lodgekit.session import use_utc
-from lodgekit.sources import Tables, new_run, write_table
+from lodgekit.sources import Tables, new_run, write_run, write_table
 
 REPORT_DATE = "2024-07-01"
+FORECAST_DATE = "2025-03-01"
 BACKFILL_FIRST = "2024-06-01"
 BACKFILL_LAST = "2024-07-31"
 
@@ -50,6 +52,16 @@ def occupancy_backfill(
     return out
 
 
+def occupancy_forecast_job(spark: SparkSession, base: str, as_of: str | dt.date = FORECAST_DATE, output: str | None = None) -> DataFrame:
+    """Expected occupancy of each hotel with rooms for the 30 days from ``as_of``; written to ``output/forecast/as_of=DATE/run=RUN`` when given."""
+    use_utc(spark)
+    t = Tables(spark, base)
+    forecast = forecast_occupancy(t.hotels, t.rooms, t.bookings, as_of)
+    if output:
+        write_run(forecast, f"{output}/forecast/as_of={as_of}")
+    return forecast
+
+
 def nightly_room_occupancy(spark: SparkSession, base: str, first: str = BACKFILL_FIRST, last: str = BACKFILL_LAST) -> DataFrame:
     """Stays in the house against rooms, per hotel and night."""
     t = Tables(spark, base)

@@ -36,15 +36,21 @@ class Encoder:
     def __init__(self, spec: str):
         made = json.loads(spec)
         model = made["model"]
+        self.suffix = model.get("end_of_word_suffix")
+        if model["type"] != "BPE" or not self.suffix or made["decoder"] or model.get("byte_fallback") or model.get("continuing_subword_prefix"):
+            raise ValueError("only byte-pair vocabularies that mark the ends of words by a suffix and have no decoder are supported")
         tokenizer = Tokenizer.from_str(spec)
-        self.normalize, self.split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
-        self.suffix = model["end_of_word_suffix"]
+        self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
         self.ids = model["vocab"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         self.rank = {(self.ids[a], self.ids[b]): r for r, (a, b) in enumerate(merges)}
         self.merged = [(self.ids[a], self.ids[b], self.ids[a + b]) for a, b in merges]
         self.special = {t["content"]: t["id"] for t in made["added_tokens"]}
         self.specials = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
+        letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+        # What the normaliser makes of plain words, if they stay whole; else they go through it like all others.
+        self.plain = next((f for f in (str.lower, str) if [w for w, _ in self.split(self.normalize(letters))] == [f(letters)]), None)
         self.runs: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
@@ -101,8 +107,8 @@ class Encoder:
             for piece in self.specials.split(run) if self.specials else [run]:
                 if piece in self.special:
                     found.append(self.special[piece].to_bytes(4, "little"))
-                elif piece.isascii() and piece.isalpha():
-                    found.append(piece.lower())
+                elif self.plain and piece.isascii() and piece.isalpha():
+                    found.append(self.plain(piece))
                 elif piece:
                     found.extend(word for word, _ in self.split(self.normalize(piece)))
         fresh = list({w for found in parts.values() for w in found if isinstance(w, str) and w not in self.words})

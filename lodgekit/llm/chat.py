@@ -9,7 +9,8 @@ lies within the span, which gives the loss mask for the assistant's turns.
 
 The template always gets the whole conversation so far, since any earlier turn may
 change; that takes time quadratic in a conversation's length. A template marked with
-``each_turn_alone`` gets one turn at a time, which takes linear time.
+``each_turn_alone`` gets one turn at a time, which takes linear time; every turn is
+also rendered behind the one before it, to see that the declaration is true.
 """
 
 from __future__ import annotations
@@ -70,6 +71,8 @@ class Renderer:
     def add(self, turn: Turn) -> tuple[str, int, int, int]:
         """What the output gains, how many characters at its end it loses for that, and where in the gain the text lies."""
         if self.alone:
+            if self.turns and self.template([*self.turns, turn]) != self.before + self.template([turn]):
+                raise ValueError("the template renders a turn differently behind another one, so it is not each_turn_alone")
             self.turns, self.before = [], ""
         now = self.template([*self.turns, turn])
         kept = _common(self.before, now)

@@ -64,10 +64,10 @@ def quality_ledger(spark: SparkSession, base: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
-    """Archives all pages in ``folder`` (a new one in the work folder by default) and reports what is read back."""
+    """Archives all pages in ``folder`` (a new one in the work folder by default), looks their URLs up and reports what is found."""
     folder = folder or f"{work_dir(spark)}/archive-{uuid.uuid4().hex}"
-    archive = warc.write_archive(_read(spark, base, "pages", "page_id", "url", "html"), folder)
-    return warc.read_archive(archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    pages = _read(spark, base, "pages", "page_id", "url", "html")
+    return warc.look_up(warc.write_archive(pages, folder), pages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def token_ids(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:

@@ -52,8 +52,8 @@ NUMBER_FORM = re.compile(r"\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|[0-9]{3}-[0-
 
 #: 1,586 given names, most of them English, French, German, Spanish or Turkish, from the table beside this file.
 GIVEN_NAMES = frozenset(pkgutil.get_data("lodgekit.llm", "given_names.txt").decode().split())
-#: A name of a person holds a listed name about this many times as often as other capitalised words do: an assumption, not measured.
-LISTED = 150
+#: How often the labelers of form, other words and context, and the list of given names, are right, to begin with; the estimate goes on from there.
+TRUSTED = (0.9, 0.9, 0.9, 0.995)
 #: With one of these, a given name is part of a place's or an organisation's name.
 PLACES = frozenset(
     "San Santa Santo Saint Sainte Sankt St Mount Lake Cape Port Fort River Island Islands Bay Beach Valley Park Garden Gardens Bridge Street Road Avenue Square "
@@ -144,25 +144,24 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> tupl
     """By expectation-maximisation: each pattern's probability, and per labeler and class how often it casts each vote.
 
     A labeler that casts no vote says nothing. The starting values say that labelers
-    are right more often than not; they also count as a few observations, so rare
-    patterns can't turn them round. How far a listed name is to be trusted is a property
-    of the table of names (``LISTED``), and each kind has its own share of personal data.
+    are right more often than not (``TRUSTED``); they also count as a few observations, so
+    rare patterns can't turn them round. Each kind has its own share of personal data.
     """
     kind, votes, _ = _parts(patterns)
-    start = np.array([[0.9, 0, 0.1], [0.1, 0, 0.9]])
-    rates, prior = np.stack([start] * 3), np.full(len(KINDS), 0.2)
+    # On names the second labeler is the list of given names, which has a reliability of its own.
+    votes = np.stack([votes[0], np.where(kind == 4, NONE, votes[1]), votes[2], np.where(kind == 4, votes[1], NONE)])
+    start = np.array([[[t, 0, 1 - t], [1 - t, 0, t]] for t in TRUSTED])
+    rates, prior = start.copy(), np.full(len(KINDS), 0.2)
     cast = votes != NONE
-    known = np.where(kind == 4, (votes[1] - NONE) * np.log(LISTED), 0)
-    cast[1] &= kind != 4
-    heard = counts * (cast.any(0) | (known != 0))
+    heard = counts * cast.any(0)
     for _ in range(rounds):
-        odds = np.log(prior / (1 - prior))[kind] + known
-        for k in range(3):
+        odds = np.log(prior / (1 - prior))[kind]
+        for k in range(len(TRUSTED)):
             v = votes[k][cast[k]]
             odds[cast[k]] += np.log(rates[k, 1, v] / rates[k, 0, v])
         chance = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
-        for k in range(3):
-            seen = np.stack([np.bincount(votes[k], w * cast[k], 3) for w in (counts * (1 - chance), counts * chance)]) + 20 * start
+        for k in range(len(TRUSTED)):
+            seen = np.stack([np.bincount(votes[k], w * cast[k], 3) for w in (counts * (1 - chance), counts * chance)]) + 20 * start[k]
             rates[k] = seen / seen.sum(1, keepdims=True)
         prior = (np.bincount(kind, heard * chance, len(KINDS)) + 4) / (np.bincount(kind, heard, len(KINDS)) + 20)
     return chance, rates

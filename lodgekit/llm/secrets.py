@@ -153,16 +153,13 @@ def redact(docs: DataFrame, text: str = "text", mark: str = "[secret]", reach: i
     digest; texts without secrets are untouched.
     """
     digest = F.sha2(F.col(text), 256)
-    secrets = (
-        scan(docs.select(digest.alias("_digest"), F.col(text).alias("_text")), ["_digest"], "_text", reach)
-        .filter(F.size("spans") > 0)
-        .groupBy("_digest")
-        .agg(F.first("spans").alias("_spans"))
-    )
+    secrets = scan(docs.select(digest.alias("digest"), F.col(text).alias("t")), ["digest"], "t", reach).filter(F.size("spans") > 0).groupBy("digest").agg(F.first("spans").alias("spans"))
     # Slices of a fixed-width encoding cost their own length, wherever they lie in the text.
     kept = "decode(substring(t, 4 * CAST(s.hidden_to AS INT) + 1, 4 * CAST(s.start - s.hidden_to AS INT)), 'UTF-32')"
-    pieces = f"transform(filter(_spans, s -> s.start >= s.hidden_to), s -> concat({kept}, '{mark}'))"
-    last = "aggregate(_spans, 0L, (e, s) -> greatest(e, s.end))"
-    rebuilt = let(f"encode({text}, 'UTF-32')", "t", f"concat(array_join({pieces}, ''), decode(substring(t, 4 * CAST({last} AS INT) + 1), 'UTF-32'))")
-    joined = docs.withColumn("_digest", digest).join(secrets, "_digest", "left")
-    return joined.withColumn(text, F.expr(f"CASE WHEN _spans IS NULL THEN {text} ELSE {rebuilt} END")).select(docs.columns)
+    pieces = f"transform(filter(spans, s -> s.start >= s.hidden_to), s -> concat({kept}, '{mark}'))"
+    last = "aggregate(spans, 0L, (e, s) -> greatest(e, s.end))"
+    rebuilt = let("encode(old, 'UTF-32')", "t", f"concat(array_join({pieces}, ''), decode(substring(t, 4 * CAST({last} AS INT) + 1), 'UTF-32'))")
+    # Rows travel as one struct, so that none of their columns can clash with those added here.
+    joined = docs.select(F.struct("*").alias("doc"), F.col(text).alias("old"), digest.alias("digest")).join(secrets, "digest", "left")
+    clean = F.expr(f"CASE WHEN spans IS NULL THEN old ELSE {rebuilt} END")
+    return joined.select(*(clean.alias(c) if c == text else F.col("doc").getField(c).alias(c) for c in docs.columns))

@@ -222,8 +222,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4, most: int = MOST_BITS) -> DataFrame:
     """One row of each group of near duplicates: the one with the smallest key. Columns stay as they are."""
     chosen = near_duplicates(docs, key, text, shingle, most).groupBy("first").agg(F.count_if(F.col(key).eqNullSafe(F.col("first.key")) & (F.col("digest") == F.col("first.digest"))).alias("copies"))
-    chosen = chosen.select(F.col("first.key").alias("_key"), F.col("first.digest").alias("_digest"), "copies")
-    kept = docs.join(chosen, F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_digest")))
-    once = kept.filter("copies = 1").select(docs.columns)
+    # Rows travel as one struct, so that none of their columns can clash with those added here.
+    rows = docs.select(F.struct("*").alias("doc"), F.col(key).alias("key"), F.xxhash64(text).alias("digest"))
+    kept = rows.join(chosen, F.col("key").eqNullSafe(F.col("first.key")) & (F.col("digest") == F.col("first.digest")))
     # Only rows repeated with their key and text need their texts grouped.
-    return once.unionByName(kept.filter("copies > 1").dropDuplicates(["_key", "_digest"]).select(docs.columns))
+    return kept.filter("copies = 1").select("doc.*").unionByName(kept.filter("copies > 1").dropDuplicates(["key", "digest"]).select("doc.*"))

@@ -31,6 +31,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgekit.operators.ranking import latest_before
 from lodgekit.session import work_dir
 
 BLOCK_LINES = 1000
@@ -188,6 +189,43 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0, date: str
     return Archive(folder, directory)
 
 
+_RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
+_RECORD_SCHEMA = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())])
+
+
+def look_up(archive: Archive, urls: DataFrame, url: str = "url") -> DataFrame:
+    """All captures of the URLs in a column of ``urls``, however many, each read through the index.
+
+    Both the directory and the wanted keys are sorted, so the search is one pass over both: a block is read if the last
+    wanted key that is not behind its end is not before its beginning. Its lines are joined with the wanted
+    keys, and only what they find is read from the archives. Returns what ``read_archive`` does.
+    """
+    folder = archive.folder
+    to_key = F.pandas_udf(lambda texts: texts.map(url_key), "string")
+    wanted = urls.select(url).distinct().select(to_key(url).alias("key")).distinct().checkpoint()
+    keys = wanted.select(F.lit(0).alias("all"), F.col("key").alias("at"), F.col("key").alias("wanted"))
+    hit = latest_before(archive.directory.select("*", F.lit(0).alias("all"), F.col("last").alias("at")), keys, ["all"], "at", "wanted").filter("wanted >= first")
+
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = _read(folder)
+        for batch in batches:
+            for row in batch.to_pylist():
+                places = map(json.loads, index(row["file"], row["offset"], row["length"]).decode().split("\n"))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*places)], ["key", "file", "offset", "length"])
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = _read(folder)
+        for batch in batches:
+            places = batch.to_pylist()
+            for at in range(0, len(places), 200):
+                yield pa.RecordBatch.from_pylist([read_record(read(p["file"], p["offset"], p["length"])) for p in places[at : at + 200]], _RECORD_SCHEMA)
+
+    found = hit.select("file", "offset", "length").mapInArrow(lines, "key string, file string, offset long, length long").join(wanted, "key", "left_semi")
+    # Neighbours in an archive are read by one task, in order.
+    places = found.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    return places.mapInArrow(records, _RECORD)
+
+
 def read_archive(archive: Archive, urls: list[str] | None = None) -> DataFrame:
     """The records of ``urls``, a short list, or all, each read through the index.
 
@@ -195,8 +233,6 @@ def read_archive(archive: Archive, urls: list[str] | None = None) -> DataFrame:
     full payload), ``record_type``, ``refers_to`` and ``payload`` (null for revisits).
     """
     folder, wanted = archive.folder, None if urls is None else sorted(set(map(url_key, urls)), key=str.encode)
-    schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())])
-
     def blocks(rows: list[dict]) -> list[dict]:
         """Of sorted blocks, those that can hold a wanted key."""
         if wanted is None:
@@ -211,6 +247,6 @@ def read_archive(archive: Archive, urls: list[str] | None = None) -> DataFrame:
                 lines = map(json.loads, index(row["file"], row["offset"], row["length"]).decode().split("\n"))
                 places = sorted(place for key, *place in lines if wanted is None or key in wanted)
                 for at in range(0, len(places), 200):
-                    yield pa.RecordBatch.from_pylist([read_record(records(*p)) for p in places[at : at + 200]], schema)
+                    yield pa.RecordBatch.from_pylist([read_record(records(*p)) for p in places[at : at + 200]], _RECORD_SCHEMA)
 
-    return archive.directory.mapInArrow(run, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary")
+    return archive.directory.mapInArrow(run, _RECORD)

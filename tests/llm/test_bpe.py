@@ -1,3 +1,4 @@
+import json
 import os
 
 import numpy as np
@@ -40,3 +41,17 @@ def test_memory_is_bounded_by_starting_afresh(monkeypatch):
     first = encoder.encode(["one two three four"])
     encoder.encode(["five"])
     assert len(encoder.runs) == 1 and encoder.encode(["one two three four"]) == first
+
+
+def test_the_vocabulary_decides_about_capitals():
+    spec = json.loads(open(VOCABULARY, encoding="utf-8").read())
+    spec["normalizer"] = None
+    library, encoder = Tokenizer.from_str(json.dumps(spec)), bpe.Encoder(json.dumps(spec))
+    text = "lower case and a few more words"
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert encoder.plain("Ab") == "Ab" and bpe.Encoder(open(VOCABULARY, encoding="utf-8").read()).plain("Ab") == "ab"
+
+
+def test_other_vocabularies_are_refused():
+    with pytest.raises(ValueError, match="suffix"):
+        bpe.Encoder(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8").read())

@@ -1,3 +1,4 @@
+import pytest
 import hashlib
 import random
 
@@ -95,9 +96,20 @@ def test_templates_that_render_each_turn_alone_get_one_at_a_time():
     renderer = chat.Renderer(counting)
     out = "".join(renderer.add(("user", str(n)))[0] for n in range(500))
     assert out == chat.marked_turns([("user", str(n)) for n in range(500)])
-    assert max(calls) == 1
+    assert max(calls) == 2  # a turn, and at most the one before it
 
 
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert chat.digest_conversations(chat.format_conversations(frame)).count() == 0
+
+
+def test_a_false_declaration_is_found():
+    @chat.each_turn_alone
+    def numbered(turns):
+        return "".join(f"{n}. {text}\n" for n, (_, text) in enumerate(turns))
+
+    renderer = chat.Renderer(numbered)
+    renderer.add(("user", "made up"))
+    with pytest.raises(ValueError, match="each_turn_alone"):
+        renderer.add(("assistant", "made up too"))

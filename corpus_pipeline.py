@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what its predecessor kept. ``run`` writes a stage's result as
-Parquet in the shared work folder and reads it again for the next one, so a lost
-executor never costs more than one stage.
+Parquet and reads it again for the next one, so a lost executor never costs more than
+one stage. The texts that the packed sequences refer to are in the folder ``secrets``.
 """
 
 from __future__ import annotations
@@ -46,11 +46,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the table ``documents`` of ``sf_dir``."""
-    out = f"{work_dir(spark)}/corpus-{uuid.uuid4().hex}"
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """All stages over the table ``documents`` of ``sf_dir``; returns the packed sequences.
+
+    Each stage's result is in ``output``, a new folder by default in the shared work folder, under the stage's name.
+    """
+    out = output or f"{work_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for n, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{out}/{n}")
-        docs = spark.read.parquet(f"{out}/{n}")
+    for name, stage in STAGES:
+        folder = f"{out}/{name.replace(' ', '-')}"
+        stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs

@@ -221,8 +221,11 @@ def look_up(archive: Archive, urls: DataFrame, url: str = "url") -> DataFrame:
                 yield pa.RecordBatch.from_pylist([read_record(read(p["file"], p["offset"], p["length"])) for p in places[at : at + 200]], _RECORD_SCHEMA)
 
     found = hit.select("file", "offset", "length").mapInArrow(lines, "key string, file string, offset long, length long").join(wanted, "key", "left_semi")
-    # Neighbours in an archive are read by one task, in order.
-    places = found.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # Neighbours in an archive are read by one task, in order. The places are small and what they lead to is
+    # not, so their number of partitions is given, which keeps Spark from putting them into few tasks.
+    spark = urls.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    places = found.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return places.mapInArrow(records, _RECORD)
 
 

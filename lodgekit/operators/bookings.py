@@ -119,6 +119,40 @@ def quote_bookings(requests: DataFrame, rooms: DataFrame) -> DataFrame:
     )
 
 
+#: What the booking form shows for each status of ``booking_form_answers``.
+FORM_MESSAGES = {
+    "missing_fields": "Missing required fields: room_id, start_date, end_date",
+    "invalid_dates": "Check-out date must be after the check-in date.",
+    "conflict": "Room not available for the selected dates.",
+    "room_not_found": "Room not found.",
+    "too_large": "Server Error",
+}
+
+
+def booking_form_answers(requests: DataFrame, rooms: DataFrame, bookings: DataFrame) -> DataFrame:
+    """What the booking form needs per request: stored bookings in the way, nights, total, status and the message to show.
+
+    The quote is given on a conflict too. Requests that fail the input checks have neither conflicts nor a quote.
+    """
+    t = typed_requests(distinct_requests(requests)).select("request_id", "room_id", "start", "end", "input_status")
+    hits = booking_conflicts(requests, bookings).groupBy("request_id").agg(F.sort_array(F.collect_list("booking_id")).alias("ids"))
+    x = t.join(rooms.select(F.col("id").alias("room_id"), "price_per_night"), "room_id", "left").join(hits, "request_id", "left")
+    sound = F.col("input_status").isNull()
+    nights = F.when(sound, F.datediff("end", "start"))
+    x = x.withColumn("nights", nights).withColumn("conflict_ids", F.coalesce(F.when(sound, F.col("ids")), F.array().cast("array<bigint>")))
+    total = exact_total(F.col("price_per_night"), F.col("nights"))
+    status = (
+        F.when(~sound, F.col("input_status"))
+        .when(F.size("conflict_ids") > 0, "conflict")
+        .when(F.col("price_per_night").isNull(), "room_not_found")
+        .when(~fits_money(total), "too_large")
+        .otherwise("ok")
+    )
+    messages = F.create_map(*(F.lit(x) for pair in FORM_MESSAGES.items() for x in pair))
+    x = x.withColumn("status", status)
+    return x.select("request_id", "status", F.try_element_at(messages, F.col("status")).alias("message"), "conflict_ids", "nights", F.when(fits_money(total), total.cast("decimal(10,2)")).alias("total_price"))
+
+
 def _fold_partition_fn():
     """The per-partition admission pass, built as a closure so executors receive it by value.
 

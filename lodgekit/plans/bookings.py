@@ -30,6 +30,12 @@ def quote_bookings(spark: SparkSession, base: str) -> DataFrame:
     return B.quote_bookings(t.booking_requests, t.rooms)
 
 
+def booking_request_quotes_with_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Per request the stored bookings in the way, the quote and the message that the booking form shows."""
+    t = Tables(spark, base)
+    return B.booking_form_answers(t.booking_requests, t.rooms, t.bookings)
+
+
 def admission_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """Full admission outcomes (with request fields) of every distinct request."""
     use_utc(spark)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from lodgekit.operators import catalog as C
 from lodgekit.operators import maintenance as M
+from lodgekit.operators import users as U
 from lodgekit.operators.similarity import similar_hotels
-from lodgekit.plans.shared import Decided, Open, run_job
+from lodgekit.plans.shared import Decided, Open, outcomes_of, run_job
 from lodgekit.session import use_utc, work_dir
 from lodgekit.sources import Tables, publish, write_run
 
@@ -136,23 +137,28 @@ def load_core_tables(spark: SparkSession, base: str, output: str | None = None)
     return M.load_summary(checked)
 
 
-def delete_users_job(spark: SparkSession, base: str, user_ids: DataFrame, output: str | None = None) -> DataFrame:
-    """Delete the listed accounts and their bookings; with ``output`` publish users and bookings together."""
+def delete_users(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Delete the accounts named in ``account_deletions`` and their bookings; with ``output`` publish both tables together.
+
+    Returns each deleted account, of all runs, with the number of bookings removed.
+    """
     t = Tables(spark, base, output)
-    outcomes, users, bookings = M.delete_users(t.users, t.bookings, user_ids)
-    if output:
-        work_dir(spark)
-        outcomes = outcomes.checkpoint()
+    outcomes, users, bookings = M.delete_users(t.users, t.bookings, t.account_deletions.select("user_id"))
+    if not output:
+        return outcomes
+    work_dir(spark)
+    outcomes = outcomes.checkpoint()
+    if not outcomes.isEmpty():
         last = {name: t.last_id(name) for name in ("users", "bookings")}
-        publish(spark, output, t.published, {"users": users, "bookings": bookings}, {"outcomes/delete_users_job": outcomes}, t.read, last)
-    return outcomes
+        publish(spark, output, t.published, {"users": users, "bookings": bookings}, {"outcomes/delete_users": outcomes}, t.read, last)
+    earlier = outcomes_of(Tables(spark, base, output), "delete_users")
+    return outcomes if earlier is None else earlier
 
 
-def users_by_email(spark: SparkSession, base: str, emails: DataFrame) -> DataFrame:
-    """Resolve attempted login emails (a one-column DataFrame) to user id and role."""
-    from lodgekit.operators.users import users_by_email as lookup
-
-    return lookup(Tables(spark, base).users, emails)
+def users_by_email(spark: SparkSession, base: str) -> DataFrame:
+    """Resolve the emails of all login attempts to user id and role."""
+    t = Tables(spark, base)
+    return U.users_by_email(t.users, t.login_attempts.select("email"))
 
 
 def hotel_markers(spark: SparkSession, base: str) -> DataFrame:
@@ -163,6 +169,14 @@ def hotel_markers(spark: SparkSession, base: str) -> DataFrame:
 
 # Reference SQL (DuckDB, tables as views under their names) for tests of the queries above.
 
+EXACT_LOGIN_MATCHES_SQL = """
+SELECT DISTINCT a.email, u.id AS user_id, u.role FROM login_attempts a JOIN users u ON u.email = a.email"""
+
+BOOKINGS_OF_DELETED_ACCOUNTS_SQL = """
+SELECT u.id AS user_id, CAST(count(b.id) AS BIGINT) AS bookings_removed
+FROM users u LEFT JOIN bookings b ON b.user_id = u.id
+WHERE u.id IN (SELECT user_id FROM account_deletions) GROUP BY u.id"""
+
 ALL_HOTELS_SQL = "SELECT id, name, location, description, created_at AT TIME ZONE 'UTC' AS created_at FROM hotels"
 
 ROOMS_OF_LISTED_HOTELS_SQL = """

@@ -54,6 +54,8 @@ SCHEMAS: dict[str, str] = {
         "request_id BIGINT, ts TIMESTAMP, user_id BIGINT, hotel_id STRING, "
         "comment_text STRING, ratings STRING"
     ),
+    "account_deletions": "request_id BIGINT, ts TIMESTAMP, user_id BIGINT",
+    "login_attempts": "request_id BIGINT, ts TIMESTAMP, email STRING",
     "intent_responses": ("request_id BIGINT, ts TIMESTAMP, raw STRING"),
     "booking_events": (
         "delivery_tag BIGINT, received_at TIMESTAMP, value STRING"

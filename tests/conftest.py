@@ -11,6 +11,7 @@ local_session = __import__("lodgekit.session", fromlist=["local_session"]).local
 TABLES = [
     "users", "hotels", "rooms", "bookings", "comments", "booking_requests", "search_log", "catalog_changes",
     "registrations", "comment_requests", "intent_responses", "booking_events",
+    "account_deletions", "login_attempts", "geocodes",
 ]
 
 

@@ -134,6 +134,79 @@ def test_room_history_equals_a_loop(spark, scale):
     assert len(got) == len(want) and set(map(tuple, got)) == want
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_shared_store_equals_loops_over_the_logs(spark, scale, tmp_path):
+    from lodgekit.plans import store_update
+    from test_models import registration_model
+
+    base, out = data_dir(scale), str(tmp_path / "out")
+    m = Model(spark, base, lambda c: ("new", c.request_id))
+    users, hotels, rooms = (pdf(spark, base, n) for n in ("users", "hotels", "rooms"))
+    for b in pdf(spark, base, "bookings").itertuples():
+        m.stays.setdefault(b.room_id, []).append((b.start_date, b.end_date, ("stored", b.user_id)))
+    logs = {n: pdf(spark, base, n).drop_duplicates("request_id").sort_values(["ts", "request_id"]) for n in ("registrations", "catalog_changes", "booking_requests", "account_deletions", "comment_requests")}
+    asker = dict(zip(logs["booking_requests"]["request_id"], logs["booking_requests"]["user_id"]))
+    reviews = {r.request_id: r.status for r in __import__("lodgekit.plans.reviews", fromlist=["x"]).comment_ingest_job(spark, base).collect()}
+    want, ends = {}, [pd.Timestamp.min, *map(pd.Timestamp, store_update.CUTS), pd.Timestamp.max]
+    for run, (a, b) in enumerate(zip(ends, ends[1:]), 1):
+        log = {n: df[(df["ts"] >= a) & (df["ts"] < b)] for n, df in logs.items()}
+        for i, status in registration_model(log["registrations"], users).items():
+            want["user", i] = (run, status)
+        new = log["registrations"][[want["user", i][1] == "accepted" for i in log["registrations"]["request_id"]]]
+        users = pd.concat([users, new.assign(id=-new["request_id"])[["id", "email", "role"]]])
+        m.role = dict(zip(users["id"], users["role"]))
+        for entity in ("hotel", "room"):
+            checks = change_model(log["catalog_changes"], users, hotels, rooms, entity)
+            m.failed = {i: s for i, s in checks.items() if s not in ("ok", "not_found")}
+            for c in log["catalog_changes"].astype(object).itertuples():
+                if c.entity == entity:
+                    want[entity, c.request_id] = (run, m.change(c))
+        for r in log["booking_requests"].astype(object).itertuples():
+            want["booking", r.request_id] = (run, m.book(r)[0])
+        for i in log["comment_requests"]["request_id"]:
+            want["comment", i] = (run, reviews[i])
+        for d in log["account_deletions"].itertuples():
+            want["deletion", d.request_id] = (run, "ok" if d.user_id in m.role else "not_found")
+            m.role.pop(d.user_id, None)
+            users = users[users["id"] != d.user_id]
+            for room, stays in m.stays.items():
+                m.stays[room] = [s for s in stays if (s[2][1] if isinstance(s[2], tuple) else asker[s[2]]) != d.user_id]
+
+    got = store_update.shared_store_update_job(spark, base, output=out)
+    assert {(r.source, r.request_id): (r.run, r.status) for r in got.collect()} == want and got.count() == len(want)
+    t = Tables(spark, base, out)
+    assert (t.users.count(), t.hotels.count(), t.rooms.count()) == (len(users), len(m.hotels), len(m.rooms))
+    assert t.bookings.count() == sum(map(len, m.stays.values()))
+    if scale == "odd":
+        assert rows_of_spark(store_update.shared_store_update_job(spark, base, output=out)) == rows_of_spark(got)
+        assert Tables(spark, base, out).published == t.published
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_booking_form_answers(spark, scale):
+    from lodgekit.plans import bookings
+
+    base = data_dir(scale)
+    price = {r.id: r.price_per_night for r in pdf(spark, base, "rooms").itertuples()}
+    stays = list(pdf(spark, base, "bookings").itertuples())
+    want = {}
+    for r in pdf(spark, base, "booking_requests").drop_duplicates("request_id").astype(object).itertuples():
+        s, e, room = day(text(r.start_date)), day(text(r.end_date)), text(r.room_id)
+        ids, nights, total = [], None, None
+        if not room or not text(r.start_date) or not text(r.end_date):
+            status, message = "missing_fields", "Missing required fields: room_id, start_date, end_date"
+        elif not s or not e or s >= e:
+            status, message = "invalid_dates", "Check-out date must be after the check-in date."
+        else:
+            ids, nights = sorted(b.id for b in stays if b.room_id == room and b.start_date < e and s < b.end_date), (e - s).days
+            total = price[room] * nights if room in price else None
+            status, message = ("conflict", "Room not available for the selected dates.") if ids else ("room_not_found", "Room not found.") if total is None else ("too_large", "Server Error") if abs(total) > MAX else ("ok", None)
+            total = total if total is not None and abs(total) <= MAX else None
+        want[r.request_id] = (status, message, ids, nights, total)
+    got = {r[0]: tuple(r)[1:] for r in bookings.booking_request_quotes_with_conflicts(spark, base).collect()}
+    assert got == want
+
+
 def test_latest_before_equals_a_search(spark, monkeypatch):
     from lodgekit.operators.ranking import latest_before
 

@@ -42,6 +42,11 @@ JOBS = {
     "operations_replay_job": operations.operations_replay_job,
     "similar_hotels_job": catalog.similar_hotels_job,
     "room_history_job": operations.room_history_job,
+    "missed_hotels_job": search.missed_hotels_job,
+    "first_come_cost_job": bookings.first_come_cost_job,
+    "nearby_offers_job": bookings.nearby_offers_job,
+    "double_booking_repair_job": bookings.double_booking_repair_job,
+    "account_erasure_job": catalog.account_erasure_job,
     "load_core_tables": catalog.load_core_tables,
     "hotel_details_refresh": catalog.hotel_details_refresh,
     "chat_intent_job": intents.chat_intent_job,

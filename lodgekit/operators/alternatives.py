@@ -13,29 +13,31 @@ from lodgekit.operators.ranking import positions_within
 FIRST_ROUND = 4
 
 
-def cheapest_free_rooms(wanted: DataFrame, rooms: DataFrame, stays: DataFrame) -> DataFrame:
+def cheapest_free_rooms(wanted: DataFrame, rooms: DataFrame, stays: DataFrame, within: str = "hotel_id", order: tuple[str, ...] = ("price_per_night",)) -> DataFrame:
     """For each row of ``wanted`` (``hotel_id, capacity, start_date, end_date``, each once) the cheapest free room that fits.
 
     Adds ``alternative_room_id`` and ``price_per_night``, ties by the smaller id; rows without such a room are left out.
     The rooms of a hotel are tried in rounds, cheapest first, and a row that has found one takes no further part.
+    Instead of hotels, rooms may be grouped by another column, ``within``, and tried in another ``order``.
     """
-    levels = wanted.select("hotel_id", F.col("capacity").alias("level")).distinct()
-    fitting = rooms.select(F.col("id").alias("alternative_room_id"), "hotel_id", "price_per_night", "capacity").join(levels, "hotel_id").where("capacity >= level")
-    place = fitting.withColumn("place", F.struct("hotel_id", "level")).drop("hotel_id", "level", "capacity")
-    ranked = positions_within(place, "place", [F.asc("price_per_night"), F.asc("alternative_room_id")])
+    like = [within, "capacity", "start_date", "end_date"]
+    levels = wanted.select(within, F.col("capacity").alias("level")).distinct()
+    fitting = rooms.withColumn("alternative_room_id", F.col("id")).join(levels, within).where("capacity >= level")
+    place = fitting.select(F.struct(within, "level").alias("place"), "alternative_room_id", *dict.fromkeys(["price_per_night", *order]))
+    ranked = positions_within(place, "place", [F.asc(c) for c in (*order, "alternative_room_id")])
     spans = stay_span(stays).withColumnRenamed("room_id", "alternative_room_id")
-    ranked = ranked.join(spans, "alternative_room_id", "left").checkpoint()
+    ranked = ranked.select("place", "alternative_room_id", "price_per_night", "position").join(spans, "alternative_room_id", "left").checkpoint()
     gaps, most = free_gap_buckets(stays).checkpoint(), ranked.agg(F.max("position")).first()[0] or 0
 
-    open_, found, tried = wanted.withColumn("place", F.struct("hotel_id", "capacity")).checkpoint(), [], 0
+    open_, found, tried = wanted.withColumn("place", F.struct(within, "capacity")).checkpoint(), [], 0
     while tried < most and not open_.isEmpty():
         upto = 2 * tried or FIRST_ROUND
         candidates = spread_before_expansion(open_, "place", "start_date").join(ranked.where((F.col("position") > tried) & (F.col("position") <= upto)), "place")
         free = mark_free(candidates, None, gaps, key="alternative_room_id", lo="start_date", hi="end_date").where("free")
         first = F.min_by(F.struct("alternative_room_id", "price_per_night"), "position").alias("room")
-        answered = free.groupBy("hotel_id", "capacity", "start_date", "end_date").agg(first).select("hotel_id", "capacity", "start_date", "end_date", "room.*").checkpoint()
+        answered = free.groupBy(like).agg(first).select(*like, "room.*").checkpoint()
         found.append(answered)
-        open_ = open_.join(answered, ["hotel_id", "capacity", "start_date", "end_date"], "left_anti").checkpoint()
+        open_ = open_.join(answered, like, "left_anti").checkpoint()
         tried = upto
     every = wanted.limit(0).selectExpr("*", "CAST(NULL AS BIGINT) AS alternative_room_id", "CAST(NULL AS DECIMAL(10,2)) AS price_per_night")
     for answered in found:

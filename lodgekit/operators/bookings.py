@@ -272,7 +272,8 @@ def admit_bookings(
     """Admit or reject each distinct request in arrival order.
 
     Returns request_id, ts, user_id, room_id, start_date, end_date, status,
-    total_price and booking_id. New booking ids are ``first_new_id +
+    total_price, booking_id and eligible: whether the request would be accepted
+    if there were no other. New booking ids are ``first_new_id +
     request_id``: distinct, above every stored id when ``first_new_id`` is
     the stored maximum, and the same on every run. Without it the stored
     maximum is read from ``bookings``.
@@ -303,6 +304,7 @@ def admit_bookings(
         status.alias("status"),
         F.when(accepted, F.col("total").cast("decimal(10,2)")).alias("total_price"),
         F.when(accepted, F.lit(first_new_id).cast("bigint") + F.col("request_id")).alias("booking_id"),
+        (F.col("pre_status").isNull() & (F.col("free_status") == "accepted")).alias("eligible"),
     )
 
 

@@ -92,17 +92,17 @@ def refresh_hotel_details(
 
 
 def hotel_markers(hotels: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Place hotels on a map from a caller's geocoding table ``(address, rank, lat, lng)``.
+    """Place hotels on a map from a geocoding table ``(geocode_id, address, rank, lat, lng)``: ``hotel_id, title, lat, lng``.
 
     The lookup text is the location, or the name when the location is
-    empty. The best-ranked hit (ties by coordinates) wins; misses drop out.
+    empty. The best-ranked hit (ties by the smallest id) wins; misses drop out.
     """
     best = gazetteer.groupBy("address").agg(
-        F.min_by(F.struct("lat", "lng"), F.struct("rank", "lat", "lng")).alias("hit")
+        F.min_by(F.struct("lat", "lng"), F.struct("rank", "geocode_id")).alias("hit")
     )
     lookup = F.coalesce(F.nullif(F.col("location"), F.lit("")), F.col("name"))
     return (
-        hotels.select(F.col("id").alias("hotel_id"), "name", lookup.alias("address"))
+        hotels.select(F.col("id").alias("hotel_id"), F.col("name").alias("title"), lookup.alias("address"))
         .join(best, "address", "inner")
-        .select("hotel_id", "name", "address", F.col("hit.lat").alias("lat"), F.col("hit.lng").alias("lng"))
+        .select("hotel_id", "title", F.col("hit.lat").alias("lat"), F.col("hit.lng").alias("lng"))
     )

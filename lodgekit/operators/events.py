@@ -38,6 +38,13 @@ def _int_field(v: Column, key: str) -> Column:
     return F.when(F.schema_of_variant(f).rlike(_INTEGER_TYPES), F.try_variant_get(f, "$", "bigint"))
 
 
+def message_user(value: Column) -> Column:
+    """The user of a well-formed message, else NULL."""
+    v = parsed(value)
+    ids = [_int_field(v, k) for k in ("id", "room_id", "user_id")]
+    return F.when(is_json_object(v) & ids[0].isNotNull() & ids[1].isNotNull(), ids[2])
+
+
 def decode_booking_events(events: DataFrame) -> DataFrame:
     """Every delivery with ``well_formed`` and the decoded booking fields (NULL when absent or unparsable)."""
     x = events.withColumn("_v", parsed(F.col("value")))

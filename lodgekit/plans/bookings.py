@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgekit.operators import bookings as B
 from lodgekit.operators import events as E
+from lodgekit.operators.admission_cost import first_come_cost
 from lodgekit.operators.alternatives import conflict_alternatives
 from lodgekit.operators.attribution import attribute_bookings
+from lodgekit.operators.catalog import hotel_markers
+from lodgekit.operators.nearby import nearby_offers
+from lodgekit.operators.repair import double_booking_moves, with_new_rooms
 from lodgekit.plans.shared import Decided, Open, run_job
 from lodgekit.session import use_utc, work_dir
-from lodgekit.sources import Tables
+from lodgekit.sources import Tables, TablesChanged, publish
 
 
 def validate_bookings(spark: SparkSession, base: str) -> DataFrame:
@@ -90,6 +95,47 @@ def conflict_alternatives_job(spark: SparkSession, base: str) -> DataFrame:
     return conflict_alternatives(outcomes, t.rooms, t.bookings.unionByName(B.accepted_bookings(outcomes)))
 
 
+def nearby_offers_job(spark: SparkSession, base: str) -> DataFrame:
+    """Offers guests whose hotel is full for their dates a room in the nearest hotel on the map that has one."""
+    work_dir(spark)
+    outcomes, t = admission_outcomes(spark, base).checkpoint(), Tables(spark, base)
+    stays = t.bookings.unionByName(B.accepted_bookings(outcomes))
+    full = conflict_alternatives(outcomes, t.rooms, stays).where("alternative_room_id IS NULL").select("request_id")
+    asked = outcomes.select("request_id", "room_id", "start_date", "end_date").join(full, "request_id")
+    lost = asked.join(t.rooms.select(F.col("id").alias("room_id"), "hotel_id", "capacity"), "room_id").drop("room_id")
+    return nearby_offers(lost, t.rooms, stays, hotel_markers(t.hotels, t.geocodes))
+
+
+def first_come_cost_job(spark: SparkSession, base: str) -> DataFrame:
+    """Nights and revenue that each room loses because requests are admitted in order of arrival."""
+    work_dir(spark)
+    return first_come_cost(admission_outcomes(spark, base).checkpoint(), Tables(spark, base).rooms)
+
+
+def double_booking_repair_job(spark: SparkSession, base: str, as_of: str = "2024-01-01", output: str | None = None) -> DataFrame:
+    """Moves double-booked stays from ``as_of`` on to free rooms of their hotels; returns the stays that had to move.
+
+    With ``output`` the table ``bookings`` is published with the new rooms. A later run
+    tries the stays again for which there was no room.
+    """
+    use_utc(spark)
+    work_dir(spark)
+    while True:
+        t = Tables(spark, base, output)
+        bookings = t.bookings
+        moves = double_booking_moves(bookings, t.rooms, as_of)
+        if not output:
+            return moves
+        moves = moves.checkpoint()
+        if moves.where("new_room_id IS NOT NULL").isEmpty():
+            return moves
+        try:
+            publish(spark, output, t.published, {"bookings": with_new_rooms(bookings, moves)}, {"outcomes/double_booking_repair_job": moves}, t.read)
+            return moves
+        except TablesChanged:
+            continue
+
+
 def booking_history_job(spark: SparkSession, base: str, user_ids: list[int] | None = None) -> DataFrame:
     """Every user's bookings, latest check-in first."""
     t = Tables(spark, base)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from lodgekit.operators import catalog as C
 from lodgekit.operators import maintenance as M
 from lodgekit.operators import users as U
+from lodgekit.operators.erasure import TABLES, erase_accounts
 from lodgekit.operators.similarity import similar_hotels
 from lodgekit.plans.shared import Decided, Open, outcomes_of, run_job
 from lodgekit.session import use_utc, work_dir
-from lodgekit.sources import Tables, publish, write_run
+from lodgekit.sources import Tables, TablesChanged, publish, write_run
 
 DETAILS_AS_OF = "2024-07-01 00:00:00"
 
@@ -155,6 +156,37 @@ def delete_users(spark: SparkSession, base: str, output: str | None = None) -> D
     return outcomes if earlier is None else earlier
 
 
+def account_erasure_job(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Erase the accounts named in ``account_deletions`` from all tables, logs and queue messages included.
+
+    Returns the number of erased rows per account and table. With ``output`` the tables without them are
+    published there in one step, and counts are of all runs. The logs are tables of that folder from then on, so
+    later requests are added there. ``base`` and the folders of earlier versions stay as they
+    are: remove them once nobody reads them any more.
+    """
+    use_utc(spark)
+    work_dir(spark)
+    asked = Tables(spark, base).account_deletions.select("user_id").distinct()
+    while True:
+        t = Tables(spark, base, output)
+        # An account that another job has deleted from the shared tables may still be in the logs.
+        known = Tables(spark, base).users.unionByName(t.users) if output else t.users
+        accounts = known.select(F.col("id").alias("user_id"), "email").distinct().join(asked, "user_id", "left_semi").checkpoint()
+        counts, left = erase_accounts({name: getattr(t, name) for name in TABLES}, accounts)
+        if not output:
+            return counts
+        counts = counts.checkpoint()
+        if not counts.isEmpty():
+            changed = {r.table_name for r in counts.select("table_name").distinct().collect()}
+            last = {name: t.last_id(name) for name in ("users", "bookings")}
+            try:
+                publish(spark, output, t.published, {n: df for n, df in left.items() if n in changed}, {"outcomes/account_erasure_job": counts}, t.read, last)
+            except TablesChanged:
+                continue
+        every = outcomes_of(Tables(spark, base, output), "account_erasure_job")
+        return counts if every is None else every.groupBy("user_id", "table_name").agg(F.sum("row_count").alias("row_count"))
+
+
 def users_by_email(spark: SparkSession, base: str) -> DataFrame:
     """Resolve the emails of all login attempts to user id and role."""
     t = Tables(spark, base)
@@ -187,6 +219,11 @@ FIRST_SIX_HOTELS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS position, id, name, location, description
 FROM hotels ORDER BY id LIMIT 6"""
 
+HOTEL_POSITIONS_SQL = """
+SELECT h.id AS hotel_id, h.name AS title, g.lat, g.lng
+FROM hotels h JOIN geocodes g ON g.address = coalesce(nullif(h.location, ''), h.name)
+QUALIFY row_number() OVER (PARTITION BY h.id ORDER BY g.rank, g.geocode_id) = 1"""
+
 HOTELS_WITHOUT_ROOMS_SQL = """
 SELECT h.id AS hotel_id, h.name, h.location, h.created_at AT TIME ZONE 'UTC' AS created_at FROM hotels h
 WHERE NOT EXISTS (SELECT 1 FROM rooms r WHERE r.hotel_id = h.id)"""

@@ -48,3 +48,59 @@ def test_texts_are_whole(spark):
 
 def test_empty_table(spark):
     assert packing.pack_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def plain_best_fit(sizes, capacities, cost):
+    """Looks at every open bin for every item; of equals it takes the one that was filled last."""
+    room, contents, filled, left = [], [], [], sum(sizes)
+    for time, i in enumerate(sorted(range(len(sizes)), key=lambda i: -sizes[i])):
+        size = sizes[i]
+        fits = [b for b in range(len(room)) if room[b] >= size]
+        if fits:
+            at = min(fits, key=lambda b: (room[b], -filled[b]))
+        else:
+            at = len(room)
+            # The least cost per unit that the bin can be filled with.
+            room.append(min((c for c in capacities if c >= size), key=lambda c: cost(c) / max(1, min(c, left))))
+            contents.append([])
+            filled.append(time)
+        room[at] -= size
+        filled[at] = time
+        contents[at].append(size)
+        left -= size
+    return sorted(sorted(b) for b in contents)
+
+
+def partitions(items):
+    if not items:
+        yield []
+        return
+    for rest in partitions(items[1:]):
+        yield [[items[0]], *rest]
+        for k in range(len(rest)):
+            yield [*rest[:k], [items[0], *rest[k]], *rest[k + 1:]]
+
+
+def packed(sizes, capacities, cost):
+    bins, _, capacity = packing.pack(np.array(sizes, np.int64), capacities, cost)
+    contents = sorted(sorted(s for s, at in zip(sizes, bins) if at == b) for b in set(bins.tolist()))
+    return contents, sum(cost(int(capacity[list(bins).index(b)])) for b in set(bins.tolist()))
+
+
+def test_equals_plain_best_fit():
+    draw = random.Random(7)
+    for _ in range(300):
+        sizes = [draw.randint(1, 64) for _ in range(draw.randint(1, 60))]
+        cost = draw.choice([packing.attention_cost, lambda c: c, lambda c: c**1.5, lambda c: 30 + c])
+        assert packed(sizes, (16, 32, 64), cost)[0] == plain_best_fit(sizes, (16, 32, 64), cost)
+
+
+def test_cost_is_close_to_the_best_of_all_packings():
+    draw, ratios = random.Random(11), []
+    cost = lambda c: 8 + c
+    for _ in range(60):
+        sizes = [draw.randint(1, 64) for _ in range(draw.randint(1, 7))]
+        price = lambda total: min(cost(c) for c in (16, 32, 64) if c >= total)
+        best = min(sum(price(sum(b)) for b in p) for p in partitions(sizes) if all(sum(b) <= 64 for b in p))
+        ratios.append(packed(sizes, (16, 32, 64), cost)[1] / best)
+    assert min(ratios) >= 1 and max(ratios) <= 1.5 and sum(ratios) / len(ratios) <= 1.05, (max(ratios), sum(ratios) / len(ratios))

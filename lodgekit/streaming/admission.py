@@ -6,9 +6,8 @@ micro-batch reads only those of its own rooms. A request that was decided before
 recognized by its id, so a repeated delivery changes nothing. Within a micro-batch the
 order is ``(ts, request_id)``; a later one always comes after an earlier one.
 
-A micro-batch reads only what earlier ones have committed, so one that is
-replayed after a failure decides the same. Decisions, accepted bookings and
-their queue messages are each written once.
+The decisions of a micro-batch are written first, and once. Its stays and queue
+messages follow from what was written, also when it is replayed after a failure.
 """
 
 from __future__ import annotations
@@ -27,13 +26,15 @@ from lodgekit.streaming.common import (
     MergedTable,
     default_output,
     distinct_requests_stream,
-    read_batches,
     run_until_caught_up,
     start_stream,
     write_batch,
 )
 
-OUTCOME_SCHEMA = "request_id bigint, status string, total_price decimal(10,2), booking_id bigint"
+DECISION_SCHEMA = (
+    "request_id bigint, ts timestamp, user_id bigint, room_id bigint, start_date date, end_date date, "
+    "status string, total_price decimal(10,2), booking_id bigint"
+)
 STAY_SCHEMA = "room_id bigint, start_date date, end_date date"
 NOTIFICATION_SCHEMA = (
     "room_id bigint, start_date date, end_date date, user_id bigint, total_price decimal(10,2), created_at timestamp, "
@@ -41,23 +42,28 @@ NOTIFICATION_SCHEMA = (
 )
 
 
+def _decisions(spark: SparkSession, out: str) -> MergedTable:
+    return MergedTable(spark, f"{out}/decisions", DECISION_SCHEMA)
+
+
+def _notifications(spark: SparkSession, out: str) -> MergedTable:
+    return MergedTable(spark, f"{out}/notifications", NOTIFICATION_SCHEMA)
+
+
 def _admission(spark: SparkSession, base: str, out: str) -> Callable[[DataFrame, int], None]:
     """What admission does with a micro-batch of requests that no earlier one had."""
     users, rooms, stored = (load_table(spark, base, n) for n in ("users", "rooms", "bookings"))
     first_new_id = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     columns = ["room_id", "start_date", "end_date"]
     stays = MergedTable(spark, f"{out}/stays", STAY_SCHEMA, start=lambda: stored.select(columns), key="room_id")
+    decisions = _decisions(spark, out)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        taken = stays.before(batch_id, batch.select("room_id"))
-        outcomes = admit_bookings(batch, users, rooms, taken, first_new_id).persist()
-        accepted = accepted_bookings(outcomes)
+        outcomes = admit_bookings(batch, users, rooms, stays.before(batch_id, batch.select("room_id")), first_new_id)
+        accepted = accepted_bookings(decisions.add(outcomes.drop("eligible"), batch_id))
         stays.add(accepted.select(columns), batch_id)
-        write_batch(accepted, f"{out}/bookings", batch_id)
         write_batch(encode_booking_events(accepted), f"{out}/events", batch_id)
-        write_batch(outcomes.select("request_id", "status", "total_price", "booking_id"), f"{out}/decisions", batch_id)
-        outcomes.unpersist()
         batch.unpersist()
 
     return on_batch
@@ -76,15 +82,20 @@ def booking_admission_stream(
 ) -> DataFrame:
     """Admit the request stream under ``base`` until caught up; returns every decision so far.
 
-    ``output`` holds the checkpoint and sinks (``decisions``, ``bookings``
-    and ``events``); calling again with the same ``output`` resumes where
+    ``output`` holds the checkpoint, the decisions and the queue ``events``; ``admitted``
+    reads the accepted bookings. Calling again with the same ``output`` resumes where
     the previous run stopped. Without it, a fresh folder under the session's
     work folder is used. ``source`` replaces the file stream of requests.
     """
     use_utc(spark)
     out = output or default_output(spark, "booking_admission_stream", base)
     run_until_caught_up(_requests(spark, base, max_files_per_trigger, source), f"{out}/checkpoint", _admission(spark, base, out))
-    return read_batches(spark, f"{out}/decisions", OUTCOME_SCHEMA).drop("batch_id")
+    return _decisions(spark, out).rows().select("request_id", "status", "total_price", "booking_id")
+
+
+def admitted(spark: SparkSession, output: str) -> DataFrame:
+    """Every booking that the stream has accepted so far, as rows of the bookings table."""
+    return accepted_bookings(_decisions(spark, output).rows())
 
 
 def start_admission(spark: SparkSession, base: str, output: str, every: str = "1 second", source: DataFrame | None = None) -> StreamingQuery:
@@ -108,16 +119,18 @@ def start_notifications(spark: SparkSession, base: str, output: str, every: str
     rooms = load_table(spark, base, "rooms").select(F.col("id").alias("room_id"), "room_number", "hotel_id")
     hotels = load_table(spark, base, "hotels").select(F.col("id").alias("hotel_id"), F.col("name").alias("hotel_name"))
 
+    sent = _notifications(spark, output)
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         named = batch.join(rooms, "room_id", "left").join(hotels, "hotel_id", "left")
-        write_batch(named.select(*(c.split()[0] for c in NOTIFICATION_SCHEMA.split(", "))), f"{output}/notifications", batch_id)
+        sent.add(named.select(*(c.split()[0] for c in NOTIFICATION_SCHEMA.split(", "))), batch_id)
 
     return start_stream(first, f"{output}/notification-checkpoint", on_batch, every)
 
 
 def notifications(spark: SparkSession, output: str) -> DataFrame:
     """Every notification so far."""
-    return read_batches(spark, f"{output}/notifications", NOTIFICATION_SCHEMA).drop("batch_id")
+    return _notifications(spark, output).rows()
 
 
 def booking_notification_service(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from lodgekit.operators.events import EVENT_FIELDS, decode_booking_events, malfo
 from lodgekit.operators.occupancy import DEFAULT_HORIZON_DAYS
 from lodgekit.session import use_utc
 from lodgekit.sources import load_stream, load_table
-from lodgekit.streaming.common import MergedTable, default_output, read_batches, run_until_caught_up, write_batches
+from lodgekit.streaming.common import MergedTable, default_output, run_until_caught_up, write_batches
 
 COPY_SCHEMA = (
     "booking_id bigint, user_id bigint, room_id bigint, start_date date, end_date date, "
@@ -60,6 +60,10 @@ def _copies(spark: SparkSession, folder: str) -> MergedTable:
     return MergedTable(spark, folder, COPY_SCHEMA, merge_copies)
 
 
+def _quarantine(spark: SparkSession, out: str) -> MergedTable:
+    return MergedTable(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)
+
+
 def _events(spark: SparkSession, base: str, max_files_per_trigger: int | None, source: DataFrame | None) -> DataFrame:
     raw = source if source is not None else load_stream(spark, base, "booking_events", max_files_per_trigger)
     return decode_booking_events(raw)
@@ -74,14 +78,14 @@ def booking_event_consumer(
 ) -> DataFrame:
     """Consume the queue until caught up; returns the notification log (one row per booking).
 
-    Malformed messages go, with their tag and receipt time, to ``output/quarantine``.
+    Malformed messages are set aside with their tag and receipt time, see ``quarantined``.
     ``source`` replaces the file stream under ``base`` (for example
     ``sources.broker_booking_events`` over a broker stream).
     """
     use_utc(spark)
     out = output or default_output(spark, "booking_event_consumer", base)
     log = _copies(spark, f"{out}/notifications")
-    results = {f"{out}/quarantine": malformed_messages, log: lambda df: merge_copies(delivered_copies(df))}
+    results = {_quarantine(spark, out): malformed_messages, log: lambda df: merge_copies(delivered_copies(df))}
     run_until_caught_up(
         _events(spark, base, max_files_per_trigger, source), f"{out}/checkpoint", lambda df, b: write_batches(df, results, b)
     )
@@ -192,7 +196,7 @@ def occupancy_stream(
 
 def quarantined(spark: SparkSession, output: str) -> DataFrame:
     """Malformed deliveries a consumer run set aside."""
-    return read_batches(spark, f"{output}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")
+    return _quarantine(spark, output).rows()
 
 
 # Reference SQL (DuckDB, tables as views under their names) for tests of the consumer's final result.

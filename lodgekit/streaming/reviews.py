@@ -9,7 +9,7 @@ from lodgekit.functions.jsonvals import RATING_KEYS
 from lodgekit.operators.reviews import accepted_comments, ingest_comments, typed_comments
 from lodgekit.session import use_utc
 from lodgekit.sources import load_stream, load_table
-from lodgekit.streaming.common import MergedTable, default_output, read_batches, run_until_caught_up, write_batch
+from lodgekit.streaming.common import MergedTable, default_output, run_until_caught_up
 
 OUTCOME_SCHEMA = (
     "request_id bigint, status string, _id string, hotel_id bigint, user_id bigint, comment_text string, "
@@ -31,20 +31,15 @@ def comment_ingest_stream(
 ) -> DataFrame:
     """Ingest posted reviews until caught up; returns every outcome so far.
 
-    Accepted reviews are appended to ``output/comments``, one folder per micro-batch.
+    ``operators.reviews.accepted_comments`` makes rows of the review store from them.
     """
     use_utc(spark)
     out = output or default_output(spark, "comment_ingest_stream", base)
     outcomes = ingest_comments(_requests(spark, base, max_files_per_trigger, source))
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        write_batch(df, f"{out}/outcomes", batch_id)
-        write_batch(accepted_comments(df), f"{out}/comments", batch_id)
-        df.unpersist()
-
-    run_until_caught_up(outcomes, f"{out}/checkpoint", on_batch)
-    return read_batches(spark, f"{out}/outcomes", OUTCOME_SCHEMA).drop("batch_id")
+    decided = MergedTable(spark, f"{out}/outcomes", OUTCOME_SCHEMA)
+    run_until_caught_up(outcomes, f"{out}/checkpoint", lambda df, b: decided.add(df, b))
+    return decided.rows()
 
 
 def _partial_aggs() -> list:

@@ -49,6 +49,8 @@ def test_admission_stream_survives_restart(spark):
     want = PB.booking_admission_job(spark, data_dir("sf0.001"))
     assert 0 < first < got.count()
     same(got, want)
+    accepted = want.where("status = 'accepted'")
+    same(admission.admitted(spark, out).selectExpr("id AS booking_id", "total_price"), accepted.select("booking_id", "total_price"))
 
 
 def in_files(name, order, count):
@@ -76,7 +78,8 @@ def test_late_batches_read_no_more_than_early_ones(spark, monkeypatch):
 
     def spy(self, batch_id, keys=None):
         rows = before(self, batch_id, keys)
-        read.append(len({f.rpartition("/")[0] for f in rows.inputFiles() if "/merged/" not in f}))
+        if keys is not None:
+            read.append(len({f.rpartition("/")[0] for f in rows.inputFiles() if "/batch_id=" in f}))
         return rows
 
     monkeypatch.setattr(common.MergedTable, "before", spy)
@@ -97,6 +100,29 @@ def test_late_batches_read_no_more_than_early_ones(spark, monkeypatch):
     same(events.booking_event_rate(spark, src, max_files_per_trigger=1), E.event_rate(decoded))
 
 
+@pytest.mark.parametrize("key", [None, "id"])
+def test_merged_table_keeps_every_row_once(spark, monkeypatch, key, tmp_path):
+    """Eleven micro-batches merged in pairs, so on three levels; each adds its own number twice."""
+    from lodgekit.streaming import common
+
+    monkeypatch.setattr(common, "MERGE_EVERY", 2)
+    stored = spark.createDataFrame([(-1,), (None,)], "id bigint")
+    table = common.MergedTable(spark, str(tmp_path / "t"), "id bigint", start=lambda: stored, key=key)
+    ids = lambda df: sorted((r.id for r in df.collect()), key=lambda i: (i is not None, i))
+    assert ids(table.rows()) == [None, -1]
+    for b in range(11):
+        earlier = [None, -1] + [i for i in range(b) for _ in range(2)]
+        before = table.before(b)
+        assert ids(before) == earlier
+        # The copy of the first rows, and at most one folder a level.
+        assert len({f.partition("/attempt=")[0] for f in before.inputFiles()}) <= 1 + b.bit_length()
+        for _ in range(2):
+            assert ids(table.add(spark.createDataFrame([(b,), (b,)], "id bigint"), b)) == [b, b]
+        assert ids(table.rows()) == earlier + [b, b]
+    wanted = spark.createDataFrame([(3,), (10,)], "id bigint")
+    assert ids(table.before(11, wanted).join(wanted, "id")) == [3, 3, 10, 10]
+
+
 def test_notifications_survive_stops_on_either_side(spark):
     src, add = in_files("booking_requests", ["ts", "request_id"], 3)
     out = tempfile.mkdtemp(prefix="lodgekit-stream-out-")

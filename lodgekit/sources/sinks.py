@@ -95,6 +95,20 @@ def _write_version(spark: SparkSession, root: str, new: Published) -> bool:
     return True
 
 
+#: So many parts of a table, or merged parts of the same level, are merged into one.
+MERGE_PARTS = 32
+
+
+def _with_merged_parts(spark: SparkSession, root: str, name: str, folders: list[str]) -> list[str]:
+    """The folders of a table, with those of a level merged into one of the next level once there are many."""
+    level, kind = 0, "/part="
+    while len(many := [f for f in folders if kind in f]) >= MERGE_PARTS:
+        level += 1
+        kind = f"/merged={level}-"
+        folders = [f for f in folders if f not in many] + [write_table(read_folders(spark, many), f"{root}/{name}{kind}{new_run()}")]
+    return folders
+
+
 def publish(
     spark: SparkSession,
     root: str,
@@ -110,6 +124,7 @@ def publish(
     ``before`` is the version that the job began with, ``read`` the tables it
     read. If another job has changed one of these, or one that is replaced,
     nothing is published and TablesChanged is raised; other changes are kept.
+    Of the many parts that runs add to a table over time, a reader meets only a few.
     """
     run, root = run_id or new_run(), root.rstrip("/")
     snapshots = {n: [write_table(df, f"{root}/{n}/snapshot={run}")] for n, df in replaced.items()}
@@ -120,7 +135,7 @@ def publish(
         if moved:
             raise TablesChanged(f"changed since this run began: {', '.join(sorted(moved))}")
         tables = {**now.tables, **snapshots}
-        tables |= {n: tables.get(n, []) + folders for n, folders in parts.items()}
+        tables |= {n: _with_merged_parts(spark, root, n, tables.get(n, []) + folders) for n, folders in parts.items()}
         ids = {n: max(i, now.last_ids.get(n, 0)) for n, i in (last_ids or {}).items()}
         if _write_version(spark, root, Published(now.version + 1, tables, {**now.last_ids, **ids})):
             return

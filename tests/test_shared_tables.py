@@ -94,3 +94,17 @@ def test_other_files_are_not_read(spark, tmp_path):
     shutil.copytree(data_dir("sf0.001"), tmp_path / "in")
     shutil.copy(tmp_path / "in" / "rooms.parquet", tmp_path / "in" / "rooms_backup.parquet")
     assert Tables(spark, str(tmp_path / "in")).rooms.count() == Tables(spark, data_dir("sf0.001")).rooms.count()
+
+
+def test_parts_of_many_runs_are_merged(spark, monkeypatch, tmp_path):
+    from lodgekit.sources import sinks
+
+    monkeypatch.setattr(sinks, "MERGE_PARTS", 3)
+    root = str(tmp_path / "shared")
+    sinks.publish_snapshots(spark, root, {"t": spark.range(0, 1)})
+    for n in range(1, 12):
+        sinks.publish(spark, root, sinks.published(spark, root), {}, {"t": spark.range(n, n + 1)})
+        assert sorted(r.id for r in sinks.read_current(spark, root, "t").collect()) == list(range(n + 1))
+        # One snapshot and at most two folders on each of three levels.
+        kinds = [f.rpartition("/")[2].partition("=")[0] for f in sinks.published(spark, root).tables["t"]]
+        assert kinds.count("snapshot") == 1 and kinds.count("part") == n % 3 and kinds.count("merged") == n // 3 % 3 + n // 9

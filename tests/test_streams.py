@@ -274,13 +274,15 @@ def test_streams_read_folders_that_spark_wrote(spark):
 
 
 def test_attempts_that_broke_off_are_not_read(spark):
-    from lodgekit.streaming.common import read_batches, write_batch
+    from lodgekit.streaming.common import MergedTable
 
     out = tempfile.mkdtemp(prefix="lodgekit-stream-out-")
-    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/batch_id=0/attempt=a")
-    write_batch(spark.range(5), out, 0)
-    write_batch(spark.range(5), out, 0)
-    assert read_batches(spark, out, "id bigint").count() == 5
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/group=0/batch_id=0/attempt=a")
+    table = MergedTable(spark, out, "id bigint")
+    assert table.rows().isEmpty()
+    table.add(spark.range(5), 0)
+    table.add(spark.range(5), 0)
+    assert table.rows().count() == 5
 
 
 def test_jobs_see_what_earlier_runs_wrote(spark):

@@ -8,18 +8,16 @@ are asked ring by ring outwards, and rooms are looked at only in the nearest spo
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgekit.operators.alternatives import cheapest_free_rooms
-from lodgekit.operators.ranking import running_max
+from lodgekit.operators.intervals import free_times, with_free_room
 from lodgekit.session import work_dir
 
 EARTH_RADIUS_KM = 6371.0
 #: Outer radius of each ring; beyond the last, all spots are asked.
 RINGS_KM = (30.0, 120.0, 480.0, 1920.0, None)
-#: Day numbers before and after all dates.
-ALWAYS, FOREVER = -(2**31), 2**31 - 1
 
 
 def distance_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
@@ -29,29 +27,6 @@ def distance_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Colum
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
 
 
-def free_times(rooms: DataFrame, stays: DataFrame) -> DataFrame:
-    """All times in which a room has no stay, as day numbers: ``spot, beds, free_from, free_until``."""
-    taken = stays.where("start_date < end_date").groupBy("room_id", F.unix_date("start_date").alias("s")).agg(F.max(F.unix_date("end_date")).alias("e"))
-    by_start = Window.partitionBy("room_id").orderBy("s")
-    reach = F.max("e").over(by_start.rowsBetween(Window.unboundedPreceding, 0))
-    after = taken.select("room_id", reach.alias("free_from"), F.coalesce(F.lead("s").over(by_start), F.lit(FOREVER)).alias("free_until"))
-    before = taken.groupBy("room_id").agg(F.lit(ALWAYS).alias("free_from"), F.min("s").alias("free_until"))
-    room = rooms.select(F.col("id").alias("room_id"), "spot", F.col("capacity").alias("beds"))
-    times = room.join(after.where("free_from < free_until").unionByName(before), "room_id", "left")
-    # Rooms without any stay are free all the time.
-    return times.select("spot", "beds", F.coalesce("free_from", F.lit(ALWAYS)).alias("free_from"), F.coalesce("free_until", F.lit(FOREVER)).alias("free_until"))
-
-
-def with_free_room(asked: DataFrame, times: DataFrame) -> DataFrame:
-    """The rows of ``asked`` (``spot, capacity, start_date, end_date``, …) for which a room of the spot is free."""
-    levels = asked.select("spot", "capacity").distinct()
-    events = times.join(levels, "spot").where("beds >= capacity").groupBy("spot", "capacity", F.col("free_from").alias("day")).agg(F.max("free_until").alias("until"))
-    rows = asked.select("spot", "capacity", F.unix_date("start_date").alias("day"), F.lit(1).alias("_asks"), F.struct(*asked.columns).alias("_row"))
-    both = rows.unionByName(events.withColumn("_asks", F.lit(0)), allowMissingColumns=True)
-    known = running_max(both, ["spot", "capacity"], [F.asc("day"), F.asc("_asks")], "until", "longest")
-    return known.where((F.col("_asks") == 1) & (F.col("longest") >= F.unix_date("_row.end_date"))).select("_row.*")
-
-
 def _cells(lat: str, lng: str, width: float) -> list[Column]:
     """The cube of the given width (in Earth radii) that holds a position; positions closer than that are in the same or touching cubes."""
     x, y = F.cos(F.radians(lat)) * F.cos(F.radians(lng)), F.cos(F.radians(lat)) * F.sin(F.radians(lng))
@@ -86,7 +61,7 @@ def nearby_offers(lost: DataFrame, rooms: DataFrame, stays: DataFrame, markers:
     where = placed.select("hotel_id", F.col("spot").alias("home"))
     rooms = rooms.join(placed.select("hotel_id", "spot"), "hotel_id").select("id", "hotel_id", "spot", "capacity", "price_per_night").checkpoint()
     spots = placed.join(rooms.select("spot"), "spot", "left_semi").select("spot", "lat", "lng").distinct()
-    times = free_times(rooms, stays).checkpoint()
+    times = free_times(rooms.select(F.col("id").alias("room_id"), "spot", F.col("capacity").alias("beds")), stays).checkpoint()
     requests = lost.join(where, "hotel_id", "left").checkpoint()
 
     # Requests that no room at all can take are left out first, so that they don't search the whole map.

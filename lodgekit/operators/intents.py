@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lodgekit.functions import exact_day, search_span
 from lodgekit.functions.jsonvals import is_json_object, parsed
-from lodgekit.operators.search import search_rooms_batch, top_results
+from lodgekit.operators.search import first_free_rooms
 
 SEARCH_INTENT = "search_hotels"
 TOP_ROOMS = 5
@@ -84,10 +84,9 @@ def route_intents(responses: DataFrame, rooms: DataFrame, hotels: DataFrame, boo
     typed = p.withColumn("kind", kind).withColumn("s", start).withColumn("e", end)
     lo, hi = search_span(F.col("s"), F.col("e"))
     searches = typed.where(F.col("kind") == "search").select(
-        "request_id", F.lit(None).cast("bigint").alias("user_id"), "destination", "people", lo.alias("lo"), hi.alias("hi")
+        "request_id", "destination", "people", lo.alias("lo"), hi.alias("hi")
     )
-    found = search_rooms_batch(searches, rooms, hotels, bookings)
-    firsts = top_results(found, top).select(
+    firsts = first_free_rooms(searches, rooms, hotels, bookings, top).select(
         "request_id",
         F.lit("hotel_list").alias("reply_type"),
         F.col("position").cast("int").alias("position"),

@@ -185,6 +185,15 @@ def test_search_stream_survives_restart(spark):
     same(search.search_stream(spark, src, out), PS.room_search_job(spark, data_dir("sf0.001")))
 
 
+def test_search_stream_keeps_one_table_of_free_times(spark):
+    src, add_rest = split_source("search_log", ["ts", "request_id"])
+    add_rest()
+    out = tempfile.mkdtemp(prefix="lodgekit-stream-out-")
+    same(search.search_stream(spark, src, out, max_files_per_trigger=1), PS.room_search_job(spark, data_dir("sf0.001")))
+    (made,) = os.listdir(f"{out}/catalog")
+    assert os.listdir(f"{out}/catalog/{made}") == ["times"]
+
+
 def test_search_stream_offers_no_sold_room(spark):
     src, add_rest = split_source("search_log", ["ts", "request_id"])
     out = tempfile.mkdtemp(prefix="lodgekit-stream-out-")

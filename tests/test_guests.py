@@ -77,6 +77,24 @@ def test_similar_hotels(spark, scale, many, monkeypatch):
     assert len(got) == len(want) and set(map(tuple, got)) == want
 
 
+def test_sets_of_busy_guests_are_compared_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "MANY", 2)
+    spread, parts = similarity.spread_before_expansion, []
+
+    def noted(df, *keys):
+        parts.append(spread(df, *keys))
+        return parts[-1]
+
+    monkeypatch.setattr(similarity, "spread_before_expansion", noted)
+    # Guest g stays at every hotel whose number g divides.
+    stays = [(g, h) for h in range(1, 61) for g in range(1, 21) if h % g == 0]
+    bookings = spark.createDataFrame(stays, "user_id bigint, room_id bigint")
+    rooms = spark.createDataFrame([(h, h) for h in range(1, 61)], "id bigint, hotel_id bigint")
+    got = {(r.hotel_id, r.position): (r.similar_hotel_id, r.shared_guests) for r in similarity.similar_hotels(bookings, rooms).collect()}
+    assert got[60, 1] == (30, 7) and len(got) == 600
+    assert [p.rdd.getNumPartitions() for p in parts] == [8]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_alternatives_for_conflicts(spark, scale, monkeypatch):
     from lodgekit.operators import alternatives

@@ -27,13 +27,16 @@ def cheapest_free_rooms(wanted: DataFrame, rooms: DataFrame, stays: DataFrame, w
     ranked = positions_within(place, "place", [F.asc(c) for c in (*order, "alternative_room_id")])
     spans = stay_span(stays).withColumnRenamed("room_id", "alternative_room_id")
     ranked = ranked.select("place", "alternative_room_id", "price_per_night", "position").join(spans, "alternative_room_id", "left").checkpoint()
-    gaps, most = free_gap_buckets(stays).checkpoint(), ranked.agg(F.max("position")).first()[0] or 0
+    # Each round reads only the gaps of rooms that it may try, which soon are few.
+    turns = ranked.groupBy(F.col("alternative_room_id").alias("_g_key")).agg(F.min("position").alias("_first"), F.max("position").alias("_last"))
+    gaps, most = free_gap_buckets(stays).join(turns, "_g_key").checkpoint(), ranked.agg(F.max("position")).first()[0] or 0
 
     open_, found, tried = wanted.withColumn("place", F.struct(within, "capacity")).checkpoint(), [], 0
     while tried < most and not open_.isEmpty():
         upto = 2 * tried or FIRST_ROUND
         candidates = spread_before_expansion(open_, "place", "start_date").join(ranked.where((F.col("position") > tried) & (F.col("position") <= upto)), "place")
-        free = mark_free(candidates, None, gaps, key="alternative_room_id", lo="start_date", hi="end_date").where("free")
+        open_gaps = gaps.where((F.col("_last") > tried) & (F.col("_first") <= upto)).drop("_first", "_last")
+        free = mark_free(candidates, None, open_gaps, key="alternative_room_id", lo="start_date", hi="end_date").where("free")
         first = F.min_by(F.struct("alternative_room_id", "price_per_night"), "position").alias("room")
         answered = free.groupBy(like).agg(first).select(*like, "room.*").checkpoint()
         found.append(answered)

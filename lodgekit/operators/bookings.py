@@ -224,7 +224,7 @@ def prepare_admission(
 
     Adds ``pre_status`` (a status decided without the fold, or NULL),
     ``free_status`` (the status if no earlier accepted stay blocks it),
-    ``total`` and the day numbers ``s``/``e``.
+    ``total`` (NULL if it is no amount that can be stored) and the day numbers ``s``/``e``.
     """
     t = typed_requests(requests)
     r = stay_span(bookings)
@@ -255,7 +255,7 @@ def prepare_admission(
         "end",
         pre.alias("pre_status"),
         free.alias("free_status"),
-        total.alias("total"),
+        F.when(fits_money(total), total.cast("decimal(10,2)")).alias("total"),
         F.unix_date("start").alias("s"),
         F.unix_date("end").alias("e"),
     )
@@ -302,7 +302,7 @@ def admit_bookings(
         F.col("start").alias("start_date"),
         F.col("end").alias("end_date"),
         status.alias("status"),
-        F.when(accepted, F.col("total").cast("decimal(10,2)")).alias("total_price"),
+        F.when(accepted, F.col("total")).alias("total_price"),
         F.when(accepted, F.lit(first_new_id).cast("bigint") + F.col("request_id")).alias("booking_id"),
         (F.col("pre_status").isNull() & (F.col("free_status") == "accepted")).alias("eligible"),
     )

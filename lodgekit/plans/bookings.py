@@ -88,18 +88,27 @@ def booking_search_attribution(spark: SparkSession, base: str) -> DataFrame:
     return attribute_bookings(outcomes.where("status = 'accepted'"), t.search_log, t.rooms, t.hotels)
 
 
+def outcomes_and_stays(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, Tables]:
+    """Requests accepted or lost to a conflict, all stays once the accepted are stored, and the tables.
+
+    The outcomes are written to the work folder, so only the columns and rows that offers need are kept.
+    """
+    stay, t = ["room_id", "start_date", "end_date"], Tables(spark, base)
+    outcomes = admission_outcomes(spark, base).where("status IN ('accepted', 'conflict')").select("request_id", *stay, "status").checkpoint()
+    return outcomes, t.bookings.select(stay).unionByName(outcomes.where("status = 'accepted'").select(stay)), t
+
+
 def conflict_alternatives_job(spark: SparkSession, base: str) -> DataFrame:
     """Offers every request lost to a conflict the cheapest free room of the same hotel for its dates."""
     work_dir(spark)
-    outcomes, t = admission_outcomes(spark, base).checkpoint(), Tables(spark, base)
-    return conflict_alternatives(outcomes, t.rooms, t.bookings.unionByName(B.accepted_bookings(outcomes)))
+    outcomes, stays, t = outcomes_and_stays(spark, base)
+    return conflict_alternatives(outcomes, t.rooms, stays)
 
 
 def nearby_offers_job(spark: SparkSession, base: str) -> DataFrame:
     """Offers guests whose hotel is full for their dates a room in the nearest hotel on the map that has one."""
     work_dir(spark)
-    outcomes, t = admission_outcomes(spark, base).checkpoint(), Tables(spark, base)
-    stays = t.bookings.unionByName(B.accepted_bookings(outcomes))
+    outcomes, stays, t = outcomes_and_stays(spark, base)
     full = conflict_alternatives(outcomes, t.rooms, stays).where("alternative_room_id IS NULL").select("request_id")
     asked = outcomes.select("request_id", "room_id", "start_date", "end_date").join(full, "request_id")
     lost = asked.join(t.rooms.select(F.col("id").alias("room_id"), "hotel_id", "capacity"), "room_id").drop("room_id")

@@ -95,6 +95,27 @@ def test_sets_of_busy_guests_are_compared_in_many_tasks(spark, monkeypatch):
     assert [p.rdd.getNumPartitions() for p in parts] == [8]
 
 
+def test_each_round_reads_only_the_gaps_of_its_rooms(spark, monkeypatch):
+    from lodgekit.operators import alternatives
+
+    check, read = alternatives.mark_free, []
+
+    def noted(candidates, spans, gaps, **how):
+        read.append(gaps.select("_g_key").distinct().count())
+        return check(candidates, spans, gaps, **how)
+
+    monkeypatch.setattr(alternatives, "FIRST_ROUND", 1)
+    monkeypatch.setattr(alternatives, "mark_free", noted)
+    rooms = spark.range(1, 9).selectExpr("id", "1L AS hotel_id", "2 AS capacity", "CAST(id AS DECIMAL(10,2)) AS price_per_night")
+    # All rooms are free from the 3rd on, the last of them for longer.
+    stays = rooms.selectExpr("id AS room_id", "DATE'2024-05-01' AS start_date", "DATE'2024-05-03' AS end_date").unionByName(
+        rooms.selectExpr("id AS room_id", "IF(id = 8, DATE'2024-05-15', DATE'2024-05-05') AS start_date", "DATE'2024-05-20' AS end_date")
+    )
+    wanted = spark.sql("SELECT 1L AS hotel_id, 2 AS capacity, DATE'2024-05-10' AS start_date, DATE'2024-05-12' AS end_date")
+    assert [r.alternative_room_id for r in alternatives.cheapest_free_rooms(wanted, rooms, stays).collect()] == [8]
+    assert read == [1, 1, 2, 4]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_alternatives_for_conflicts(spark, scale, monkeypatch):
     from lodgekit.operators import alternatives

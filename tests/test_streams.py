@@ -194,6 +194,14 @@ def test_search_stream_keeps_one_table_of_free_times(spark):
     assert os.listdir(f"{out}/catalog/{made}") == ["times"]
 
 
+def test_search_stream_stores_no_row_for_each_result(spark):
+    src, add_rest = split_source("search_log", ["ts", "request_id"])
+    add_rest()
+    out = tempfile.mkdtemp(prefix="lodgekit-stream-out-")
+    answered = search.search_stream(spark, src, out).count()
+    assert 0 < spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/answers").count() < answered
+
+
 def test_search_stream_offers_no_sold_room(spark):
     src, add_rest = split_source("search_log", ["ts", "request_id"])
     out = tempfile.mkdtemp(prefix="lodgekit-stream-out-")

@@ -47,7 +47,8 @@ def message_user(value: Column) -> Column:
 
 def decode_booking_events(events: DataFrame) -> DataFrame:
     """Every delivery with ``well_formed`` and the decoded booking fields (NULL when absent or unparsable)."""
-    x = events.withColumn("_v", parsed(F.col("value")))
+    # As the only element of an array a message is parsed once; otherwise each field, and each filter on one, would parse it again.
+    x = events.select("*", F.explode(F.array(parsed(F.col("value")))).alias("_v"))
     v = F.col("_v")
     ids = {k: _int_field(v, k) for k in ("id", "user_id", "room_id")}
     well_formed = is_json_object(v) & ids["id"].isNotNull() & ids["user_id"].isNotNull() & ids["room_id"].isNotNull()

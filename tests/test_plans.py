@@ -7,7 +7,9 @@ import re
 import pytest
 
 from conftest import data_dir
+from lodgekit.operators.events import decode_booking_events
 from lodgekit.plans import bookings, catalog, events, intents, occupancy, reports, reviews, search
+from lodgekit.sources import Tables
 
 JOBS = {
     "search_rooms": search.search_rooms,
@@ -93,3 +95,9 @@ def test_bookings_are_scanned_once(spark, job):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert len(re.findall(r"Location: .*/bookings\.parquet", plan)) == 1
+
+
+def test_messages_are_parsed_once(spark):
+    plan = plan_of(decode_booking_events(Tables(spark, data_dir("sf0.001")).booking_events).where("well_formed"))
+    # Parsing names the parsed array twice: for the message, and to see that nothing follows it.
+    assert 1 <= len(re.findall(r"parse_?json", plan, re.IGNORECASE)) <= 4, plan

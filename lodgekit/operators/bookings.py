@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from lodgekit.functions import blank, exact_day, exact_total, fits_money, search_span, utc_date
 from lodgekit.operators.intervals import DEFAULT_BUCKET_DAYS, free_gap_buckets, mark_free, overlap_join, stay_span
-from lodgekit.session import work_dir
+from lodgekit.session import stored
 
 STATUSES = (
     "unauthenticated",
@@ -283,9 +283,8 @@ def admit_bookings(
     """
     if first_new_id is None:
         first_new_id = bookings.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    work_dir(requests.sparkSession)
     # Read three times below: by the first claims, by the join that finds blocked requests, and for the result.
-    prepared = prepare_admission(requests if rooms is None else distinct_requests(requests), users, rooms, bookings, bucket_days).checkpoint()
+    prepared = stored(prepare_admission(requests if rooms is None else distinct_requests(requests), users, rooms, bookings, bucket_days))
     pending = prepared.where(F.col("pre_status").isNull()).withColumns(
         {"can_hold": F.col("free_status") == "accepted", "at": F.coalesce(F.unix_micros("ts"), F.lit(-(2**63)))}
     )

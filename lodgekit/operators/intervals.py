@@ -120,15 +120,19 @@ def free_times(rooms: DataFrame, stays: DataFrame) -> DataFrame:
     return times.withColumns({"free_from": F.coalesce("free_from", F.lit(ALWAYS)), "free_until": F.coalesce("free_until", F.lit(FOREVER))})
 
 
+def longest_free_times(times: DataFrame) -> DataFrame:
+    """Of free times of a spot's rooms with equal ``beds`` that begin on the same day, the one that lasts longest: no more rows than days, however many rooms."""
+    return times.groupBy("spot", "beds", "free_from").agg(F.max("free_until").alias("free_until"))
+
+
 def with_free_room(asked: DataFrame, times: DataFrame) -> DataFrame:
     """The rows of ``asked`` (``spot, capacity, start_date, end_date``, …) for which a room of the spot is free.
 
-    ``times`` are ``free_times`` with the room's ``spot`` and ``beds``. Among the free times that begin by the
+    ``times`` are ``free_times`` with the room's ``spot`` and ``beds``, or only the longest of them. Among the free times that begin by the
     first night, the one that lasts longest must reach the check-out: a running maximum, so rooms and rows are never paired.
     """
     levels = asked.select("spot", "capacity").distinct()
-    longest = times.groupBy("spot", "beds", "free_from").agg(F.max("free_until").alias("free_until"))
-    events = longest.join(levels, "spot").where("beds >= capacity").groupBy("spot", "capacity", F.col("free_from").alias("day")).agg(F.max("free_until").alias("until"))
+    events = longest_free_times(times).join(levels, "spot").where("beds >= capacity").groupBy("spot", "capacity", F.col("free_from").alias("day")).agg(F.max("free_until").alias("until"))
     rows = asked.select("spot", "capacity", F.unix_date("start_date").alias("day"), F.lit(1).alias("_asks"), F.struct(*asked.columns).alias("_row"))
     both = rows.unionByName(events.withColumn("_asks", F.lit(0)), allowMissingColumns=True)
     known = running_max(both, ["spot", "capacity"], [F.asc("day"), F.asc("_asks")], "until", "longest")

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgekit.operators.alternatives import cheapest_free_rooms
-from lodgekit.operators.intervals import free_times, with_free_room
-from lodgekit.session import work_dir
+from lodgekit.operators.intervals import free_times, longest_free_times, with_free_room
+from lodgekit.session import stored
 
 EARTH_RADIUS_KM = 6371.0
 #: Outer radius of each ring; beyond the last, all spots are asked.
@@ -55,34 +55,34 @@ def nearby_offers(lost: DataFrame, rooms: DataFrame, stays: DataFrame, markers:
     free room with that capacity; ``markers`` the hotels' positions. Adds ``nearby_hotel_id``, ``distance_km``, ``room_id``
     and ``price_per_night``, null if the hotel has no position or no room is free anywhere. Requests alike are answered together.
     """
-    work_dir(lost.sparkSession)
     like = ["home", "capacity", "start_date", "end_date"]
     placed = markers.select("hotel_id", "lat", "lng", F.concat_ws(",", "lat", "lng").alias("spot"))
     where = placed.select("hotel_id", F.col("spot").alias("home"))
-    rooms = rooms.join(placed.select("hotel_id", "spot"), "hotel_id").select("id", "hotel_id", "spot", "capacity", "price_per_night").checkpoint()
+    rooms = stored(rooms.join(placed.select("hotel_id", "spot"), "hotel_id").select("id", "hotel_id", "spot", "capacity", "price_per_night"))
     spots = placed.join(rooms.select("spot"), "spot", "left_semi").select("spot", "lat", "lng").distinct()
-    times = free_times(rooms.select(F.col("id").alias("room_id"), "spot", F.col("capacity").alias("beds")), stays).checkpoint()
-    requests = lost.join(where, "hotel_id", "left").checkpoint()
+    # Every ring asks them again, so only what can answer is kept.
+    times = stored(longest_free_times(free_times(rooms.select(F.col("id").alias("room_id"), "spot", F.col("capacity").alias("beds")), stays)))
+    requests = stored(lost.join(where, "hotel_id", "left"))
 
     # Requests that no room at all can take are left out first, so that they don't search the whole map.
     asked = requests.where("home IS NOT NULL").select(like).distinct()
     anywhere = F.lit("anywhere").alias("spot")
-    open_ = with_free_room(asked.select(anywhere, *like), times.withColumn("spot", F.lit("anywhere"))).drop("spot").checkpoint()
+    open_ = stored(with_free_room(asked.select(anywhere, *like), times.withColumn("spot", F.lit("anywhere"))).drop("spot"))
     homes, inner, nearest = placed.select("spot", "lat", "lng").distinct(), None, []
     for outer in RINGS_KM:
         if open_.isEmpty():
             break
         ring = spots_in_ring(homes.join(open_.select(F.col("home").alias("spot")), "spot", "left_semi"), spots, inner, outer)
-        free = with_free_room(open_.join(ring, "home"), times).checkpoint()
+        free = stored(with_free_room(open_.join(ring, "home"), times))
         # Spots at equal distances all count: the smallest hotel id among them decides.
         first = free.groupBy(like).agg(F.min("distance_km").alias("distance_km"))
         nearest.append(free.join(first, [*like, "distance_km"], "left_semi"))
-        open_, inner = open_.join(first, like, "left_anti").checkpoint(), outer
+        open_, inner = stored(open_.join(first, like, "left_anti")), outer
 
     found = asked.limit(0).withColumns({"spot": F.lit(""), "distance_km": F.lit(0.0)})
     for ring in nearest:
         found = found.unionByName(ring)
-    found = found.checkpoint()
+    found = stored(found)
     wanted = ["spot", "capacity", "start_date", "end_date"]
     answers = cheapest_free_rooms(found.select(wanted).distinct(), rooms, stays, "spot", ("hotel_id", "price_per_night"))
     answers = answers.join(rooms.select(F.col("id").alias("alternative_room_id"), F.col("hotel_id").alias("nearby_hotel_id")), "alternative_room_id")

@@ -14,7 +14,7 @@ from lodgekit.operators.catalog import hotel_markers
 from lodgekit.operators.nearby import nearby_offers
 from lodgekit.operators.repair import double_booking_moves, with_new_rooms
 from lodgekit.plans.shared import Decided, Open, run_job
-from lodgekit.session import use_utc, work_dir
+from lodgekit.session import stored, use_utc, work_dir
 from lodgekit.sources import Tables, TablesChanged, publish
 
 
@@ -94,7 +94,7 @@ def outcomes_and_stays(spark: SparkSession, base: str) -> tuple[DataFrame, DataF
     The outcomes are written to the work folder, so only the columns and rows that offers need are kept.
     """
     stay, t = ["room_id", "start_date", "end_date"], Tables(spark, base)
-    outcomes = admission_outcomes(spark, base).where("status IN ('accepted', 'conflict')").select("request_id", *stay, "status").checkpoint()
+    outcomes = stored(admission_outcomes(spark, base).where("status IN ('accepted', 'conflict')").select("request_id", *stay, "status"))
     return outcomes, t.bookings.select(stay).unionByName(outcomes.where("status = 'accepted'").select(stay)), t
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app: str = "lodgekit", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
@@ -43,3 +44,13 @@ def work_dir(spark: SparkSession) -> str:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="lodgekit-"))
         configured = sc.getCheckpointDir()
     return configured.rstrip("/")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df``, computed now and kept as Parquet in the work folder.
+
+    Like a checkpoint it is computed only once, but it takes less disk, and later steps read only the columns they need.
+    """
+    path = f"{work_dir(df.sparkSession)}/stored/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

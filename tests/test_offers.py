@@ -10,6 +10,7 @@ import pytest
 
 from conftest import data_dir
 from lodgekit.functions import like_pattern
+from lodgekit.operators import nearby
 from lodgekit.operators.admission_cost import most_nights
 from lodgekit.operators.nearby import nearby_offers
 from lodgekit.operators.respelling import missed_hotels
@@ -161,3 +162,21 @@ def test_nearby_offers_around_the_globe(spark):
     want = nearest(lost, rooms, stays, places)
     assert len(got) == len(want) > 50 and rounded(got) == want
     assert len({w[1] for w in want.values()}) > 4
+
+
+def test_rings_ask_no_more_free_times_than_there_are_days(spark, monkeypatch):
+    """A hundred rooms with the same calendar count as one, however many there are."""
+    import datetime as dt
+
+    asked, ask = [], nearby.with_free_room
+    monkeypatch.setattr(nearby, "with_free_room", lambda rows, times: asked.append(times.count()) or ask(rows, times))
+    frame = lambda rows, schema: spark.createDataFrame(rows, schema)
+    got = nearby_offers(
+        frame([(1, 1, 2, dt.date(2024, 7, 5), dt.date(2024, 7, 6))], "request_id bigint, hotel_id bigint, capacity int, start_date date, end_date date"),
+        frame([(n, 2, 2, Decimal(50)) for n in range(100)], "id bigint, hotel_id bigint, capacity int, price_per_night decimal(10,2)"),
+        frame([(n, dt.date(2024, 7, 1), dt.date(2024, 7, 3)) for n in range(100)], "room_id bigint, start_date date, end_date date"),
+        frame([(1, 10.0, 10.0), (2, 10.0, 10.1)], "hotel_id bigint, lat double, lng double"),
+    ).collect()
+    assert [(r.nearby_hotel_id, r.room_id) for r in got] == [(2, 0)]
+    # Free before the stay and after it.
+    assert set(asked) == {2}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lodgekit.functions import like_pattern
 from lodgekit.operators.ranking import latest_before
 from lodgekit.operators.search import anchor_gram, location_grams, search_status
+from lodgekit.session import stored
 
 
 def attribute_bookings(accepted: DataFrame, log: DataFrame, rooms: DataFrame, hotels: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def attribute_bookings(accepted: DataFrame, log: DataFrame, rooms: DataFrame, ho
     as-of join finds the last one. So searches and bookings of a guest are never paired.
     """
     place = rooms.select(F.col("id").alias("room_id"), "hotel_id").join(hotels.select(F.col("id").alias("hotel_id"), F.lower("location").alias("location_lc")), "hotel_id", "left")
-    booked = accepted.select("request_id", "ts", "user_id", "room_id").join(place, "room_id", "left").checkpoint()
+    booked = stored(accepted.select("request_id", "ts", "user_id", "room_id").join(place, "room_id", "left"))
 
     fields = ["destination", "start_date", "end_date", "people"]
     searches = log.where((F.col("route") == "search") & F.col("user_id").isNotNull() & (search_status(*map(F.col, fields)) == "ok"))

@@ -5,7 +5,7 @@ hotel holding a large share of the rows becomes one long task. Here the rows
 are range-partitioned on (key, order…), which splits a hot key across many
 partitions; each partition numbers its slice locally, a tiny table of
 per-(partition, key) counts gives each slice its offset, and the position
-is offset + local number. The numbered rows are checkpointed (in the
+is offset + local number. The numbered rows are stored (in the
 shared work folder) before the offsets are joined back.
 """
 
@@ -14,22 +14,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgekit.session import work_dir
+from lodgekit.session import stored
 
 
 def positions_within(df: DataFrame, key: str, order: list[Column], name: str = "position", kind: str = "int") -> DataFrame:
     """Adds ``name``, of type ``kind``: 1-based rank of each row within its ``key`` by ``order`` (a total order)."""
-    work_dir(df.sparkSession)
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The slice ids are materialized once: the count branch and the numbering
     # branch below must see the same rows in the same partitions, and range
     # bounds sampled twice from a differently laid-out input could differ.
-    ranged = (
+    ranged = stored(
         df.repartitionByRange(parts, F.col(key), *order)
         .sortWithinPartitions(F.col(key), *order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint()
     )
     slices = ranged.groupBy("_part", key).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -47,9 +45,8 @@ def running_max(df: DataFrame, keys: list[str], order: list[Column], value: str,
     Like ``positions_within`` it cuts a large group into slices: each is handled on
     its own, and starts from the greatest value of the slices before it.
     """
-    work_dir(df.sparkSession)
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = df.repartitionByRange(parts, *keys, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    sliced = stored(df.repartitionByRange(parts, *keys, *order).withColumn("_part", F.spark_partition_id()))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carried = sliced.groupBy("_part", *keys).agg(F.max(value).alias("_max")).withColumn("_carried", F.max("_max").over(before)).drop("_max")
     within = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -1,12 +1,14 @@
 """Reviews, searches and recommendations by guest, against plain Python."""
 
 from collections import defaultdict
+from pathlib import Path
 
 import pandas as pd
 import pytest
 
 from conftest import data_dir
 from lodgekit.operators import similarity
+from lodgekit.operators.ranking import latest_before
 from lodgekit.plans import bookings, catalog, reviews
 from test_models import admission_model, day, pdf
 
@@ -142,3 +144,12 @@ def test_alternatives_for_conflicts(spark, scale, monkeypatch):
             want.add((i, asked[i].room_id, found and found.id, found and found.price_per_night))
     got = bookings.conflict_alternatives_job(spark, base).collect()
     assert len(got) == len(want) and set(map(tuple, got)) == want and any(w[2] for w in want)
+
+
+def test_rows_that_an_as_of_join_sorts_are_kept_compressed(spark):
+    rows = spark.range(20_000).selectExpr("id % 5 AS user_id", "id AS at", "repeat('Istanbul ', 20) AS search")
+    found = latest_before(rows.select("user_id", "at"), rows, ["user_id"], "at", "search")
+    folders = {f.rsplit("/", 1)[0].removeprefix("file:") for f in found.inputFiles()}
+    assert folders and found.where("search IS NULL").isEmpty()
+    # As plain text the searches alone take 3.6 MB.
+    assert sum(f.stat().st_size for d in folders for f in Path(d).iterdir()) < 1_000_000

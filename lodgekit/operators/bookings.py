@@ -46,6 +46,10 @@ STATUSES = (
 
 REQUEST_COLUMNS = ["request_id", "ts", "user_id", "room_id", "start_date", "end_date"]
 
+#: Days per bucket of the free gaps that requests are looked up in. A gap has a row in each bucket that it touches, and
+#: free times often last for months; a request meets at most half as many gaps of its room as a bucket has days.
+GAP_BUCKET_DAYS = 64
+
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Drop repeated deliveries of a request.
@@ -218,7 +222,7 @@ def prepare_admission(
     users: DataFrame,
     rooms: DataFrame | None,
     bookings: DataFrame,
-    bucket_days: int = DEFAULT_BUCKET_DAYS,
+    bucket_days: int = GAP_BUCKET_DAYS,
 ) -> DataFrame:
     """Everything admission knows before the fold, per distinct request.
 
@@ -233,7 +237,7 @@ def prepare_admission(
         r = rooms.select(F.col("id").alias("room_id"), "price_per_night").join(r, "room_id", "full")
     u = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_user_ok"))
     x = t.join(r, "room_id", "left").join(u, "user_id", "left")
-    x = mark_free(x, None, free_gap_buckets(bookings, bucket_days=bucket_days), lo="start", hi="end", flag="_free")
+    x = mark_free(x, None, free_gap_buckets(bookings, bucket_days=bucket_days), lo="start", hi="end", flag="_free", bucket_days=bucket_days)
     x = x.withColumn("_stored_conflict", (F.col("start") < F.col("end")) & ~F.col("_free"))
     total = exact_total(F.col("price_per_night"), F.datediff("end", "start"))
     pre = (
@@ -267,7 +271,7 @@ def admit_bookings(
     rooms: DataFrame | None,
     bookings: DataFrame,
     first_new_id: Column | int | None = None,
-    bucket_days: int = DEFAULT_BUCKET_DAYS,
+    bucket_days: int = GAP_BUCKET_DAYS,
 ) -> DataFrame:
     """Admit or reject each distinct request in arrival order.
 

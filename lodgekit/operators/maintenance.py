@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgekit.functions import blank, plain_decimal_10_2, plain_int, utc_date
+from lodgekit.session import stored
 
 
 def _arrival() -> Column:
@@ -265,7 +266,8 @@ def apply_hotel_changes(
     hotel's rooms and their bookings. Reviews live elsewhere and stay.
     """
     base = _max_id(hotels) if last_id is None else last_id
-    resolved = resolve_changes(check_hotel_changes(changes, users), hotels, "hotel_id", base)
+    # Decided once: the outcomes and each of the new tables read it.
+    resolved = stored(resolve_changes(check_hotel_changes(changes, users), hotels, "hotel_id", base))
     new_hotels, deleted = edit_hotels(hotels, resolved)
     gone_rooms = rooms.join(deleted.select(F.col("id").alias("hotel_id")), "hotel_id", "left_semi").select("id")
     new_rooms = rooms.join(gone_rooms, "id", "left_anti")
@@ -289,7 +291,8 @@ def apply_room_changes(
     c = check_room_changes(changes, users).join(known_hotels, "_new_hotel_id", "left")
     lost = (F.col("op") == "insert") & F.col("_hotel_known").isNull()
     c = c.withColumn("status", F.coalesce("status", F.when(lost, F.lit("not_found")))).drop("_hotel_known")
-    resolved = resolve_changes(c, rooms, "room_id", base)
+    # Decided once: the outcomes and both new tables read it.
+    resolved = stored(resolve_changes(c, rooms, "room_id", base))
     new_rooms, deleted = edit_rooms(rooms, resolved)
     new_bookings = bookings.join(deleted.select(F.col("id").alias("room_id")), "room_id", "left_anti")
     outcomes = resolved.select("request_id", "status", F.col("_target").alias("room_id"))

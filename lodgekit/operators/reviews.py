@@ -100,9 +100,12 @@ def _falsy_json(v: Column) -> Column:
     )
 
 
-def comment_status(user_id: Column, text: Column, ratings: Column, hotel_text: Column) -> Column:
-    """First failing check of a posted review, else accepted."""
-    v = parsed(ratings)
+def comment_status(user_id: Column, text: Column, ratings: Column, hotel_text: Column, ratings_json: Column | None = None) -> Column:
+    """First failing check of a posted review, else accepted.
+
+    Several checks look at the ratings; with ``ratings_json``, a column that holds them parsed, they are parsed only once.
+    """
+    v = parsed(ratings) if ratings_json is None else ratings_json
     return (
         F.when(user_id.isNull(), F.lit("unauthenticated"))
         .when(blank(text) | blank(ratings) | F.coalesce(_falsy_json(v), F.lit(False)), F.lit("missing_fields"))
@@ -123,8 +126,8 @@ def review_id(request_id: Column, ts: Column) -> Column:
 
 def ingest_comments(requests: DataFrame) -> DataFrame:
     """One outcome per posted review; accepted rows carry the stored document's fields."""
-    status = comment_status(F.col("user_id"), F.col("comment_text"), F.col("ratings"), F.col("hotel_id"))
-    x = requests.withColumn("status", status)
+    status = comment_status(F.col("user_id"), F.col("comment_text"), F.col("ratings"), F.col("hotel_id"), F.col("_v"))
+    x = requests.withColumn("_v", parsed(F.col("ratings"))).withColumn("status", status)
     ok = F.col("status") == "accepted"
     return x.select(
         "request_id",

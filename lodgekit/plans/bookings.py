@@ -59,7 +59,7 @@ def booking_admission_job(spark: SparkSession, base: str, output: str | None = N
         last = t.last_id("bookings")
         outcomes = B.admit_bookings(open_(t.booking_requests), t.users, t.rooms, t.bookings, last)
         if output:
-            outcomes = outcomes.checkpoint()
+            outcomes = stored(outcomes)
         accepted = B.accepted_bookings(outcomes)
         short = outcomes.select("request_id", "status", "total_price", "booking_id")
         return Decided(short, added={"bookings": accepted, "events": E.encode_booking_events(accepted)}, last_ids={"bookings": last})

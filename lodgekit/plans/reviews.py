@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgekit.operators import reviews as R
 from lodgekit.plans.shared import Decided, Open, run_job
-from lodgekit.session import use_utc
+from lodgekit.session import stored, use_utc
 from lodgekit.sources import Tables, write_run
 
 
@@ -54,6 +54,8 @@ def comment_ingest_job(spark: SparkSession, base: str, output: str | None = None
 
     def decide(t: Tables, open_: Open) -> Decided:
         outcomes = R.ingest_comments(open_(t.comment_requests))
+        if output:
+            outcomes = stored(outcomes)
         return Decided(outcomes, added={"comments": R.accepted_comments(outcomes)})
 
     return run_job(spark, base, output, "comment_ingest_job", decide)

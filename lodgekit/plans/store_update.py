@@ -15,7 +15,7 @@ from lodgekit.operators import reviews as R
 from lodgekit.operators.events import encode_booking_events
 from lodgekit.operators.timeline import highest_named
 from lodgekit.plans.shared import Decided, Open, outcomes_of, run_job
-from lodgekit.session import use_utc
+from lodgekit.session import stored, use_utc
 from lodgekit.sources import Tables
 from lodgekit.streaming.common import default_output
 
@@ -39,13 +39,13 @@ def _room_changes(t: Tables, requests: DataFrame, last: int) -> Decided:
 
 
 def _bookings(t: Tables, requests: DataFrame, last: int) -> Decided:
-    outcomes = B.admit_bookings(requests, t.users, t.rooms, t.bookings, last).checkpoint()
+    outcomes = stored(B.admit_bookings(requests, t.users, t.rooms, t.bookings, last))
     accepted = B.accepted_bookings(outcomes)
     return Decided(outcomes, added={"bookings": accepted, "events": encode_booking_events(accepted)}, last_ids={"bookings": last})
 
 
 def _reviews(t: Tables, requests: DataFrame, last: int) -> Decided:
-    outcomes = R.ingest_comments(requests)
+    outcomes = stored(R.ingest_comments(requests))
     return Decided(outcomes, added={"comments": R.accepted_comments(outcomes)})
 
 

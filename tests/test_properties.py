@@ -67,6 +67,17 @@ def test_admission_does_not_depend_on_partitioning(spark):
     assert a.equals(b) and os.environ["TEST_DATA_DIR"]
 
 
+def test_admission_does_not_depend_on_the_width_of_gap_buckets(spark):
+    users, _, rooms, _, _ = tables(spark)
+    # Two stays a month apart: some of the free time between them lies in other buckets than its first night.
+    stays = spark.createDataFrame([(1, dt.date(2024, 7, 1), dt.date(2024, 7, 5)), (1, dt.date(2024, 8, 5), dt.date(2024, 8, 9))], "room_id long, start_date date, end_date date")
+    days = [("2024-07-05", "2024-07-07"), ("2024-07-20", "2024-07-30"), ("2024-08-01", "2024-08-05"), ("2024-08-04", "2024-08-06")]
+    asked = frame(spark, [(1, 1, a, b, n) for n, (a, b) in enumerate(days)])
+    for width in (3, B.GAP_BUCKET_DAYS):
+        got = {r.request_id: r.status for r in B.admit_bookings(asked, users, rooms, stays, 0, bucket_days=width).collect()}
+        assert got == {1: "accepted", 2: "accepted", 3: "accepted", 4: "conflict"}, width
+
+
 def test_repeated_dates_do_not_grow_the_sequential_pass(spark):
     rows = [(1, n, n, 10 * (n % 3), 10 * (n % 3) + 5, n % 7 > 0) for n in range(600)]
     pending = spark.createDataFrame(rows, "room_id long, at long, request_id long, s int, e int, can_hold boolean")

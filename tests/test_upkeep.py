@@ -5,8 +5,12 @@ import json
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
+from lodgekit.functions.jsonvals import parsed
+from lodgekit.operators import maintenance as M
+from lodgekit.operators import reviews as R
 from lodgekit.operators.erasure import TABLES
 from lodgekit.operators.repair import double_booking_moves, with_new_rooms
 from lodgekit.plans import bookings, catalog
@@ -113,3 +117,20 @@ def test_accounts_are_erased(spark, scale, tmp_path):
         after = Tables(spark, base, out)
         assert all(Counter(getattr(after, name).collect()) == kept[name] for name in TABLES)
     assert want
+
+
+def test_changed_tables_do_not_decide_the_changes_again(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    _, *after_hotels = M.apply_hotel_changes(t.catalog_changes, t.users, t.hotels, t.rooms, t.bookings, 10**6)
+    _, *after_rooms = M.apply_room_changes(t.catalog_changes, t.users, t.hotels, t.rooms, t.bookings, 10**6)
+    for table in after_hotels + after_rooms:
+        assert not [f for f in table.inputFiles() if "catalog_changes" in f or "users" in f]
+
+
+def test_reviews_parse_their_ratings_once(spark):
+    requests = Tables(spark, data_dir("sf0.001")).comment_requests
+
+    def parsers(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().lower().replace("_", "").count("parsejson")
+
+    assert parsers(R.ingest_comments(requests)) == parsers(requests.select(parsed(F.col("ratings")).alias("v"))) > 0

booking_search_attribution: repeat only searched pieces of a location

Symptom: Linking bookings to searches shuffled many times the size of its input.
Evidence: Every guest's visited locations were expanded into all their short pieces of text: 14.4 million rows and 209 MB in one shuffle, at 65 MB of input.
Fix: Keep only the pieces that some search looks for before they are repeated for each guest, and read the search log once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1444 -> 1106 s, shuffle 8.30 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.24 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 370 -> 336 MB; at 6 GB of input CPU 5797 -> 4443 s, shuffle 55.62 -> 36.43 GB, spill 0.00 -> 0.00 GB, read 13.28 -> 13.33 GB, longest task 63 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1363 -> 1133 s, shuffle 6.97 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 2.18 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 468 -> 468 MB.

@@ -11,6 +11,11 @@ from lodgekit.operators.search import anchor_gram, location_grams, search_status
 from lodgekit.session import stored
 
 
+def searched_grams(locations: DataFrame, asked: DataFrame) -> DataFrame:
+    """Of the many pieces of text in each location only those that some row of ``asked`` looks for (``gram``)."""
+    return location_grams(locations).join(asked.select("gram").distinct(), "gram", "left_semi")
+
+
 def attribute_bookings(accepted: DataFrame, log: DataFrame, rooms: DataFrame, hotels: DataFrame) -> DataFrame:
     """Each accepted request with the guest's last earlier search whose destination matches the booked hotel's location.
 
@@ -19,15 +24,16 @@ def attribute_bookings(accepted: DataFrame, log: DataFrame, rooms: DataFrame, ho
     as-of join finds the last one. So searches and bookings of a guest are never paired.
     """
     place = rooms.select(F.col("id").alias("room_id"), "hotel_id").join(hotels.select(F.col("id").alias("hotel_id"), F.lower("location").alias("location_lc")), "hotel_id", "left")
-    booked = stored(accepted.select("request_id", "ts", "user_id", "room_id").join(place, "room_id", "left"))
+    booked = stored(accepted.select("request_id", "ts", "user_id", "room_id").join(place, "room_id", "left").drop("room_id"))
 
     fields = ["destination", "start_date", "end_date", "people"]
     searches = log.where((F.col("route") == "search") & F.col("user_id").isNotNull() & (search_status(*map(F.col, fields)) == "ok"))
-    searches = searches.select("request_id", "ts", "user_id", "destination").distinct().withColumn("pattern", like_pattern(F.col("destination")))
+    searches = stored(searches.select("request_id", "ts", "user_id", "destination").distinct().withColumn("pattern", like_pattern(F.col("destination"))))
 
     visited = booked.where("location_lc IS NOT NULL").select("user_id", "location_lc").distinct()
-    grams = visited.join(location_grams(visited.select("location_lc").distinct()), "location_lc")
     asked = searches.select("user_id", "pattern").distinct().withColumn("gram", anchor_gram(F.col("pattern")))
+    # Each piece is repeated for every guest who booked there.
+    grams = visited.join(searched_grams(visited.select("location_lc").distinct(), asked), "location_lc")
     matches = asked.join(grams, ["user_id", "gram"]).where(F.expr("location_lc LIKE pattern")).select("user_id", "pattern", "location_lc")
 
     search = F.struct(F.col("request_id").alias("search_request_id"), "destination", F.col("ts").alias("searched_at"))

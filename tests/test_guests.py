@@ -61,6 +61,33 @@ def test_bookings_follow_searches(spark, scale):
     assert scale != "sf0.01" or any(w[3] for w in want)
 
 
+def test_only_searched_pieces_of_locations_are_kept(spark):
+    from lodgekit.operators.attribution import searched_grams
+
+    locations = spark.createDataFrame([("istanbul",), ("izmir",)], "location_lc string")
+    asked = spark.createDataFrame([(1, "ist"), (2, "ist"), (2, ""), (3, "rom")], "user_id bigint, gram string")
+    got = sorted(map(tuple, searched_grams(locations, asked).select("location_lc", "gram").collect()))
+    assert got == [("istanbul", ""), ("istanbul", "ist"), ("izmir", "")]
+
+
+def test_bookings_and_searches_with_gaps_are_linked_as_others(spark):
+    from lodgekit.operators.attribution import attribute_bookings
+
+    at = lambda column: f"timestamp_seconds({column}) AS ts"
+    accepted = spark.createDataFrame([(1, 100, 7, 1), (2, 100, None, 1), (3, 100, 7, 2), (4, 100, 7, 9), (5, 5, 7, 1), (6, None, 7, 1), (7, 100, 8, 1)], "request_id bigint, s bigint, user_id bigint, room_id bigint")
+    searches = [(11, 10, 7, "ISTAN"), (12, 20, 7, "%"), (12, 20, 7, "%"), (13, 30, None, "istan"), (14, 40, 7, " "), (15, 50, 7, None), (16, 20, 7, "rome"), (17, 99, 8, "b_l")]
+    log = spark.createDataFrame(searches, "request_id bigint, s bigint, user_id bigint, destination string")
+    log = log.selectExpr("request_id", at("s"), "user_id", "destination", "'search' AS route", "'2024-05-01' AS start_date", "'2024-05-02' AS end_date", "'2' AS people")
+    rooms = spark.createDataFrame([(1, 1), (2, 2)], "id bigint, hotel_id bigint")
+    hotels = spark.createDataFrame([(1, "Istanbul"), (2, None)], "id bigint, location string")
+    got = attribute_bookings(accepted.selectExpr("request_id", at("s"), "user_id", "room_id"), log, rooms, hotels).collect()
+    none = (None, None, None)
+    assert {r[0]: tuple(r)[1:] for r in got} == {
+        1: (7, 1, 12, "%", 80), 2: (None, 1, *none), 3: (7, 2, *none), 4: (7, None, *none), 5: (7, 1, *none), 6: (7, 1, *none), 7: (8, 1, 17, "b_l", 1),
+    }
+    assert len(got) == 7
+
+
 @pytest.mark.parametrize("many", [0, 3, 200])
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_similar_hotels(spark, scale, many, monkeypatch):

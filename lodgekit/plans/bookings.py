booking_search_attribution: leave out requests that can't be accepted earlier

Symptom: All booking requests were shuffled by their id to find the accepted ones.
Evidence: The join with blocked requests wrote 1.8 million rows and 51 MB, though only eligible requests can be accepted.
Fix: Also ask for eligible requests, a condition that Spark applies before that join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1444 -> 1106 s, shuffle 8.30 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.24 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 370 -> 336 MB; at 6 GB of input CPU 5797 -> 4443 s, shuffle 55.62 -> 36.43 GB, spill 0.00 -> 0.00 GB, read 13.28 -> 13.33 GB, longest task 63 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1363 -> 1133 s, shuffle 6.97 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 2.18 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 468 -> 468 MB.

@@ -85,7 +85,8 @@ def request_contention_runs(spark: SparkSession, base: str) -> DataFrame:
 def booking_search_attribution(spark: SparkSession, base: str) -> DataFrame:
     """Links every accepted booking to the guest's last search that could have led to it."""
     outcomes, t = admission_outcomes(spark, base), Tables(spark, base)
-    return attribute_bookings(outcomes.where("status = 'accepted'"), t.search_log, t.rooms, t.hotels)
+    # Only eligible requests are accepted. Naming both leaves the others out before admission joins what blocks a request.
+    return attribute_bookings(outcomes.where("eligible AND status = 'accepted'"), t.search_log, t.rooms, t.hotels)
 
 
 def outcomes_and_stays(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, Tables]:

@@ -115,6 +115,13 @@ def replay_bookings(requests: DataFrame, users: DataFrame, rooms: DataFrame, boo
     return every.join(gone, "room_id", "left").withColumn("kept", F.when(F.col("status") == "accepted", F.col("_gone").isNull())).drop("_gone")
 
 
-def highest_named(*ids: tuple[DataFrame, Column]) -> int:
-    """The greatest id that any of the given columns names, or 0."""
-    return max((table.agg(F.max(column)).first()[0] or 0) for table, column in ids)
+def highest_named(*logs: tuple[DataFrame, dict[str, Column]]) -> dict[str, int]:
+    """The greatest id of each kind that any log names, or 0.
+
+    Each log comes with its columns of ids by kind and is read once, however many it has.
+    """
+    highest: dict[str, int] = {}
+    for log, ids in logs:
+        named = log.agg(*(F.max(column).alias(kind) for kind, column in ids.items())).first().asDict()
+        highest |= {kind: max(highest.get(kind, 0), i or 0) for kind, i in named.items()}
+    return highest

@@ -25,11 +25,9 @@ def operations_replay_job(spark: SparkSession, base: str, output: str | None = N
         changes = open_(open_(t.catalog_changes, "hotel"), "room")
         requests = open_(t.booking_requests, "booking")
         # Ids that a log already names must not come to mean a new hotel or room.
-        last = {
-            "hotels": max(t.last_id("hotels"), highest_named((t.catalog_changes, F.col("hotel_id")))),
-            "rooms": max(t.last_id("rooms"), highest_named((t.catalog_changes, F.col("room_id")), (t.booking_requests, F.col("room_id")))),
-            "bookings": t.last_id("bookings"),
-        }
+        hotel, room = {"hotels": F.col("hotel_id")}, {"rooms": F.col("room_id")}
+        named = highest_named((t.catalog_changes, hotel | room), (t.booking_requests, room))
+        last = {name: max(t.last_id(name), named.get(name, 0)) for name in ("hotels", "rooms", "bookings")}
         replay = replay_changes(changes, t.users, t.hotels, t.rooms, last["hotels"], last["rooms"])
         decided = replay_bookings(requests, t.users, t.rooms, t.bookings, replay, last["bookings"])
         if output:
@@ -53,7 +51,7 @@ def room_history_job(spark: SparkSession, base: str, output: str | None = None)
     """
     use_utc(spark)
     t = Tables(spark, base)
-    last_hotel = max(t.last_id("hotels"), highest_named((t.catalog_changes, F.col("hotel_id"))))
+    last_hotel = max(t.last_id("hotels"), highest_named((t.catalog_changes, {"hotels": F.col("hotel_id")}))["hotels"])
     replay = replay_changes(t.catalog_changes, t.users, t.hotels, t.rooms, last_hotel, t.last_id("rooms"), consecutive=True)
     history = room_versions(replay, t.rooms)
     if output:

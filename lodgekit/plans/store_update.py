@@ -82,12 +82,14 @@ def shared_store_update_job(spark: SparkSession, base: str, cuts: tuple[str, ...
     output = output or default_output(spark, "shared_store_update_job", base)
     raw = Tables(spark, base)
     # Ids that a log already names must not come to mean somebody or something new.
-    logs = [raw.booking_requests, raw.search_log, raw.catalog_changes, raw.comment_requests, raw.account_deletions]
-    named = {
-        "users": highest_named(*((log, F.col("user_id")) for log in logs)),
-        "hotels": highest_named((raw.catalog_changes, F.col("hotel_id")), (raw.search_log, F.col("hotel_id")), (raw.comment_requests, plain_bigint(F.col("hotel_id")))),
-        "rooms": highest_named((raw.catalog_changes, F.col("room_id")), (raw.booking_requests, F.col("room_id"))),
-    }
+    user, hotel, room = {"users": F.col("user_id")}, {"hotels": F.col("hotel_id")}, {"rooms": F.col("room_id")}
+    named = highest_named(
+        (raw.booking_requests, user | room),
+        (raw.search_log, user | hotel),
+        (raw.catalog_changes, user | hotel | room),
+        (raw.comment_requests, user | {"hotels": plain_bigint(F.col("hotel_id"))}),
+        (raw.account_deletions, user),
+    )
     ends = [F.lit(c).cast("timestamp") for c in cuts] + [None]
 
     def decide(stage: tuple, run: int, t: Tables, open_: Open) -> Decided:

@@ -217,3 +217,14 @@ def test_latest_before_equals_a_search(spark, monkeypatch):
     got = latest_before(spark.createDataFrame(asked, schema), spark.createDataFrame(events, schema).withColumnRenamed("id", "event"), ["key"], "at", "event")
     want = {i: max(((at2, e) for e, k, at2 in events if k == key and k is not None and at2 <= at), default=(None, None))[1] for i, key, at in asked}
     assert {r.id: r.event for r in got.collect()} == want and None in want.values()
+
+
+def test_ids_named_in_logs_are_found_in_one_pass_each(spark):
+    from pyspark.sql import functions as F
+
+    from lodgekit.operators.timeline import highest_named
+
+    user, room = {"users": F.col("user_id")}, {"rooms": F.col("room_id")}
+    bookings = spark.createDataFrame([(3, 8), (None, 9), (5, None)], "user_id bigint, room_id bigint")
+    deletions, changes = spark.createDataFrame([(7,), (None,)], "user_id bigint"), spark.createDataFrame([], "hotel_id bigint")
+    assert highest_named((bookings, user | room), (deletions, user), (changes, {"hotels": F.col("hotel_id")})) == {"users": 7, "rooms": 9, "hotels": 0}

@@ -266,8 +266,9 @@ def apply_hotel_changes(
     hotel's rooms and their bookings. Reviews live elsewhere and stay.
     """
     base = _max_id(hotels) if last_id is None else last_id
-    # Decided once: the outcomes and each of the new tables read it.
-    resolved = stored(resolve_changes(check_hotel_changes(changes, users), hotels, "hotel_id", base))
+    # Checked once: inserts, edits and deletes are resolved apart. Decided once: the outcomes and each of the new tables read it.
+    checked = stored(check_hotel_changes(changes, users))
+    resolved = stored(resolve_changes(checked, hotels, "hotel_id", base))
     new_hotels, deleted = edit_hotels(hotels, resolved)
     gone_rooms = rooms.join(deleted.select(F.col("id").alias("hotel_id")), "hotel_id", "left_semi").select("id")
     new_rooms = rooms.join(gone_rooms, "id", "left_anti")
@@ -291,8 +292,8 @@ def apply_room_changes(
     c = check_room_changes(changes, users).join(known_hotels, "_new_hotel_id", "left")
     lost = (F.col("op") == "insert") & F.col("_hotel_known").isNull()
     c = c.withColumn("status", F.coalesce("status", F.when(lost, F.lit("not_found")))).drop("_hotel_known")
-    # Decided once: the outcomes and both new tables read it.
-    resolved = stored(resolve_changes(c, rooms, "room_id", base))
+    # Checked once: inserts, edits and deletes are resolved apart. Decided once: the outcomes and both new tables read it.
+    resolved = stored(resolve_changes(stored(c), rooms, "room_id", base))
     new_rooms, deleted = edit_rooms(rooms, resolved)
     new_bookings = bookings.join(deleted.select(F.col("id").alias("room_id")), "room_id", "left_anti")
     outcomes = resolved.select("request_id", "status", F.col("_target").alias("room_id"))
@@ -338,7 +339,8 @@ def delete_users(users: DataFrame, bookings: DataFrame, user_ids: DataFrame) ->
     each deleted (existing) user with the number of bookings removed.
     Reviews live in another store and are untouched.
     """
-    ids = user_ids.select(F.col(user_ids.columns[0]).alias("id")).distinct().join(users.select("id"), "id", "left_semi")
+    # Found once: the outcomes and both new tables read them.
+    ids = stored(user_ids.select(F.col(user_ids.columns[0]).alias("id")).distinct().join(users.select("id"), "id", "left_semi"))
     removed = (
         bookings.join(ids.select(F.col("id").alias("user_id")), "user_id", "left_semi")
         .groupBy("user_id")
